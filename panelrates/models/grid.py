@@ -1,0 +1,95 @@
+"""The grid on which trees see the features: ranked levels for categories, quantile bins for numbers.
+
+Rows in the same cell of the grid take the same path through every tree. A forest can therefore be trained on,
+and asked about, one weighted row per cell. The number of cells is limited by the grid, not by the data.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelrates.functions.columns import all_present, as_double
+from panelrates.functions.levels import interval_number
+from panelrates.models.encoding import ranked_levels, with_level_values
+from panelrates.models.formula import Formula
+from panelrates.runtime import concurrently, materialize
+
+DEFAULT_BINS = 8
+
+
+@dataclass(frozen=True)
+class FeatureGrid:
+    """Each category's ``levels`` by ascending mean label, and the ``breaks`` between a number's bins."""
+
+    formula: Formula
+    levels: Mapping[str, Sequence[str]]
+    breaks: Mapping[str, Sequence[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, formula: Formula, bins: int | None = DEFAULT_BINS) -> Self:
+        """Learn the grid from the complete rows. With ``bins=None``, numbers keep their own values."""
+        tasks = [lambda: ranked_levels(rows, formula), lambda: _quantile_breaks(rows, formula, bins)]
+        return cls(formula, *concurrently(rows.sparkSession, tasks))
+
+    @property
+    def coordinates(self) -> list[str]:
+        """The columns that ``locate`` adds, one per feature."""
+        return [f"_at_{feature}" for feature in self.formula.features]
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add each row's coordinates. One is null for a null feature or a level that the grid lacks."""
+        for feature, name in zip(self.formula.features, self.coordinates):
+            if feature in self.levels:
+                ranks = {level: rank for rank, level in enumerate(self.levels[feature], 1)}
+                rows = with_level_values(rows, feature, ranks, name, "int")
+            elif feature in self.breaks:
+                rows = rows.withColumn(name, interval_number(feature, self.breaks[feature]))
+            else:
+                rows = rows.withColumn(name, as_double(feature))
+        return rows
+
+    def summarise(self, rows: DataFrame) -> "Cells":
+        """Reduce the labelled rows that lie on the grid to one stored row per cell."""
+        label = as_double(self.formula.label)
+        located = self.locate(rows).where(all_present(label, *self.coordinates))
+        table = materialize(
+            located.groupBy(*self.coordinates).agg(
+                F.count("*").alias("n"),
+                F.avg(label).alias("mean"),
+                F.var_pop(label).alias("variance"),
+                F.min(label).alias("low"),
+                F.max(label).alias("high"),
+            )
+        )
+        n, mean = F.col("n"), F.col("mean")
+        mean_square = F.sum(n * (F.col("variance") + mean**2)) / F.sum(n)
+        n_cells, n_rows, variance, low, high = table.agg(
+            F.count("*"), F.sum(n), mean_square - (F.sum(n * mean) / F.sum(n)) ** 2, F.min("low"), F.max("high")
+        ).first()
+        label_sd = None if variance is None else math.sqrt(max(variance, 0.0)) if low < high else 0.0
+        return Cells(self, table, n_cells, n_rows or 0, label_sd, (low, high))
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Rows reduced to the cells of a grid. ``table`` has each cell's ``n`` and label ``mean`` and ``variance``."""
+
+    grid: FeatureGrid
+    table: DataFrame
+    n_cells: int
+    n_rows: int
+    label_sd: float | None
+    label_range: tuple[float | None, float | None]
+
+
+def _quantile_breaks(rows: DataFrame, formula: Formula, bins: int | None) -> dict[str, list[float]]:
+    if bins is None or not formula.numbers:
+        return {}
+    probabilities = [i / bins for i in range(1, bins)]
+    sketches = (F.percentile_approx(as_double(number), probabilities, 1_000) for number in formula.numbers)
+    quantiles = formula.complete(rows).agg(*sketches).first()
+    return {number: sorted(set(found or [])) for number, found in zip(formula.numbers, quantiles)}

@@ -1,0 +1,52 @@
+"""Reading an inbox folder as a stream, and running a job over it with a checkpoint."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+# A backlog is worked off in batches of at most this size.
+MAX_BATCH_BYTES = 512 * 2**30
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for all files below a folder. By default Spark would skip a file that is a week late."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=MAX_BATCH_BYTES)
+
+
+def start(
+    stream: DataFrame,
+    output: str,
+    store_batch: Callable[[DataFrame, int], object],
+    interval: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start a job that resumes from ``output/checkpoint``.
+
+    It looks for new files at every ``interval``, such as "1 minute". Without one it takes the files that are
+    there and stops. ``store_batch`` gets the same batch again after a failure, and must not double it.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store_batch)
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts in the block keep its state in RocksDB, unless the session names a store.
+
+    Repeated deliveries may be any time apart, so every id seen is remembered. That would outgrow the heap.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
