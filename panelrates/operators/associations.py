@@ -41,8 +41,10 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "pair", F.when(both, F.col("a")).alias("a"), F.when(both, F.col("b")).alias("b")
     )
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    # Spark's own corr fails on a constant column in ANSI mode.
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     measured = _by_pair(pairs, columns).agg(
-        F.count("a").alias("n"), F.when(both_vary, F.corr("a", "b")).alias("correlation")
+        F.count("a").alias("n"), F.when(both_vary, correlation).alias("correlation")
     )
     return measured.select(*_pair_names(columns), "n", "correlation")
 
