@@ -20,6 +20,11 @@ def as_double(value: ColumnOrName) -> Column:
     return as_column(value).cast("double")
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of one or more doubles. As text it reaches Spark in one call, however long it is."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+
+
 def all_present(*values: ColumnOrName) -> Column:
     """True where none of the values is null."""
     return reduce(operator.and_, (as_column(value).isNotNull() for value in values))

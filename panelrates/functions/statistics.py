@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from panelrates.functions.columns import ColumnOrName, as_column, as_double
 
 TIE_DECIMALS = 9
+# Large sums of squares can differ by this share through floating-point error alone.
+CANCELLATION = 1e-13
 
 
 def rmse(actual: ColumnOrName, predicted: ColumnOrName) -> Column:

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import add_up, one_row_each
-from panelrates.functions.statistics import shrunken_mean
+from panelrates.functions.columns import add_up, doubles, named
+from panelrates.functions.statistics import CANCELLATION, shrunken_mean
 from panelrates.models.cross_products import INTERCEPT, CrossProducts, cross_products
 from panelrates.models.formula import TooManyLevelsError
 from panelrates.operators.joins import Lookup
@@ -61,51 +61,69 @@ class AdditiveModel:
     penalties: Sequence[float]
     n_fitted: int
     mean: float | None
+    variance: float
     tables: Sequence[EffectTable]
 
     def effect_table(self, spark: SparkSession) -> DataFrame:
         """The mean as step 0, then one row per step and level."""
         schema = "step int, term string, level string, n bigint, effect double"
-        result, first_step = local_frame(spark, [(0, "mean", None, self.n_fitted, self.mean)], schema), 1
-        for table in self.tables:
-            steps = table.lookup.table.select("_level", "n", F.posexplode("effects").alias("step", "effect"))
-            level, effect = F.col("_level").cast("string"), F.col("effect")[0]
-            result = result.union(steps.select(F.col("step") + first_step, F.lit(table.term), level, "n", effect))
-            first_step += table.n_steps
-        return result
+        mean = local_frame(spark, [(0, "mean", None, self.n_fitted, self.mean)], schema)
+        return mean.union(self._steps().withColumn("effects", F.col("effects")[0]))
+
+    def training_errors(self) -> DataFrame:
+        """``errors`` of the fitted rows without reading them again; no rows if there were none.
+
+        Fitting an effect b to n rows lowers their squared error by b^2 * (n + 2 * penalty).
+        """
+        effects = self._steps().select("n", F.inline(F.arrays_zip(self._penalty_array, "effects")))
+        gain = F.sum(F.col("effects") ** 2 * (F.col("n") + 2 * F.col("penalty"))) / self.n_fitted
+        left = F.when(gain < self.variance * (1 - CANCELLATION), self.variance - gain).otherwise(0.0)
+        return effects.groupBy("penalty").agg(F.lit(self.n_fitted).cast("long").alias("n"), F.sqrt(left).alias("rmse"))
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, and ``n_unseen``: the steps that did not fit the row's level and so add 0."""
         unseen = (F.col(f"_effects_{i}").isNull().cast("int") * t.n_steps for i, t in enumerate(self.tables))
         return self._with_effects(rows).select(
-            *rows.columns, self._prediction(0).alias(name), add_up(unseen).alias("n_unseen")
+            *rows.columns, F.expr(self._prediction_sql(0)).alias(name), add_up(unseen).alias("n_unseen")
         )
 
-    def residuals(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The columns in ``keep``, then a column of residuals for each penalty."""
-        label = F.col(self.label)
-        residuals = ((label - self._prediction(i)).alias(f"_residual_{i}") for i in range(len(self.penalties)))
-        return self._with_effects(rows).select(*keep, *residuals)
+    def residual_totals(self, rows: DataFrame, by: Sequence[Column] = (), power: int = 1) -> DataFrame:
+        """Per group: its ``n`` labelled rows, and the ``totals`` of that power of their residuals by penalty."""
+        # Spark compiles each aggregate on its own. As columns, many residuals would exceed what the JVM compiles.
+        totals = (
+            F.expr(f"sum(pow(`{self.label}` - ({self._prediction_sql(i)}), {power}))")
+            for i in range(len(self.penalties))
+        )
+        labelled = self._with_effects(rows.where(F.col(self.label).isNotNull()))
+        return labelled.groupBy(*by).agg(F.count("*").alias("n"), F.array(*totals).alias("totals"))
 
     def errors(self, rows: DataFrame) -> DataFrame:
         """One row per ``penalty``, with the ``rmse`` over the ``n`` labelled rows."""
-        residuals = self.residuals(rows.where(F.col(self.label).isNotNull()))
-        n = F.count("*")
-        return residuals.select(
-            one_row_each(
-                {"penalty": float(penalty), "n": n, "rmse": F.expr(f"sqrt(sum({name} * {name}) / count(*))")}
-                for penalty, name in zip(self.penalties, residuals.columns)
-            )
-        )
+        squares = self.residual_totals(rows, power=2)
+        by_penalty = squares.select("n", F.inline(F.arrays_zip(self._penalty_array, "totals")))
+        return by_penalty.select("penalty", "n", F.sqrt(F.col("totals") / F.col("n")).alias("rmse"))
+
+    @property
+    def _penalty_array(self) -> Column:
+        return doubles(self.penalties).alias("penalty")
+
+    def _steps(self) -> DataFrame:
+        """One row per ``step`` and ``level``, with its ``effects`` by penalty."""
+        parts, first_step = [], 1
+        for table in self.tables:
+            steps = table.lookup.table.select("_level", "n", F.posexplode("effects").alias("step", "effects"))
+            labels = {"step": F.col("step") + first_step, "term": F.lit(table.term)}
+            parts.append(steps.select(*named(labels), F.col("_level").cast("string").alias("level"), "n", "effects"))
+            first_step += table.n_steps
+        return reduce(DataFrame.union, parts)
 
     def _with_effects(self, rows: DataFrame) -> DataFrame:
         for i, table in enumerate(self.tables):
             rows = table.attach_to(rows, f"_effects_{i}")
         return rows.withColumn("_mean", F.lit(self.mean).cast("double"))
 
-    def _prediction(self, penalty: int) -> Column:
-        effects = (f"coalesce(_effects_{i}[{penalty}], 0)" for i in range(len(self.tables)))
-        return F.expr(" + ".join(["_mean", *effects]))
+    def _prediction_sql(self, penalty: int) -> str:
+        return " + ".join(["_mean", *(f"coalesce(get(_effects_{i}, {penalty}), 0)" for i in range(len(self.tables)))])
 
 
 def fit_additive(rows: DataFrame, terms: Terms, penalties: Sequence[float]) -> AdditiveModel:
@@ -117,7 +135,7 @@ def fit_additive(rows: DataFrame, terms: Terms, penalties: Sequence[float]) -> A
         return fit_additive(rows, Terms(terms.label, (), [*terms.coarse, *terms.fine]), penalties)
 
     tables = _coarse_tables(rows.sparkSession, sums, terms, penalties)
-    model = AdditiveModel(terms.label, penalties, sums.n, sums.mean(terms.label), tables)
+    model = AdditiveModel(terms.label, penalties, sums.n, sums.mean(terms.label), sums.variance(terms.label), tables)
     for term, steps in groupby(terms.fine):
         model = replace(model, tables=[*model.tables, _fine_table(rows, model, term, len(list(steps)))])
     return model
@@ -143,11 +161,8 @@ def _coarse_tables(
 
 def _fine_table(rows: DataFrame, model: AdditiveModel, term: str, n_steps: int) -> EffectTable:
     """Total the residuals of ``model`` by level. Repeated steps need only what is left of those totals."""
-    residuals = model.residuals(rows, keep=[term])
-    levels = residuals.groupBy(F.col(term).alias("_level")).agg(
-        F.count("*").alias("n"), F.array(*map(F.sum, residuals.columns[1:])).alias("totals")
-    )
-    penalties = F.lit(np.array(model.penalties, dtype=float))
+    levels = model.residual_totals(rows, by=[F.col(term).alias("_level")])
+    penalties = doubles(model.penalties)
     steps = [f"step_{step}" for step in range(n_steps)]
     for step in steps:
         effects = F.zip_with("totals", penalties, lambda total, penalty: shrunken_mean(total, "n", penalty))

@@ -11,10 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelrates.functions.columns import doubles
 from panelrates.functions.statistics import shrunken_mean
 from panelrates.models.additive import Terms
 from panelrates.models.cross_products import INTERCEPT, CrossProducts, cross_products
-from panelrates.models.encoding import with_level_values
+from panelrates.models.encoding import with_level_columns
 from panelrates.runtime import local_frame, materialize
 
 _TRACE_SCHEMA = "round_no int, rmse double, max_change double"
@@ -35,7 +36,6 @@ def backfit_trace(rows: DataFrame, terms: Terms, penalty: float, passes: int) ->
 
     fine_levels = materialize(_fine_levels(rows, terms, sums))
     together, counts, totals = sums.matrix, sums.matrix[INTERCEPT], sums.centred_products(terms.label)
-    variance = totals[sums.number_columns[terms.label]] / sums.n
     coarse, earlier, fine_totals, trace = np.zeros(len(counts)), None, np.zeros(len(counts)), []
     for number in range(1, passes + 1):
         start = coarse.copy()
@@ -46,7 +46,7 @@ def backfit_trace(rows: DataFrame, terms: Terms, penalty: float, passes: int) ->
 
         fine_totals, fine_gain, fine_change = _refit_fine_term(fine_levels, coarse, earlier, penalty)
         coarse_gain = coarse @ (2 * totals - together @ coarse) / sums.n
-        rmse = math.sqrt(max(variance - coarse_gain - fine_gain, 0.0))
+        rmse = math.sqrt(max(sums.variance(terms.label) - coarse_gain - fine_gain, 0.0))
         trace.append((number, rmse, max(fine_change, *np.abs(coarse - start))))
         earlier = coarse.copy()
     return local_frame(spark, trace, _TRACE_SCHEMA)
@@ -58,7 +58,7 @@ def _fine_levels(rows: DataFrame, terms: Terms, sums: CrossProducts) -> DataFram
     That list is no longer than the number of coarse levels, however many rows the fine level has.
     """
     for term in terms.coarse:
-        rows = with_level_values(rows, term, sums.level_columns[term], f"_column_{term}", "int")
+        rows = with_level_columns(rows, term, sums.level_columns[term].items(), f"`_column_{term}` int")
     meetings = rows.select(
         F.col(terms.fine[0]).alias("level"),
         (F.col(terms.label) - sums.mean(terms.label)).alias("centred"),
@@ -83,7 +83,7 @@ def _refit_fine_term(
     """
 
     def effect_given(effects: np.ndarray) -> Column:
-        values = F.lit(effects)
+        values = doubles(effects)
         unexplained = F.aggregate("meet", F.col("total"), lambda left, met: left - met.shared * values[met.column])
         return shrunken_mean(unexplained, "n", penalty)
 

@@ -42,6 +42,10 @@ class CrossProducts:
         total = self.matrix[INTERCEPT, self.number_columns[number]]
         return self.origin[number] + float(total) / self.n if self.n else None
 
+    def variance(self, number: str) -> float:
+        """The mean squared deviation of a number from its mean; 0 without rows."""
+        return float(self.centred_products(number)[self.number_columns[number]]) / max(self.n, 1)
+
     def centred_products(self, number: str) -> np.ndarray:
         """X' times the deviations of a number from its mean."""
         products = self.matrix[self.number_columns[number]]

@@ -1,6 +1,6 @@
 """Turning categories into numbers. Levels are handled as text, whatever the type of their column."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from panelrates.operators.joins import Lookup
 from panelrates.operators.profiling import stack_levels
 
 
-def with_level_values(
-    rows: DataFrame, category: str, values: Mapping[str | None, object], name: str, data_type: str
-) -> DataFrame:
-    """Add a model's parameter for each row's level as column ``name``; null for a level that it lacks."""
-    lookup = Lookup.local(rows.sparkSession, values.items(), f"_level string, `{name}` {data_type}")
+def with_level_columns(rows: DataFrame, category: str, table: Iterable[Sequence], schema: str) -> DataFrame:
+    """Add a model's parameters for each row's level; null for a level that the model lacks.
+
+    A row of ``table`` is a level followed by the values of the columns in ``schema``.
+    """
+    lookup = Lookup.local(rows.sparkSession, table, f"_level string, {schema}")
     return lookup.attach_to(rows.withColumn("_level", F.col(category).cast("string"))).drop("_level")
 
 
@@ -50,8 +51,8 @@ def design_matrix(rows: DataFrame, formula: Formula, key: str) -> DataFrame:
     for feature in formula.features:
         if feature in levels:
             dummies = formula.in_order(feature, levels[feature])[1:]
-            numbers = {level: number for number, level in enumerate(dummies, width)}
-            matrix = with_level_values(matrix, feature, numbers, f"{feature}_col", "int")
+            numbers = [(level, number) for number, level in enumerate(dummies, width)]
+            matrix = with_level_columns(matrix, feature, numbers, f"`{feature}_col` int")
             outputs.append(f"{feature}_col")
             width += len(dummies)
         else:

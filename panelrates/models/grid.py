@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelrates.functions.columns import all_present, as_double
 from panelrates.functions.levels import interval_number
-from panelrates.models.encoding import ranked_levels, with_level_values
+from panelrates.models.encoding import ranked_levels, with_level_columns
 from panelrates.models.formula import Formula
 from panelrates.runtime import concurrently, materialize
 
@@ -44,8 +44,8 @@ class FeatureGrid:
         """Add each row's coordinates. One is null for a null feature or a level that the grid lacks."""
         for feature, name in zip(self.formula.features, self.coordinates):
             if feature in self.levels:
-                ranks = {level: rank for rank, level in enumerate(self.levels[feature], 1)}
-                rows = with_level_values(rows, feature, ranks, name, "int")
+                ranks = [(level, rank) for rank, level in enumerate(self.levels[feature], 1)]
+                rows = with_level_columns(rows, feature, ranks, f"`{name}` int")
             elif feature in self.breaks:
                 rows = rows.withColumn(name, interval_number(feature, self.breaks[feature]))
             else:

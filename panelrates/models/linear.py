@@ -7,7 +7,6 @@ arbitrary.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -15,18 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import add_up, as_double
+from panelrates.functions.statistics import CANCELLATION
 from panelrates.models.cross_products import INTERCEPT, cross_products
-from panelrates.models.encoding import with_level_values
+from panelrates.models.encoding import with_level_columns
 from panelrates.models.formula import Formula
 from panelrates.models.persistence import read_parameters, write_parameters
 from panelrates.runtime import local_frame
 
 # A column is redundant if earlier columns explain all but this share of its sum of squares.
 REDUNDANCY_TOLERANCE = 1e-10
-# The relative error of a difference between large sums of products.
-_CANCELLATION = 1e-13
-# A row with leverage this close to 1 decides its own fitted value, and has no Cook's distance.
-_FULL_LEVERAGE = 1e-9
 
 
 class Coefficient(NamedTuple):
@@ -59,7 +55,7 @@ class LinearModel:
             values = {level: value or 0.0 for term, level, value in others if term == feature}
             if feature in self.baselines:
                 effects = {self.baselines[feature]: 0.0} | values
-                scored = with_level_values(scored, feature, effects, f"_effect_{feature}", "double")
+                scored = with_level_columns(scored, feature, effects.items(), f"`_effect_{feature}` double")
                 parts.append(F.col(f"_effect_{feature}"))
             elif feature in self.formula.numbers:
                 parts.append(as_double(feature) * values[None])
@@ -78,7 +74,7 @@ class LinearModel:
 
 
 @dataclass(frozen=True)
-class _Solution:
+class LeastSquares:
     """A model with what its diagnostics need. ``inverse`` is (X'X)^-1 for numbers measured from ``origin``."""
 
     model: LinearModel
@@ -90,10 +86,11 @@ class _Solution:
 
 def fit_linear(rows: DataFrame, formula: Formula) -> LinearModel:
     """Fit the complete rows. A column that is a linear combination of earlier ones is left out."""
-    return _solve(rows, formula).model
+    return solve_least_squares(rows, formula).model
 
 
-def _solve(rows: DataFrame, formula: Formula) -> _Solution:
+def solve_least_squares(rows: DataFrame, formula: Formula) -> LeastSquares:
+    """``fit_linear``, keeping what diagnostics need."""
     sums = cross_products(formula.complete(rows), formula.categories, [*formula.numbers, formula.label])
     names, columns, baselines = [("intercept", None)], [INTERCEPT], {}
     for feature in formula.features:
@@ -121,7 +118,7 @@ def _solve(rows: DataFrame, formula: Formula) -> _Solution:
     if squared_error <= REDUNDANCY_TOLERANCE * sums.matrix[label, label]:
         squared_error = 0.0
     model = LinearModel(formula, sums.n, coefficients, baselines)
-    return _Solution(model, basis.T @ basis, sums.origin, int(is_kept.sum()), squared_error)
+    return LeastSquares(model, basis.T @ basis, sums.origin, int(is_kept.sum()), squared_error)
 
 
 def _orthonormal_basis(gram: np.ndarray) -> np.ndarray:
@@ -137,50 +134,7 @@ def _orthonormal_basis(gram: np.ndarray) -> np.ndarray:
         weights = np.append(-overlap @ basis[:j, :j], 1.0)
         remainder = gram[j, j] - overlap @ overlap
         # A rare level can be the small difference of very large columns, and then inherits their error.
-        noise = _CANCELLATION * (np.abs(weights) @ lengths[: j + 1]) ** 2
+        noise = CANCELLATION * (np.abs(weights) @ lengths[: j + 1]) ** 2
         if remainder > max(REDUNDANCY_TOLERANCE * gram[j, j], noise):
             basis[j, : j + 1] = weights / np.sqrt(remainder)
     return basis
-
-
-def row_influence(rows: DataFrame, formula: Formula) -> DataFrame:
-    """Fit the complete rows and add each one's ``residual``, ``leverage`` and ``cooks_distance``."""
-    solution = _solve(rows, formula)
-    fitted = solution.model.predict(_with_leverage(formula.complete(rows), solution), "_fitted")
-    residual, leverage = F.col(formula.label) - F.col("_fitted"), F.col("leverage")
-    variance = solution.squared_error / max(solution.model.n_fitted - solution.rank, 1)
-    distance = F.try_divide(residual**2 * leverage, solution.rank * variance * (1 - leverage) ** 2)
-    return fitted.select(
-        *rows.columns,
-        residual.alias("residual"),
-        leverage,
-        F.when(1 - leverage > _FULL_LEVERAGE, distance).alias("cooks_distance"),
-    )
-
-
-def _with_leverage(rows: DataFrame, solution: _Solution) -> DataFrame:
-    """Add x' (X'X)^-1 x. A row has one non-zero entry per feature, so few entries of the inverse count."""
-    formula, inverse = solution.model.formula, solution.inverse
-    # For each non-zero entry of x: its column number, its value, and that column's row of the inverse.
-    entries = [(F.lit(INTERCEPT), F.lit(1.0), F.lit(inverse[INTERCEPT]))]
-    joined = rows
-    for feature in formula.features:
-        numbered = enumerate(solution.model.coefficients[1:], 1)
-        columns = {level: column for column, (term, level, _) in numbered if term == feature}
-        if feature in formula.numbers:
-            value = as_double(feature) - solution.origin[feature]
-            entries.append((F.lit(columns[None]), value, F.lit(inverse[columns[None]])))
-        else:
-            details = {level: {"column": i, "weights": inverse[i]} for level, i in columns.items()}
-            found = f"_inverse_{feature}"
-            joined = with_level_values(joined, feature, details, found, "struct<column:int,weights:array<double>>")
-            entries.append((F.col(found)["column"], F.lit(1.0), F.col(found)["weights"]))
-
-    # A baseline level has no column, which makes its terms null.
-    terms = (
-        F.coalesce(weights[column] * value * other_value * (1 if i == j else 2), F.lit(0.0))
-        for (i, (column, value, _)), (j, (_, other_value, weights)) in combinations_with_replacement(
-            enumerate(entries), 2
-        )
-    )
-    return joined.select(*rows.columns, F.least(add_up(terms), F.lit(1.0)).alias("leverage"))

@@ -7,18 +7,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import all_present, as_double, one_row_each
+from panelrates.functions.columns import all_present, as_double, named, one_row_each
 
 _PAIR = ["column_a", "column_b"]
 
 
-def _column_pairs(columns: Sequence[str], data_type: str) -> Column:
-    values = {column: F.col(column).cast(data_type) for column in columns}
-    return one_row_each(
-        {"pair": pair, "a": values[a], "b": values[b]} for pair, (a, b) in enumerate(combinations(columns, 2))
-    )
-
-
 def _pair_names(columns: Sequence[str]) -> list[Column]:
     sides = zip(*combinations(columns, 2))
     return [F.lit(list(names))[F.col("pair")].alias(side) for side, names in zip(_PAIR, sides)]
@@ -34,27 +27,48 @@ def _by_pair(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns, over the ``n`` rows that have both.
 
-    It is null where either column is constant in those rows.
+    It is null where either column is constant in those rows. Rows that lack the same columns count for the
+    same pairs, so they are summed up once, and only those sums are dealt out to the pairs.
     """
-    both = all_present("a", "b")
-    pairs = rows.select(_column_pairs(columns, "double")).select(
-        "pair", F.when(both, F.col("a")).alias("a"), F.when(both, F.col("b")).alias("b")
+    # Sums of squares stay precise when the values are measured from their mean.
+    means = rows.agg(*(F.avg(as_double(column)) for column in columns)).first()
+    values = [as_double(column) - (mean or 0.0) for column, mean in zip(columns, means)]
+    sums = [_sums(value) for value in values]
+    parts = rows.groupBy(*map(F.isnull, columns)).agg(
+        one_row_each(
+            {"pair": pair, "n": F.count("*"), "products": F.sum(values[a] * values[b]), "a": sums[a], "b": sums[b]}
+            for pair, (a, b) in enumerate(combinations(range(len(columns)), 2))
+        )
     )
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    # Spark's own corr fails on a constant column in ANSI mode.
-    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = _by_pair(pairs, columns).agg(
-        F.count("a").alias("n"), F.when(both_vary, correlation).alias("correlation")
+
+    co_moment = F.sum("products") - F.sum("a.sum") * F.sum("b.sum") / F.sum("n")
+    correlation = F.try_divide(co_moment, _spread(F.col("a")) * _spread(F.col("b")))
+    measured = _by_pair(parts.where(F.col("products").isNotNull()), columns).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), correlation.alias("correlation")
     )
     return measured.select(*_pair_names(columns), "n", "correlation")
 
 
+def _sums(x: Column) -> Column:
+    return F.struct(*named({"sum": F.sum(x), "squares": F.sum(x * x), "min": F.min(x), "max": F.max(x)}))
+
+
+def _spread(sums: Column) -> Column:
+    """Aggregate: the root of the summed squared deviations; null for a constant."""
+    squared_deviations = F.sum(sums["squares"]) - F.sum(sums["sum"]) ** 2 / F.sum("n")
+    return F.when(F.min(sums["min"]) < F.max(sums["max"]), F.sqrt(squared_deviations))
+
+
 def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's chi-square and Cramér's V of every two categories, over the ``n`` rows that have both.
 
     The rows are reduced to contingency tables first, whose size depends on the numbers of levels alone.
     """
-    joint = rows.groupBy(*columns).count().select(_column_pairs(columns, "string"), "count")
+    pairs = one_row_each(
+        {"pair": pair, "a": F.col(a).cast("string"), "b": F.col(b).cast("string")}
+        for pair, (a, b) in enumerate(combinations(columns, 2))
+    )
+    joint = rows.groupBy(*columns).count().select(pairs, "count")
     cells = joint.where(all_present("a", "b")).groupBy("pair", "a", "b").agg(F.sum("count").alias("observed"))
     margins = {"n": ["pair"], "n_a": ["pair", "a"], "n_b": ["pair", "b"]}
     cells = cells.withColumns(

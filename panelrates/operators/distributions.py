@@ -62,7 +62,8 @@ def _is_outlier(value: str) -> Column:
 
 
 def _fences(counts: DataFrame, by: Sequence[str]) -> Lookup:
-    return Lookup.computed(_with_fences(exact_quantiles(counts, list(QUARTILES.values()), by)), by)
+    quartiles = exact_quantiles(counts, list(QUARTILES.values()), by).drop("n")
+    return Lookup.computed(_with_fences(quartiles), by)
 
 
 def _boxes(fenced_counts: DataFrame, by: Sequence[str]) -> DataFrame:

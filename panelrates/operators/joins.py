@@ -29,6 +29,8 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
         return F.octet_length(value)
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return F.array_size(value) * _FIELD_BYTES
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, ArrayType):
+        return _variable_bytes(F.flatten(F.array_compact(value)), data_type.elementType)
     if isinstance(data_type, ArrayType | MapType | StructType):
         return F.octet_length(F.to_json(value))
     return None

@@ -1,5 +1,6 @@
 """Exact quantiles of groups of any size, interpolated linearly at sorted position (n - 1) * p."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,9 @@ from panelrates.runtime import materialize
 
 # Spark's own percentile keeps a group's distinct values in memory. It is used up to this many of them.
 MAX_VALUES_IN_MEMORY = 200_000
+# Beyond that the values are cut into ordered slices, which are sorted and can spill to disk.
+VALUES_PER_SLICE = 100_000
+MAX_SLICES = 50_000
 
 
 def value_counts(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -20,17 +24,18 @@ def value_counts(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -
 
 
 def exact_quantiles(counts: DataFrame, probabilities: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group of ``value_counts``, with an array of ``quantiles`` in the order asked for."""
-    most_values = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if most_values > MAX_VALUES_IN_MEMORY:
-        return _quantiles_from_slices(counts, probabilities, by)
+    """One row per group of ``value_counts``: its number of values ``n``, and an array of ``quantiles``."""
+    most_values, all_values = counts.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
+    if (most_values or 0) > MAX_VALUES_IN_MEMORY:
+        n_slices = min(math.ceil(all_values / VALUES_PER_SLICE), MAX_SLICES)
+        return _quantiles_from_slices(counts.repartitionByRange(n_slices, *by, "value"), probabilities, by)
     quantiles = F.percentile("value", [float(p) for p in probabilities], F.col("frequency"))
-    return counts.groupBy(*by).agg(quantiles.alias("quantiles"))
+    return counts.groupBy(*by).agg(F.sum("frequency").alias("n"), quantiles.alias("quantiles"))
 
 
 def _quantiles_from_slices(counts: DataFrame, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:
-    """Cut the values into ordered slices, find by their sizes which hold a quantile, and sort only those."""
-    sliced = materialize(counts.repartitionByRange(*by, "value").withColumn("_slice", F.spark_partition_id()))
+    """Each range partition is a slice. Find by their sizes which ones hold a quantile, and sort only those."""
+    sliced = materialize(counts.withColumn("_slice", F.spark_partition_id()))
     keys = [*by, "_slice"]
     group = Window.partitionBy(*by)
     spans = (
@@ -46,7 +51,8 @@ def _quantiles_from_slices(counts: DataFrame, probabilities: Sequence[float], by
     )
     rows_so_far = F.col("_start") + F.sum("frequency").over(Window.partitionBy(*keys).orderBy("value"))
     ranked = Lookup.computed(needed, keys).attach_to(sliced, "inner").withColumn("_so_far", rows_so_far)
-    return ranked.groupBy(*by).agg(F.array(*map(_value_at, positions)).alias("quantiles"))
+    quantiles = F.array(*map(_value_at, positions))
+    return ranked.groupBy(*by).agg(F.max("_total").alias("n"), quantiles.alias("quantiles"))
 
 
 def _value_at(position: Column) -> Column:

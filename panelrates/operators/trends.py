@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import all_present, as_double, named
-from panelrates.functions.statistics import student_t_critical
+from panelrates.functions.statistics import CANCELLATION, student_t_critical
 from panelrates.runtime import cached, local_frame
 
 # Huber's threshold in residual standard deviations; it keeps 95% efficiency under normal errors.
@@ -19,8 +19,6 @@ _BAND_SCHEMA = "point int, x double, fit double, band_low double, band_high doub
 _HUBER_SCHEMA = (
     "n long, ols_intercept double, ols_slope double, threshold double, intercept double, slope double"
 )
-# Relative differences between sums of squares that floating-point error alone can cause.
-_NOISE = 1e-13
 _HUBER_TOLERANCE = 1e-10
 
 
@@ -41,7 +39,7 @@ def linear_trends(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Da
         "max_x": F.max("_x"),
         "mean_x": F.avg("_x"),
         "sxx": F.regr_sxx("_y", "_x"),
-        "sse": F.when(unexplained <= _NOISE * F.regr_syy("_y", "_x"), 0.0).otherwise(unexplained),
+        "sse": F.when(unexplained <= CANCELLATION * F.regr_syy("_y", "_x"), 0.0).otherwise(unexplained),
     }
     return points.groupBy(*by).agg(*named(line))
 
@@ -104,11 +102,11 @@ def _minimise_huber_loss(points: DataFrame, start: Row, threshold: float) -> tup
     least_loss, cautious_line = math.inf, line
     for _ in range(MAX_HUBER_STEPS):
         loss, pull, curvature, weighted_curvature = _huber_sums(standardised, line, threshold)
-        if loss > least_loss * (1 + _NOISE):
+        if loss > least_loss * (1 + CANCELLATION):
             line, least_loss = cautious_line, math.inf
             continue
         least_loss, cautious_line = loss, line + np.linalg.solve(weighted_curvature, pull)
-        is_curved = np.linalg.det(curvature) > _NOISE * np.trace(curvature) ** 2
+        is_curved = np.linalg.det(curvature) > CANCELLATION * np.trace(curvature) ** 2
         step = np.linalg.solve(curvature, pull) if is_curved else cautious_line - line
         line = line + step
         if np.abs(step).max() <= _HUBER_TOLERANCE * (threshold + np.abs(line).max()):

@@ -8,7 +8,7 @@ the order in which reports are applied nor applying them twice changes a result.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import all_present, named
@@ -32,12 +32,13 @@ def _versioned(rows: DataFrame) -> DataFrame:
 
 
 def current_cells(rows: DataFrame) -> DataFrame:
-    """The current version of each cell with a complete key. ``row_id`` names its panel row even if outdated."""
-    rows = _versioned(rows).where(all_present(*CELL))
-    others = [column for column in rows.columns if column not in (*CELL, "row_id")]
-    newest = F.max_by(F.struct(*others), F.struct(*_VERSION))
-    cells = rows.groupBy(*CELL).agg(newest.alias("_newest"), F.max("row_id").alias("row_id"))
-    return cells.select(*CELL, "_newest.*", "row_id")
+    """The current version of each cell with a complete key.
+
+    Spark keeps only each partition's newest version before it shuffles, so a much-repeated cell does no harm.
+    """
+    newest_first = Window.partitionBy(*CELL).orderBy(*map(F.desc_nulls_last, _VERSION))
+    ranked = _versioned(rows).where(all_present(*CELL)).withColumn("_place", F.row_number().over(newest_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
 
 
 def store_panel(panel: DataFrame, output: str) -> DataFrame:
@@ -57,8 +58,10 @@ def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     incoming = materialize(current_cells(reports))
     keys = broadcast_if_small(incoming.select(*CELL))
     touched, untouched = (stored.join(keys, list(CELL), how) for how in ("left_semi", "left_anti"))
+    # A cell now has at most two versions. Whichever wins, it keeps the id of its panel row.
+    contested = touched.unionByName(incoming).withColumn("row_id", F.max("row_id").over(Window.partitionBy(*CELL)))
     tables = {
-        "cells": lambda: untouched.unionByName(current_cells(touched.unionByName(incoming))),
+        "cells": lambda: untouched.unionByName(current_cells(contested)),
         "quarantine_reports": lambda: reports.where(~all_present(*CELL)),
     }
     action = F.when(F.col("report_id").isNull(), "kept").when(F.col("row_id").isNull(), "inserted")

@@ -1,40 +1,36 @@
 """Loading raw CSV deliveries into the typed panel, with unreadable lines set aside."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelrates.runtime import cached, spread
-from panelrates.sources.csv_text import parse_lines
+from panelrates.runtime import concurrently, spread
+from panelrates.sources.csv_text import LineFormat
 from panelrates.sources.store import stored_table
 from panelrates.sources.tables import DELIVERY_FIELDS
 
 PANEL_TABLE = "panel"
 QUARANTINE_TABLE = "quarantine"
+# Total GDP may be written as "1,234,567".
+DELIVERY_FORMAT = LineFormat(DELIVERY_FIELDS, grouped_digits=["gdp_for_year"])
 DELIVERY_HEADER = ",".join(DELIVERY_FIELDS)
 
 
-def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """Read the twelve fields of every data line. Total GDP may be written as "1,234,567"."""
-    return parse_lines(spread(lines), DELIVERY_FIELDS, grouped_digits=["gdp_for_year"])
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be loaded, with their place, their text and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).drop(*DELIVERY_FIELDS)
-
-
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the good lines, each with the place that it came from."""
-    return parsed.where(F.col("reason").isNull()).drop("line_text", "reason", "bad_column")
-
-
 def load_deliveries(lines: DataFrame, output: str, batch: int | None = None) -> DataFrame:
     """Write the tables 'panel' and 'quarantine' under ``output``, and return the first as read back.
 
-    Both get a new version, or a stream's ``batch`` is added to them. The panel is written last, so once it is
-    finished the quarantine is too.
+    Both get a new version, or a stream's ``batch`` is added to them. Rows keep the file and line they came from.
     """
-    spark = lines.sparkSession
-    with cached(parse_deliveries(lines)) as parsed:
-        stored_table(spark, output, QUARANTINE_TABLE).write(rejected_lines(parsed), batch)
-        return stored_table(spark, output, PANEL_TABLE).write(accepted_rows(parsed), batch)
+    spark, lines = lines.sparkSession, spread(lines)
+    panel, _ = concurrently(
+        spark,
+        [
+            lambda: stored_table(spark, output, PANEL_TABLE).write(DELIVERY_FORMAT.accepted(lines), batch),
+            lambda: stored_table(spark, output, QUARANTINE_TABLE).write(DELIVERY_FORMAT.rejected(lines), batch),
+        ],
+    )
+    return panel
+
+
+def load_once(lines: DataFrame, output: str) -> DataFrame:
+    """Like ``load_deliveries``, but reuse the panel if an earlier run finished both tables."""
+    panel, quarantine = (stored_table(lines.sparkSession, output, name) for name in (PANEL_TABLE, QUARANTINE_TABLE))
+    return panel.read_latest() if panel.finished() and quarantine.finished() else load_deliveries(lines, output)

@@ -136,8 +136,7 @@ def tune_forest(
 
 def penalty_sweep(train: DataFrame, penalties: Sequence[float] = PENALTY_GRID) -> DataFrame:
     """The additive model's training error for each penalty. The lowest is best, which favours no penalty."""
-    errors = fit_additive(train, ADDITIVE_TERMS, penalties).errors(train)
-    return flag_best(errors.where(F.col("n") > 0), "rmse", "penalty")
+    return flag_best(fit_additive(train, ADDITIVE_TERMS, penalties).training_errors(), "rmse", "penalty")
 
 
 def holdout_penalty_sweep(
@@ -145,9 +144,9 @@ def holdout_penalty_sweep(
 ) -> DataFrame:
     """The additive model's training and test errors for each penalty. The lowest test error is best."""
     model = fit_additive(train, ADDITIVE_TERMS, penalties)
-    on_train = model.errors(train).select("penalty", F.col("rmse").alias("train_rmse"))
+    on_train = model.training_errors().select("penalty", F.col("rmse").alias("train_rmse"))
     on_test = model.errors(test).select("penalty", F.col("rmse").alias("test_rmse"))
-    return flag_best(on_train.join(on_test, "penalty"), "test_rmse", "penalty")
+    return flag_best(on_train.join(on_test, "penalty", "right"), "test_rmse", "penalty")
 
 
 def leaderboard(train: DataFrame, test: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:

@@ -10,7 +10,7 @@ from panelrates.models.forest import ForestSettings
 from panelrates.operators import profiling
 from panelrates.operators.distributions import histogram
 from panelrates.plans import exploration
-from panelrates.plans.ingest import PANEL_TABLE, load_deliveries
+from panelrates.plans.ingest import load_deliveries, load_once
 from panelrates.plans.studies import compare_rate_models, training_penalty_curve
 from panelrates.runtime import concurrently
 from panelrates.sources.store import stored_table, write_tables
@@ -81,8 +81,7 @@ def full_analysis(
     """
     spark = lines.sparkSession
     table = partial(stored_table, spark, output)
-    panel = table(PANEL_TABLE).read_latest() if table(PANEL_TABLE).finished() else load_deliveries(lines, output)
-    makers = _all_tables(panel, patterns, output, settings)
+    makers = _all_tables(load_once(lines, output), patterns, output, settings)
     wanted = list(makers if only is None else only)
     write_tables(spark, output, {name: makers[name] for name in wanted if not table(name).finished()})
 

@@ -15,7 +15,7 @@ from panelrates.sources.tables import DELIVERY_FIELDS, read_csv_lines, read_patt
 
 def validate_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that cannot be loaded: where they are and why, for their senders to mend."""
-    return ingest.rejected_lines(ingest.parse_deliveries(read_csv_lines(spark, folder))).drop("line_text")
+    return ingest.DELIVERY_FORMAT.rejected(read_csv_lines(spark, folder)).drop("line_text")
 
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:

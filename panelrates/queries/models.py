@@ -7,7 +7,8 @@ from panelrates.models import encoding
 from panelrates.models.additive import fit_additive
 from panelrates.models.backfit import backfit_trace
 from panelrates.models.forest import fit_forest
-from panelrates.models.linear import fit_linear, row_influence
+from panelrates.models.influence import row_influence
+from panelrates.models.linear import fit_linear
 from panelrates.operators import splitting
 from panelrates.operators.trends import robust_trend
 from panelrates.panel import LABEL, labelled, with_label

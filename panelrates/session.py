@@ -1,8 +1,14 @@
-"""A local session for tests and trials. On a cluster, pass the library the session you already have."""
+"""Sessions for the command line and for tests. The rest of the library takes whichever session it is given."""
 
 from pyspark.sql import SparkSession
 
 
+def submitted_session() -> SparkSession:
+    """The running session, or a new one as ``spark-submit`` or the site's defaults set it up, without a web page."""
+    builder = SparkSession.builder.appName("panelrates").config("spark.ui.enabled", False)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """Start or reuse a single-machine session with one shuffle partition per core and no web page."""
     spark = (

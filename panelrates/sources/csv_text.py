@@ -1,24 +1,36 @@
 """Strict reading of CSV lines into typed fields, with the reason for every line that is refused.
 
-Spark's CSV source forgives stray quotes and padded numbers, and cannot say which field was wrong. These
-expressions accept only commas between fields and double quotes around a whole field, doubled inside it.
+Spark's CSV reader forgives stray quotes and padded numbers, drops some characters, and cannot say which field
+was wrong. These expressions accept only commas between the fields, and double quotes around a whole field,
+doubled inside it.
 
-All functions take a table of lines with ``line_no`` and ``line_text``. Line 1 is a header.
+Everything here takes a table of lines with ``line_no`` and ``line_text``. Line 1 is a header.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelrates.functions.columns import one_row_each
+
 MISSING_VALUES = ("", "NA")
 # What a column can be inferred to hold, from the narrowest type to the widest.
 INFERRED_TYPES = ("unknown", "integer", "double", "text")
 
 # Possessive quantifiers keep matching linear in the length of the line.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_FIELD_CONTENT = f'"?+((?<="){_QUOTED_TEXT}|[^",]*+)"?+,'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# The everyday spellings of numbers, which are too short to overflow their type.
+_PLAIN_NUMBERS = {
+    "int": r"-?[0-9][0-9{separator}]{{0,8}}+",
+    "bigint": r"-?[0-9][0-9{separator}]{{0,17}}+",
+    "double": r"-?[0-9][0-9{separator}]{{0,99}}+(?:\.[0-9]++)?",
+}
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -31,71 +43,104 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _raw_fields(n_fields: int) -> Column:
-    """The line's fields, still in their quotes; null for other quoting or another number of fields."""
-    line = F.col("line_text")
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
-    return F.get(F.filter(F.array(fields), lambda found: F.array_size(found) == n_fields), 0)
+def _consists_of(field_patterns: Iterable[str]) -> Column:
+    return F.col("line_text").rlike(rf"\A{','.join(field_patterns)}\z")
 
 
-def _value(raw: Column) -> Column:
-    """A field without its quotes; null if it stands for a missing value."""
-    inside_quotes = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    missing = [*MISSING_VALUES, *(f'"{value}"' for value in MISSING_VALUES)]
-    return F.when(raw.isin(missing), None).when(raw.startswith('"'), inside_quotes).otherwise(raw)
+def _split(n_fields: int, is_checked: Column) -> Column:
+    """An array of the fields without their outer quotes, null where missing; null for a line of another shape."""
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD_CONTENT))
+    present = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_VALUES), field))
+    return _computed_once(F.when(is_checked | _consists_of([_FIELD] * n_fields), present))
 
 
-def _number(text: Column, data_type: str) -> Column:
-    """The number that the text spells; null if it spells none that fits the type."""
-    number = text.try_cast(data_type)
+def _spells(text: Column, data_type: str) -> Column:
+    """Whether the text is a finite number that fits the type."""
+    number = F.when(text.rlike(_DECIMAL if data_type == "double" else _INTEGER), text).try_cast(data_type)
     if data_type == "double":
-        return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
-    return F.when(text.rlike(_INTEGER), number)
-
-
-def parse_lines(lines: DataFrame, fields: Mapping[str, str], grouped_digits: Collection[str] = ()) -> DataFrame:
-    """Add the ``fields``, named and typed by position, to every data line, with ``reason`` and ``bad_column``.
-
-    ``reason`` is null for a good line, 'shape' for wrong quoting or a wrong number of fields, and 'value' if
-    a number is unreadable; ``bad_column`` then names the first such field. The fields in ``grouped_digits``
-    may hold commas between their digits.
-    """
-    split = data_lines(lines).withColumn("_raw", _computed_once(_raw_fields(len(fields))))
-    texts = split.withColumns({f"_{name}": _value(F.col("_raw")[i]) for i, name in enumerate(fields)})
-
-    def typed(name: str) -> Column:
-        text = F.replace(f"_{name}", F.lit(",")) if name in grouped_digits else F.col(f"_{name}")
-        return text if fields[name] == "string" else _number(text, fields[name])
-
-    numbers = [name for name, data_type in fields.items() if data_type != "string"]
-    unreadable = (F.when(F.col(f"_{name}").isNotNull() & F.col(name).isNull(), name) for name in numbers)
-    reason = F.when(F.col("_raw").isNull(), "shape").when(F.col("bad_column").isNotNull(), "value")
-    return (
-        texts.withColumns({name: typed(name) for name in fields})
-        .withColumn("bad_column", _computed_once(F.coalesce(*unreadable, F.lit(None).cast("string"))))
-        .select(*lines.columns, *fields, reason.alias("reason"), "bad_column")
-    )
+        return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
+    return number.isNotNull()
+
+
+@dataclass(frozen=True)
+class LineFormat:
+    """The names and types of a line's ``fields``, in order. Those in ``grouped_digits`` may hold commas."""
+
+    fields: Mapping[str, str]
+    grouped_digits: Collection[str] = ()
+
+    def accepted(self, lines: DataFrame) -> DataFrame:
+        """The typed fields of every good line, in place of its text."""
+        good = self._judge(data_lines(lines)).where(F.col("reason").isNull())
+        values = (self._spelling(name).try_cast(kind).alias(name) for name, kind in self.fields.items())
+        return good.select(*lines.columns, *values).drop("line_text")
+
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """Every other data line, with its ``reason`` and ``bad_column``.
+
+        The reason is 'shape' for wrong quoting or a wrong number of fields. It is 'value' if a number is
+        unreadable, and ``bad_column`` then names the first such field.
+        """
+        doubtful = data_lines(lines).where(~self._is_plain())
+        return self._judge(doubtful).where(F.col("reason").isNotNull()).drop("_fields")
+
+    def _is_plain(self) -> Column:
+        """One match that vouches for nearly all good lines, so that their fields need no checks of their own."""
+
+        def pattern(name: str) -> str:
+            if self.fields[name] == "string":
+                return _FIELD
+            bare, quoted = (
+                _PLAIN_NUMBERS[self.fields[name]].format(separator=separator)
+                for separator in ("", "," if name in self.grouped_digits else "")
+            )
+            return f'(?:{bare}|"{quoted}"|NA|)'
+
+        return _consists_of(map(pattern, self.fields))
+
+    def _spelling(self, name: str) -> Column:
+        """A field as it is meant: text with single quote marks, or a number without separators."""
+        text = F.get("_fields", list(self.fields).index(name))
+        if self.fields[name] == "string":
+            return F.replace(text, F.lit('""'), F.lit('"'))
+        return F.replace(text, F.lit(",")) if name in self.grouped_digits else text
+
+    def _judge(self, lines: DataFrame) -> DataFrame:
+        """Add ``_fields``, ``reason`` and ``bad_column``."""
+        unreadable = (
+            F.when(self._spelling(name).isNotNull() & ~_spells(self._spelling(name), kind), name)
+            for name, kind in self.fields.items()
+            if kind != "string"
+        )
+        is_plain = F.col("_is_plain")
+        bad_column = F.when(~is_plain, F.coalesce(*unreadable, F.lit(None).cast("string")))
+        reason = F.when(F.col("_fields").isNull(), "shape").when(F.col("bad_column").isNotNull(), "value")
+        return (
+            lines.withColumn("_is_plain", self._is_plain())
+            .withColumn("_fields", _split(len(self.fields), is_plain))
+            .withColumn("bad_column", _computed_once(bad_column))
+            .select(*lines.columns, "_fields", reason.alias("reason"), "bad_column")
+        )
 
 
 def infer_types(lines: DataFrame, n_fields: int) -> DataFrame:
     """Per ``file_name`` and field position, the narrowest type that holds all values of the well-formed lines."""
-    fields = (
-        data_lines(lines)
-        .select("file_name", _computed_once(_raw_fields(n_fields)).alias("fields"))
-        .select("file_name", F.posexplode("fields").alias("index", "raw"))
-        .select("file_name", (F.col("index") + 1).alias("position"), _value(F.col("raw")).alias("value"))
-    )
-    value = F.col("value")
-    width = (
-        F.when(value.isNull(), INFERRED_TYPES.index("unknown"))
-        .when(_number(value, "int").isNotNull(), INFERRED_TYPES.index("integer"))
-        .when(_number(value, "double").isNotNull(), INFERRED_TYPES.index("double"))
-        .otherwise(INFERRED_TYPES.index("text"))
-    )
-    return fields.groupBy("file_name", "position").agg(
-        F.count(value).alias("n_values"),
-        F.count_if(value.isNull()).alias("n_missing"),
-        F.lit(list(INFERRED_TYPES))[F.max(width)].alias("inferred_type"),
-    )
+
+    def describe(position: int) -> dict[str, object]:
+        text = F.get("_fields", position - 1)
+        width = (
+            F.when(text.isNull(), INFERRED_TYPES.index("unknown"))
+            .when(_spells(text, "int"), INFERRED_TYPES.index("integer"))
+            .when(_spells(text, "double"), INFERRED_TYPES.index("double"))
+            .otherwise(INFERRED_TYPES.index("text"))
+        )
+        return {
+            "position": position,
+            "n_values": F.count(text),
+            "n_missing": F.count("*") - F.count(text),
+            "inferred_type": F.lit(list(INFERRED_TYPES))[F.max(width)],
+        }
+
+    split = data_lines(lines).select("file_name", _split(n_fields, is_checked=F.lit(False)).alias("_fields"))
+    well_formed = split.where(F.col("_fields").isNotNull())
+    return well_formed.groupBy("file_name").agg(one_row_each(map(describe, range(1, n_fields + 1))))

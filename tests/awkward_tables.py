@@ -39,14 +39,14 @@ COUNTRIES = [
     "KELVARRA",
     "Dravonic Federation",
     "ŽEMKRÁVA",
-    "Žemkráva",
+    "Z\u030cemkra\u0301va",
     "Bigland ",
     "U.C.O.",
     "Selmath, Republic of",
     'Harnow "Free" State',
     "Tolvesk and Harnow",
     "Quillon",
-    "Ａ selmath",
+    "\uff21 selmath",
     "\U0001d400 selmath",
     "Selmath " + "very " * 300 + "long",
     "",
@@ -113,7 +113,7 @@ def awkward_tables(n=600, seed=7):
     draw = random.Random(seed)
     good = [_csv_line(draw) for _ in range(n)]
     files = {
-        "large.csv": ["﻿a,header", *good, *good[:5]],
+        "large.csv": ["\ufeffa,header", *good, *good[:5]],
         "broken, with=odd name.csv": ["", *good[:1], *BROKEN_LINES * 2],
         "_header is a row.csv": good[:1] * 3,
         "header only.csv": ["nothing"],

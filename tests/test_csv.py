@@ -9,7 +9,7 @@ from panelrates.plans.ingest import load_deliveries
 from panelrates.runtime import local_frame
 from panelrates.sources import csv_files
 from panelrates.sources.csv_files import read_csv_folder, write_csv_files
-from panelrates.sources.csv_text import parse_lines
+from panelrates.sources.csv_text import LineFormat
 from panelrates.sources.store import stored_table
 from panelrates.sources.tables import read_csv_lines
 from tests.comparing import assert_rows
@@ -26,6 +26,7 @@ def test_each_line_is_read_or_refused_with_its_reason(spark):
         'NA,"",': (None, None, None),
         "na,+2147483647,-0.": ("na", 2147483647, 0.0),
         "\\,1,1": ("\\", 1, 1.0),
+        "a\r\nb,0000000000001,1": ("a\r\nb", 1, 1.0),
     }
     refused = {
         "a,1": ("shape", None),
@@ -44,20 +45,20 @@ def test_each_line_is_read_or_refused_with_its_reason(spark):
         "a,1,1\n": ("value", "x"),
     }
     fields = {"text": "string", "n": "int", "x": "double"}
-    parsed = parse_lines(_lines(spark, [*accepted, "", *refused]), fields, grouped_digits=["n"])
-    good, bad = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
-    assert_rows(good.select("line_text", *fields), [(line, *values) for line, values in accepted.items()])
+    lines, line_format = _lines(spark, [*accepted, "", *refused]), LineFormat(fields, grouped_digits=["n"])
+    good, bad = line_format.accepted(lines), line_format.rejected(lines)
+    assert_rows(good, [(number, *values) for number, values in enumerate(accepted.values(), 2)])
     assert_rows(bad.select("line_text", "reason", "bad_column"), [(line, *why) for line, why in refused.items()])
 
 
 def test_any_text_survives_being_written_as_csv_and_read_back(spark):
     draw = random.Random(1)
-    rows = [["".join(draw.choices('",\\ \t\x00#aé﻿￿😀', k=draw.randrange(1, 7))) for _ in "abc"] for _ in range(3_000)]
+    rows = [["".join(draw.choices('",\\ \t\x00#aé\ufeff\uffff😀', k=draw.randrange(1, 7))) for _ in "abc"] for _ in range(3_000)]
     rows.append(['"' * 100_000, "x," * 100_000, "y" * 100_000])
     text = io.StringIO()
     for row in rows:
         csv.writer(text, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="\n").writerow(row)
-    parsed = parse_lines(_lines(spark, text.getvalue().split("\n")), dict.fromkeys("abc", "string"))
+    parsed = LineFormat(dict.fromkeys("abc", "string")).accepted(_lines(spark, text.getvalue().split("\n")))
     assert_rows(parsed.select(*"abc"), rows)
 
 

@@ -15,7 +15,8 @@ from tests.comparing import assert_rows
 
 
 @pytest.mark.parametrize("values_in_memory", [0, 10**6])
-def test_quantiles_are_exact_in_memory_and_in_slices(spark, many_partitions, monkeypatch, values_in_memory):
+def test_quantiles_are_exact_in_memory_and_in_slices(spark, monkeypatch, values_in_memory):
+    monkeypatch.setattr(quantiles, "VALUES_PER_SLICE", 100)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", values_in_memory)
     draw = np.random.default_rng(3)
     groups = {
@@ -27,11 +28,12 @@ def test_quantiles_are_exact_in_memory_and_in_slices(spark, many_partitions, mon
     rows = [(group, value) for group, values in groups.items() for value in values] + [("no values", None)]
     probabilities = [0, 0.001, 0.125, 0.25, 0.5, 0.6667, 0.75, 1]
     counts = value_counts(local_frame(spark, rows, "g string, x double"), "x", ["g"])
-    found = dict(exact_quantiles(counts, probabilities, ["g"]).collect())
+    found = dict(exact_quantiles(counts, probabilities, ["g"]).drop("n").collect())
     assert found == {group: pytest.approx(np.quantile(values, probabilities)) for group, values in groups.items()}
 
 
-def test_a_quantile_between_two_slices_is_interpolated(spark, many_partitions, monkeypatch):
+def test_a_quantile_between_two_slices_is_interpolated(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "VALUES_PER_SLICE", 1)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
     found = exact_quantiles(value_counts(spark.range(8), "id"), [0.25, 0.5, 0.75]).first().quantiles
     assert found == [1.75, 3.5, 5.25]

@@ -56,7 +56,7 @@ def test_a_name_gets_the_value_of_its_only_match(spark, monkeypatch, entries_per
     entries = [("île", "A"), ("^end$", "B"), (r"a\$[$]$", "C"), ("twin", "D"), ("win", "D"), ("nowhere", None)]
     expected = [
         ("Grande ÎLE", 1, "A"),
-        ("Île", 0, None),
+        ("I\u0302le", 0, None),
         ("End", 1, "B"),
         ("end\n", 0, None),
         ("a$$", 1, "C"),

@@ -5,7 +5,8 @@ import pytest
 
 from panelrates.models import cross_products, linear
 from panelrates.models.formula import Formula, TooManyLevelsError
-from panelrates.models.linear import LinearModel, fit_linear, row_influence
+from panelrates.models.influence import row_influence
+from panelrates.models.linear import LinearModel, fit_linear
 from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA
 from panelrates.queries import deliveries, models
 from panelrates.runtime import local_frame

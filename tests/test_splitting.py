@@ -2,16 +2,22 @@
 
 import hashlib
 import math
+from functools import partial
 
 import pytest
 
 from panelrates.operators import splitting
 from panelrates.operators.splitting import stratified_split
 from panelrates.queries import models
+from panelrates.runtime import local_frame
 from tests.brute_force import split_panel
 from tests.comparing import assert_rows
 
 
+def _digest(seed, key):
+    return hashlib.md5(f"{seed}|{key}".encode()).hexdigest()
+
+
 def test_each_stratum_gives_its_share_rounded_up(spark):
     split = stratified_split(spark.range(1, 23).selectExpr("id", "id AS y"), "y", "id")
     assert_rows(split.groupBy("stratum").count(), [(1, 6), (2, 5), (3, 5), (4, 6)])
@@ -23,10 +29,17 @@ def test_the_lowest_digests_are_drawn_however_many_counts_it_takes(spark, monkey
     monkeypatch.setattr(splitting, "DIGITS_PER_COUNT", digits)
     rows = spark.range(0, 10_000, numPartitions=partitions).selectExpr("id", "0 AS y")
     drawn = stratified_split(rows, "y", "id", share=0.07, seed=9).where("role = 'test'").select("id")
-    by_digest = sorted(range(10_000), key=lambda key: hashlib.md5(f"9|{key}".encode()).hexdigest())
+    by_digest = sorted(range(10_000), key=partial(_digest, 9))
     assert_rows(drawn, [(key,) for key in by_digest[:700]])
 
 
+def test_a_cut_far_from_where_it_was_expected_is_still_exact(spark):
+    keys = [key for key in range(40_000) if _digest(1, key) > "f"]
+    rows = local_frame(spark, [(key, 0) for key in keys], "id int, y int")
+    drawn = stratified_split(rows, "y", "id").where("role = 'test'").select("id")
+    assert_rows(drawn, [(key,) for key in sorted(keys, key=partial(_digest, 1))[: math.ceil(len(keys) / 5)]])
+
+
 def test_rows_that_share_a_key_stay_together(spark):
     split = stratified_split(spark.range(30).selectExpr("id % 3 AS key", "0 AS y"), "y", "key")
     assert_rows(split.groupBy("role").count(), [("test", 10), ("train", 20)])
