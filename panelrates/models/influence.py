@@ -35,8 +35,7 @@ def row_influence(rows: DataFrame, formula: Formula) -> DataFrame:
         *rows.columns, (F.col(formula.label) - add_up(fitted)).alias("residual"), _leverage(fit).alias("leverage")
     )
     residual, leverage = F.col("residual"), F.col("leverage")
-    variance = fit.squared_error / max(fit.model.n_fitted - fit.rank, 1)
-    distance = F.try_divide(residual**2 * leverage, fit.rank * variance * (1 - leverage) ** 2)
+    distance = F.try_divide(residual**2 * leverage, fit.rank * fit.residual_variance * (1 - leverage) ** 2)
     return measured.withColumn("cooks_distance", F.when(1 - leverage > FULL_LEVERAGE_SLACK, distance))
 
 

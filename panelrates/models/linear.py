@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import add_up, as_double
+from panelrates.functions.columns import add_up, as_double, doubles
 from panelrates.functions.statistics import CANCELLATION
 from panelrates.models.cross_products import INTERCEPT, cross_products
 from panelrates.models.encoding import with_level_columns
@@ -83,6 +83,21 @@ class LeastSquares:
     rank: int
     squared_error: float
 
+    @property
+    def residual_variance(self) -> float:
+        """The squared error per degree of freedom; 0 if none is left."""
+        return self.squared_error / max(self.model.n_fitted - self.rank, 1)
+
+    def standard_error_table(self, spark: SparkSession) -> DataFrame:
+        """The coefficient table with each coefficient's ``std_error`` and ``t_value``."""
+        variances = self.inverse.diagonal().copy()
+        # The intercept is the prediction at numbers of 0, which lie at minus their origin.
+        at_zero = np.array([1.0, *(-self.origin.get(term, 0.0) for term, _, _ in self.model.coefficients[1:])])
+        variances[INTERCEPT] = at_zero @ self.inverse @ at_zero
+        error = F.nullif(doubles(np.sqrt(variances * self.residual_variance))[F.col("position")], F.lit(0.0))
+        table = self.model.coefficient_table(spark).withColumn("std_error", error)
+        return table.withColumn("t_value", F.col("coefficient") / F.col("std_error"))
+
 
 def fit_linear(rows: DataFrame, formula: Formula) -> LinearModel:
     """Fit the complete rows. A column that is a linear combination of earlier ones is left out."""
@@ -107,7 +122,7 @@ def solve_least_squares(rows: DataFrame, formula: Formula) -> LeastSquares:
     explained = basis @ sums.matrix[columns, label]
     values = basis.T @ explained
     # Only the intercept depends on where the numbers were measured from.
-    origins = [sums.origin[term] if term in formula.numbers else 0.0 for term, _ in names[1:]]
+    origins = [sums.origin.get(term, 0.0) for term, _ in names[1:]]
     values[0] += sums.origin[formula.label] - values[1:] @ origins
 
     is_kept = basis.diagonal() != 0

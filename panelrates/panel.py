@@ -9,6 +9,7 @@ from panelrates.functions.levels import recode
 from panelrates.functions.rates import to_log_scale
 from panelrates.operators.patterns import with_matched_value
 
+SEXES = ("female", "male")
 # The six age bands, youngest first. Some areas send the codes 1 to 6 for them.
 AGE_BANDS = ("5-14 years", "15-24 years", "25-34 years", "35-54 years", "55-74 years", "75+ years")
 AGE_CODES = {str(code): band for code, band in enumerate(AGE_BANDS, 1)}

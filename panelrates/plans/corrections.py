@@ -1,28 +1,22 @@
-"""Applying corrected and late cells to a stored panel, and to stored rate tables.
+"""Applying corrected and late cells to a stored panel.
 
 A cell's current version is its report with the latest ``reported_at`` (null is oldest) and then the highest
 ``report_id``. Without reports it is its panel row with the highest ``row_id``. That order is total, so neither
 the order in which reports are applied nor applying them twice changes a result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import all_present, named
-from panelrates.functions.rates import rate_from_counts
+from panelrates.functions.columns import all_present
 from panelrates.operators.joins import broadcast_if_small
 from panelrates.panel import CELL
-from panelrates.runtime import local_frame, materialize
-from panelrates.sources.store import StoredTable, stored_table, write_tables
-from panelrates.sources.tables import REPORT_SCHEMA
+from panelrates.runtime import materialize
+from panelrates.sources.store import stored_table, write_tables
 
 # Compared in this order, nulls first. A panel row has only the last, and so is older than any report.
 _VERSION_TYPES = {"reported_at": "timestamp_ntz", "report_id": "bigint", "row_id": "bigint"}
-_VERSION = tuple(_VERSION_TYPES)
-_TOTALS = ("n_cells", "n_counted", "cases", "population")
+VERSION = tuple(_VERSION_TYPES)
 
 
 def _versioned(rows: DataFrame) -> DataFrame:
@@ -36,7 +30,7 @@ def current_cells(rows: DataFrame) -> DataFrame:
 
     Spark keeps only each partition's newest version before it shuffles, so a much-repeated cell does no harm.
     """
-    newest_first = Window.partitionBy(*CELL).orderBy(*map(F.desc_nulls_last, _VERSION))
+    newest_first = Window.partitionBy(*CELL).orderBy(*map(F.desc_nulls_last, VERSION))
     ranked = _versioned(rows).where(all_present(*CELL)).withColumn("_place", F.row_number().over(newest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
 
@@ -51,7 +45,7 @@ def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     """Upsert reports into 'cells', and return its next version with the ``action`` that each cell has seen.
 
     Cells without a report are copied across, unshuffled if the reported keys are few enough to broadcast.
-    Reports with an incomplete key are added to 'quarantine_reports'.
+    Reports with an incomplete key go to the next version of 'quarantine_reports'.
     """
     spark = reports.sparkSession
     stored = stored_table(spark, output, "cells").read_latest()
@@ -66,66 +60,3 @@ def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     }
     action = F.when(F.col("report_id").isNull(), "kept").when(F.col("row_id").isNull(), "inserted")
     return write_tables(spark, output, tables)["cells"].withColumn("action", action.otherwise("updated"))
-
-
-@dataclass(frozen=True)
-class RateTable:
-    """Stored pooled rates per group of ``by``, kept current without being rebuilt.
-
-    A batch takes the versions that it replaces out of the totals and puts its own in. It stores the cells that
-    it changed and the new totals in one write, so a job that stops midway leaves the two in step.
-    """
-
-    spark: SparkSession
-    folder: str
-    by: Sequence[str]
-
-    def apply(self, rows: DataFrame) -> None:
-        """Take in a batch of reports or of panel rows."""
-        table = StoredTable(self.spark, self.folder)
-        earlier = list(table.finished().values())
-        incoming = current_cells(_versioned(rows).select(*self._cell_columns))
-        with table.attempt() as folder:
-            changes = self._changes(incoming, earlier)
-            changes.write.parquet(f"{folder}/changes")
-            changes = self.spark.read.schema(changes.schema).parquet(f"{folder}/changes")
-
-            replaced = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
-            totals = self._contributions(changes, 1).union(self._contributions(replaced, -1))
-            if earlier:
-                totals = totals.union(self.spark.read.schema(totals.schema).parquet(f"{earlier[-1]}/totals"))
-            totals = totals.groupBy(*self.by).agg(*(F.sum(name).alias(name) for name in _TOTALS))
-            totals.where(F.col("n_cells") > 0).write.parquet(f"{folder}/totals")
-
-    def read(self) -> DataFrame:
-        """Per group: ``n_cells``, the totals over the cells that have both counts, and their ``rate``."""
-        totals = self._contributions(local_frame(self.spark, [], REPORT_SCHEMA), 1)
-        if finished := StoredTable(self.spark, self.folder).finished():
-            totals = self.spark.read.schema(totals.schema).parquet(f"{finished[max(finished)]}/totals")
-        counts = {name: F.when(F.col("n_counted") > 0, F.col(name)) for name in ("cases", "population")}
-        return totals.select(*self.by, "n_cells", *named(counts)).withColumn("rate", rate_from_counts())
-
-    @property
-    def _cell_columns(self) -> list[str]:
-        return list(dict.fromkeys([*CELL, *self.by, "cases", "population", *_VERSION]))
-
-    def _changes(self, incoming: DataFrame, earlier: Sequence[str]) -> DataFrame:
-        """The incoming cells that are newer than what is stored, each with the version that it ``replaced``."""
-        whole_row = F.struct(*incoming.columns)
-        if not earlier:
-            return incoming.withColumn("replaced", F.lit(None).cast(incoming.schema))
-        incoming = materialize(incoming)
-        history = self.spark.read.schema(incoming.schema).parquet(*(f"{folder}/changes" for folder in earlier))
-        touched = history.join(broadcast_if_small(incoming.select(*CELL)), list(CELL), "left_semi")
-        standing = current_cells(touched).select(*CELL, whole_row.alias("replaced"))
-        is_newer = F.struct(*_VERSION) > F.struct(*(f"replaced.{name}" for name in _VERSION))
-        return incoming.join(standing, list(CELL), "left").where(is_newer)
-
-    def _contributions(self, cells: DataFrame, sign: int) -> DataFrame:
-        is_counted = all_present("cases", "population")
-
-        def counted(value: Column) -> Column:
-            return F.when(is_counted, value * sign).otherwise(0).cast("long")
-
-        amounts = (F.lit(sign).cast("long"), counted(F.lit(1)), counted(F.col("cases")), counted(F.col("population")))
-        return cells.select(*self.by, *named(dict(zip(_TOTALS, amounts))))

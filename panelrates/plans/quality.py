@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import all_present
+from panelrates.functions.levels import level_position
 from panelrates.functions.rates import rate_from_counts
 from panelrates.operators.patterns import match_names
-from panelrates.panel import AGE_BANDS, AGE_CODES, CELL
+from panelrates.panel import AGE_BANDS, AGE_CODES, CELL, SEXES, with_age_bands
 from panelrates.runtime import materialize
 
 # Published rates have two decimals, which explains differences of up to 0.005.
@@ -45,6 +46,17 @@ def repeated_cells(panel: DataFrame) -> DataFrame:
     return cells.where(F.col("n_rows") > 1)
 
 
+def incomplete_area_years(panel: DataFrame) -> DataFrame:
+    """The area-years that lack counts for some sex and age band, and whose pooled rates are therefore biased."""
+    cell = (level_position("sex", SEXES) - 1) * len(AGE_BANDS) + level_position("age", AGE_BANDS) - 1
+    # One bit per cell counts the distinct cells without a second shuffle.
+    bit = F.when(all_present("cases", "population"), F.pow(2, cell).cast("long"))
+    n_cells = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+    rows = with_age_bands(panel).where(all_present("area_id", "year"))
+    area_years = rows.groupBy("area_id", "year").agg((len(SEXES) * len(AGE_BANDS) - n_cells).alias("n_missing_cells"))
+    return area_years.where(F.col("n_missing_cells") > 0)
+
+
 def unresolved_country_names(panel: DataFrame, patterns: DataFrame) -> DataFrame:
     """The country names that get no continent, with the cause and the number of rows affected."""
     names = panel.where(all_present("country")).groupBy("country").agg(F.count("*").alias("n_rows"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrates.panel import FOCUS_COUNTRIES
-from panelrates.plans import exploration
+from panelrates.plans import comparisons, exploration
 from panelrates.sources.tables import read_panel, read_patterns
 
 
@@ -100,3 +100,18 @@ def rate_vs_wealth(spark: SparkSession, folder: str) -> DataFrame:
 def wealth_trend_band(spark: SparkSession, folder: str) -> DataFrame:
     """The trend of country rates on wealth at 80 points, with its 95% confidence band."""
     return exploration.wealth_trend_band(read_panel(spark, folder))
+
+
+def standardised_country_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's cases against those that its years and its mix of sexes and ages would lead one to expect."""
+    return comparisons.standardised_ratios(read_panel(spark, folder))
+
+
+def rate_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each country's rate peaked, and how fast it rose before and fell after."""
+    return comparisons.turning_points(read_panel(spark, folder))
+
+
+def sex_ratio_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times higher the rate is for men than for women in each country."""
+    return comparisons.sex_ratios(read_panel(spark, folder))

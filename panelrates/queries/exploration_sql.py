@@ -83,3 +83,27 @@ RATE_VS_WEALTH = f"""
     SELECT points.*, a + b * gdp AS fitted, coalesce(gdp > 64000 OR rate > 40, false) AS flagged,
            row_number() OVER (ORDER BY gdp DESC NULLS LAST, country NULLS LAST)::INT AS position
     FROM points LEFT JOIN line ON true"""
+
+STANDARDISED_COUNTRY_RATIOS = f"""
+    SELECT country, sum(cases)::BIGINT AS observed, sum(population * risk) AS expected,
+           observed / nullif(expected, 0) AS ratio
+    FROM (SELECT *, sum(cases) OVER stratum / sum(population) OVER stratum AS risk FROM {_BANDED}
+          WHERE year IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND cases >= 0 AND population > 0
+          WINDOW stratum AS (PARTITION BY year, sex, age))
+    GROUP BY country"""
+
+RATE_TURNING_POINTS = f"""
+    WITH years AS (SELECT country, year, {POOLED_RATE} AS rate FROM mortality_panel GROUP BY country, year),
+    peaks AS (
+        SELECT *, arg_min(year, (-round(rate, 9), year)) OVER (PARTITION BY country) AS peak_year
+        FROM years WHERE year IS NOT NULL AND rate IS NOT NULL)
+    SELECT country, peak_year, count(*) AS n_years, max(rate) AS peak_rate,
+           CASE WHEN min(year) < peak_year THEN regr_slope(rate, year) FILTER (year <= peak_year) END AS slope_before,
+           CASE WHEN max(year) > peak_year THEN regr_slope(rate, year) FILTER (year >= peak_year) END AS slope_after
+    FROM peaks GROUP BY country, peak_year"""
+
+SEX_RATIO_BY_COUNTRY = f"""
+    SELECT country, max(rate) FILTER (sex = 'male') AS male_rate, max(rate) FILTER (sex = 'female') AS female_rate,
+           male_rate / nullif(female_rate, 0) AS ratio
+    FROM (SELECT country, lower(sex) AS sex, {POOLED_RATE} AS rate FROM mortality_panel GROUP BY 1, 2)
+    GROUP BY country"""

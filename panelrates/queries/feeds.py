@@ -11,6 +11,7 @@ from panelrates.functions.rates import totals_and_rate
 from panelrates.models.additive import fit_additive
 from panelrates.plans import corrections
 from panelrates.plans.modelling import ADDITIVE_TERMS, PENALTY, model_rows
+from panelrates.plans.rate_table import RateTable
 from panelrates.runtime import scratch_folder
 from panelrates.sources.tables import DELIVERY_FIELDS, read_csv_lines, read_panel, read_predictions, read_reports
 from panelrates.streaming import jobs
@@ -32,7 +33,7 @@ def merge_panel_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_country_year_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Country-year rates, stored from the panel and then updated by the earlier and by the later reports."""
-    rates = corrections.RateTable(spark, scratch_folder(spark, "country-year-rates"), by=["country", "year"])
+    rates = RateTable(spark, scratch_folder(spark, "country-year-rates"), by=["country", "year"])
     rates.apply(read_panel(spark, folder))
 
     reports = read_reports(spark, folder)

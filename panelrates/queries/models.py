@@ -8,7 +8,7 @@ from panelrates.models.additive import fit_additive
 from panelrates.models.backfit import backfit_trace
 from panelrates.models.forest import fit_forest
 from panelrates.models.influence import row_influence
-from panelrates.models.linear import fit_linear
+from panelrates.models.linear import fit_linear, solve_least_squares
 from panelrates.operators import splitting
 from panelrates.operators.trends import robust_trend
 from panelrates.panel import LABEL, labelled, with_label
@@ -55,6 +55,11 @@ def ols_fit(spark: SparkSession, folder: str) -> DataFrame:
     return fit_linear(_rows_with_continent(spark, folder), MAIN_FORMULA).coefficient_table(spark)
 
 
+def ols_coefficient_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The coefficients of ``ols_fit`` with their standard errors, to tell real effects from noise."""
+    return solve_least_squares(_rows_with_continent(spark, folder), MAIN_FORMULA).standard_error_table(spark)
+
+
 def ols_fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the linear model with one effect per year and no continent."""
     return fit_linear(_rows(spark, folder), FIXED_EFFECTS_FORMULA).coefficient_table(spark)
@@ -104,6 +109,11 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     return modelling.forest_summary(_rows_with_continent(spark, folder))
 
 
+def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each of the seven features contributes to the 500-tree forest."""
+    return fit_forest(_rows_with_continent(spark, folder), MAIN_FORMULA).importance_table(spark)
+
+
 def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out rows, scored by the 500-tree forest of the training rows."""
     train, test = modelling.hold_out(_rows_with_continent(spark, folder), _KEY)

@@ -86,6 +86,11 @@ def panel_grain_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_cells(read_panel(spark, folder))
 
 
+def incomplete_area_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The area-years that lack counts for some of their twelve sex and age cells."""
+    return quality.incomplete_area_years(read_panel(spark, folder))
+
+
 def unresolved_country_names(spark: SparkSession, folder: str) -> DataFrame:
     """The country names that get no continent, with the cause and the number of rows affected."""
     return quality.unresolved_country_names(read_panel(spark, folder), read_patterns(spark, folder))

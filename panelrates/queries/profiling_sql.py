@@ -118,6 +118,13 @@ PANEL_GRAIN_CHECK = """
     FROM mortality_panel WHERE area_id IS NOT NULL AND year IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL
     GROUP BY area_id, year, sex, age HAVING count(*) > 1"""
 
+INCOMPLETE_AREA_YEARS = f"""
+    SELECT area_id, year, 12 - (count(DISTINCT (sex, age)) FILTER (
+               sex IN ('female', 'male') AND list_contains({BANDS}, age) AND cases + population IS NOT NULL
+           ))::INT AS n_missing_cells
+    FROM {_BANDED} WHERE area_id IS NOT NULL AND year IS NOT NULL
+    GROUP BY area_id, year HAVING n_missing_cells > 0"""
+
 UNRESOLVED_COUNTRY_NAMES = """
     SELECT country,
            CASE count(pattern) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'no_continent' ELSE 'ambiguous' END AS problem,

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset. It then gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (configured and urlparse(configured).path.rstrip("/") not in current):
         context.setCheckpointDir(configured or _temporary_folder(context.master))
     return context.getCheckpointDir()
 

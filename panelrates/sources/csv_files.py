@@ -7,6 +7,9 @@ from panelrates.operators.ranking import number_across_slices
 
 LINES_PER_FILE = 250_000
 
+# A delivery's name becomes the name of a folder, which file systems limit in length.
+_MAX_FOLDER_NAME = 120
+
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag the rows of a text source, batch or streaming, with the file and the split they come from."""
@@ -40,8 +43,13 @@ def write_csv_files(lines: DataFrame, folder: str, header: str, batches: int = 1
     A long delivery is cut into files of ``LINES_PER_FILE`` lines, so that no task has to write it alone. A
     part that does not hold the delivery's own header starts with ``header``.
     """
-    file = ["file_name", "part"]
-    parts = lines.select("file_name", F.floor(F.col("line_no") / LINES_PER_FILE).alias("part"), "line_no", "line_text")
+    file = ["delivery", "part"]
+    parts = lines.select(
+        F.substring(F.url_encode("file_name"), -_MAX_FOLDER_NAME, _MAX_FOLDER_NAME).alias("delivery"),
+        F.floor(F.col("line_no") / LINES_PER_FILE).alias("part"),
+        "line_no",
+        "line_text",
+    )
     is_header = F.col("line_no") == 1
     headers = parts.groupBy(*file).agg(
         F.coalesce(F.min(F.when(is_header, F.col("line_text"))), F.lit(header)).alias("line_text")

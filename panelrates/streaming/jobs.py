@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from panelrates.functions.rates import rate_from_counts
 from panelrates.models.additive import AdditiveModel
 from panelrates.panel import LABEL
-from panelrates.plans.corrections import RateTable
 from panelrates.plans.evaluation import errors_by_model
 from panelrates.plans.ingest import PANEL_TABLE, load_deliveries
 from panelrates.plans.modelling import model_rows
+from panelrates.plans.rate_table import RateTable
 from panelrates.runtime import cached
 from panelrates.sources.csv_files import locate_lines, number_lines
 from panelrates.sources.store import StoredTable, stored_table

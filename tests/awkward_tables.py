@@ -89,7 +89,8 @@ def _observation(draw):
     rate = -1.0 if cases < 0 else round(1e5 * cases / population, 1) if population else 0.0
     gdp = draw.choice([700, 700, 700, 70_000, draw.randrange(500, 540)])
     values = (country, year, sex, age, cases, population, rate, f"{country}{year}", 0.7, gdp * 10**10, gdp, "Ember")
-    return _with_nulls(draw, {"area_id": draw.choice([1, draw.randrange(25)])} | dict(zip(tables.DELIVERY_FIELDS, values)))
+    area = draw.choice([1, draw.randrange(25)])
+    return _with_nulls(draw, {"area_id": area} | dict(zip(tables.DELIVERY_FIELDS, values)))
 
 
 def _moment(draw):

@@ -56,6 +56,8 @@ class DenseLeastSquares:
             if np.linalg.matrix_rank((matrix / scale)[:, [*self.kept, column]]) > len(self.kept):
                 self.kept.append(column)
         self.q, r = np.linalg.qr((matrix / scale)[:, self.kept])
+        self.unit_errors = np.full(len(self.names), np.nan)
+        self.unit_errors[self.kept] = np.linalg.norm(np.linalg.inv(r), axis=1) / scale[self.kept]
         self.values = np.full(len(self.names), np.nan)
         self.values[self.kept] = np.linalg.solve(r, self.q.T @ self.rows[formula.label]) / scale[self.kept]
 

@@ -27,7 +27,7 @@ def test_a_query_writes_its_whole_result(spark, small_folder, tmp_path):
 def test_a_job_runs_on_a_plain_csv_file(spark, awkward_folder, tmp_path):
     # A made-up delivery, whose last line is cut short.
     lines = [
-        "﻿nation,yr,sex,age,deaths,people,rate,label,index,gdp,gdp per head,cohort",
+        "\ufeffnation,yr,sex,age,deaths,people,rate,label,index,gdp,gdp per head,cohort",
         'Bigland,1990,male,1,3,10000,30,Bigland1990,,"1,200",5,Ember',
         "Bigland,1990,female,75+ years,1,10000,10,Bigland1990,NA,1200,5,Ember",
         "Bigland,1991,female",

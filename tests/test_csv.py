@@ -53,7 +53,8 @@ def test_each_line_is_read_or_refused_with_its_reason(spark):
 
 def test_any_text_survives_being_written_as_csv_and_read_back(spark):
     draw = random.Random(1)
-    rows = [["".join(draw.choices('",\\ \t\x00#aé\ufeff\uffff😀', k=draw.randrange(1, 7))) for _ in "abc"] for _ in range(3_000)]
+    alphabet = '",\\ \t\x00#aé\ufeff\uffff\U0001f600'
+    rows = [["".join(draw.choices(alphabet, k=draw.randrange(1, 7))) for _ in "abc"] for _ in range(3_000)]
     rows.append(['"' * 100_000, "x," * 100_000, "y" * 100_000])
     text = io.StringIO()
     for row in rows:

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelrates.models.additive import fit_additive
-from panelrates.plans.corrections import RateTable, merge_reports, store_panel
+from panelrates.plans import rate_table
+from panelrates.plans.corrections import merge_reports, store_panel
 from panelrates.plans.modelling import ADDITIVE_TERMS, PENALTY, model_rows
+from panelrates.plans.rate_table import RateTable
 from panelrates.queries import deliveries_sql, feeds_sql
 from panelrates.runtime import local_frame
 from panelrates.sources import store
@@ -44,6 +46,15 @@ def test_a_correction_moves_a_cell_and_an_emptied_group_disappears(spark, tmp_pa
     assert_rows(rates.read(), [(None, 1, None, None, None)])
 
 
+def test_rates_are_the_same_across_snapshots_and_with_the_panel_last(spark, awkward_folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(rate_table, "WRITES_PER_SNAPSHOT", 2)
+    reports = read_reports(spark, awkward_folder)
+    rates = RateTable(spark, f"{tmp_path}/rates", by=["country", "year"])
+    for batch in (*_overlapping_batches(reports), read_panel(spark, awkward_folder), reports):
+        rates.apply(batch)
+    assert_matches_sql(rates.read(), feeds_sql.REFRESH_COUNTRY_YEAR_RATES, awkward_folder)
+
+
 @pytest.fixture
 def crash_after_next_write(monkeypatch):
     """Fail once, after a batch is stored but before the stream has recorded that it was."""

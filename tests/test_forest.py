@@ -77,6 +77,13 @@ def test_fit_summary(spark, small_folder):
     assert summary.train_rmse < 0.6 * summary.label_sd
 
 
+def test_age_matters_more_than_year(spark, small_folder):
+    importance = dict(models.forest_feature_importance(spark, small_folder).collect())
+    assert list(importance) == list(MAIN_FORMULA.features)
+    assert sum(importance.values()) == pytest.approx(1)
+    assert importance["age"] > 5 * importance["year"]
+
+
 def test_held_out_predictions(spark, small_folder):
     rows = split_panel(small_folder)
     linear = DenseLeastSquares(rows[rows.role == "train"], MAIN_FORMULA)

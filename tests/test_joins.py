@@ -65,4 +65,5 @@ def test_a_name_gets_the_value_of_its_only_match(spark, monkeypatch, entries_per
         (None, 0, None),
     ]
     names = local_frame(spark, [row[:1] for row in expected], "name string")
-    assert_rows(match_names(names, "name", local_frame(spark, entries, "pattern string, zone string"), "zone"), expected)
+    dictionary = local_frame(spark, entries, "pattern string, zone string")
+    assert_rows(match_names(names, "name", dictionary, "zone"), expected)

@@ -27,6 +27,14 @@ def test_coefficients(spark, folder, query, formula):
     assert_rows(query(spark, folder), expected.coefficient_rows(), relative=1e-7, absolute=0)
 
 
+def test_standard_errors(spark, folder):
+    fit = DenseLeastSquares(split_panel(folder), MAIN_FORMULA)
+    variance = np.square(fit.rows.rate_log - fit.predict(fit.rows)).sum() / (len(fit.rows) - len(fit.kept))
+    errors = fit.unit_errors * np.sqrt(variance)
+    found = models.ols_coefficient_errors(spark, folder).select("position", "std_error", "t_value")
+    assert_rows(found, zip(range(len(errors)), none_for_nan(errors), none_for_nan(fit.values / errors)), 1e-7, 0)
+
+
 def test_predictions_of_held_out_rows(spark, folder):
     rows = split_panel(folder)
     test = rows[rows.role == "test"]
