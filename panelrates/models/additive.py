@@ -5,7 +5,7 @@ residuals before the next term is fitted. The order of the terms therefore matte
 regression. Any number of penalties share the same scans, since every effect is an array over the penalties.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
@@ -89,7 +89,8 @@ class AdditiveModel:
 
     def residual_totals(self, rows: DataFrame, by: Sequence[Column] = (), power: int = 1) -> DataFrame:
         """Per group: its ``n`` labelled rows, and the ``totals`` of that power of their residuals by penalty."""
-        # Spark compiles each aggregate on its own. As columns, many residuals would exceed what the JVM compiles.
+        # Each aggregate gets a generated method of its own. As columns, the residuals of many penalties would
+        # share one, too long for the JVM to compile.
         totals = (
             F.expr(f"sum(pow(`{self.label}` - ({self._prediction_sql(i)}), {power}))")
             for i in range(len(self.penalties))
@@ -118,7 +119,8 @@ class AdditiveModel:
         return reduce(DataFrame.union, parts)
 
     def _with_effects(self, rows: DataFrame) -> DataFrame:
-        for i, table in enumerate(self.tables):
+        # A table that is too large to broadcast comes first, so that the rows are shuffled while they are narrow.
+        for i, table in sorted(enumerate(self.tables), key=lambda numbered: numbered[1].lookup.is_small):
             rows = table.attach_to(rows, f"_effects_{i}")
         return rows.withColumn("_mean", F.lit(self.mean).cast("double"))
 
@@ -149,7 +151,7 @@ def _coarse_tables(
     totals = np.outer(sums.centred_products(terms.label), np.ones(len(penalties)))
     tables = []
     for term in terms.coarse:
-        levels: Mapping[str | None, int] = sums.level_columns[term]
+        levels = sums.level_columns[term]
         columns = list(levels.values())
         effects = totals[columns] / np.add.outer(counts[columns], penalties)
         totals -= sums.matrix[:, columns] @ effects

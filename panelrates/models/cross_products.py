@@ -17,6 +17,8 @@ from panelrates.functions.columns import as_double
 from panelrates.models.formula import MAX_LEVELS, TooManyLevelsError
 
 INTERCEPT = 0
+# The most levels and pairs of levels that are ever collected. With more, the fit is refused.
+MAX_MARGINS = 500_000
 
 
 @dataclass(frozen=True)
@@ -99,9 +101,8 @@ def _collect_margins(
     )
     levels = F.array(*(F.col(category).cast("string") for category in categories)).cast("array<string>")
 
-    most_margins = 1 + MAX_LEVELS * (MAX_LEVELS + 1) // 2
-    collected = margins.select(levels, "_used", "_sums").limit(most_margins + 1).toArrow()
-    if collected.num_rows > most_margins:
+    collected = margins.select(levels, "_used", "_sums").limit(MAX_MARGINS + 1).toArrow()
+    if collected.num_rows > MAX_MARGINS:
         raise TooManyLevelsError(categories)
     return {
         tuple((category, level) for category, level, is_used in zip(categories, found, used) if is_used): totals

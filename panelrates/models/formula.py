@@ -13,10 +13,10 @@ MAX_LEVELS = 4_096
 
 
 class TooManyLevelsError(ValueError):
-    """The categories of a model have more than ``MAX_LEVELS`` levels."""
+    """The categories of a model have too many levels for its parameters to be held in one place."""
 
     def __init__(self, categories: Iterable[str]):
-        super().__init__(f"The categories {', '.join(categories)} have more than {MAX_LEVELS} levels in all")
+        super().__init__(f"Too many levels, or combinations of levels, in the categories {', '.join(categories)}")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,8 @@
-"""A first look at a table: types, ranges, missing values and distinct values. Each takes one scan."""
+"""A first look at a table: types, ranges, missing values and distinct values. No column is read twice."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,11 @@ def _describe(position: int, field: StructField) -> dict[str, object]:
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """One row per column, with its type, how often it is filled, and its least and greatest value."""
-    return rows.select(one_row_each(_describe(*numbered) for numbered in enumerate(rows.schema, 1)))
+    # The extremes of text are not computed in generated code, so they get an aggregate apart from the numbers.
+    kinds = defaultdict(list)
+    for position, field in enumerate(rows.schema, 1):
+        kinds[isinstance(field.dataType, NumericType)].append(_describe(position, field))
+    return reduce(DataFrame.union, (rows.select(one_row_each(columns)) for columns in kinds.values()))
 
 
 def missing_fraction(rows: DataFrame) -> DataFrame:

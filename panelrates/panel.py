@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.functions.levels import recode
@@ -42,6 +42,11 @@ def with_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, to_log_scale())
 
 
+def label_order() -> Column:
+    """The rate of the rows that have a label. It gives the same strata as the label, without the logarithms."""
+    return F.when(F.col("rate") > -1, F.col("rate"))
+
+
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows that have a label, with that label."""
     return with_label(rows.where(F.col("rate") > -1))

@@ -18,9 +18,11 @@ from panelrates.models.grid import Cells, FeatureGrid
 from panelrates.models.linear import LinearModel, fit_linear
 from panelrates.operators.ranking import flag_best
 from panelrates.operators.splitting import stratified_split, train_and_test
-from panelrates.panel import AGE_BANDS, LABEL, with_age_bands, with_continent, with_label
+from panelrates.panel import AGE_BANDS, LABEL, label_order, with_age_bands, with_continent, with_label
 from panelrates.runtime import concurrently, local_frame
 
+# The columns of the panel from which the label and all features come.
+SOURCE_COLUMNS = ("country", "year", "sex", "age", "population", "gdp_per_capita", "rate")
 # The seven features of the main linear model and of the forest. Year is a number.
 MAIN_FORMULA = Formula(
     LABEL,
@@ -51,7 +53,7 @@ def model_rows(rows: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
 
 def hold_out(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split model rows into training rows and a stratified 20% of test rows."""
-    return train_and_test(stratified_split(rows, LABEL, key))
+    return train_and_test(stratified_split(rows, label_order(), key))
 
 
 @dataclass(frozen=True)

@@ -16,10 +16,17 @@ from panelrates.models.forest import ForestSettings
 from panelrates.models.linear import fit_linear
 from panelrates.operators.ranking import flag_best
 from panelrates.operators.splitting import stratified_split
-from panelrates.panel import LABEL, OUTLIER_COUNTRY, THIN_YEAR, without
+from panelrates.panel import LABEL, OUTLIER_COUNTRY, THIN_YEAR, label_order, without
 from panelrates.plans.evaluation import MODELS, predicted_vs_actual_by_year, rate_scale_errors
 from panelrates.plans.ingest import load_deliveries
-from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, RateModels, hold_out, model_rows, penalty_sweep
+from panelrates.plans.modelling import (
+    FIXED_EFFECTS_FORMULA,
+    SOURCE_COLUMNS,
+    RateModels,
+    hold_out,
+    model_rows,
+    penalty_sweep,
+)
 from panelrates.runtime import concurrently
 from panelrates.sources.store import stored_table, write_tables
 
@@ -33,11 +40,10 @@ FIXED_EFFECTS_SCENARIOS: Scenarios = {
 }
 
 _KEY = "line_id"
-_SOURCE_FEATURES = ("country", "year", "sex", "age", "population", "gdp_per_capita")
 
 
 def _model_input(panel: DataFrame, patterns: DataFrame) -> DataFrame:
-    return model_rows(panel, patterns).select(_KEY, "continent", *_SOURCE_FEATURES, "rate", LABEL)
+    return model_rows(panel, patterns).select(_KEY, "continent", *SOURCE_COLUMNS, LABEL)
 
 
 def _per_scenario(
@@ -55,7 +61,7 @@ def _per_scenario(
 def prepare_model_input(lines: DataFrame, patterns: DataFrame, output: str) -> DataFrame:
     """Turn raw CSV into the stored tables 'train', 'test' and 'unused', and return all their rows."""
     rows = _model_input(load_deliveries(lines, output), patterns)
-    split = stratified_split(rows, LABEL, _KEY).drop("stratum")
+    split = stratified_split(rows, label_order(), _KEY).drop("stratum")
     roles = {role: partial(split.where, F.col("role") == role) for role in ("train", "test", "unused")}
     return reduce(DataFrame.union, write_tables(lines.sparkSession, output, roles).values())
 

@@ -11,9 +11,16 @@ from panelrates.models.influence import row_influence
 from panelrates.models.linear import fit_linear, solve_least_squares
 from panelrates.operators import splitting
 from panelrates.operators.trends import robust_trend
-from panelrates.panel import LABEL, labelled, with_label
+from panelrates.panel import LABEL, label_order, labelled, with_continent
 from panelrates.plans import modelling, studies
-from panelrates.plans.modelling import ADDITIVE_TERMS, BACKFIT_TERMS, FIXED_EFFECTS_FORMULA, MAIN_FORMULA, PENALTY
+from panelrates.plans.modelling import (
+    ADDITIVE_TERMS,
+    BACKFIT_TERMS,
+    FIXED_EFFECTS_FORMULA,
+    MAIN_FORMULA,
+    PENALTY,
+    SOURCE_COLUMNS,
+)
 from panelrates.runtime import scratch_folder
 from panelrates.sources.tables import read_panel, read_patterns, read_reports
 
@@ -21,22 +28,21 @@ _KEY = "row_id"
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return modelling.model_rows(read_panel(spark, folder))
+    return modelling.model_rows(read_panel(spark, folder).select(_KEY, *SOURCE_COLUMNS))
 
 
 def _rows_with_continent(spark: SparkSession, folder: str) -> DataFrame:
-    return modelling.model_rows(read_panel(spark, folder), read_patterns(spark, folder))
+    return with_continent(_rows(spark, folder), read_patterns(spark, folder))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's role in a repeatable 20% hold-out, stratified by the quartiles of the log rate."""
-    split = splitting.stratified_split(with_label(read_panel(spark, folder)), LABEL, _KEY)
-    return split.select(_KEY, "stratum", "role")
+    return splitting.stratified_split(read_panel(spark, folder), label_order(), _KEY).select(_KEY, "stratum", "role")
 
 
 def approx_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """A cheaper stratified hold-out, whose shares are nearly but not exactly 20%."""
-    split = splitting.approx_stratified_split(labelled(read_panel(spark, folder)), LABEL, _KEY)
+    split = splitting.approx_stratified_split(labelled(read_panel(spark, folder)), "rate", _KEY)
     return split.select(_KEY, "rate", (F.col("role") == "test").alias("is_test"))
 
 

@@ -37,16 +37,18 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(line_id.alias("line_id"), "*")
 
 
-def write_csv_files(lines: DataFrame, folder: str, header: str, batches: int = 1) -> None:
+def write_csv_files(
+    lines: DataFrame, folder: str, header: str, batches: int = 1, lines_per_file: int = LINES_PER_FILE
+) -> None:
     """Restore a table of lines as CSV files under ``folder/batch=<n>``, dealt over that many ``batches``.
 
-    A long delivery is cut into files of ``LINES_PER_FILE`` lines, so that no task has to write it alone. A
+    A long delivery is cut into files of ``lines_per_file`` lines, so that no task has to write it alone. A
     part that does not hold the delivery's own header starts with ``header``.
     """
     file = ["delivery", "part"]
     parts = lines.select(
         F.substring(F.url_encode("file_name"), -_MAX_FOLDER_NAME, _MAX_FOLDER_NAME).alias("delivery"),
-        F.floor(F.col("line_no") / LINES_PER_FILE).alias("part"),
+        F.floor(F.col("line_no") / lines_per_file).alias("part"),
         "line_no",
         "line_text",
     )
@@ -57,7 +59,7 @@ def write_csv_files(lines: DataFrame, folder: str, header: str, batches: int = 1
     (
         parts.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)
-        .withColumn("batch", F.pmod(F.hash(*file), F.lit(batches)))
+        .withColumn("batch", F.pmod(F.hash("delivery") + F.col("part"), F.lit(batches)))
         .repartition(*file)
         .sortWithinPartitions("batch", *file, F.asc_nulls_first("line_no"))
         .drop("line_no")

@@ -1,13 +1,12 @@
-"""The streaming jobs. Each watches an ``inbox`` folder and keeps its tables and checkpoint in ``output``.
+"""The streaming jobs.
 
 None has a watermark: a late row counts on its own day and a repeated row counts once, however late they come.
 Results therefore do not depend on the order of arrival, on batch boundaries or on restarts.
 """
 
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,36 +19,8 @@ from panelrates.plans.modelling import model_rows
 from panelrates.plans.rate_table import RateTable
 from panelrates.runtime import cached
 from panelrates.sources.csv_files import locate_lines, number_lines
-from panelrates.sources.store import StoredTable, stored_table
 from panelrates.sources.tables import DELIVERY_SCHEMA, PREDICTION_SCHEMA, REPORT_SCHEMA
-from panelrates.streaming.runner import inbox_reader, start
-
-
-@dataclass(frozen=True)
-class StreamingJob(ABC):
-    """A job that can be started, stopped and started again without losing or doubling rows."""
-
-    spark: SparkSession
-    inbox: str
-    output: str
-
-    @abstractmethod
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for new files at every ``interval``, or else take those that are there and stop."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """What the job has stored so far."""
-
-    def catch_up(self) -> None:
-        """Process the files that have arrived since the last run, and wait until that is done."""
-        self.start().awaitTermination()
-
-    def _arrivals(self, schema: str) -> DataFrame:
-        return inbox_reader(self.spark).schema(schema).parquet(self.inbox)
-
-    def _table(self, name: str) -> StoredTable:
-        return stored_table(self.spark, self.output, name)
+from panelrates.streaming.base import StreamingJob
 
 
 def _once_with_day(rows: DataFrame, key: str, time: str, day: str) -> DataFrame:
@@ -64,7 +35,7 @@ class CsvIngest(StreamingJob):
         def store(lines: DataFrame, batch: int) -> None:
             load_deliveries(number_lines(lines), self.output, batch)
 
-        return start(locate_lines(inbox_reader(self.spark).text(self.inbox)), self.output, store, interval)
+        return self._run(locate_lines(self._reader().text(self.inbox)), store, interval)
 
     def result(self) -> DataFrame:
         return self._table(PANEL_TABLE).read_batches(DELIVERY_SCHEMA)
@@ -78,7 +49,7 @@ class YearSexRates(StreamingJob):
         return RateTable(self.spark, f"{self.output}/rates", by=["year", "sex"])
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        return start(self._arrivals(REPORT_SCHEMA), self.output, lambda rows, _: self._rates.apply(rows), interval)
+        return self._run(self._arrivals(REPORT_SCHEMA), lambda rows, _: self._rates.apply(rows), interval)
 
     def result(self) -> DataFrame:
         return self._rates.read()
@@ -92,7 +63,7 @@ class DailyCoverage(StreamingJob):
         counts = reports.groupBy("report_day", "country").agg(
             F.count("*").alias("n_reports"), F.count_if(rate_from_counts().isNull()).alias("n_unusable")
         )
-        return start(counts, self.output, self._table("daily_coverage").write, interval, mode="complete")
+        return self._run(counts, self._table("daily_coverage").write, interval, mode="complete")
 
     def result(self) -> DataFrame:
         schema = "report_day date, country string, n_reports bigint, n_unusable bigint"
@@ -105,7 +76,7 @@ class DailyModelErrors(StreamingJob):
     def start(self, interval: str | None = None) -> StreamingQuery:
         entries = _once_with_day(self._arrivals(PREDICTION_SCHEMA), "log_id", "scored_at", "score_day")
         errors = errors_by_model(entries, by=["score_day"])
-        return start(errors, self.output, self._table("daily_errors").write, interval, mode="complete")
+        return self._run(errors, self._table("daily_errors").write, interval, mode="complete")
 
     def result(self) -> DataFrame:
         schema = "score_day date, model string, n bigint, rmse double, rmse_corrected double"
@@ -127,7 +98,7 @@ class ReportScoring(StreamingJob):
 
         terms = {table.term for table in self.model.tables}
         reports = model_rows(self._arrivals(REPORT_SCHEMA)).select("report_id", LABEL, *sorted(terms))
-        return start(reports.dropDuplicates(["report_id"]), self.output, store, interval)
+        return self._run(reports.dropDuplicates(["report_id"]), store, interval)
 
     def result(self) -> DataFrame:
         return self._table("scored_reports").read_batches("report_id bigint, prediction double, residual double")

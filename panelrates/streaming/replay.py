@@ -5,14 +5,15 @@ after each and resumes from its checkpoint, so afterwards it can carry on with t
 """
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.plans.ingest import DELIVERY_HEADER
-from panelrates.sources.csv_files import write_csv_files
+from panelrates.sources.csv_files import LINES_PER_FILE, write_csv_files
 from panelrates.sources.files import list_names, make_folder, move
-from panelrates.streaming.jobs import StreamingJob
+from panelrates.streaming.base import StreamingJob
 
 BATCHES = 3
 
@@ -21,13 +22,14 @@ def replay_rows(job: StreamingJob, rows: DataFrame, batches: int = BATCHES) -> D
     """Feed all ``rows`` to the job as Parquet files, dealt at random over the batches, and return its result."""
     staging = _staging_folder(job)
     rows.withColumn("batch", F.floor(F.rand(seed=1) * batches)).write.partitionBy("batch").parquet(staging)
-    return _deliver(job, staging)
+    return _deliver(job if job.expected_rows else replace(job, expected_rows=rows.count()), staging)
 
 
 def replay_csv_lines(job: StreamingJob, lines: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Feed all ``lines`` to the job as the CSV files that they came from, and return its result."""
+    """Feed all ``lines`` to the job as CSV files, and return its result."""
     staging = _staging_folder(job)
-    write_csv_files(lines, staging, DELIVERY_HEADER, batches)
+    # No file is longer than a batch's share of the lines, so that even a single delivery fills all batches.
+    write_csv_files(lines, staging, DELIVERY_HEADER, batches, min(lines.count() // batches + 1, LINES_PER_FILE))
     return _deliver(job, staging)
 
 

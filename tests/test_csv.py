@@ -7,7 +7,6 @@ import random
 
 from panelrates.plans.ingest import load_deliveries
 from panelrates.runtime import local_frame
-from panelrates.sources import csv_files
 from panelrates.sources.csv_files import read_csv_folder, write_csv_files
 from panelrates.sources.csv_text import LineFormat
 from panelrates.sources.store import stored_table
@@ -78,10 +77,9 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, configure,
     assert lines.select("line_id").distinct().count() == len(expected)
 
 
-def test_a_long_delivery_is_cut_into_files_that_each_have_a_header(spark, awkward_folder, monkeypatch, tmp_path):
-    monkeypatch.setattr(csv_files, "LINES_PER_FILE", 100)
+def test_a_long_delivery_is_cut_into_files_that_each_have_a_header(spark, awkward_folder, tmp_path):
     lines = read_csv_lines(spark, awkward_folder)
-    write_csv_files(lines, f"{tmp_path}/files", "header", batches=2)
+    write_csv_files(lines, f"{tmp_path}/files", "header", batches=2, lines_per_file=100)
     restored = read_csv_folder(spark, f"{tmp_path}/files")
     assert restored.agg({"line_no": "max"}).first()[0] == 101
     found, expected = (table.where("line_no > 1").select("line_text") for table in (restored, lines))

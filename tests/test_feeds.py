@@ -15,7 +15,7 @@ from panelrates.runtime import local_frame
 from panelrates.sources import store
 from panelrates.sources.tables import DELIVERY_FIELDS, read_csv_lines, read_panel, read_reports
 from panelrates.streaming import jobs
-from panelrates.streaming.replay import replay_csv_lines
+from panelrates.streaming.replay import replay_csv_lines, replay_rows
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -95,6 +95,15 @@ def test_a_crash_loses_and_doubles_no_report(spark, awkward_folder, tmp_path, cr
     assert_matches_sql(job.result().drop("cases", "population"), sql, awkward_folder)
 
 
+def test_state_is_sized_for_the_feed_and_the_session_is_left_as_it_was(spark, awkward_folder, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 200})
+    settings = spark.conf.getAll
+    job = jobs.DailyCoverage(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    replay_rows(job, read_reports(spark, awkward_folder), batches=1)
+    assert len(list(tmp_path.glob("output/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings
+
+
 def test_a_crash_loses_and_doubles_no_csv_line(spark, awkward_folder, tmp_path, crash_after_next_write):
     job = jobs.CsvIngest(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
     crash_after_next_write()

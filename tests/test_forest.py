@@ -1,5 +1,7 @@
 """The random forest: its mechanics on made-up rows, and its held-out accuracy on the generated tables."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -9,7 +11,8 @@ from panelrates.models.forest import ForestModel, ForestSettings, fit_forest
 from panelrates.models.formula import Formula
 from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA
 from panelrates.queries import common_sql, deliveries, models
-from panelrates.runtime import local_frame
+from panelrates.runtime import concurrently, local_frame
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.brute_force import (
     DenseLeastSquares,
     none_for_nan,
@@ -65,6 +68,27 @@ def test_the_seed_decides_the_forest_and_partitioning_does_not(rows):
     assert predictions(rows, seed=2) != pytest.approx(first)
 
 
+@pytest.fixture(scope="module")
+def awkward_results(spark, tmp_path_factory):
+    """A larger awkward panel with its split, and what the queries of held-out error return for it."""
+    folder = write_tables(tmp_path_factory.mktemp("forest"), awkward_tables(n=4_000))
+    queries = [models.forest_predict, models.forest_tree_count_sweep, models.forest_tuning, models.holdout_leaderboard]
+    results = concurrently(spark, (partial(query, spark, folder) for query in queries))
+    return split_panel(folder), *(result.toPandas() for result in results)
+
+
+def test_on_awkward_rows_all_queries_agree_on_an_error_below_the_linear_models(awkward_results):
+    rows, scored, sweep, trials, board = awkward_results
+    test = rows[rows.role == "test"]
+    linear_errors = test.rate_log - DenseLeastSquares(rows[rows.role == "train"], MAIN_FORMULA).predict(test)
+    error = root_mean_square(scored.rate_log - scored.prediction)
+
+    assert set(scored.row_id[scored.scored]) == set(test.row_id[linear_errors.notna()])
+    assert {*sweep.n_scored, *trials.n_scored, *board.n_scored} == {linear_errors.count()}
+    assert [sweep.rmse.iloc[-1], board.rf_rmse[0]] == pytest.approx([error, error])
+    assert max(error, trials.rmse.min()) < root_mean_square(linear_errors)
+
+
 def test_a_saved_forest_predicts_the_same(spark, rows, forest, tmp_path):
     forest.save(spark, f"{tmp_path}/forest")
     assert_rows(ForestModel.load(spark, f"{tmp_path}/forest").predict(rows), forest.predict(rows).collect())

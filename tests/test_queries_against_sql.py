@@ -1,5 +1,6 @@
 """Every query that has a definition in SQL returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,18 +8,29 @@ import pytest
 from panelrates.queries.catalog import all_queries
 from tests.comparing import assert_matches_sql
 
-DEFINED_IN_SQL = [
-    pytest.param(query, sql, id=name)
-    for name, query in all_queries().items()
+QUERIES = all_queries()
+DEFINITIONS = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), DEFINED_IN_SQL)
-def test_on_generated_tables(spark, sample_folder, query, sql):
-    assert_matches_sql(query(spark, sample_folder), sql, sample_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, awkward_folder):
+    """The selected comparisons, started a few at a time: on small tables one query leaves most cores idle."""
+    folders = {"generated": sample_folder, "awkward": awkward_folder}
 
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), DEFINITIONS[name], folders[tables])
 
-@pytest.mark.parametrize(("query", "sql"), DEFINED_IN_SQL)
-def test_on_awkward_tables(spark, awkward_folder, query, sql):
-    assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("tables", ["generated", "awkward"])
+def test_query_matches_its_sql(request, comparisons, tables, name):
+    comparisons[request.node.name].result()
