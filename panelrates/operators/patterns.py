@@ -59,7 +59,7 @@ def _beside_each_page(names: DataFrame, entries: DataFrame) -> DataFrame:
     return names.withColumn("_page_no", page_numbers).join(pages, "_page_no", "left")
 
 
-def with_matched_value(rows: DataFrame, name: str, dictionary: DataFrame, value: str) -> DataFrame:
-    """Add the dictionary's ``value`` for each row's name. No row is lost or repeated."""
+def name_lookup(rows: DataFrame, name: str, dictionary: DataFrame, value: str) -> Lookup:
+    """The dictionary's ``value`` for each name that occurs in ``rows``."""
     matches = match_names(rows.select(name).distinct(), name, dictionary, value)
-    return Lookup.computed(matches.select(name, value), [name]).attach_to(rows)
+    return Lookup.computed(matches.select(name, value), [name])

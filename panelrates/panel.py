@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelrates.functions.levels import recode
 from panelrates.functions.rates import to_log_scale
-from panelrates.operators.patterns import with_matched_value
+from panelrates.operators.joins import Lookup
+from panelrates.operators.patterns import name_lookup
 
 SEXES = ("female", "male")
 # The six age bands, youngest first. Some areas send the codes 1 to 6 for them.
@@ -32,9 +33,14 @@ def with_age_bands(rows: DataFrame) -> DataFrame:
     return rows.withColumn("age", recode("age", AGE_CODES))
 
 
+def continents(rows: DataFrame, patterns: DataFrame) -> Lookup:
+    """The ``continent`` of each country in ``rows``: that of the only pattern found in its name, or else null."""
+    return name_lookup(rows, "country", patterns, "continent")
+
+
 def with_continent(rows: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Add ``continent``: that of the only pattern found in the row's country, or else null."""
-    return with_matched_value(rows, "country", patterns, "continent")
+    """Add each row's ``continent``. No row is lost or repeated."""
+    return continents(rows, patterns).attach_to(rows)
 
 
 def with_label(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from panelrates.operators.ranking import flag_best, lowest_per_group
 # The columns with the predictions of the linear model and of the random forest.
 MODELS = ("lm", "rf")
 
+# The two errors on the rate scale, and whether each uses the corrected inverse.
+_RATE_SCALE_ERRORS = {"rmse": False, "rmse_corrected": True}
+
 
 def distinct_entries(log: DataFrame, *columns: str, models: Sequence[str] = MODELS) -> DataFrame:
     """Each logged entry once, with its id, rate, predictions and ``columns``. Nothing else is shuffled."""
@@ -26,10 +29,7 @@ def distinct_entries(log: DataFrame, *columns: str, models: Sequence[str] = MODE
 
 def rate_scale_errors(model: str) -> dict[str, Column]:
     """Aggregates ``rmse`` and ``rmse_corrected`` of one model."""
-    return {
-        "rmse": rmse("rate", to_rate_scale(model, corrected=False)),
-        "rmse_corrected": rmse("rate", to_rate_scale(model)),
-    }
+    return {name: rmse("rate", to_rate_scale(model, corrected)) for name, corrected in _RATE_SCALE_ERRORS.items()}
 
 
 def errors_by_model(scored: DataFrame, by: Sequence[str] = (), models: Sequence[str] = MODELS) -> DataFrame:
@@ -42,6 +42,12 @@ def errors_by_model(scored: DataFrame, by: Sequence[str] = (), models: Sequence[
     )
 
 
+def pool_errors(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine results of ``errors_by_model`` for separate sets of rows into the result for all of them."""
+    pooled = (F.sqrt(F.sum(F.col("n") * F.col(name) ** 2) / F.sum("n")).alias(name) for name in _RATE_SCALE_ERRORS)
+    return errors.groupBy(*by, "model").agg(F.sum("n").alias("n"), *pooled)
+
+
 def model_comparison(scored: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     """Each model's errors over all rows. The lowest ``rmse`` is best, and the earlier model wins a tie."""
     return flag_best(errors_by_model(scored, models=models), "rmse", level_position("model", models))

@@ -18,7 +18,7 @@ from panelrates.models.grid import Cells, FeatureGrid
 from panelrates.models.linear import LinearModel, fit_linear
 from panelrates.operators.ranking import flag_best
 from panelrates.operators.splitting import stratified_split, train_and_test
-from panelrates.panel import AGE_BANDS, LABEL, label_order, with_age_bands, with_continent, with_label
+from panelrates.panel import AGE_BANDS, LABEL, continents, label_order, with_age_bands, with_continent, with_label
 from panelrates.runtime import concurrently, local_frame
 
 # The columns of the panel from which the label and all features come.
@@ -51,9 +51,19 @@ def model_rows(rows: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
     return prepared if patterns is None else with_continent(prepared, patterns)
 
 
-def hold_out(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split model rows into training rows and a stratified 20% of test rows."""
-    return train_and_test(stratified_split(rows, label_order(), key))
+def with_roles(rows: DataFrame, key: str, patterns: DataFrame | None = None) -> DataFrame:
+    """``model_rows`` with the ``stratum`` and ``role`` of a stratified 20% hold-out."""
+    split = partial(stratified_split, model_rows(rows), label_order(), key)
+    if patterns is None:
+        return split()
+    # The continents are joined last, so that the scans which find the split do without them.
+    roles, lookup = concurrently(rows.sparkSession, [split, partial(continents, rows, patterns)])
+    return lookup.attach_to(roles)
+
+
+def hold_out(rows: DataFrame, key: str, patterns: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``model_rows``, split into training rows and a stratified 20% of test rows."""
+    return train_and_test(with_roles(rows, key, patterns))
 
 
 @dataclass(frozen=True)

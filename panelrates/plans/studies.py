@@ -15,8 +15,7 @@ from panelrates.functions.statistics import rmse
 from panelrates.models.forest import ForestSettings
 from panelrates.models.linear import fit_linear
 from panelrates.operators.ranking import flag_best
-from panelrates.operators.splitting import stratified_split
-from panelrates.panel import LABEL, OUTLIER_COUNTRY, THIN_YEAR, label_order, without
+from panelrates.panel import LABEL, OUTLIER_COUNTRY, THIN_YEAR, without
 from panelrates.plans.evaluation import MODELS, predicted_vs_actual_by_year, rate_scale_errors
 from panelrates.plans.ingest import load_deliveries
 from panelrates.plans.modelling import (
@@ -26,11 +25,13 @@ from panelrates.plans.modelling import (
     hold_out,
     model_rows,
     penalty_sweep,
+    with_roles,
 )
 from panelrates.runtime import concurrently
 from panelrates.sources.store import stored_table, write_tables
 
 Scenarios = Mapping[str, Mapping[str, object]]
+Study = Callable[[str, DataFrame, DataFrame], DataFrame]
 
 PREDICTION_SCENARIOS: Scenarios = {"all": {}, "trimmed": THIN_YEAR | OUTLIER_COUNTRY}
 FIXED_EFFECTS_SCENARIOS: Scenarios = {
@@ -42,26 +43,22 @@ FIXED_EFFECTS_SCENARIOS: Scenarios = {
 _KEY = "line_id"
 
 
-def _model_input(panel: DataFrame, patterns: DataFrame) -> DataFrame:
-    return model_rows(panel, patterns).select(_KEY, "continent", *SOURCE_COLUMNS, LABEL)
-
-
 def _per_scenario(
-    rows: DataFrame, scenarios: Scenarios, study: Callable[[str, DataFrame, DataFrame], DataFrame]
+    panel: DataFrame, scenarios: Scenarios, study: Study, patterns: DataFrame | None = None
 ) -> DataFrame:
     """Run ``study(name, train, test)`` for all scenarios side by side, and stack the results."""
 
     def run(name: str) -> DataFrame:
-        result = study(name, *hold_out(without(rows, scenarios[name]), _KEY))
-        return result.select(F.lit(name).alias("scenario"), "*")
+        rows = without(panel, scenarios[name]).select(_KEY, *SOURCE_COLUMNS)
+        return study(name, *hold_out(rows, _KEY, patterns)).select(F.lit(name).alias("scenario"), "*")
 
     return reduce(DataFrame.union, concurrently(rows.sparkSession, (partial(run, name) for name in scenarios)))
 
 
 def prepare_model_input(lines: DataFrame, patterns: DataFrame, output: str) -> DataFrame:
     """Turn raw CSV into the stored tables 'train', 'test' and 'unused', and return all their rows."""
-    rows = _model_input(load_deliveries(lines, output), patterns)
-    split = stratified_split(rows, label_order(), _KEY).drop("stratum")
+    rows = with_roles(load_deliveries(lines, output), _KEY, patterns)
+    split = rows.select(_KEY, "continent", *SOURCE_COLUMNS, LABEL, "role")
     roles = {role: partial(split.where, F.col("role") == role) for role in ("train", "test", "unused")}
     return reduce(DataFrame.union, write_tables(lines.sparkSession, output, roles).values())
 
@@ -93,7 +90,7 @@ def compare_rate_models(
         counts = {"n_fitted": F.lit(models.linear.n_fitted).cast("long"), "n_scored": F.count("*")}
         return scored.agg(*named(counts | errors))
 
-    return _per_scenario(_model_input(panel, patterns), scenarios, study)
+    return _per_scenario(panel, scenarios, study, patterns)
 
 
 def rate_prediction_study(
@@ -119,14 +116,14 @@ def fixed_effects_study(lines: DataFrame, output: str, scenarios: Scenarios = FI
             rmse(LABEL, "prediction").alias("rmse"),
         )
 
-    errors = _per_scenario(model_rows(load_deliveries(lines, output)), scenarios, study)
+    errors = _per_scenario(load_deliveries(lines, output), scenarios, study)
     ranked = flag_best(errors, "rmse", level_position("scenario", list(scenarios)))
     return stored_table(lines.sparkSession, output, "fixed_effects_study").write(ranked)
 
 
 def training_penalty_curve(panel: DataFrame, exclusions: Mapping[str, object] = THIN_YEAR) -> DataFrame:
     """The additive model's error for each penalty, on the training rows of one scenario."""
-    train, _ = hold_out(without(model_rows(panel), exclusions), _KEY)
+    train, _ = hold_out(without(panel, exclusions).select(_KEY, *SOURCE_COLUMNS), _KEY)
     return penalty_sweep(train)
 
 

@@ -81,27 +81,30 @@ ADDITIVE_STEPS = ("sex", "country", "year", "age", "gdp_per_capita", "gdp_per_ca
 PENALTY_GRID = "list_transform(range(31), lambda step: step / 2)"
 
 
-def additive_steps(table: str, penalties: str) -> str:
-    """Common table expressions ``step_0`` to ``step_6``: every labelled row, per penalty, after each term.
+def additive_steps(table: str, key: str, penalties: str) -> str:
+    """Common table expressions ``effects_1`` to ``effects_6``, and ``step_0`` to ``step_6``.
 
-    Effects come from the rows whose ``role`` is 'train', and are subtracted from the ``residual`` of all.
+    A step holds every labelled row once per penalty. Effects come from the rows whose ``role`` is 'train', and
+    are subtracted from the ``residual`` of all.
     """
     steps = [
-        f"""step_0 AS (
-        SELECT *, unnest({penalties})::DOUBLE AS penalty FROM (
-            SELECT *, rate_log - avg(rate_log) FILTER (role = 'train') OVER () AS residual, 0 AS n_unseen,
-                   0 AS n, 0 AS effect
-            FROM {with_bands(table)} WHERE rate_log IS NOT NULL))"""
+        f"""
+    step_0 AS (
+        WITH labelled AS (SELECT * FROM {with_bands(table)} WHERE rate_log IS NOT NULL)
+        SELECT {key}, {", ".join(dict.fromkeys(ADDITIVE_STEPS))}, rate, rate_log, role, 0 AS n_unseen,
+               rate_log - (SELECT avg(rate_log) FROM labelled WHERE role = 'train') AS residual,
+               unnest({penalties})::DOUBLE AS penalty
+        FROM labelled)"""
     ]
     for step, term in enumerate(ADDITIVE_STEPS, 1):
         steps.append(
-            f"""step_{step} AS (
-            SELECT * REPLACE (residual - coalesce(effect, 0) AS residual, n_unseen + (n = 0)::INT AS n_unseen)
-            FROM (
-                SELECT * REPLACE (
-                    count(*) FILTER (role = 'train') OVER level AS n,
-                    sum(residual) FILTER (role = 'train') OVER level
-                        / (count(*) FILTER (role = 'train') OVER level + penalty) AS effect)
-                FROM step_{step - 1} WINDOW level AS (PARTITION BY penalty, {term})))"""
+            f"""
+    effects_{step} AS (
+        SELECT penalty AS fitted_with, {term} AS level, count(*) AS n, sum(residual) / (count(*) + penalty) AS effect
+        FROM step_{step - 1} WHERE role = 'train' GROUP BY penalty, {term}),
+    step_{step} AS (
+        SELECT earlier.* REPLACE (residual - coalesce(effect, 0) AS residual, n_unseen + (n IS NULL)::INT AS n_unseen)
+        FROM step_{step - 1} AS earlier
+        LEFT JOIN effects_{step} ON penalty = fitted_with AND {term} IS NOT DISTINCT FROM level)"""
         )
-    return ",\n".join(steps)
+    return ",".join(steps)

@@ -84,7 +84,7 @@ PREPARE_MODEL_INPUT = f"""
 PENALTY_SWEEP_STUDY = f"""
     WITH {_ACCEPTED},
     kept AS (SELECT line_id, country, year, sex, age, gdp_per_capita, rate FROM accepted WHERE year <> 2016),
-    {additive_steps(split("kept", "line_id"), PENALTY_GRID)}
+    {additive_steps(split("kept", "line_id"), "line_id", PENALTY_GRID)}
     SELECT *, row_number() OVER (ORDER BY round(rmse, 12), penalty) = 1 AS is_best
     FROM (SELECT penalty, count(*) AS n, sqrt(avg(residual ^ 2)) AS rmse
           FROM step_6 WHERE role = 'train' GROUP BY penalty)"""

@@ -45,7 +45,7 @@ STREAM_DAILY_COVERAGE = """
 
 # Reports enter with a label of 0, so that their final residual is minus their prediction.
 STREAM_SCORE_REPORTS = f"""
-    WITH {additive_steps(_PANEL_AND_REPORTS, "[5]")}
+    WITH {additive_steps(_PANEL_AND_REPORTS, "report_id", "[5]")}
     SELECT report_id, prediction, CASE WHEN rate > -1 THEN ln(1 + rate) - prediction END AS residual
     FROM (SELECT report_id, rate, -residual AS prediction FROM step_6 WHERE role = 'report')"""
 

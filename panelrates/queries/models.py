@@ -11,7 +11,7 @@ from panelrates.models.influence import row_influence
 from panelrates.models.linear import fit_linear, solve_least_squares
 from panelrates.operators import splitting
 from panelrates.operators.trends import robust_trend
-from panelrates.panel import LABEL, label_order, labelled, with_continent
+from panelrates.panel import LABEL, label_order, labelled
 from panelrates.plans import modelling, studies
 from panelrates.plans.modelling import (
     ADDITIVE_TERMS,
@@ -27,12 +27,20 @@ from panelrates.sources.tables import read_panel, read_patterns, read_reports
 _KEY = "row_id"
 
 
+def _source(spark: SparkSession, folder: str) -> DataFrame:
+    return read_panel(spark, folder).select(_KEY, *SOURCE_COLUMNS)
+
+
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return modelling.model_rows(read_panel(spark, folder).select(_KEY, *SOURCE_COLUMNS))
+    return modelling.model_rows(_source(spark, folder))
 
 
 def _rows_with_continent(spark: SparkSession, folder: str) -> DataFrame:
-    return with_continent(_rows(spark, folder), read_patterns(spark, folder))
+    return modelling.model_rows(_source(spark, folder), read_patterns(spark, folder))
+
+
+def _split_with_continent(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return modelling.hold_out(_source(spark, folder), _KEY, read_patterns(spark, folder))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +81,7 @@ def ols_fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ols_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out rows, scored by the linear model of the training rows."""
-    train, test = modelling.hold_out(_rows_with_continent(spark, folder), _KEY)
+    train, test = _split_with_continent(spark, folder)
     return fit_linear(train, MAIN_FORMULA).predict(test).select(_KEY, LABEL, "prediction")
 
 
@@ -95,7 +103,7 @@ def additive_effects_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def additive_effects_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out rows, scored by the additive model of the training rows."""
-    train, test = modelling.hold_out(_rows(spark, folder), _KEY)
+    train, test = modelling.hold_out(_source(spark, folder), _KEY)
     scored = fit_additive(train, ADDITIVE_TERMS, [PENALTY]).predict(test)
     return scored.select(_KEY, LABEL, "prediction", "n_unseen")
 
@@ -107,7 +115,7 @@ def additive_backfit(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_penalty_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The additive model's penalty, chosen among 31 by the error on held-out rows."""
-    return modelling.holdout_penalty_sweep(*modelling.hold_out(_rows(spark, folder), _KEY))
+    return modelling.holdout_penalty_sweep(*modelling.hold_out(_source(spark, folder), _KEY))
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,24 +130,24 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out rows, scored by the 500-tree forest of the training rows."""
-    train, test = modelling.hold_out(_rows_with_continent(spark, folder), _KEY)
+    train, test = _split_with_continent(spark, folder)
     scored = fit_forest(train, MAIN_FORMULA).predict(test)
     return scored.select(_KEY, LABEL, F.col("prediction").isNotNull().alias("scored"), "prediction")
 
 
 def forest_tree_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the held-out error falls as trees are added, to judge whether 500 are needed."""
-    return modelling.tree_count_sweep(*modelling.hold_out(_rows_with_continent(spark, folder), _KEY))
+    return modelling.tree_count_sweep(*_split_with_continent(spark, folder))
 
 
 def forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out error for nine combinations of features per split and leaf size, with the best marked."""
-    return modelling.tune_forest(*modelling.hold_out(_rows_with_continent(spark, folder), _KEY))
+    return modelling.tune_forest(*_split_with_continent(spark, folder))
 
 
 def holdout_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """All model families compared on one split, one scale and the same test rows."""
-    return modelling.leaderboard(*modelling.hold_out(_rows_with_continent(spark, folder), _KEY))
+    return modelling.leaderboard(*_split_with_continent(spark, folder))
 
 
 def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ _COMPLETE = f"""(
     WHERE rate > -1 AND COLUMNS(['continent', 'population', 'country', 'sex', 'year', 'age', 'gdp_per_capita'])
         IS NOT NULL)"""
 _EFFECTS = " UNION ALL ".join(
-    f"SELECT {step}, '{term}', {term}::VARCHAR, min(n), min(effect) FROM step_{step} GROUP BY {term}"
+    f"SELECT {step}, '{term}', level::VARCHAR, n, effect FROM effects_{step}"
     for step, term in enumerate(ADDITIVE_STEPS, 1)
 )
 
@@ -48,16 +48,16 @@ TARGET_ORDER_ENCODE = f"""
     FROM {_COMPLETE} UNPIVOT (level FOR term IN (continent, country, sex, age)) GROUP BY term, level"""
 
 ADDITIVE_EFFECTS_FIT = f"""
-    WITH {additive_steps(_ALL_FOR_TRAINING, "[5]")}
+    WITH {additive_steps(_ALL_FOR_TRAINING, "row_id", "[5]")}
     SELECT 0 AS step, 'mean' AS term, NULL::VARCHAR AS level, count(*) AS n, avg(rate_log) AS effect FROM step_0
     UNION ALL {_EFFECTS}"""
 
 ADDITIVE_EFFECTS_PREDICT = f"""
-    WITH {additive_steps(_SPLIT, "[5]")}
+    WITH {additive_steps(_SPLIT, "row_id", "[5]")}
     SELECT row_id, rate_log, rate_log - residual AS prediction, n_unseen FROM step_6 WHERE role = 'test'"""
 
 HOLDOUT_PENALTY_SWEEP = f"""
-    WITH {additive_steps(_SPLIT, PENALTY_GRID)},
+    WITH {additive_steps(_SPLIT, "row_id", PENALTY_GRID)},
     errors AS (
         SELECT penalty, sqrt(avg(residual ^ 2) FILTER (role = 'train')) AS train_rmse,
                sqrt(avg(residual ^ 2) FILTER (role = 'test')) AS test_rmse

@@ -21,20 +21,19 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Give the rows of ``locate_lines`` their ``line_no``, although many tasks share a large file."""
-    numbered = number_across_slices(located, F.col("split_start"), ["file_name"], "line_no")
-    return numbered.select("file_name", "line_no", "line_text")
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of all files below ``folder``, as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+    """Give the rows of ``locate_lines`` their ``line_no``, although many tasks share a large file, and an id.
 
     ``line_id`` is a 64-bit hash of the line's number and text and of its file's own name. It stays the same
-    when the folder is moved or more files are added, and so do the splits that are drawn from it.
+    when the folder is moved or more files are added, and so do the draws that are made from it.
     """
-    lines = number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True)))
+    numbered = number_across_slices(located, F.col("split_start"), ["file_name"], "line_no")
     line_id = F.xxhash64(F.substring_index("file_name", "/", -1), "line_no", "line_text")
-    return lines.select(line_id.alias("line_id"), "*")
+    return numbered.select(line_id.alias("line_id"), "file_name", "line_no", "line_text")
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of all files below ``folder``, as ``line_id``, ``file_name``, ``line_no`` and ``line_text``."""
+    return number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True)))
 
 
 def write_csv_files(

@@ -59,6 +59,10 @@ class StoredTable:
             return self.spark.read.parquet(self.latest_folder())
         return self._read(list(self.finished().values())[-1:], schema)
 
+    def read_before(self, number: int, schema: str) -> DataFrame:
+        """The last version with a lower number, which a stream's batch builds on; empty if there is none."""
+        return self._read([folder for other, folder in self.finished().items() if other < number][-1:], schema)
+
     def read_batches(self, schema: str) -> DataFrame:
         """The rows of all finished writes."""
         return self._read(list(self.finished().values()), schema)

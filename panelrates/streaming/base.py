@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from panelrates.sources.store import StoredTable, stored_table
@@ -57,12 +58,10 @@ class StreamingJob(ABC):
     def _table(self, name: str) -> StoredTable:
         return stored_table(self.spark, self.output, name)
 
-    def _run(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], object], interval: str | None, mode: str = "append"
-    ) -> StreamingQuery:
+    def _run(self, stream: DataFrame, store: Callable[[DataFrame, int], None], interval: str | None) -> StreamingQuery:
         """Start or resume the query. After a failure, ``store`` gets the same batch under the same number again."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
         # A query copies the session's settings as it starts.
         with _ONE_START_AT_A_TIME, _temporarily(self.spark, self._state_settings()):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
@@ -76,6 +75,17 @@ class StreamingJob(ABC):
         return settings
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives. For the update output mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them first. It
+    emits the rows seen in a batch, and those with only that batch's timestamp on record are new.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 @contextmanager
 def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -13,19 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from panelrates.functions.rates import rate_from_counts
 from panelrates.models.additive import AdditiveModel
 from panelrates.panel import LABEL
-from panelrates.plans.evaluation import errors_by_model
+from panelrates.plans.evaluation import MODELS, errors_by_model, pool_errors
 from panelrates.plans.ingest import PANEL_TABLE, load_deliveries
 from panelrates.plans.modelling import model_rows
 from panelrates.plans.rate_table import RateTable
 from panelrates.runtime import cached
 from panelrates.sources.csv_files import locate_lines, number_lines
 from panelrates.sources.tables import DELIVERY_SCHEMA, PREDICTION_SCHEMA, REPORT_SCHEMA
-from panelrates.streaming.base import StreamingJob
-
-
-def _once_with_day(rows: DataFrame, key: str, time: str, day: str) -> DataFrame:
-    dated = rows.where(F.col(time).isNotNull()).withColumn(day, F.col(time).cast("date"))
-    return dated.dropDuplicates([key])
+from panelrates.streaming.base import StreamingJob, first_sightings
 
 
 class CsvIngest(StreamingJob):
@@ -58,29 +53,41 @@ class YearSexRates(StreamingJob):
 class DailyCoverage(StreamingJob):
     """Counts each country's reports per day, and those from which no rate can be computed."""
 
+    TABLE = "daily_coverage"
+    SCHEMA = "report_day date, country string, n_reports bigint, n_unusable bigint"
+
     def start(self, interval: str | None = None) -> StreamingQuery:
-        reports = _once_with_day(self._arrivals(REPORT_SCHEMA), "report_id", "reported_at", "report_day")
-        counts = reports.groupBy("report_day", "country").agg(
-            F.count("*").alias("n_reports"), F.count_if(rate_from_counts().isNull()).alias("n_unusable")
-        )
-        return self._run(counts, self._table("daily_coverage").write, interval, mode="complete")
+        def store(reports: DataFrame, batch: int) -> None:
+            new = reports.select("report_day", "country", F.lit(1), F.col("is_unusable").cast("int"))
+            counts = self._table(self.TABLE).read_before(batch, self.SCHEMA).union(new)
+            sums = (F.sum(name).alias(name) for name in ("n_reports", "n_unusable"))
+            self._table(self.TABLE).write(counts.groupBy("report_day", "country").agg(*sums), batch)
+
+        dated = _with_day(self._arrivals(REPORT_SCHEMA), "reported_at", "report_day")
+        needed = dated.select("report_id", "report_day", "country", rate_from_counts().isNull().alias("is_unusable"))
+        return self._run(first_sightings(needed), store, interval)
 
     def result(self) -> DataFrame:
-        schema = "report_day date, country string, n_reports bigint, n_unusable bigint"
-        return self._table("daily_coverage").read_latest(schema)
+        return self._table(self.TABLE).read_latest(self.SCHEMA)
 
 
 class DailyModelErrors(StreamingJob):
     """Tracks each model's daily error on the rate scale as predictions are logged."""
 
+    TABLE = "daily_errors"
+    SCHEMA = "score_day date, model string, n bigint, rmse double, rmse_corrected double"
+
     def start(self, interval: str | None = None) -> StreamingQuery:
-        entries = _once_with_day(self._arrivals(PREDICTION_SCHEMA), "log_id", "scored_at", "score_day")
-        errors = errors_by_model(entries, by=["score_day"])
-        return self._run(errors, self._table("daily_errors").write, interval, mode="complete")
+        def store(entries: DataFrame, batch: int) -> None:
+            new = errors_by_model(entries, by=["score_day"])
+            errors = self._table(self.TABLE).read_before(batch, self.SCHEMA).union(new)
+            self._table(self.TABLE).write(pool_errors(errors, by=["score_day"]), batch)
+
+        dated = _with_day(self._arrivals(PREDICTION_SCHEMA), "scored_at", "score_day")
+        return self._run(first_sightings(dated.select("log_id", "score_day", "rate", *MODELS)), store, interval)
 
     def result(self) -> DataFrame:
-        schema = "score_day date, model string, n bigint, rmse double, rmse_corrected double"
-        return self._table("daily_errors").read_latest(schema)
+        return self._table(self.TABLE).read_latest(self.SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -98,7 +105,11 @@ class ReportScoring(StreamingJob):
 
         terms = {table.term for table in self.model.tables}
         reports = model_rows(self._arrivals(REPORT_SCHEMA)).select("report_id", LABEL, *sorted(terms))
-        return self._run(reports.dropDuplicates(["report_id"]), store, interval)
+        return self._run(first_sightings(reports), store, interval)
 
     def result(self) -> DataFrame:
         return self._table("scored_reports").read_batches("report_id bigint, prediction double, residual double")
+
+
+def _with_day(rows: DataFrame, time: str, day: str) -> DataFrame:
+    return rows.where(F.col(time).isNotNull()).withColumn(day, F.col(time).cast("date"))
