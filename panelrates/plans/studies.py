@@ -52,7 +52,7 @@ def _per_scenario(
         rows = without(panel, scenarios[name]).select(_KEY, *SOURCE_COLUMNS)
         return study(name, *hold_out(rows, _KEY, patterns)).select(F.lit(name).alias("scenario"), "*")
 
-    return reduce(DataFrame.union, concurrently(rows.sparkSession, (partial(run, name) for name in scenarios)))
+    return reduce(DataFrame.union, concurrently(panel.sparkSession, (partial(run, name) for name in scenarios)))
 
 
 def prepare_model_input(lines: DataFrame, patterns: DataFrame, output: str) -> DataFrame:
