@@ -22,6 +22,8 @@ KEY_SHARES = 10_000
 MIN_ROWS_PER_SALT = 50_000
 
 _FIELD_BYTES = 8
+# What a row costs in a broadcast hash table beyond its own fields.
+_ROW_OVERHEAD_BYTES = 56
 
 
 def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
@@ -37,9 +39,9 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Scan ``table`` and tell whether its uncompressed rows are within ``BROADCAST_BYTES``."""
+    """Scan ``table`` and tell whether, uncompressed and hashed, it is within ``BROADCAST_BYTES``."""
     sizes = [_variable_bytes(F.col(field.name), field.dataType) for field in table.schema]
-    fixed = F.count("*") * (_FIELD_BYTES * (len(sizes) + 1))
+    fixed = F.count("*") * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(sizes))
     totals = table.agg(fixed, *(F.sum(size) for size in sizes if size is not None)).first()
     return sum(total or 0 for total in totals) <= BROADCAST_BYTES
 

@@ -43,9 +43,7 @@ FIXED_EFFECTS_SCENARIOS: Scenarios = {
 _KEY = "line_id"
 
 
-def _per_scenario(
-    panel: DataFrame, scenarios: Scenarios, study: Study, patterns: DataFrame | None = None
-) -> DataFrame:
+def _per_scenario(panel: DataFrame, scenarios: Scenarios, study: Study, patterns: DataFrame | None = None) -> DataFrame:
     """Run ``study(name, train, test)`` for all scenarios side by side, and stack the results."""
 
     def run(name: str) -> DataFrame:

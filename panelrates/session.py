@@ -19,6 +19,9 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        # Both add a cost to every query that is noticeable only on small tables.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config("spark.sql.artifact.isolation.enabled", False)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

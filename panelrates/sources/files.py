@@ -10,11 +10,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it does not exist."""
+    """The sorted names of a folder's entries, without hidden ones; none if it does not exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from panelrates.plans.corrections import current_cells
 from panelrates.queries import exploration, models, rows
+from panelrates.sources.tables import read_reports
 from tests.comparing import physical_plan
 
 
@@ -23,6 +25,11 @@ def test_filters_reach_the_scan(spark, small_folder):
     assert "Not(EqualTo(year,2016))" in physical_plan(rows.trimmed_panel(spark, small_folder))
 
 
+def test_repeated_cells_are_reduced_before_the_shuffle(spark, small_folder):
+    plan = physical_plan(current_cells(read_reports(spark, small_folder)))
+    assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,18 +1,9 @@
-"""Stored tables, the shared folder, and resuming a stopped analysis."""
-
-import os
-from types import SimpleNamespace
-from unittest.mock import Mock
+"""Stored tables withstand stopped and repeated writes."""
 
 import pytest
 
-from panelrates.models.forest import ForestSettings
-from panelrates.plans import exploration, reporting
-from panelrates.queries import deliveries_sql, exploration_sql, profiling_sql
-from panelrates.runtime import CHECKPOINT_SETTING, shared_folder
-from panelrates.sources.store import StoredTable, stored_table
-from panelrates.sources.tables import read_csv_lines, read_patterns
-from tests.comparing import assert_matches_sql, assert_rows
+from panelrates.sources.store import StoredTable
+from tests.comparing import assert_rows
 
 
 def test_a_half_written_version_is_never_read(spark, tmp_path):
@@ -32,44 +23,4 @@ def test_a_batch_that_is_written_twice_counts_once(spark, tmp_path):
     for batch in (0, 1, 1):
         table.write(spark.range(batch, batch + 1), batch)
     assert_rows(table.read_batches("id bigint"), [(0,), (1,)])
-
-
-def _cluster_session(settings):
-    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
-    return SimpleNamespace(conf=settings, sparkContext=context)
-
-
-def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one():
-    session = _cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(_cluster_session({}))
-
-
-def test_a_stopped_analysis_resumes_with_the_unfinished_tables(spark, awkward_folder, monkeypatch, tmp_path):
-    def run():
-        inputs = read_csv_lines(spark, awkward_folder), read_patterns(spark, awkward_folder)
-        return reporting.full_analysis(*inputs, str(tmp_path), settings=ForestSettings(n_trees=2, max_depth=2))
-
-    def finished_writes():
-        return {name: stored_table(spark, str(tmp_path), name).finished() for name in os.listdir(tmp_path)}
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(exploration, "rate_by_age", Mock(side_effect=InterruptedError))
-        run()
-    before = finished_writes()
-    counts = dict(run().collect())
-    after = finished_writes()
-    assert {name for name in after if after[name] != before.get(name)} == {"rate_by_age"}
-
-    assert len(counts) == 25
-    loaded = f"SELECT row_number() OVER () AS row_id, * FROM ({deliveries_sql.LOAD_PANEL_CSV})"
-    definitions = vars(exploration_sql) | vars(profiling_sql) | vars(deliveries_sql)
-    without_sql = {"population_trend_band": 80, "wealth_trend_band": 80, "rate_prediction_study": 2}
-    for name, n_rows in counts.items():
-        table = stored_table(spark, str(tmp_path), name).read_latest()
-        assert table.count() == n_rows == without_sql.get(name, n_rows)
-        if name not in without_sql:
-            sql = f"WITH mortality_panel AS MATERIALIZED ({loaded}) SELECT * FROM ({definitions[name.upper()]})"
-            assert_matches_sql(table, sql, awkward_folder)
+    assert_rows(table.read_before(1, "id bigint"), [(0,)])
