@@ -36,7 +36,9 @@ def backfit_trace(rows: DataFrame, terms: Terms, penalty: float, passes: int) ->
 
     fine_levels = materialize(_fine_levels(rows, terms, sums))
     together, counts, totals = sums.matrix, sums.matrix[INTERCEPT], sums.centred_products(terms.label)
-    coarse, earlier, fine_totals, trace = np.zeros(len(counts)), None, np.zeros(len(counts)), []
+    # By coarse level: its effect, and the total of the fine effects over its rows.
+    coarse, fine_totals = np.zeros(len(counts)), np.zeros(len(counts))
+    trace = []
     for number in range(1, passes + 1):
         start = coarse.copy()
         for term in terms.coarse:
@@ -44,11 +46,12 @@ def backfit_trace(rows: DataFrame, terms: Terms, penalty: float, passes: int) ->
             coarse[own] = 0.0
             coarse[own] = (totals[own] - fine_totals[own] - together[own] @ coarse) / (counts[own] + penalty)
 
+        earlier = start if trace else None
         fine_totals, fine_gain, fine_change = _refit_fine_term(fine_levels, coarse, earlier, penalty)
+        # A gain is the mean squared error that a set of effects removes.
         coarse_gain = coarse @ (2 * totals - together @ coarse) / sums.n
         rmse = math.sqrt(max(sums.variance(terms.label) - coarse_gain - fine_gain, 0.0))
         trace.append((number, rmse, max(fine_change, *np.abs(coarse - start))))
-        earlier = coarse.copy()
     return local_frame(spark, trace, _TRACE_SCHEMA)
 
 

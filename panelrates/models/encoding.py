@@ -23,9 +23,12 @@ def with_level_columns(rows: DataFrame, category: str, table: Iterable[Sequence]
 
 def target_order(rows: DataFrame, formula: Formula) -> DataFrame:
     """Rank each category's levels by their mean label, so that a tree can split them like numbers."""
-    stacked = stack_levels(formula.complete(rows), formula.categories, "term", keep=[formula.label])
-    means = stacked.groupBy("term", "level").agg(
-        F.count("*").alias("n"), F.avg(formula.label).alias("mean_label")
+    cells = formula.complete(rows).groupBy(*formula.categories)
+    totals = cells.agg(F.count("*").alias("_n"), F.sum(formula.label).alias("_total"))
+    means = (
+        stack_levels(totals, formula.categories, "term", keep=["_n", "_total"])
+        .groupBy("term", "level")
+        .agg(F.sum("_n").alias("n"), (F.sum("_total") / F.sum("_n")).alias("mean_label"))
     )
     order = Window.partitionBy("term").orderBy(comparable("mean_label"), "level")
     return means.withColumn("position", F.row_number().over(order))

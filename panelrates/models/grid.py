@@ -4,7 +4,6 @@ Rows in the same cell of the grid take the same path through every tree. A fores
 and asked about, one weighted row per cell. The number of cells is limited by the grid, not by the data.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -65,13 +64,7 @@ class FeatureGrid:
                 F.max(label).alias("high"),
             )
         )
-        n, mean = F.col("n"), F.col("mean")
-        mean_square = F.sum(n * (F.col("variance") + mean**2)) / F.sum(n)
-        n_cells, n_rows, variance, low, high = table.agg(
-            F.count("*"), F.sum(n), mean_square - (F.sum(n * mean) / F.sum(n)) ** 2, F.min("low"), F.max("high")
-        ).first()
-        label_sd = None if variance is None else math.sqrt(max(variance, 0.0)) if low < high else 0.0
-        return Cells(self, table, n_cells, n_rows or 0, label_sd, (low, high))
+        return Cells.describe(self, table)
 
 
 @dataclass(frozen=True)
@@ -85,6 +78,17 @@ class Cells:
     label_sd: float | None
     label_range: tuple[float | None, float | None]
 
+    @classmethod
+    def describe(cls, grid: FeatureGrid, table: DataFrame) -> Self:
+        """Work out, from a table of cells, the figures for all the rows behind them."""
+        n, mean = F.col("n"), F.col("mean")
+        variance = F.sum(n * (F.col("variance") + mean**2)) / F.sum(n) - (F.sum(n * mean) / F.sum(n)) ** 2
+        n_cells, n_rows, label_sd, low, high = table.agg(
+            F.count("*"), F.sum(n), F.sqrt(F.abs(variance)), F.min("low"), F.max("high")
+        ).first()
+        is_constant = n_cells > 0 and low == high
+        return cls(grid, table, n_cells, n_rows or 0, 0.0 if is_constant else label_sd, (low, high))
+
 
 def _quantile_breaks(rows: DataFrame, formula: Formula, bins: int | None) -> dict[str, list[float]]:
     if bins is None or not formula.numbers:

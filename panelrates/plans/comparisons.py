@@ -52,7 +52,7 @@ def turning_points(panel: DataFrame) -> DataFrame:
 
 def sex_ratios(panel: DataFrame) -> DataFrame:
     """Each country's pooled rates for men and for women, however their sex is capitalised, and the ratio."""
-    rates = {
-        f"{sex}_rate": pooled_rate(F.when(F.lower("sex") == sex, F.col("cases"))) for sex in ("male", "female")
-    }
-    return panel.groupBy("country").agg(*named(rates)).withColumn("ratio", F.try_divide("male_rate", "female_rate"))
+    spellings = panel.groupBy("country", "sex").agg(*totals_and_rate())
+    rates = {f"{sex}_rate": pooled_rate(F.when(F.lower("sex") == sex, F.col("cases"))) for sex in ("male", "female")}
+    countries = spellings.groupBy("country").agg(*named(rates))
+    return countries.withColumn("ratio", F.try_divide("male_rate", "female_rate"))

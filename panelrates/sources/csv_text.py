@@ -130,6 +130,8 @@ def infer_types(lines: DataFrame, n_fields: int) -> DataFrame:
         text = F.get("_fields", position - 1)
         width = (
             F.when(text.isNull(), INFERRED_TYPES.index("unknown"))
+            # Every number sorts before the letters, so most words need no matching.
+            .when(text >= "A", INFERRED_TYPES.index("text"))
             .when(_spells(text, "int"), INFERRED_TYPES.index("integer"))
             .when(_spells(text, "double"), INFERRED_TYPES.index("double"))
             .otherwise(INFERRED_TYPES.index("text"))
