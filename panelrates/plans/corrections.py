@@ -17,6 +17,8 @@ from panelrates.sources.store import stored_table, write_tables
 # Compared in this order, nulls first. A panel row has only the last, and so is older than any report.
 _VERSION_TYPES = {"reported_at": "timestamp_ntz", "report_id": "bigint", "row_id": "bigint"}
 VERSION = tuple(_VERSION_TYPES)
+# Cells come out of a window sorted by its keys. With the year first, a reader of their files can skip years.
+_YEAR_FIRST = sorted(CELL, key=lambda column: column != "year")
 
 
 def _versioned(rows: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def current_cells(rows: DataFrame) -> DataFrame:
 
     Spark keeps only each partition's newest version before it shuffles, so a much-repeated cell does no harm.
     """
-    newest_first = Window.partitionBy(*CELL).orderBy(*map(F.desc_nulls_last, VERSION))
+    newest_first = Window.partitionBy(*_YEAR_FIRST).orderBy(*map(F.desc_nulls_last, VERSION))
     ranked = _versioned(rows).where(all_present(*CELL)).withColumn("_place", F.row_number().over(newest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
 
@@ -53,7 +55,8 @@ def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     keys = broadcast_if_small(incoming.select(*CELL))
     touched, untouched = (stored.join(keys, list(CELL), how) for how in ("left_semi", "left_anti"))
     # A cell now has at most two versions. Whichever wins, it keeps the id of its panel row.
-    contested = touched.unionByName(incoming).withColumn("row_id", F.max("row_id").over(Window.partitionBy(*CELL)))
+    panel_row = F.max("row_id").over(Window.partitionBy(*_YEAR_FIRST))
+    contested = touched.unionByName(incoming).withColumn("row_id", panel_row)
     tables = {
         "cells": lambda: untouched.unionByName(current_cells(contested)),
         "quarantine_reports": lambda: reports.where(~all_present(*CELL)),

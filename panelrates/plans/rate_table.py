@@ -2,7 +2,7 @@
 
 A batch takes the cell versions that it replaces out of the totals and puts its own in. Each write holds the
 cells that the batch changed ('changes') together with the new 'totals', so a job that stops midway leaves the
-two in step. Earlier changes are scanned to find the replaced versions, but are not rewritten for each batch.
+two in step. To find the replaced versions, earlier changes are read for the years that the batch spans.
 """
 
 from collections.abc import Mapping, Sequence
@@ -60,7 +60,8 @@ class RateTable:
         if not earlier:
             return incoming.withColumn("replaced", F.lit(None).cast(incoming.schema))
         incoming = materialize(incoming)
-        history = self._read(incoming, *_history_folders(earlier))
+        in_reported_years = F.col("year").between(*incoming.agg(F.min("year"), F.max("year")).first())
+        history = self._read(incoming, *_history_folders(earlier)).where(in_reported_years)
         touched = history.join(broadcast_if_small(incoming.select(*CELL)), list(CELL), "left_semi")
         standing = current_cells(touched).select(*CELL, F.struct(*incoming.columns).alias("replaced"))
         is_newer = F.struct(*VERSION) > F.struct(*(f"replaced.{name}" for name in VERSION))
