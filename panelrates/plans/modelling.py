@@ -97,24 +97,27 @@ class RateModels:
 
 def forest_summary(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit the forest, and set its error on the fitted rows against the spread of their labels."""
-    cells = FeatureGrid.fit(rows, MAIN_FORMULA).summarise(rows)
+    cells = FeatureGrid.fit(rows, MAIN_FORMULA, settings.bins).summarise(rows)
     (error,) = grow_forest(cells, settings).errors(cells)
     summary = (settings.n_trees, len(MAIN_FORMULA.features), cells.n_rows, cells.label_sd, error)
     schema = "n_trees int, n_features int, n_fitted bigint, label_sd double, train_rmse double"
     return local_frame(rows.sparkSession, [summary], schema)
 
 
-def _cells_of_split(train: DataFrame, test: DataFrame) -> list[Cells]:
-    grid = FeatureGrid.fit(train, MAIN_FORMULA)
+def _cells_of_split(train: DataFrame, test: DataFrame, bins: int | None) -> list[Cells]:
+    grid = FeatureGrid.fit(train, MAIN_FORMULA, bins)
     return concurrently(train.sparkSession, (partial(grid.summarise, rows) for rows in (train, test)))
 
 
 def tree_count_sweep(
-    train: DataFrame, test: DataFrame, tree_counts: Sequence[int] = (1, 5, 10, 25, 50, 100, 250, 500)
+    train: DataFrame,
+    test: DataFrame,
+    tree_counts: Sequence[int] = (1, 5, 10, 25, 50, 100, 250, 500),
+    base: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Grow one forest, and give the held-out error of its first so many trees for each count."""
-    fitted, held_out = _cells_of_split(train, test)
-    errors = grow_forest(fitted, ForestSettings(n_trees=max(tree_counts))).errors(held_out, tree_counts)
+    fitted, held_out = _cells_of_split(train, test, base.bins)
+    errors = grow_forest(fitted, replace(base, n_trees=max(tree_counts))).errors(held_out, tree_counts)
     curve = [(count, held_out.n_rows, held_out.label_sd, error) for count, error in zip(tree_counts, errors)]
     return local_frame(train.sparkSession, curve, "n_trees int, n_scored bigint, label_sd double, rmse double")
 
@@ -130,7 +133,7 @@ def tune_forest(
 
     Fifty trees are enough to rank the candidates, since more trees help them all alike.
     """
-    fitted, held_out = _cells_of_split(train, test)
+    fitted, held_out = _cells_of_split(train, test, base.bins)
 
     def trial(per_split: int, leaf_rows: int) -> tuple:
         settings = replace(base, features_per_split=per_split, min_leaf_rows=leaf_rows)

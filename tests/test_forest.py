@@ -60,7 +60,7 @@ def test_a_null_feature_or_unknown_level_is_not_scored(spark, forest):
 
 def test_the_seed_decides_the_forest_and_partitioning_does_not(rows):
     def predictions(fitted, seed):
-        model = fit_forest(fitted, FORMULA, ForestSettings(n_trees=3, max_depth=3, seed=seed), bins=None)
+        model = fit_forest(fitted, FORMULA, ForestSettings(n_trees=3, max_depth=3, bins=None, seed=seed))
         return [row.prediction for row in model.predict(rows).orderBy("id").collect()]
 
     first = predictions(rows, seed=1)
