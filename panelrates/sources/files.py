@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path belongs to."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to programs that do not know Spark's default file system."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries, without hidden ones; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -30,6 +38,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(marker, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is never replaced."""
+    file_system, file = _locate(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, path = _locate(spark, source)
