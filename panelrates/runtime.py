@@ -54,6 +54,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` in the same partitions for every later action, although nothing is stored.
+
+    Otherwise Spark deals a scan's files out anew for each action, by the number of cores that it has just then.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def write_scratch(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as a compressed table: computed only once, and read back column by column."""
     spark = rows.sparkSession
@@ -100,6 +109,10 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn model-sized Python rows into a DataFrame. Arrow spares Spark from starting Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Python rows as an Arrow table with the columns of a Spark schema."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
