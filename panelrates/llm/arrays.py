@@ -1,4 +1,4 @@
-"""Arrow and NumPy helpers for code that runs inside tasks."""
+"""Texts, their words and their bytes as flat arrays, for code that runs inside tasks."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -53,21 +53,6 @@ def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return runs.cast(pa.binary())
 
 
-def list_runs(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
-    """Each run of ``values`` as one list."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
-    """Equally long arrays as one array of structs."""
-    return pa.RecordBatch.from_pydict(fields).to_struct_array()
-
-
-def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of ``width`` numbers as the rows of a matrix."""
-    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
-
-
 def tuple_codes(*columns: np.ndarray) -> np.ndarray:
     """Number the distinct rows of columns of non-negative 32-bit codes in order of appearance."""
     packed, extent = np.zeros(len(columns[0]), np.int64), 1
@@ -88,14 +73,6 @@ def first_seen(codes: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one, by the SplitMix64 finaliser."""
-    values = values.astype(np.uint64)
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 @dataclass(frozen=True)
 class Parts:
     """The words or lines of several texts, end to end: part ``i`` is ``distinct[codes[i]]``, of text ``owners[i]``."""

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelrates.llm.arrays import binary_runs, boundaries, flat_bytes, list_runs, slices, struct_of
+from panelrates.functions.arrays import list_runs, struct_of
+from panelrates.llm.arrays import binary_runs, boundaries, flat_bytes, slices
 from panelrates.llm.corpus import id_and_text
-from panelrates.llm.tasks import Batches, apply_to_texts, map_batches
+from panelrates.llm.tasks import apply_to_texts
 from panelrates.llm.tokenizing import TOKEN_ID, encoder_for, share_tokenizer, word_separator
 from panelrates.runtime import write_scratch
+from panelrates.tasks import Batches, map_batches
 
 COMMON_WORD_BYTES = 10 * 2**20
 _LONGEST_COMMON_WORD = 256

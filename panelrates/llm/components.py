@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.llm.arrays import mixed
-from panelrates.llm.tasks import map_groups
+from panelrates.functions.arrays import mixed
 from panelrates.operators.joins import Lookup
 from panelrates.runtime import write_scratch
+from panelrates.tasks import map_groups
 
 LINKS_PER_BLOCK = 250_000
 

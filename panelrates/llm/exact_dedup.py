@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from panelrates.llm.arrays import slices
 from panelrates.llm.corpus import keep_rows, whole_text
-from panelrates.llm.tasks import Batches, apply_to_arrays, map_batches, map_groups
 from panelrates.operators.joins import broadcast_if_small
 from panelrates.runtime import local_frame, releasing_shuffles, scratch_folder, write_scratch
+from panelrates.tasks import Batches, apply_to_arrays, map_batches, map_groups
 
 BUCKET_BYTES = 16 * 2**20
 KEY_BITS = 62

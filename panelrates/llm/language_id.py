@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelrates.llm.arrays import boundaries, list_runs, matrix_of, run_sums, struct_of, text_slices
-from panelrates.llm.tasks import apply_to_texts, map_groups, sum_over_partitions
+from panelrates.functions.arrays import list_runs, matrix_of, struct_of
+from panelrates.llm.arrays import boundaries, run_sums, text_slices
+from panelrates.llm.tasks import apply_to_texts, sum_over_partitions
 from panelrates.operators.joins import broadcast_if_small
 from panelrates.runtime import write_scratch
+from panelrates.tasks import map_groups
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from panelrates.llm.arrays import Parts, boundaries, first_seen, list_runs, mixed, struct_of, tuple_codes
+from panelrates.functions.arrays import list_runs, mixed, struct_of
+from panelrates.llm.arrays import Parts, boundaries, first_seen, tuple_codes
 
 # One byte of each minimum is kept (Li and König, 2010), so the eight of a band make one 64-bit integer.
 HASHES_PER_BAND = 8

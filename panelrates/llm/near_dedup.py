@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.llm.arrays import matrix_of
+from panelrates.functions.arrays import matrix_of
 from panelrates.llm.components import connected_components
 from panelrates.llm.corpus import id_and_text, keep_rows, whole_text
 from panelrates.llm.minhash import MinHashSettings, plausible, shingle_sets, sketch
-from panelrates.llm.tasks import apply_to_texts, map_groups
+from panelrates.llm.tasks import apply_to_texts
 from panelrates.operators.joins import Lookup
 from panelrates.runtime import write_scratch
+from panelrates.tasks import map_groups
 
 _TILE = ["cell", "tile"]
 _SURVIVOR_SCHEMA = "cell bigint, tile bigint, node bigint, component bigint, partners array<bigint>"

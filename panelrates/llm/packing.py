@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrates.llm.bin_packing import best_fit_decreasing, lower_bound
-from panelrates.llm.tasks import map_groups
 from panelrates.llm.tokenizing import TOKEN_ID, token_ids
 from panelrates.operators.joins import broadcast_if_small
 from panelrates.operators.ranking import number_rows
 from panelrates.runtime import write_scratch
+from panelrates.tasks import map_groups
 
 SEQUENCE_TOKENS = 4096
 # A pool looks for a partner among this many.

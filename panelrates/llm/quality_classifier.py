@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.llm.arrays import matrix_of
+from panelrates.functions.arrays import matrix_of
 from panelrates.llm.corpus import with_quality
 from panelrates.llm.statistics import shares, with_statistics
-from panelrates.llm.tasks import apply_to_arrays, sum_over_partitions
+from panelrates.llm.tasks import sum_over_partitions
 from panelrates.runtime import write_scratch
+from panelrates.tasks import apply_to_arrays
 
 # Ridge scores are counted in steps within a range, which bounds the table that the calibration is fitted on.
 _SCORE_STEP = 0.001

@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.llm.arrays import matrix_of
+from panelrates.functions.arrays import matrix_of
 from panelrates.llm.corpus import with_quality
 from panelrates.llm.isolation_forest import IsolationForest
 from panelrates.llm.statistics import shares
-from panelrates.llm.tasks import apply_to_arrays
 from panelrates.runtime import write_scratch
+from panelrates.tasks import apply_to_arrays
 
 # Thresholds are multiples of one over this, which bounds the table of counts that they are chosen from.
 THRESHOLD_STEPS = 2000

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.llm.arrays import Parts, first_seen, struct_of, tuple_codes
+from panelrates.functions.arrays import struct_of
+from panelrates.llm.arrays import Parts, first_seen, tuple_codes
 from panelrates.llm.tasks import apply_to_texts
 
 # The characters that each of these statistics counts.

@@ -1,53 +1,18 @@
-"""Running vectorised Python on the executors, in memory that does not grow with a partition."""
+"""Working through texts and summing over rows inside tasks, in memory that does not grow with a partition."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import panelrates
+from panelrates.functions.arrays import list_runs, matrix_of
 from panelrates.functions.columns import ColumnOrName
-from panelrates.llm.arrays import SLICE_BYTES, list_runs, matrix_of, text_slices
-from panelrates.runtime import scratch_folder
-from panelrates.sources.files import write_bytes
-
-Batches = Iterator[pa.RecordBatch]
-
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(panelrates.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, package.name)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
-
-def apply_to_arrays(function: Callable[..., pa.Array], result_type: str, *columns: ColumnOrName) -> Column:
-    """The column that ``function`` computes from one Arrow array per input column."""
-    ship_library(SparkSession.active())
-
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
-
-    return F.arrow_udf(apply, result_type)(*columns)
+from panelrates.llm.arrays import SLICE_BYTES, text_slices
+from panelrates.tasks import Batches, apply_to_arrays, map_batches
 
 
 def apply_to_texts(
@@ -61,22 +26,6 @@ def apply_to_texts(
     return apply_to_arrays(by_slices, result_type, text)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Stream each partition through ``function``."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
-def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Hand each group to ``function`` as one table. The caller has to bound the size of the groups."""
-    ship_library(rows.sparkSession)
-
-    def apply(group: pa.Table) -> pa.Table:
-        return function(group)
-
-    return rows.groupBy(*keys).applyInArrow(apply, schema)
-
-
 def sum_over_partitions(
     rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:

@@ -26,10 +26,10 @@ from panelrates.llm import addressable_codes
 from panelrates.llm.addressable_codes import AddressableCodes
 from panelrates.llm.arrays import binary_runs, boundaries, slices
 from panelrates.llm.corpus import id_and_text
-from panelrates.llm.tasks import Batches, map_batches
 from panelrates.llm.tokenizing import ENCODING_SLICE_BYTES, encoder_for, share_tokenizer
 from panelrates.runtime import write_scratch
 from panelrates.sources.files import make_folder, qualified
+from panelrates.tasks import Batches, map_batches
 
 MAGIC = b"TOKDAC01"
 SHARD_TOKENS = 2**21

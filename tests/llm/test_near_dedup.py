@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from panelrates.functions.arrays import matrix_of
 from panelrates.llm import queries, queries_sql
-from panelrates.llm.arrays import matrix_of
 from panelrates.llm.components import connected_components
 from panelrates.llm.minhash import MinHashSettings, plausible, shingle_sets, sketch
 from panelrates.llm.near_dedup import drop_near_duplicates, near_duplicates
