@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import all_present, as_double, named, one_row_each
+from panelrates.functions.columns import all_present, as_double, one_row_each
 
 _PAIR = ["column_a", "column_b"]
 
@@ -25,40 +25,22 @@ def _by_pair(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of every two columns, over the ``n`` rows that have both.
+    """Pearson's correlation of every two columns, over the ``n`` rows that have both, from one scan.
 
-    It is null where either column is constant in those rows. Rows that lack the same columns count for the
-    same pairs, so they are summed up once, and only those sums are dealt out to the pairs.
+    It is null where either column is constant in those rows. Each pair is centred on its own running means, so
+    values in other rows cannot affect it.
     """
-    # Sums of squares stay precise when the values are measured from their mean.
-    means = rows.agg(*(F.avg(as_double(column)) for column in columns)).first()
-    values = [as_double(column) - (mean or 0.0) for column, mean in zip(columns, means)]
-    sums = [_sums(value) for value in values]
-    parts = rows.groupBy(*map(F.isnull, columns)).agg(
-        one_row_each(
-            {"pair": pair, "n": F.count("*"), "products": F.sum(values[a] * values[b]), "a": sums[a], "b": sums[b]}
-            for pair, (a, b) in enumerate(combinations(range(len(columns)), 2))
-        )
+    pairs = one_row_each(
+        {"pair": pair, "a": as_double(a), "b": as_double(b)} for pair, (a, b) in enumerate(combinations(columns, 2))
     )
-
-    co_moment = F.sum("products") - F.sum("a.sum") * F.sum("b.sum") / F.sum("n")
-    correlation = F.try_divide(co_moment, _spread(F.col("a")) * _spread(F.col("b")))
-    measured = _by_pair(parts.where(F.col("products").isNotNull()), columns).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), correlation.alias("correlation")
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.regr_sxy("a", "b"), F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b")))
+    measured = _by_pair(rows.select(pairs).where(all_present("a", "b")), columns).agg(
+        F.regr_count("a", "b").alias("n"), F.when(both_vary, correlation).alias("correlation")
     )
     return measured.select(*_pair_names(columns), "n", "correlation")
 
 
-def _sums(x: Column) -> Column:
-    return F.struct(*named({"sum": F.sum(x), "squares": F.sum(x * x), "min": F.min(x), "max": F.max(x)}))
-
-
-def _spread(sums: Column) -> Column:
-    """Aggregate: the root of the summed squared deviations; null for a constant."""
-    squared_deviations = F.sum(sums["squares"]) - F.sum(sums["sum"]) ** 2 / F.sum("n")
-    return F.when(F.min(sums["min"]) < F.max(sums["max"]), F.sqrt(squared_deviations))
-
-
 def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's chi-square and Cramér's V of every two categories, over the ``n`` rows that have both.
 
