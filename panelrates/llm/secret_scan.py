@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import named
-from panelrates.llm.corpus import whole_text
 from panelrates.llm.trigram_query import EVERY_TEXT, AllOf, Query, trigram_query, trigrams_in
 from panelrates.operators.joins import Lookup
 
@@ -82,22 +81,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings:
     Positions are code points from 0, and ends are exclusive. Spans of different rules may overlap. A null or empty text
     has an empty array. Without stored ``postings`` of these documents, those that the rules need are made.
     """
-    queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
-    queries = {number: query for number, query in queries.items() if query != EVERY_TEXT}
-    docs = docs.drop("secrets")
-    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"), F.xxhash64("text").alias("text_key"))
-    if queries:
-        postings = trigram_postings(docs, _trigrams_of(queries)) if postings is None else postings
-        # Texts that share a key pool their trigrams, which can only add candidates.
-        rows = Lookup.computed(candidate_texts(postings, queries), ["text_key"]).attach_to(rows)
-
-    def verified(number: int, rule: SecretRule) -> Column:
-        is_candidate = F.array_contains("rules", number).eqNullSafe(True) if number in queries else F.lit(True)
-        return F.when(is_candidate & F.col("text").rlike(rule.pattern), _spans(number, rule)).otherwise(F.array())
-
-    spans = F.concat(*(verified(number, rule) for number, rule in enumerate(rules)))
-    # As the output of a generator, the array is computed once, however many expressions use it later.
-    return rows.select("row.*", F.explode(F.array(F.sort_array(spans))).alias("secrets"))
+    return _scan(docs.drop("secrets"), rules, postings).select("row.*", "secrets")
 
 
 def mask_secrets(
@@ -107,14 +91,32 @@ def mask_secrets(
 
     Changed rows get their new length in ``length_column``. All other rows stay as they are, null texts included.
     """
-    scanned = find_secrets(docs.select(F.struct("*").alias("document"), "text"), rules)
     # In UTF-32 a position is found without reading the text before it.
     cleaned = _once(F.encode("text", "UTF-32"), lambda wide: F.array_join(_around_secrets(wide), mask))
-    masked = scanned.select("document", F.when(F.size("secrets") > 0, cleaned).alias("cleaned"))
-    updated = F.col("document").withField("text", F.coalesce("cleaned", "document.text"))
+    masked = _scan(docs, rules).select("row", F.when(F.size("secrets") > 0, cleaned).alias("cleaned"))
+    updated = F.col("row").withField("text", F.coalesce("cleaned", "row.text"))
     if length_column:
-        updated = updated.withField(length_column, F.coalesce(F.length("cleaned"), F.col("document")[length_column]))
-    return masked.select(updated.alias("document")).select("document.*")
+        updated = updated.withField(length_column, F.coalesce(F.length("cleaned"), F.col("row")[length_column]))
+    return masked.select(updated.alias("row")).select("row.*")
+
+
+def _scan(docs: DataFrame, rules: Sequence[SecretRule], postings: DataFrame | None = None) -> DataFrame:
+    """Each ``row`` as a struct, with its ``text`` and its ``secrets``."""
+    queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
+    queries = {number: query for number, query in queries.items() if query != EVERY_TEXT}
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    if queries:
+        postings = trigram_postings(docs, _trigrams_of(queries)) if postings is None else postings
+        # Texts that share a key pool their trigrams, which can only add candidates.
+        rows = Lookup.computed(candidate_texts(postings, queries), ["text_key"]).attach_to(rows)
+
+    def verified(number: int, rule: SecretRule) -> Column:
+        is_candidate = F.array_contains("rules", number).eqNullSafe(True) if number in queries else F.lit(True)
+        return F.when(is_candidate & F.col("text").rlike(rule.pattern), _spans(number, rule)).otherwise(F.array())
+
+    spans = F.sort_array(F.concat(*(verified(number, rule) for number, rule in enumerate(rules))))
+    # As the output of a generator, the array is computed once, however many expressions use it later.
+    return rows.withColumn("text", F.col("row.text")).select("row", "text", F.explode(F.array(spans)).alias("secrets"))
 
 
 def _around_secrets(wide: Column) -> Column:
