@@ -74,14 +74,15 @@ def write_scratch(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Have Spark free a write's shuffle files as soon as it ends, unless the session has its own setting for that."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 @contextmanager
