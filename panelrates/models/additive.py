@@ -7,8 +7,9 @@ regression. Any number of penalties share the same scans, since every effect is
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,9 @@ from panelrates.functions.columns import add_up, doubles, named
 from panelrates.functions.statistics import CANCELLATION, shrunken_mean
 from panelrates.models.cross_products import INTERCEPT, CrossProducts, cross_products
 from panelrates.models.formula import TooManyLevelsError
+from panelrates.models.persistence import read_parameters, write_parameters
 from panelrates.operators.joins import Lookup
-from panelrates.runtime import local_frame
+from panelrates.runtime import concurrently, local_frame
 
 
 @dataclass(frozen=True)
@@ -104,6 +106,23 @@ class AdditiveModel:
         by_penalty = squares.select("n", F.inline(F.arrays_zip(self._penalty_array, "totals")))
         return by_penalty.select("penalty", "n", F.sqrt(F.col("totals") / F.col("n")).alias("rmse"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. Its effects go from the executors into one Parquet table each."""
+        tables = enumerate(table.lookup.table for table in self.tables)
+        concurrently(spark, (partial(table.write.parquet, f"{folder}/effects-{i}") for i, table in tables))
+        write_parameters(spark, folder, vars(self) | {"tables": [(table.term, table.n_steps) for table in self.tables]})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a saved model, which needs nothing outside its folder."""
+
+        def read(i: int, term: str, n_steps: int) -> EffectTable:
+            return EffectTable(term, n_steps, Lookup.stored(spark.read.parquet(f"{folder}/effects-{i}"), ["_level"]))
+
+        saved = read_parameters(spark, folder)
+        tables = concurrently(spark, (partial(read, i, *table) for i, table in enumerate(saved["tables"])))
+        return cls(**saved | {"tables": tables})
+
     @property
     def _penalty_array(self) -> Column:
         return doubles(self.penalties).alias("penalty")

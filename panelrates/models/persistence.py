@@ -4,14 +4,14 @@ import json
 
 from pyspark.sql import SparkSession
 
-from panelrates.runtime import local_frame
+from panelrates.sources.files import read_bytes, write_bytes
 
 
 def write_parameters(spark: SparkSession, folder: str, parameters: dict) -> None:
-    """Write ``folder/parameters``, which must not exist yet. Doubles keep every bit."""
-    local_frame(spark, [(json.dumps(parameters),)], "value string").write.text(f"{folder}/parameters")
+    """Write ``folder/parameters.json``, which must not exist yet. Doubles keep every bit."""
+    write_bytes(spark, f"{folder}/parameters.json", json.dumps(parameters).encode())
 
 
 def read_parameters(spark: SparkSession, folder: str) -> dict:
     """Read what ``write_parameters`` wrote."""
-    return json.loads(spark.read.text(f"{folder}/parameters").first().value)
+    return json.loads(read_bytes(spark, f"{folder}/parameters.json"))

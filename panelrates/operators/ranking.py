@@ -23,17 +23,9 @@ def number_rows(
     key ends up in one task.
     """
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return number_across_slices(in_order, F.spark_partition_id(), by, name)
-
-
-def number_across_slices(rows: DataFrame, slice_order: Column, by: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 as they lie, without moving them.
-
-    A slice is an unbroken run of one group's rows within a partition, and ``slice_order`` ranks the slices of
-    a group. The rows are stored first, which pins them to their places.
-    """
-    placed = materialize(rows.withColumns({"_slice": slice_order, "_serial": F.monotonically_increasing_id()}))
-    keys = [*by, "_slice"]
+    # Storing the rows pins them to their places.
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed, keys = materialize(in_order.withColumns(places)), [*by, "_slice"]
     slices = placed.groupBy(*keys).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last_serial"))
     last_number = F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = slices.select(*keys, (last_number - F.col("_last_serial")).alias("_shift"))

@@ -1,65 +1,32 @@
-"""Applying corrected and late cells to a stored panel.
+"""Applying corrected and late cells to a stored panel."""
 
-A cell's current version is its report with the latest ``reported_at`` (null is oldest) and then the highest
-``report_id``. Without reports it is its panel row with the highest ``row_id``. That order is total, so neither
-the order in which reports are applied nor applying them twice changes a result.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import all_present
-from panelrates.operators.joins import broadcast_if_small
 from panelrates.panel import CELL
-from panelrates.runtime import materialize
-from panelrates.sources.store import stored_table, write_tables
-
-# Compared in this order, nulls first. A panel row has only the last, and so is older than any report.
-_VERSION_TYPES = {"reported_at": "timestamp_ntz", "report_id": "bigint", "row_id": "bigint"}
-VERSION = tuple(_VERSION_TYPES)
-# Cells come out of a window sorted by its keys. With the year first, a reader of their files can skip years.
-_YEAR_FIRST = sorted(CELL, key=lambda column: column != "year")
-
-
-def _versioned(rows: DataFrame) -> DataFrame:
-    """Panel rows or reports, with all the version columns."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in _VERSION_TYPES.items() if name not in rows.columns}
-    return rows.withColumns(absent)
-
-
-def current_cells(rows: DataFrame) -> DataFrame:
-    """The current version of each cell with a complete key.
-
-    Spark keeps only each partition's newest version before it shuffles, so a much-repeated cell does no harm.
-    """
-    newest_first = Window.partitionBy(*_YEAR_FIRST).orderBy(*map(F.desc_nulls_last, VERSION))
-    ranked = _versioned(rows).where(all_present(*CELL)).withColumn("_place", F.row_number().over(newest_first))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+from panelrates.plans.cell_table import CellTable
+from panelrates.runtime import concurrently
+from panelrates.sources.store import stored_table
 
 
 def store_panel(panel: DataFrame, output: str) -> DataFrame:
     """Start the table 'cells' from the panel. Rows with an incomplete key go to 'quarantine_panel'."""
-    tables = {"cells": lambda: current_cells(panel), "quarantine_panel": lambda: panel.where(~all_present(*CELL))}
-    return write_tables(panel.sparkSession, output, tables)["cells"]
+    return _upsert(panel, output, "quarantine_panel", start_anew=True)
 
 
 def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     """Upsert reports into 'cells', and return its next version with the ``action`` that each cell has seen.
 
-    Cells without a report are copied across, unshuffled if the reported keys are few enough to broadcast.
-    Reports with an incomplete key go to the next version of 'quarantine_reports'.
+    Only the parts of the table that hold a reported cell are read and rewritten. Reports with an incomplete key go
+    to the next version of 'quarantine_reports'.
     """
-    spark = reports.sparkSession
-    stored = stored_table(spark, output, "cells").read_latest()
-    incoming = materialize(current_cells(reports))
-    keys = broadcast_if_small(incoming.select(*CELL))
-    touched, untouched = (stored.join(keys, list(CELL), how) for how in ("left_semi", "left_anti"))
-    # A cell now has at most two versions. Whichever wins, it keeps the id of its panel row.
-    panel_row = F.max("row_id").over(Window.partitionBy(*_YEAR_FIRST))
-    contested = touched.unionByName(incoming).withColumn("row_id", panel_row)
-    tables = {
-        "cells": lambda: untouched.unionByName(current_cells(contested)),
-        "quarantine_reports": lambda: reports.where(~all_present(*CELL)),
-    }
     action = F.when(F.col("report_id").isNull(), "kept").when(F.col("row_id").isNull(), "inserted")
-    return write_tables(spark, output, tables)["cells"].withColumn("action", action.otherwise("updated"))
+    return _upsert(reports, output, "quarantine_reports").withColumn("action", action.otherwise("updated"))
+
+
+def _upsert(rows: DataFrame, output: str, quarantine: str, start_anew: bool = False) -> DataFrame:
+    spark, incomplete = rows.sparkSession, rows.where(~all_present(*CELL))
+    cells, set_aside = CellTable(spark, f"{output}/cells"), stored_table(spark, output, quarantine)
+    concurrently(spark, [lambda: cells.upsert(rows, start_anew), lambda: set_aside.write(incomplete)])
+    return cells.read()

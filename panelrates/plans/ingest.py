@@ -1,10 +1,11 @@
 """Loading raw CSV deliveries into the typed panel, with unreadable lines set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelrates.runtime import concurrently, spread
+from panelrates.runtime import spread
 from panelrates.sources.csv_text import LineFormat
-from panelrates.sources.store import stored_table
+from panelrates.sources.store import stored_table, write_routed
 from panelrates.sources.tables import DELIVERY_FIELDS
 
 PANEL_TABLE = "panel"
@@ -15,22 +16,19 @@ DELIVERY_HEADER = ",".join(DELIVERY_FIELDS)
 
 
 def load_deliveries(lines: DataFrame, output: str, batch: int | None = None) -> DataFrame:
-    """Write the tables 'panel' and 'quarantine' under ``output``, and return the first as read back.
+    """Write the tables 'panel' and 'quarantine' under ``output`` in one pass, and return the first as read back.
 
     Both get a new version, or a stream's ``batch`` is added to them. Rows keep the file and line they came from.
     """
-    spark, lines = lines.sparkSession, spread(lines)
-    panel, _ = concurrently(
-        spark,
-        [
-            lambda: stored_table(spark, output, PANEL_TABLE).write(DELIVERY_FORMAT.accepted(lines), batch),
-            lambda: stored_table(spark, output, QUARANTINE_TABLE).write(DELIVERY_FORMAT.rejected(lines), batch),
-        ],
-    )
-    return panel
+    columns = {
+        PANEL_TABLE: [*lines.drop("line_text").columns, *DELIVERY_FIELDS],
+        QUARANTINE_TABLE: [*lines.columns, "reason", "bad_column"],
+    }
+    table = F.when(F.col("reason").isNull(), PANEL_TABLE).otherwise(QUARANTINE_TABLE)
+    return write_routed(DELIVERY_FORMAT.parse(spread(lines)), output, table, columns, batch)[PANEL_TABLE]
 
 
 def load_once(lines: DataFrame, output: str) -> DataFrame:
     """Like ``load_deliveries``, but reuse the panel if an earlier run finished both tables."""
     panel, quarantine = (stored_table(lines.sparkSession, output, name) for name in (PANEL_TABLE, QUARANTINE_TABLE))
-    return panel.read_latest() if panel.finished() and quarantine.finished() else load_deliveries(lines, output)
+    return panel.read_latest() if panel.n_finished() and quarantine.n_finished() else load_deliveries(lines, output)

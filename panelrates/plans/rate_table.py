@@ -1,11 +1,11 @@
 """Stored pooled rates that are kept current, batch by batch, without being rebuilt.
 
-A batch takes the cell versions that it replaces out of the totals and puts its own in. Each write holds the
-cells that the batch changed ('changes') together with the new 'totals', so a job that stops midway leaves the
-two in step. To find the replaced versions, earlier changes are read for the years that the batch spans.
+A batch is upserted into a table of the cells' counts. The parts of that table which it rewrites are taken out of the
+totals as they were and put in as they are now. Each version holds its 'totals' too, so a job that stops midway leaves
+the two in step.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 
 from panelrates.functions.columns import all_present, named
 from panelrates.functions.rates import rate_from_counts
-from panelrates.operators.joins import broadcast_if_small
 from panelrates.panel import CELL
-from panelrates.plans.corrections import VERSION, current_cells
-from panelrates.runtime import local_frame, materialize
-from panelrates.sources.store import StoredTable
+from panelrates.plans.cell_table import VERSION, CellTable, versioned
+from panelrates.runtime import local_frame
 from panelrates.sources.tables import REPORT_SCHEMA
 
-# Every so many writes also store all current 'cells', so that later batches need not read the changes before.
-WRITES_PER_SNAPSHOT = 50
-
 
 @dataclass(frozen=True)
 class RateTable:
@@ -34,48 +29,26 @@ class RateTable:
 
     def apply(self, rows: DataFrame) -> None:
         """Take in a batch of reports or of panel rows. Taking it in again changes nothing."""
-        table = StoredTable(self.spark, self.folder)
-        earlier = table.finished()
-        number = max(earlier, default=0) + 1
-        incoming = current_cells(rows).select(*dict.fromkeys([*CELL, *self.by, "cases", "population", *VERSION]))
-        with table.attempt(number) as folder:
-            changes = self._changes(incoming, earlier)
-            changes.write.parquet(f"{folder}/changes")
-            self._totals_after(self._read(changes, f"{folder}/changes"), earlier).write.parquet(f"{folder}/totals")
-            if number % WRITES_PER_SNAPSHOT == 0:
-                history = self._read(incoming, *_history_folders(earlier), f"{folder}/changes")
-                current_cells(history).write.parquet(f"{folder}/cells")
+        counts = versioned(rows).select(*dict.fromkeys([*CELL, *self.by, "cases", "population", *VERSION]))
+        with self._cells.upserting(counts) as (folder, before, after):
+            entries = self._totals().union(self._amounts(after, sign=1)).union(self._amounts(before, sign=-1))
+            sums = (F.sum(name).alias(name) for name in entries.columns if name not in self.by)
+            entries.groupBy(*self.by).agg(*sums).where(F.col("n_cells") > 0).write.parquet(f"{folder}/totals")
 
     def read(self) -> DataFrame:
         """Per group: ``n_cells``, the totals over the cells that have both counts, and their ``rate``."""
-        totals = self._totals(StoredTable(self.spark, self.folder).finished())
         counts = {name: F.when(F.col("n_counted") > 0, F.col(name)) for name in ("cases", "population")}
-        return totals.select(*self.by, "n_cells", *named(counts)).withColumn("rate", rate_from_counts())
-
-    def _read(self, like: DataFrame, *folders: str) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(*folders)
-
-    def _changes(self, incoming: DataFrame, earlier: Mapping[int, str]) -> DataFrame:
-        """The incoming cells that are newer than what is stored, each with any version that it ``replaced``."""
-        if not earlier:
-            return incoming.withColumn("replaced", F.lit(None).cast(incoming.schema))
-        incoming = materialize(incoming)
-        in_reported_years = F.col("year").between(*incoming.agg(F.min("year"), F.max("year")).first())
-        history = self._read(incoming, *_history_folders(earlier)).where(in_reported_years)
-        touched = history.join(broadcast_if_small(incoming.select(*CELL)), list(CELL), "left_semi")
-        standing = current_cells(touched).select(*CELL, F.struct(*incoming.columns).alias("replaced"))
-        is_newer = F.struct(*VERSION) > F.struct(*(f"replaced.{name}" for name in VERSION))
-        return incoming.join(standing, list(CELL), "left").where(is_newer)
+        return self._totals().select(*self.by, "n_cells", *named(counts)).withColumn("rate", rate_from_counts())
 
-    def _totals(self, writes: Mapping[int, str]) -> DataFrame:
-        nothing = self._amounts(local_frame(self.spark, [], REPORT_SCHEMA), sign=1)
-        return self._read(nothing, f"{writes[max(writes)]}/totals") if writes else nothing
+    @property
+    def _cells(self) -> CellTable:
+        return CellTable(self.spark, self.folder)
 
-    def _totals_after(self, changes: DataFrame, earlier: Mapping[int, str]) -> DataFrame:
-        replaced = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
-        entries = self._totals(earlier).union(self._amounts(changes, sign=1)).union(self._amounts(replaced, sign=-1))
-        sums = (F.sum(name).alias(name) for name in entries.columns if name not in self.by)
-        return entries.groupBy(*self.by).agg(*sums).where(F.col("n_cells") > 0)
+    def _totals(self) -> DataFrame:
+        nothing, versions = self._amounts(local_frame(self.spark, [], REPORT_SCHEMA), sign=1), self._cells.versions
+        if not versions.n_finished():
+            return nothing
+        return self.spark.read.schema(nothing.schema).parquet(f"{versions.latest_folder()}/totals")
 
     def _amounts(self, cells: DataFrame, sign: int) -> DataFrame:
         """What each cell adds to, or takes from, the totals of its group."""
@@ -84,13 +57,3 @@ class RateTable:
             name: F.when(all_present("cases", "population"), value).otherwise(0) for name, value in counted.items()
         }
         return cells.select(*self.by, *((value.cast("long") * sign).alias(name) for name, value in amounts.items()))
-
-
-def _history_folders(writes: Mapping[int, str]) -> list[str]:
-    """The last snapshot of the cells, if there is one, and the changes since."""
-    snapshot = max(writes) - max(writes) % WRITES_PER_SNAPSHOT
-    return [
-        f"{folder}/cells" if number == snapshot else f"{folder}/changes"
-        for number, folder in writes.items()
-        if number >= snapshot
-    ]

@@ -1,39 +1,59 @@
-"""Between folders of CSV files and tables of numbered lines."""
+"""Between folders of CSV files and tables of numbered lines.
 
-from pyspark.sql import DataFrame, SparkSession
+A line ends at a line feed, with or without one carriage return before it. Any other carriage return is text.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from panelrates.operators.ranking import number_across_slices
+from panelrates.operators.joins import Lookup
+from panelrates.runtime import pinned
 
 LINES_PER_FILE = 250_000
 
-# A delivery's name becomes the name of a folder, which file systems limit in length.
-_MAX_FOLDER_NAME = 120
+# A file that holds part of a delivery ends its header with this mark, the number in the delivery of the line that
+# follows, a colon, and the delivery's URL-encoded name.
+_ORIGIN_MARK = " #restored-from-line:"
+_ORIGIN = rf"{_ORIGIN_MARK}(-?\d{{1,18}}:[\w.*+%-]*)\z"
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Tag the rows of a text source, batch or streaming, with the file and the split they come from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of all files below ``folder``, in a batch or as a stream, with the file and split they come from."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
+        .otherwise(F.col("value"))
+        .alias("line_text"),
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Give the rows of ``locate_lines`` their ``line_no``, although many tasks share a large file, and an id.
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give the rows of ``read_text`` an id, a ``file_name`` and a ``line_no``, although many tasks share a large file.
+
+    The lines are counted per split, and are neither stored nor shuffled. Those that ``write_csv_files`` wrote get the
+    name and number that they have in their delivery.
 
     ``line_id`` is a 64-bit hash of the line's number and text and of its file's own name. It stays the same
     when the folder is moved or more files are added, and so do the draws that are made from it.
     """
-    numbered = number_across_slices(located, F.col("split_start"), ["file_name"], "line_no")
+    placed = pinned(text.withColumn("serial", F.monotonically_increasing_id()))
+    located = Lookup.computed(_splits(placed), ["path", "split_start"]).attach_to(placed)
+    in_file = F.col("serial") + F.col("shift")
+    lines_before = F.coalesce(F.substring_index("origin", ":", 1).cast("long") - 2, F.lit(0))
+    numbered = located.where((in_file > 1) | (lines_before == 0)).select(
+        F.coalesce(F.try_url_decode(F.substring_index("origin", ":", -1)), "path").alias("file_name"),
+        (in_file + lines_before).alias("line_no"),
+        F.when(in_file > 1, F.col("line_text")).otherwise(F.regexp_replace("line_text", _ORIGIN, "")).alias("line_text"),
+    )
     line_id = F.xxhash64(F.substring_index("file_name", "/", -1), "line_no", "line_text")
-    return numbered.select(line_id.alias("line_id"), "file_name", "line_no", "line_text")
+    return numbered.select(line_id.alias("line_id"), "*")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of all files below ``folder``, as ``line_id``, ``file_name``, ``line_no`` and ``line_text``."""
-    return number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True)))
+    return number_lines(read_text(spark.read, folder))
 
 
 def write_csv_files(
@@ -41,27 +61,44 @@ def write_csv_files(
 ) -> None:
     """Restore a table of lines as CSV files under ``folder/batch=<n>``, dealt over that many ``batches``.
 
-    A long delivery is cut into files of ``lines_per_file`` lines, so that no task has to write it alone. A
-    part that does not hold the delivery's own header starts with ``header``.
+    A long delivery is cut into files of ``lines_per_file`` lines and a header, so that no task has to write it alone.
+    A part that does not hold the delivery's own header starts with ``header``. Each header says where its lines are from.
     """
-    file = ["delivery", "part"]
-    parts = lines.select(
-        F.substring(F.url_encode("file_name"), -_MAX_FOLDER_NAME, _MAX_FOLDER_NAME).alias("delivery"),
-        F.floor(F.col("line_no") / lines_per_file).alias("part"),
-        "line_no",
-        "line_text",
-    )
-    is_header = F.col("line_no") == 1
-    headers = parts.groupBy(*file).agg(
-        F.coalesce(F.min(F.when(is_header, F.col("line_text"))), F.lit(header)).alias("line_text")
-    )
+    file, is_header = ["file_name", "part"], F.col("line_no") == 1
+    part = F.when(is_header, 0).otherwise(F.floor((F.col("line_no") - 2) / lines_per_file))
+    parts = lines.select("file_name", part.alias("part"), "line_no", "line_text")
+    own_header = F.coalesce(F.min(F.when(is_header, F.col("line_text"))), F.lit(header))
+    origin = F.concat_ws(":", F.col("part") * lines_per_file + 2, F.url_encode("file_name"))
+    headers = parts.groupBy(*file).agg(F.concat(own_header, F.lit(_ORIGIN_MARK), origin).alias("line_text"))
+    folders = {
+        "batch": F.pmod(F.hash("file_name") + F.col("part"), F.lit(batches)),
+        "delivery": F.sha2("file_name", 256),
+        "part": F.col("part"),
+    }
     (
         parts.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)
-        .withColumn("batch", F.pmod(F.hash("delivery") + F.col("part"), F.lit(batches)))
         .repartition(*file)
-        .sortWithinPartitions("batch", *file, F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("batch", *file)
-        .text(folder)
+        .withColumns(folders)
+        .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
+        .text(folder, lineSep="\r\n")
     )
+
+
+def _splits(placed: DataFrame) -> DataFrame:
+    """Per split: the ``shift`` from a line's serial to its number in the file, and any ``origin`` in the header."""
+    runs = placed.groupBy("path", "split_start", _origin().alias("origin"))
+    runs = runs.agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    splits = runs.groupBy("path", "split_start").agg(
+        F.sum("size").alias("size"), F.min("first").alias("first"), F.min_by("origin", "first").alias("origin")
+    )
+    in_file = Window.partitionBy("path").orderBy("split_start")
+    shift = F.sum("size").over(in_file) - F.col("size") - F.col("first") + 1
+    return splits.select("path", "split_start", shift.alias("shift"), F.first("origin").over(in_file).alias("origin"))
+
+
+def _origin() -> Column:
+    is_marked = F.col("line_text").contains(_ORIGIN_MARK) & F.col("line_text").rlike(_ORIGIN)
+    return F.when((F.col("split_start") == 0) & is_marked, F.regexp_extract("line_text", _ORIGIN, 1))

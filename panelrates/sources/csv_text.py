@@ -69,11 +69,16 @@ class LineFormat:
     fields: Mapping[str, str]
     grouped_digits: Collection[str] = ()
 
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Every data line, read once. A good one has typed fields in place of its text; the rest are ``rejected``."""
+        is_good = F.col("reason").isNull()
+        values = (F.when(is_good, self._spelling(name).try_cast(kind)).alias(name) for name, kind in self.fields.items())
+        judged = self._judge(data_lines(lines)).withColumn("line_text", F.when(~is_good, F.col("line_text")))
+        return judged.select(*lines.columns, *values, "reason", "bad_column")
+
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The typed fields of every good line, in place of its text."""
-        good = self._judge(data_lines(lines)).where(F.col("reason").isNull())
-        values = (self._spelling(name).try_cast(kind).alias(name) for name, kind in self.fields.items())
-        return good.select(*lines.columns, *values).drop("line_text")
+        return self.parse(lines).where(F.col("reason").isNull()).drop("line_text", "reason", "bad_column")
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """Every other data line, with its ``reason`` and ``bad_column``.

@@ -1,22 +1,26 @@
 """Parquet tables that a stopped or repeated job cannot damage.
 
 Every write goes to a new folder, ``<table>/<number>-<attempt>``, and counts only once an empty marker of the
-same name exists in ``<table>/_finished``. Nothing is overwritten or deleted, so a half-written folder is never
-read, and a table can be rebuilt from its own previous version. One job writes to a table at a time.
+same name exists in ``<table>/_finished/<number>``. Nothing is overwritten or deleted, so a half-written folder is
+never read, and a table can be rebuilt from its own previous version. Numbers start at 0 and leave no gaps, so the
+latest is found by bisection, without listing the others. One job writes to a table at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelrates.runtime import concurrently, local_frame
-from panelrates.sources.files import create_marker, list_names
+from panelrates.sources.files import create_marker, list_names, make_folder, move, read_bytes, write_bytes
 
 _MARKERS = "_finished"
+_SCHEMA = "_schema"
 
 
 @dataclass(frozen=True)
@@ -26,51 +30,68 @@ class StoredTable:
     spark: SparkSession
     folder: str
 
-    def finished(self) -> dict[int, str]:
+    def n_finished(self) -> int:
+        """How many numbers have a finished write, which is also the next number."""
+        beyond = 1
+        while self._folder_of(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not self._folder_of(number))
+
+    def finished(self) -> list[str]:
         """The folder of each finished write, by ascending number. A number written twice counts once."""
-        names = list_names(self.spark, f"{self.folder}/{_MARKERS}")
-        return {int(name.partition("-")[0]): f"{self.folder}/{name}" for name in names}
+        return [self._folder_of(number) for number in range(self.n_finished())]
 
     def latest_folder(self) -> str:
         """The folder of the finished write with the highest number."""
-        finished = self.finished()
-        if not finished:
+        if not (count := self.n_finished()):
             raise FileNotFoundError(f"{self.folder} holds no finished write")
-        return finished[max(finished)]
+        return self._folder_of(count - 1)
 
     @contextmanager
     def attempt(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to write to, and mark it finished if the block succeeds."""
         if number is None:
-            number = max(self.finished(), default=0) + 1
+            number = self.n_finished()
+        elif number and not self._folder_of(number - 1):
+            raise ValueError(f"{self.folder} lacks write {number - 1}, so it cannot take write {number}")
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder}/{name}"
-        create_marker(self.spark, f"{self.folder}/{_MARKERS}/{name}")
+        create_marker(self.spark, f"{self.folder}/{_MARKERS}/{number}/{name}")
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store ``rows`` as the next version, or under a stream's batch ``number``, and read them back."""
+        return self.fill(rows.write.parquet, rows.schema, number)
+
+    def fill(self, put_files: Callable[[str], None], schema: StructType, number: int | None = None) -> DataFrame:
+        """Like ``write``, for the Parquet files that ``put_files`` places in a folder. Only ``schema`` is read."""
         with self.attempt(number) as folder:
-            rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            put_files(folder)
+            write_bytes(self.spark, f"{folder}/{_SCHEMA}", schema.toNullable().toDDL().encode())
+        return self.spark.read.schema(schema).parquet(folder)
 
     def read_latest(self, schema: str | None = None) -> DataFrame:
         """The latest version. Given its ``schema``, a table that was never written is empty, not missing."""
-        if schema is None:
-            return self.spark.read.parquet(self.latest_folder())
-        return self._read(list(self.finished().values())[-1:], schema)
+        if schema is not None:
+            return self.read_before(self.n_finished(), schema)
+        folder = self.latest_folder()
+        return read_folders(self.spark, [folder], read_bytes(self.spark, f"{folder}/{_SCHEMA}").decode())
 
     def read_before(self, number: int, schema: str) -> DataFrame:
-        """The last version with a lower number, which a stream's batch builds on; empty if there is none."""
-        return self._read([folder for other, folder in self.finished().items() if other < number][-1:], schema)
+        """The version before ``number``, which a stream's batch builds on; empty for the first."""
+        return read_folders(self.spark, [self._folder_of(number - 1)] if number else [], schema)
 
     def read_batches(self, schema: str) -> DataFrame:
         """The rows of all finished writes."""
-        return self._read(list(self.finished().values()), schema)
+        return read_folders(self.spark, self.finished(), schema)
+
+    def _folder_of(self, number: int) -> str | None:
+        names = list_names(self.spark, f"{self.folder}/{_MARKERS}/{number}")
+        return f"{self.folder}/{names[0]}" if names else None
+
 
-    def _read(self, folders: list[str], schema: str) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders, even none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
 
 
 def stored_table(spark: SparkSession, output: str, name: str) -> StoredTable:
@@ -87,3 +108,22 @@ def write_tables(
         return stored_table(spark, output, name).write(makers[name]())
 
     return dict(zip(makers, concurrently(spark, (partial(write, name) for name in makers))))
+
+
+def write_routed(
+    rows: DataFrame, output: str, table: Column, columns: Mapping[str, Sequence[str]], number: int | None = None
+) -> dict[str, DataFrame]:
+    """In one pass, store each row in the ``table`` that it names, and return all tables with their ``columns``."""
+    spark, staging = rows.sparkSession, f"{output}/_staging/{uuid.uuid4().hex}"
+    rows.withColumn("routed_to", table).write.partitionBy("routed_to").parquet(staging)
+    written = list_names(spark, staging)
+
+    def put_files(name: str, folder: str) -> None:
+        make_folder(spark, f"{output}/{name}")
+        if f"routed_to={name}" in written:
+            move(spark, f"{staging}/routed_to={name}", folder)
+
+    return {
+        name: stored_table(spark, output, name).fill(partial(put_files, name), rows.select(*own).schema, number)
+        for name, own in columns.items()
+    }

@@ -5,6 +5,7 @@ Results therefore do not depend on the order of arrival, on batch boundaries or
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from panelrates.plans.ingest import PANEL_TABLE, load_deliveries
 from panelrates.plans.modelling import model_rows
 from panelrates.plans.rate_table import RateTable
 from panelrates.runtime import cached
-from panelrates.sources.csv_files import locate_lines, number_lines
+from panelrates.sources.csv_files import number_lines, read_text
 from panelrates.sources.tables import DELIVERY_SCHEMA, PREDICTION_SCHEMA, REPORT_SCHEMA
 from panelrates.streaming.base import StreamingJob, first_sightings
 
@@ -30,7 +31,7 @@ class CsvIngest(StreamingJob):
         def store(lines: DataFrame, batch: int) -> None:
             load_deliveries(number_lines(lines), self.output, batch)
 
-        return self._run(locate_lines(self._reader().text(self.inbox)), store, interval)
+        return self._run(read_text(self._reader(), self.inbox), store, interval)
 
     def result(self) -> DataFrame:
         return self._table(PANEL_TABLE).read_batches(DELIVERY_SCHEMA)
@@ -92,24 +93,37 @@ class DailyModelErrors(StreamingJob):
 
 @dataclass(frozen=True)
 class ReportScoring(StreamingJob):
-    """Scores each report once against a fixed additive ``model``, to show how unexpected its rate is."""
+    """Scores each report once against a fixed additive ``model``, to show how unexpected its rate is.
 
-    model: AdditiveModel
+    The first start saves the model in ``output``. Every later one scores with that copy, and so needs no model.
+    """
+
+    model: AdditiveModel | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
+        model = self._saved_model
+
         def store(new_reports: DataFrame, batch: int) -> None:
             with cached(new_reports) as reports:
                 residual = F.col(LABEL) - F.col("prediction")
-                scored = self.model.predict(reports).select("report_id", "prediction", residual.alias("residual"))
+                scored = model.predict(reports).select("report_id", "prediction", residual.alias("residual"))
                 self._table("scored_reports").write(scored, batch)
 
-        terms = {table.term for table in self.model.tables}
+        terms = {table.term for table in model.tables}
         reports = model_rows(self._arrivals(REPORT_SCHEMA)).select("report_id", LABEL, *sorted(terms))
         return self._run(first_sightings(reports), store, interval)
 
     def result(self) -> DataFrame:
         return self._table("scored_reports").read_batches("report_id bigint, prediction double, residual double")
 
+    @cached_property
+    def _saved_model(self) -> AdditiveModel:
+        saved = self._table("model")
+        if self.model is not None and not saved.n_finished():
+            with saved.attempt() as folder:
+                self.model.save(self.spark, folder)
+        return AdditiveModel.load(self.spark, saved.latest_folder())
+
 
 def _with_day(rows: DataFrame, time: str, day: str) -> DataFrame:
     return rows.where(F.col(time).isNotNull()).withColumn(day, F.col(time).cast("date"))

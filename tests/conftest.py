@@ -14,15 +14,23 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
+def data_folder():
+    """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_folder):
     """Generated tables with about 30,000 panel rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_folder():
+def small_folder(data_folder):
     """Generated tables with about 3,000 panel rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_folder, "sf0.001")
 
 
 @pytest.fixture(scope="session")

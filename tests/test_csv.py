@@ -5,12 +5,14 @@ import gzip
 import io
 import random
 
-from panelrates.plans.ingest import load_deliveries
+from panelrates.plans.ingest import DELIVERY_FORMAT, load_deliveries
 from panelrates.runtime import local_frame
 from panelrates.sources.csv_files import read_csv_folder, write_csv_files
 from panelrates.sources.csv_text import LineFormat
 from panelrates.sources.store import stored_table
 from panelrates.sources.tables import read_csv_lines
+from panelrates.streaming.jobs import CsvIngest
+from panelrates.streaming.replay import replay_csv_lines
 from tests.comparing import assert_rows
 
 
@@ -77,13 +79,27 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, configure,
     assert lines.select("line_id").distinct().count() == len(expected)
 
 
-def test_a_long_delivery_is_cut_into_files_that_each_have_a_header(spark, awkward_folder, tmp_path):
+def test_a_long_delivery_is_cut_into_files_with_headers_and_read_back_whole(spark, awkward_folder, tmp_path):
     lines = read_csv_lines(spark, awkward_folder)
     write_csv_files(lines, f"{tmp_path}/files", "header", batches=2, lines_per_file=100)
-    restored = read_csv_folder(spark, f"{tmp_path}/files")
-    assert restored.agg({"line_no": "max"}).first()[0] == 101
-    found, expected = (table.where("line_no > 1").select("line_text") for table in (restored, lines))
-    assert_rows(found, expected.collect())
+    assert max(file.read_bytes().count(b"\n") for file in tmp_path.rglob("part-*.txt")) == 101
+    expected = [(name, number, text.removeprefix("\ufeff")) for _, name, number, text in lines.collect()]
+    assert_rows(read_csv_folder(spark, f"{tmp_path}/files").drop("line_id"), expected)
+
+
+def test_a_streamed_load_agrees_with_validation_on_later_parts_long_names_and_carriage_returns(spark, tmp_path):
+    rest = ",1990,male,1,1,100,1000,x,,5,5,"
+    texts = ["header", f"B\rC{rest}g\r", *[f"A{rest}g"] * 27, "cut short", f'A{rest}"g"\r']
+    names = [f"{start}/{'é x:' * 100}.csv" for start in "ab"]
+    rows = [(name, number, text) for name in names for number, text in enumerate(texts, 1)]
+    lines = local_frame(spark, rows, "file_name string, line_no bigint, line_text string")
+    job = CsvIngest(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+
+    loaded = replay_csv_lines(job, lines)
+    assert_rows(loaded.groupBy("country", "generation").count(), [("B\rC", "g\r", 2), ("A", "g", 54)])
+    refused = stored_table(spark, job.output, "quarantine").read_batches("file_name string, line_no bigint")
+    for found in (refused, DELIVERY_FORMAT.rejected(lines).select(*refused.columns)):
+        assert_rows(found, [(name, number) for name in names for number in (30, 31)])
 
 
 def test_every_line_is_skipped_refused_or_loaded_however_often_the_load_runs(spark, awkward_folder, tmp_path):

@@ -6,21 +6,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelrates.models.additive import fit_additive
-from panelrates.plans import rate_table
+from panelrates.plans import cell_table
+from panelrates.plans.cell_table import CellTable
 from panelrates.plans.corrections import merge_reports, store_panel
 from panelrates.plans.modelling import ADDITIVE_TERMS, PENALTY, model_rows
 from panelrates.plans.rate_table import RateTable
 from panelrates.queries import deliveries_sql, feeds_sql
 from panelrates.runtime import local_frame
 from panelrates.sources import store
-from panelrates.sources.tables import DELIVERY_FIELDS, read_csv_lines, read_panel, read_reports
+from panelrates.sources.tables import DELIVERY_FIELDS, read_csv_lines, read_panel, read_predictions, read_reports
 from panelrates.streaming import jobs
 from panelrates.streaming.replay import replay_csv_lines, replay_rows
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 
 
-def _overlapping_batches(reports):
-    return [reports.where(condition) for condition in ("report_id >= 200", "report_id < 400")]
+def _overlapping_batches(feed):
+    return [feed.where(f"{feed.columns[0]} {condition}") for condition in (">= 200", "< 400")]
 
 
 def test_merging_in_any_order_and_again_gives_the_same_cells(spark, awkward_folder, tmp_path):
@@ -46,8 +47,8 @@ def test_a_correction_moves_a_cell_and_an_emptied_group_disappears(spark, tmp_pa
     assert_rows(rates.read(), [(None, 1, None, None, None)])
 
 
-def test_rates_are_the_same_across_snapshots_and_with_the_panel_last(spark, awkward_folder, monkeypatch, tmp_path):
-    monkeypatch.setattr(rate_table, "WRITES_PER_SNAPSHOT", 2)
+def test_rates_are_the_same_as_buckets_double_and_with_the_panel_last(spark, awkward_folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(cell_table, "CELLS_PER_PART", 70)
     reports = read_reports(spark, awkward_folder)
     rates = RateTable(spark, f"{tmp_path}/rates", by=["country", "year"])
     for batch in (*_overlapping_batches(reports), read_panel(spark, awkward_folder), reports):
@@ -55,6 +56,36 @@ def test_rates_are_the_same_across_snapshots_and_with_the_panel_last(spark, awkw
     assert_matches_sql(rates.read(), feeds_sql.REFRESH_COUNTRY_YEAR_RATES, awkward_folder)
 
 
+def test_a_batch_of_one_cell_reads_and_rewrites_only_its_own_part(spark, awkward_folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(cell_table, "CELLS_PER_PART", 60)
+    table = CellTable(spark, str(tmp_path))
+    table.upsert(read_panel(spark, awkward_folder))
+    report = cell_table.current_cells(read_reports(spark, awkward_folder)).where("area_id = 2 AND year = 1990").limit(1)
+    with table.upserting(report) as upsert:
+        (read,), (written,) = upsert.before.inputFiles(), upsert.after.inputFiles()
+    assert read.split("/")[-2] == written.split("/")[-2]
+    assert len([file for file in table.read().inputFiles() if "part=1990_" in file]) == 2
+
+
+def test_a_merge_scans_and_shuffles_the_stored_cells_once(spark, awkward_folder, many_partitions, monkeypatch, tmp_path):
+    store_panel(read_panel(spark, awkward_folder), str(tmp_path))
+    merge, merges = cell_table._merged, []
+    monkeypatch.setattr(cell_table, "_merged", lambda *arguments: merges.append(merge(*arguments)) or merges[-1])
+    reports = read_reports(spark, awkward_folder)
+    merge_reports(spark.createDataFrame(reports.toArrow(), reports.schema), str(tmp_path))
+    (plan,) = map(physical_plan, merges)
+    assert plan.count("FileScan") == plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_scoring_resumes_from_its_output_folder_alone_with_the_first_model(spark, awkward_folder, tmp_path):
+    panel, folders = model_rows(read_panel(spark, awkward_folder)), (f"{tmp_path}/inbox", f"{tmp_path}/output")
+    fitted, refitted = (fit_additive(rows, ADDITIVE_TERMS, [PENALTY]) for rows in (panel, panel.where("year = 1990")))
+    for batch, model in enumerate([fitted, None, refitted]):
+        read_reports(spark, awkward_folder).where(f"report_id % 3 = {batch}").write.parquet(f"{folders[0]}/{batch}")
+        jobs.ReportScoring(spark, *folders, model).catch_up()
+    assert_matches_sql(jobs.ReportScoring(spark, *folders).result(), feeds_sql.STREAM_SCORE_REPORTS, awkward_folder)
+
+
 @pytest.fixture
 def crash_after_next_write(monkeypatch):
     """Fail once, after a batch is stored but before the stream has recorded that it was."""
@@ -76,14 +107,16 @@ def crash_after_next_write(monkeypatch):
         (jobs.YearSexRates, feeds_sql.STREAM_RATE_BY_YEAR_SEX),
         (jobs.DailyCoverage, feeds_sql.STREAM_DAILY_COVERAGE),
         (jobs.ReportScoring, feeds_sql.STREAM_SCORE_REPORTS),
+        (jobs.DailyModelErrors, feeds_sql.STREAM_MODEL_RMSE),
     ],
-    ids=["rates", "coverage", "scoring"],
+    ids=["rates", "coverage", "scoring", "errors"],
 )
 def test_a_crash_loses_and_doubles_no_report(spark, awkward_folder, tmp_path, crash_after_next_write, kind, sql):
     panel = model_rows(read_panel(spark, awkward_folder))
     extra = [fit_additive(panel, ADDITIVE_TERMS, [PENALTY])] if kind is jobs.ReportScoring else []
+    read_feed = read_predictions if kind is jobs.DailyModelErrors else read_reports
     job = kind(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", *extra)
-    first, second = _overlapping_batches(read_reports(spark, awkward_folder))
+    first, second = _overlapping_batches(read_feed(spark, awkward_folder))
 
     first.write.parquet(f"{job.inbox}/first")
     job.catch_up()
@@ -114,5 +147,6 @@ def test_a_crash_loses_and_doubles_no_csv_line(spark, awkward_folder, tmp_path,
     query.processAllAvailable()
     query.stop()
     assert_matches_sql(job.result(), deliveries_sql.LOAD_PANEL_CSV, awkward_folder)
-    refused = store.stored_table(spark, job.output, "quarantine").read_batches("line_no bigint, reason string")
-    assert_matches_sql(refused, f"SELECT line_no, reason FROM ({deliveries_sql.VALIDATE_PANEL_CSV})", awkward_folder)
+    refused = store.stored_table(spark, job.output, "quarantine")
+    sql = f"SELECT file_name, line_no, reason FROM ({deliveries_sql.VALIDATE_PANEL_CSV})"
+    assert_matches_sql(refused.read_batches("file_name string, line_no bigint, reason string"), sql, awkward_folder)

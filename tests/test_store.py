@@ -1,7 +1,11 @@
 """Stored tables withstand stopped and repeated writes."""
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
+from panelrates.sources import store
 from panelrates.sources.store import StoredTable
 from tests.comparing import assert_rows
 
@@ -24,3 +28,23 @@ def test_a_batch_that_is_written_twice_counts_once(spark, tmp_path):
         table.write(spark.range(batch, batch + 1), batch)
     assert_rows(table.read_batches("id bigint"), [(0,), (1,)])
     assert_rows(table.read_before(1, "id bigint"), [(0,)])
+
+
+def test_the_latest_of_many_writes_is_found_with_few_looks(spark, monkeypatch, tmp_path):
+    table, looks = StoredTable(spark, f"{tmp_path}/table"), Mock(wraps=store.list_names)
+    for number in range(70):
+        assert table.n_finished() == number
+        with table.attempt(number) as folder:
+            pass
+    monkeypatch.setattr(store, "list_names", looks)
+    assert table.latest_folder() == folder
+    assert looks.call_count < 20
+    with pytest.raises(ValueError, match="lacks write 70"):
+        table.write(spark.range(1), 71)
+
+
+def test_routed_rows_reach_their_tables_with_their_own_columns(spark, tmp_path):
+    rows, columns = spark.range(3).selectExpr("id", "-id AS other"), {"low": ["id"], "high": ["other"], "none": ["id"]}
+    store.write_routed(rows, str(tmp_path), F.expr("IF(id < 2, 'low', 'high')"), columns)
+    for name, expected in {"low": [(0,), (1,)], "high": [(-2,)], "none": []}.items():
+        assert_rows(store.stored_table(spark, str(tmp_path), name).read_latest(), expected)
