@@ -5,20 +5,21 @@ are its sums by level. So the scan is a plain aggregation, whose result depends
 not on the number of rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import as_double
 from panelrates.models.formula import MAX_LEVELS, TooManyLevelsError
+from panelrates.runtime import materialize
 
 INTERCEPT = 0
-# The most levels and pairs of levels that are ever collected. With more, the fit is refused.
-MAX_MARGINS = 500_000
+# The most entries that are ever collected: twice what the widest matrix of a single group can have.
+MAX_ENTRIES = MAX_LEVELS**2
 
 
 @dataclass(frozen=True)
@@ -54,57 +55,83 @@ class CrossProducts:
         return products - self.matrix[INTERCEPT] * products[INTERCEPT] / max(self.n, 1)
 
 
+@dataclass(frozen=True)
+class GroupedProducts:
+    """One triangle of X'X for each of some ``groups`` of rows, as entries with their ``owners`` and ``places``."""
+
+    groups: list
+    owners: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+    level_columns: Mapping[str, Mapping[str | None, int]]
+    origin: Mapping[str, float]
+
+    def over(self, groups: Collection) -> CrossProducts:
+        """X'X of the rows of some groups. Columns keep their numbers, and levels without rows are not listed."""
+        chosen = np.array([group in groups for group in self.groups], bool)[self.owners]
+        size = 1 + len(self.origin) + sum(map(len, self.level_columns.values()))
+        half = np.zeros((size, size))
+        np.add.at(half, tuple(self.places[:, chosen]), self.values[chosen])
+        matrix = half + half.T - np.diag(half.diagonal())
+        present = {
+            category: {level: column for level, column in levels.items() if matrix[column, column]}
+            for category, levels in self.level_columns.items()
+        }
+        return CrossProducts(matrix, {name: i for i, name in enumerate(self.origin, 1)}, present, self.origin)
+
+
 def cross_products(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> CrossProducts:
     """Aggregate X'X. The numbers must not be null; a null category is a level like any other."""
+    return grouped_products(rows, categories, numbers, by=F.lit(True)).over([True])
+
+
+def grouped_products(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str], by: Column) -> GroupedProducts:
+    """Aggregate X'X for each non-null value of ``by``, so that any set of groups can be fitted without another scan."""
     first_row = rows.select(*map(as_double, numbers)).first() or [0.0] * len(numbers)
     origin = dict(zip(numbers, first_row))
-    dense = 1 + len(numbers)
-    products = list(combinations_with_replacement(range(dense), 2))
-    margins = _collect_margins(rows, categories, origin, products)
-
-    singles = sorted((found[0] for found in margins if len(found) == 1), key=str)
-    if len(singles) > MAX_LEVELS:
+    entries = materialize(_entries(rows.withColumn("_group", by), categories, origin))
+    levels = entries.where(F.col("level").isNotNull()).select("level.*", "i").distinct().take(MAX_LEVELS + 1)
+    if len(levels) > MAX_LEVELS or entries.count() > MAX_ENTRIES:
         raise TooManyLevelsError(categories)
-    place = {single: column for column, single in enumerate(singles, dense)}
-    matrix = np.zeros((dense + len(place),) * 2)
-    for found, sums in margins.items():
-        columns = [place[single] for single in found]
-        if not columns:
-            for (i, j), total in zip(products, sums):
-                matrix[i, j] = matrix[j, i] = total or 0.0
-            continue
-        i, j = columns[0], columns[-1]
-        matrix[i, j] = matrix[j, i] = sums[0]
-        if i == j:
-            matrix[i, :dense] = matrix[:dense, i] = sums[:dense]
-
-    level_columns = {
-        category: {level: column for (owner, level), column in place.items() if owner == category}
-        for category in categories
-    }
-    return CrossProducts(matrix, {name: i for i, name in enumerate(numbers, 1)}, level_columns, origin)
-
-
-def _collect_margins(
-    rows: DataFrame, categories: Sequence[str], origin: Mapping[str, float], products: Sequence[tuple[int, int]]
-) -> dict[tuple[tuple[str, str | None], ...], list[float]]:
-    """The sums of the ``products`` overall, by level and by pair of levels, keyed by (category, level) pairs."""
+
+    keys, level_columns = list(range(1 + len(numbers))), {category: {} for category in categories}
+    for category, level, key in sorted(levels, key=str):
+        level_columns[category][level] = len(keys)
+        keys.append(key)
+    found, by_key = entries.drop("level").toArrow(), np.argsort(keys)
+    places = by_key[np.searchsorted(keys, [found["i"].to_numpy(), found["j"].to_numpy()], sorter=by_key)]
+    groups, owners = np.unique(found["_group"].to_numpy(), return_inverse=True)
+    return GroupedProducts(groups.tolist(), owners, places, found["value"].to_numpy(), level_columns, origin)
+
+
+def _entries(rows: DataFrame, categories: Sequence[str], origin: Mapping[str, float]) -> DataFrame:
+    """Per ``_group``, each ``value`` at ``i`` and ``j``: numbers' columns count from 0, and a level's is its hash.
+
+    An entry on a level's diagonal also names that ``level``.
+    """
     factors = [F.lit(1.0), *(as_double(name) - value for name, value in origin.items())]
-    sums = {f"_sum_{i}_{j}": F.sum(factors[i] * factors[j]) for i, j in products}
-    cells = rows.groupBy(*categories).agg(*(total.alias(name) for name, total in sums.items()))
-
-    sets = [list(chosen) for size in (0, 1, 2) for chosen in combinations(categories, size)]
-    grouped = cells.groupingSets(sets, *categories) if categories else cells.groupBy()
-    margins = grouped.agg(
-        F.array(*(F.grouping(category) == 0 for category in categories)).cast("array<boolean>").alias("_used"),
-        F.array(*map(F.sum, sums)).alias("_sums"),
+    products = {(i, j): f"_sum_{i}_{j}" for i, j in combinations_with_replacement(range(len(factors)), 2)}
+    cells = rows.groupBy("_group", *categories).agg(
+        *(F.sum(factors[i] * factors[j]).alias(name) for (i, j), name in products.items())
+    )
+    sets = [["_group", *chosen] for size in (0, 1, 2) for chosen in combinations(categories, size)]
+    used = F.array(*(F.when(F.grouping(c) == 0, F.struct(F.lit(c), F.col(c).cast("string"))) for c in categories))
+    margins = cells.groupingSets(sets, "_group", *categories).agg(
+        used.cast("array<struct<category: string, name: string>>").alias("_used"),
+        *(F.sum(name).alias(name) for name in products.values()),
     )
-    levels = F.array(*(F.col(category).cast("string") for category in categories)).cast("array<string>")
 
-    collected = margins.select(levels, "_used", "_sums").limit(MAX_MARGINS + 1).toArrow()
-    if collected.num_rows > MAX_MARGINS:
-        raise TooManyLevelsError(categories)
-    return {
-        tuple((category, level) for category, level, is_used in zip(categories, found, used) if is_used): totals
-        for found, used, totals in zip(*(column.to_pylist() for column in collected.columns))
-    }
+    def entry(i: Column | int, j: Column | int, name: str, level: Column | None = None) -> Column:
+        places = (F.lit(place).cast("long").alias(side) for side, place in (("i", i), ("j", j)))
+        return F.struct(*places, F.col(name).alias("value"), F.lit(level).alias("level"))
+
+    levels, count = F.col("_levels"), products[INTERCEPT, INTERCEPT]
+    first, second = (F.xxhash64(F.get(levels, place)) for place in (0, 1))
+    overall = [entry(i, j, name) for (i, j), name in products.items()]
+    of_level = [entry(first, j, products[INTERCEPT, j]) for j in range(len(factors))]
+    listed = (
+        F.when(F.size(levels) == 0, F.array(*overall))
+        .when(F.size(levels) == 1, F.array(entry(first, first, count, levels[0]), *of_level))
+        .otherwise(F.array(entry(first, second, count)))
+    )
+    return margins.withColumn("_levels", F.array_compact("_used")).select("_group", F.inline(listed))

@@ -1,15 +1,20 @@
 """Turning categories into numbers. Levels are handled as text, whatever the type of their column."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import as_double
+from panelrates.functions.levels import level_position
 from panelrates.functions.statistics import comparable
-from panelrates.models.formula import MAX_LEVELS, Formula, TooManyLevelsError
-from panelrates.operators.joins import Lookup
+from panelrates.models.formula import Formula
+from panelrates.operators.joins import Lookup, fits_broadcast
 from panelrates.operators.profiling import stack_levels
+from panelrates.operators.ranking import number_rows
+from panelrates.runtime import materialize
 
 
 def with_level_columns(rows: DataFrame, category: str, table: Iterable[Sequence], schema: str) -> DataFrame:
@@ -30,34 +35,61 @@ def target_order(rows: DataFrame, formula: Formula) -> DataFrame:
         .groupBy("term", "level")
         .agg(F.sum("_n").alias("n"), (F.sum("_total") / F.sum("_n")).alias("mean_label"))
     )
-    order = Window.partitionBy("term").orderBy(comparable("mean_label"), "level")
-    return means.withColumn("position", F.row_number().over(order))
+    numbered = number_rows(materialize(means), [comparable("mean_label"), "level"], by=["term"])
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
-def ranked_levels(rows: DataFrame, formula: Formula) -> dict[str, list[str]]:
-    """Each category's levels among the complete rows, by ascending mean label."""
-    found = target_order(rows, formula).take(MAX_LEVELS + 1) if formula.categories else []
-    if len(found) > MAX_LEVELS:
-        raise TooManyLevelsError(formula.categories)
-    found.sort(key=lambda row: row.position)
-    return {term: [row.level for row in found if row.term == term] for term in formula.categories}
+@dataclass(frozen=True)
+class LevelPositions:
+    """A stored ``table`` of each ``term`` and ``level`` with its ``position`` from 1, for any number of levels."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> Self:
+        """From a table that is cheap to read again."""
+        return cls(table, fits_broadcast(table))
+
+    @classmethod
+    def by_mean_label(cls, rows: DataFrame, formula: Formula) -> Self:
+        """The levels of the complete rows as ``target_order`` ranks them."""
+        return cls.stored(materialize(target_order(rows, formula).select("term", "level", "position")))
+
+    @classmethod
+    def in_model_order(cls, rows: DataFrame, formula: Formula) -> Self:
+        """The levels of the complete rows in the order of the formula."""
+        levels = stack_levels(formula.complete(rows), formula.categories, "term").distinct()
+        leading = (
+            F.when(F.col("term") == term, level_position("level", listed)).asc_nulls_last()
+            for term, listed in formula.leading_levels.items()
+        )
+        return cls.stored(materialize(number_rows(levels, [*leading, "level"], by=["term"])))
+
+    def counts(self) -> dict[str, int]:
+        """The number of levels of each term that has any."""
+        return dict(self.table.groupBy("term").count().collect())
+
+    def attach_to(self, rows: DataFrame, category: str, name: str) -> DataFrame:
+        """Add the position of each row's level; null for a level that the table lacks."""
+        own = self.table.where(F.col("term") == category).select("level", "position").toDF("_level", name)
+        with_level = rows.withColumn("_level", F.col(category).cast("string"))
+        return Lookup(own, ["_level"], self.is_small).attach_to(with_level).drop("_level")
 
 
 def design_matrix(rows: DataFrame, formula: Formula, key: str) -> DataFrame:
-    """The model matrix of the complete rows, in sparse form.
+    """The model matrix of the complete rows, in sparse form. A category may have any number of levels.
 
     Column 0 is the intercept. A number takes one column and keeps its value. A category takes a 0/1 column
     for each level but the first, and ``<category>_col`` says which holds the row's 1. ``width`` counts all.
     """
-    levels = ranked_levels(rows, formula)
-    matrix, outputs, width = formula.complete(rows), [], 1
+    positions = LevelPositions.in_model_order(rows, formula)
+    matrix, n_levels, outputs, width = formula.complete(rows), positions.counts(), [], 1
     for feature in formula.features:
-        if feature in levels:
-            dummies = formula.in_order(feature, levels[feature])[1:]
-            numbers = [(level, number) for number, level in enumerate(dummies, width)]
-            matrix = with_level_columns(matrix, feature, numbers, f"`{feature}_col` int")
-            outputs.append(f"{feature}_col")
-            width += len(dummies)
+        if feature in formula.categories:
+            matrix, position = positions.attach_to(matrix, feature, f"_at_{feature}"), F.col(f"_at_{feature}")
+            outputs.append(F.when(position > 1, width + position - 2).cast("int").alias(f"{feature}_col"))
+            width += n_levels.get(feature, 1) - 1
         else:
             outputs.append(as_double(feature).alias(feature))
             width += 1

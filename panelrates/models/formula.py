@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 
 from panelrates.functions.columns import all_present
 
-# The most levels that the categories of one model may have in all. It bounds every collected or broadcast
-# set of model parameters, and is also the limit of Spark ML's own least-squares solver.
+# The most levels, in all categories together, whose X'X is held as one matrix. Wider models are fitted without it.
 MAX_LEVELS = 4_096
 
 
 class TooManyLevelsError(ValueError):
-    """The categories of a model have too many levels for its parameters to be held in one place."""
+    """The categories of a model have too many levels for X'X to be held in one place."""
 
     def __init__(self, categories: Iterable[str]):
-        super().__init__(f"Too many levels, or combinations of levels, in the categories {', '.join(categories)}")
+        super().__init__(f"Too many levels in the categories {', '.join(categories)}")
 
 
 @dataclass(frozen=True)

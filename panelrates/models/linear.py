@@ -1,8 +1,7 @@
 """Ordinary least squares with categories, exact even when some columns are redundant.
 
 Spark aggregates the normal equations in one scan, and only that model-sized system is solved locally. Spark
-ML's solver is not used because it cannot tell which columns are redundant, and its coefficients are then
-arbitrary.
+ML's solver cannot tell which columns are redundant, so it is used only for models too wide for that system.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,19 +9,22 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import add_up, as_double, doubles
 from panelrates.functions.statistics import CANCELLATION
-from panelrates.models.cross_products import INTERCEPT, cross_products
-from panelrates.models.encoding import with_level_columns
-from panelrates.models.formula import Formula
+from panelrates.models.cross_products import INTERCEPT, CrossProducts, cross_products
+from panelrates.models.encoding import LevelPositions, with_level_columns
+from panelrates.models.formula import Formula, TooManyLevelsError
 from panelrates.models.persistence import read_parameters, write_parameters
 from panelrates.runtime import local_frame
 
 # A column is redundant if earlier columns explain all but this share of its sum of squares.
 REDUNDANCY_TOLERANCE = 1e-10
+MAX_SOLVER_STEPS = 1_000
 
 
 class Coefficient(NamedTuple):
@@ -47,18 +49,21 @@ class LinearModel:
         rows = [(position, *coefficient) for position, coefficient in enumerate(self.coefficients)]
         return local_frame(spark, rows, "position int, term string, level string, coefficient double")
 
+    def effects(self, feature: str) -> dict[str | None, float | None]:
+        """The coefficient of each level of a category, its baseline included, or that of a number under ``None``."""
+        baseline = {self.baselines[feature]: 0.0} if feature in self.baselines else {}
+        return baseline | {level: value for term, level, value in self.coefficients if term == feature}
+
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the model's value, which is null for a null feature or a level that was not fitted."""
-        intercept, *others = self.coefficients
-        scored, parts = rows, [F.lit(intercept.value).cast("double")]
+        scored, parts = rows, [F.lit(self.coefficients[INTERCEPT].value).cast("double")]
         for feature in self.formula.features:
-            values = {level: value or 0.0 for term, level, value in others if term == feature}
+            effects = {level: value or 0.0 for level, value in self.effects(feature).items()}
             if feature in self.baselines:
-                effects = {self.baselines[feature]: 0.0} | values
                 scored = with_level_columns(scored, feature, effects.items(), f"`_effect_{feature}` double")
                 parts.append(F.col(f"_effect_{feature}"))
             elif feature in self.formula.numbers:
-                parts.append(as_double(feature) * values[None])
+                parts.append(as_double(feature) * effects[None])
         return scored.select(*rows.columns, add_up(parts).alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -75,9 +80,13 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class LeastSquares:
-    """A model with what its diagnostics need. ``inverse`` is (X'X)^-1 for numbers measured from ``origin``."""
+    """A model with what its diagnostics need. ``inverse`` is (X'X)^-1 for numbers measured from ``origin``.
+
+    ``weights`` has the coefficients for such numbers, in the columns of the cross products that were solved.
+    """
 
     model: LinearModel
+    weights: np.ndarray
     inverse: np.ndarray
     origin: Mapping[str, float]
     rank: int
@@ -100,13 +109,24 @@ class LeastSquares:
 
 
 def fit_linear(rows: DataFrame, formula: Formula) -> LinearModel:
-    """Fit the complete rows. A column that is a linear combination of earlier ones is left out."""
-    return solve_least_squares(rows, formula).model
+    """Fit the complete rows. A column that is a linear combination of earlier ones is left out.
+
+    Beyond ``MAX_LEVELS`` levels the fit is iterative. It predicts the same, but redundant columns share their effect.
+    """
+    try:
+        return solve_least_squares(rows, formula).model
+    except TooManyLevelsError:
+        return _fit_wide(formula.complete(rows), formula)
 
 
 def solve_least_squares(rows: DataFrame, formula: Formula) -> LeastSquares:
-    """``fit_linear``, keeping what diagnostics need."""
+    """``fit_linear`` for up to ``MAX_LEVELS`` levels, keeping what diagnostics need."""
     sums = cross_products(formula.complete(rows), formula.categories, [*formula.numbers, formula.label])
+    return solve_normal_equations(sums, formula)
+
+
+def solve_normal_equations(sums: CrossProducts, formula: Formula) -> LeastSquares:
+    """Fit the rows behind ``sums``, which must cover the formula's features and its label."""
     names, columns, baselines = [("intercept", None)], [INTERCEPT], {}
     for feature in formula.features:
         if feature in formula.numbers:
@@ -120,7 +140,8 @@ def solve_least_squares(rows: DataFrame, formula: Formula) -> LeastSquares:
     label = sums.number_columns[formula.label]
     basis = _orthonormal_basis(sums.matrix[np.ix_(columns, columns)])
     explained = basis @ sums.matrix[columns, label]
-    values = basis.T @ explained
+    weights = np.zeros(len(sums.matrix))
+    weights[columns] = values = basis.T @ explained
     # Only the intercept depends on where the numbers were measured from.
     origins = [sums.origin.get(term, 0.0) for term, _ in names[1:]]
     values[0] += sums.origin[formula.label] - values[1:] @ origins
@@ -133,7 +154,36 @@ def solve_least_squares(rows: DataFrame, formula: Formula) -> LeastSquares:
     if squared_error <= REDUNDANCY_TOLERANCE * sums.matrix[label, label]:
         squared_error = 0.0
     model = LinearModel(formula, sums.n, coefficients, baselines)
-    return LeastSquares(model, basis.T @ basis, sums.origin, int(is_kept.sum()), squared_error)
+    return LeastSquares(model, weights, basis.T @ basis, sums.origin, int(is_kept.sum()), squared_error)
+
+
+def _fit_wide(rows: DataFrame, formula: Formula) -> LinearModel:
+    """Least squares by Spark ML's L-BFGS on sparse rows, which holds one number per model column instead of X'X."""
+    positions = LevelPositions.in_model_order(rows, formula)
+    in_order = positions.table.toArrow().sort_by("position").to_pandas()
+    levels = {term: list(own) for term, own in in_order.groupby("term")["level"]}
+    inputs, names = [], []
+    for feature in formula.features:
+        column, index = f"_input_{feature}", f"_index_{feature}"
+        if feature in formula.numbers:
+            rows, own_levels = rows.withColumn(column, as_double(feature)), [None]
+        elif own_levels := levels[feature][1:]:
+            # The encoder drops the last index, so that is the baseline's.
+            placed = positions.attach_to(rows, feature, index)
+            rows = placed.withColumn(index, F.pmod(F.col(index) - 2, F.lit(len(levels[feature]))))
+            rows = OneHotEncoder(inputCol=index, outputCol=column).fit(rows).transform(rows)
+        else:
+            continue
+        inputs.append(column)
+        names += [(feature, level) for level in own_levels]
+    vectors = VectorAssembler(inputCols=inputs, outputCol="_inputs").transform(rows)
+    solver = LinearRegression(
+        featuresCol="_inputs", labelCol=formula.label, solver="l-bfgs", maxIter=MAX_SOLVER_STEPS, tol=CANCELLATION
+    )
+    fit = solver.fit(vectors)
+    coefficients = [Coefficient(*name, value) for name, value in zip(names, fit.coefficients.toArray().tolist())]
+    baselines = {term: own[0] for term, own in levels.items()}
+    return LinearModel(formula, rows.count(), [Coefficient("intercept", None, fit.intercept), *coefficients], baselines)
 
 
 def _orthonormal_basis(gram: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from panelrates.functions.columns import named
-from panelrates.runtime import local_frame, materialize
+from panelrates.runtime import arrow_table, materialize
 
 BROADCAST_BYTES = 64 * 2**20
 # A key is hot if it holds more than one of this many equal shares of the rows, so fewer keys than this are.
@@ -77,10 +77,11 @@ class Lookup:
         return cls.stored(materialize(table), keys)
 
     @classmethod
-    def local(cls, spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Self:
-        """From model parameters, whose number the model has bounded. The first column is the key."""
-        table = local_frame(spark, rows, schema)
-        return cls(table, table.columns[:1], is_small=True)
+    def local(cls, spark: SparkSession, rows: Iterable[Sequence], schema: str, n_keys: int = 1) -> Self:
+        """From model parameters, which are measured where they are. The first columns are the keys."""
+        table = arrow_table(rows, schema)
+        size = table.nbytes + table.num_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * table.num_columns)
+        return cls(spark.createDataFrame(table), table.column_names[:n_keys], size <= BROADCAST_BYTES)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to ``rows``. With ``how="inner"``, unmatched rows are dropped."""

@@ -100,7 +100,8 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str], by: Sequence
 
 def stack_levels(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: the column's name under ``name``, its value as text in ``level``."""
-    return rows.unpivot(list(keep), [F.col(c).cast("string").alias(c) for c in columns], name, "level")
+    pairs = F.array(*(F.struct(F.lit(column), F.col(column).cast("string")) for column in columns))
+    return rows.select(*keep, F.inline(pairs.cast(f"array<struct<`{name}`: string, level: string>>")))
 
 
 def category_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The panel's models of the log rate, and the comparisons of them on held-out rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from panelrates.functions.columns import all_present
 from panelrates.functions.statistics import rmse
 from panelrates.models.additive import Terms, fit_additive
-from panelrates.models.forest import ForestModel, ForestSettings, fit_forest, grow_forest
+from panelrates.models.forest import Examples, ForestModel, ForestSettings, TreeEncoding, fit_forest, grow_forest
 from panelrates.models.formula import Formula
-from panelrates.models.grid import Cells, FeatureGrid
 from panelrates.models.linear import LinearModel, fit_linear
+from panelrates.models.refits import models_of_the_past, predict_by_group
+from panelrates.operators.joins import Lookup
 from panelrates.operators.ranking import flag_best
 from panelrates.operators.splitting import stratified_split, train_and_test
 from panelrates.panel import AGE_BANDS, LABEL, continents, label_order, with_age_bands, with_continent, with_label
-from panelrates.runtime import concurrently, local_frame
+from panelrates.runtime import concurrently, local_frame, write_scratch
 
 # The columns of the panel from which the label and all features come.
 SOURCE_COLUMNS = ("country", "year", "sex", "age", "population", "gdp_per_capita", "rate")
@@ -43,6 +44,8 @@ BACKFIT_TERMS = replace(ADDITIVE_TERMS, fine=("gdp_per_capita",))
 PENALTY = 5.0
 # The penalties of a sweep: 0 to 15 in steps of 0.5.
 PENALTY_GRID = tuple(step / 2 for step in range(31))
+# The forest settings that tuning tries, in every combination.
+TUNING_GRID = {"features_per_split": (2, 4, 7), "min_leaf_rows": (2, 20, 200), "max_depth": (8, 10, 12)}
 
 
 def model_rows(rows: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
@@ -62,8 +65,11 @@ def with_roles(rows: DataFrame, key: str, patterns: DataFrame | None = None) ->
 
 
 def hold_out(rows: DataFrame, key: str, patterns: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``model_rows``, split into training rows and a stratified 20% of test rows."""
-    return train_and_test(with_roles(rows, key, patterns))
+    """``model_rows``, split into training rows and a stratified 20% of test rows.
+
+    The split is stored once for all the fits that follow, so pass only the columns that they need.
+    """
+    return train_and_test(write_scratch(with_roles(rows, key, patterns), "split"))
 
 
 @dataclass(frozen=True)
@@ -97,16 +103,16 @@ class RateModels:
 
 def forest_summary(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit the forest, and set its error on the fitted rows against the spread of their labels."""
-    cells = FeatureGrid.fit(rows, MAIN_FORMULA, settings.bins).summarise(rows)
-    (error,) = grow_forest(cells, settings).errors(cells)
-    summary = (settings.n_trees, len(MAIN_FORMULA.features), cells.n_rows, cells.label_sd, error)
+    fitted = TreeEncoding.fit(rows, MAIN_FORMULA).examples(rows)
+    (error,) = grow_forest(fitted, settings).errors(fitted)
+    summary = (settings.n_trees, len(MAIN_FORMULA.features), fitted.n_rows, fitted.label_sd, error)
     schema = "n_trees int, n_features int, n_fitted bigint, label_sd double, train_rmse double"
     return local_frame(rows.sparkSession, [summary], schema)
 
 
-def _cells_of_split(train: DataFrame, test: DataFrame, bins: int | None) -> list[Cells]:
-    grid = FeatureGrid.fit(train, MAIN_FORMULA, bins)
-    return concurrently(train.sparkSession, (partial(grid.summarise, rows) for rows in (train, test)))
+def _examples_of_split(train: DataFrame, test: DataFrame, formula: Formula) -> list[Examples]:
+    encoding = TreeEncoding.fit(train, formula)
+    return concurrently(train.sparkSession, (partial(encoding.examples, rows) for rows in (train, test)))
 
 
 def tree_count_sweep(
@@ -116,7 +122,7 @@ def tree_count_sweep(
     base: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Grow one forest, and give the held-out error of its first so many trees for each count."""
-    fitted, held_out = _cells_of_split(train, test, base.bins)
+    fitted, held_out = _examples_of_split(train, test, MAIN_FORMULA)
     errors = grow_forest(fitted, replace(base, n_trees=max(tree_counts))).errors(held_out, tree_counts)
     curve = [(count, held_out.n_rows, held_out.label_sd, error) for count, error in zip(tree_counts, errors)]
     return local_frame(train.sparkSession, curve, "n_trees int, n_scored bigint, label_sd double, rmse double")
@@ -125,28 +131,29 @@ def tree_count_sweep(
 def tune_forest(
     train: DataFrame,
     test: DataFrame,
-    features_per_split: Sequence[int] = (2, 4, 7),
-    min_leaf_rows: Sequence[int] = (2, 20, 200),
-    base: ForestSettings = ForestSettings(n_trees=50),
+    formula: Formula = MAIN_FORMULA,
+    grid: Mapping[str, Sequence[int]] = TUNING_GRID,
+    trial_trees: int = 20,
+    base: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """The held-out error of every combination of settings. The rows are read once for all of them.
+    """The held-out ``rmse`` of every combination of the settings in ``grid``. The rows are encoded once for all.
 
-    Fifty trees are enough to rank the candidates, since more trees help them all alike.
+    Small forests rank the candidates, since more trees help them all much alike. The best is then grown to the size
+    of ``base``, which gives its ``full_rmse``.
     """
-    fitted, held_out = _cells_of_split(train, test, base.bins)
-
-    def trial(per_split: int, leaf_rows: int) -> tuple:
-        settings = replace(base, features_per_split=per_split, min_leaf_rows=leaf_rows)
-        (error,) = grow_forest(fitted, settings).errors(held_out)
-        return per_split, leaf_rows, base.max_depth, base.n_trees, fitted.n_rows, held_out.n_rows, error
-
-    spark = train.sparkSession
-    trials = concurrently(spark, (partial(trial, *pair) for pair in product(features_per_split, min_leaf_rows)))
-    schema = (
-        "features_per_split int, min_leaf_rows int, max_depth int, n_trees int, "
-        "n_fitted bigint, n_scored bigint, rmse double"
-    )
-    return flag_best(local_frame(spark, trials, schema), "rmse", "features_per_split", "min_leaf_rows")
+    fitted, held_out = _examples_of_split(train, test, formula)
+
+    def error(values: Sequence[int], n_trees: int) -> float | None:
+        return grow_forest(fitted, replace(base, n_trees=n_trees, **dict(zip(grid, values)))).errors(held_out)[0]
+
+    spark, candidates = train.sparkSession, list(product(*grid.values()))
+    errors = concurrently(spark, (partial(error, values, trial_trees) for values in candidates))
+    trials = [(*values, trial_trees, fitted.n_rows, held_out.n_rows, e) for values, e in zip(candidates, errors)]
+    schema = "".join(f"{name} int, " for name in grid) + "n_trees int, n_fitted bigint, n_scored bigint, rmse double"
+    ranked = flag_best(local_frame(spark, trials, schema), "rmse", *grid)
+    best = ranked.where("is_best").select(*grid).first()
+    full_error = error(best, base.n_trees) if best else None
+    return ranked.withColumn("full_rmse", F.when(F.col("is_best"), F.lit(full_error).cast("double")))
 
 
 def penalty_sweep(train: DataFrame, penalties: Sequence[float] = PENALTY_GRID) -> DataFrame:
@@ -183,3 +190,25 @@ def leaderboard(train: DataFrame, test: DataFrame, settings: ForestSettings = Fo
         F.count("*").alias("n_scored"),
         *(rmse(LABEL, name).alias(f"{name}_rmse") for name in ("mean", "lm", "fixed_effects", "additive", "rf")),
     )
+
+
+def forecast_backtest(rows: DataFrame, least_history: int = 5) -> DataFrame:
+    """Predict each year by the linear model of all earlier years, of which there must be ``least_history``.
+
+    ``paired_rmse`` and ``naive_rmse`` compare the model with repeating the mean label that the same area, sex and
+    age had a year before, over the ``n_paired`` rows that have both predictions.
+    """
+    complete, same_cell = write_scratch(MAIN_FORMULA.complete(rows), "history"), ["area_id", "sex", "age"]
+    models = models_of_the_past(complete, MAIN_FORMULA, "year", least_history)
+    a_year_on = complete.where(all_present("area_id")).groupBy(*same_cell, (F.col("year").cast("long") + 1).alias("year"))
+    naive = Lookup.computed(a_year_on.agg(F.avg(LABEL).alias("naive")), [*same_cell, "year"])
+    scored = naive.attach_to(predict_by_group(complete, MAIN_FORMULA, "year", models))
+    paired_label = F.when(all_present("prediction", "naive"), F.col(LABEL))
+    return scored.groupBy("year", "n_fitted").agg(
+        F.count("prediction").alias("n_scored"),
+        F.avg(F.col(LABEL) - F.col("prediction")).alias("bias"),
+        rmse(LABEL, "prediction").alias("rmse"),
+        F.count(paired_label).alias("n_paired"),
+        rmse(paired_label, "prediction").alias("paired_rmse"),
+        rmse(paired_label, "naive").alias("naive_rmse"),
+    )

@@ -27,7 +27,7 @@ from panelrates.plans.modelling import (
     penalty_sweep,
     with_roles,
 )
-from panelrates.runtime import concurrently
+from panelrates.runtime import concurrently, write_scratch
 from panelrates.sources.store import stored_table, write_tables
 
 Scenarios = Mapping[str, Mapping[str, object]]
@@ -135,7 +135,7 @@ def train_and_save(
     panel: DataFrame, patterns: DataFrame, output: str, settings: ForestSettings = ForestSettings()
 ) -> None:
     """Fit both models on the whole panel, and save them as the next version of 'models'."""
-    models = RateModels.fit(model_rows(panel, patterns), settings)
+    models = RateModels.fit(model_rows(panel.select("row_id", *SOURCE_COLUMNS), patterns), settings)
     with stored_table(panel.sparkSession, output, "models").attempt() as folder:
         models.save(panel.sparkSession, folder)
 
@@ -144,5 +144,6 @@ def score_reports(reports: DataFrame, patterns: DataFrame, output: str) -> DataF
     """Score each report once with the latest saved models, and store the result as 'scored_reports'."""
     spark = reports.sparkSession
     models = RateModels.load(spark, stored_table(spark, output, "models").latest_folder())
-    scored = models.score(model_rows(reports, patterns)).select("report_id", "scored", *MODELS)
-    return stored_table(spark, output, "scored_reports").write(scored.distinct())
+    distinct = write_scratch(reports.select("report_id", *SOURCE_COLUMNS).distinct(), "reports")
+    scored = models.score(model_rows(distinct, patterns)).select("report_id", "scored", *MODELS)
+    return stored_table(spark, output, "scored_reports").write(scored)

@@ -7,11 +7,12 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from panelrates.models.forest import ForestModel, ForestSettings, fit_forest
+from panelrates.models.forest import TREES_PER_GROVE, ForestModel, ForestSettings, fit_forest
 from panelrates.models.formula import Formula
-from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA
+from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA, model_rows, tune_forest
 from panelrates.queries import common_sql, deliveries, models
 from panelrates.runtime import concurrently, local_frame
+from panelrates.sources.tables import read_panel, read_patterns
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.brute_force import (
     DenseLeastSquares,
@@ -40,16 +41,17 @@ def forest(rows):
 
 
 def test_predictions_and_errors_are_those_of_walking_every_tree_for_every_row(rows, forest):
-    located = forest.grid.locate(rows).select("id", "y", *forest.grid.coordinates).collect()
+    rows = rows.where("id % 13 = 0")
+    located = forest.encoding.encode(rows).select("row.id", "row.y", "point").collect()
     trees = [tree for grove in forest.groves for tree in grove.trees]
-    by_cell = {cell: [tree.predict(Vectors.dense(cell)) for tree in trees] for cell in {row[2:] for row in located}}
-    votes, labels = np.array([by_cell[row[2:]] for row in located]), np.array([row.y for row in located])
+    votes = np.array([[tree.predict(Vectors.dense(row.point)) for tree in trees] for row in located])
+    labels = np.array([row.y for row in located])
 
     assert len(trees) == forest.n_trees == 55
     assert_rows(forest.predict(rows).select("id", "prediction"), zip((row.id for row in located), votes.mean(1)))
     counts = [1, 3, 50, 52, 55]
     expected = [root_mean_square(labels - votes[:, :count].mean(1)) for count in counts]
-    assert forest.errors(forest.grid.summarise(rows), counts) == pytest.approx(expected)
+    assert forest.errors(forest.encoding.examples(rows), counts) == pytest.approx(expected)
     assert expected[-1] < 0.2 * labels.std()
 
 
@@ -58,14 +60,23 @@ def test_a_null_feature_or_unknown_level_is_not_scored(spark, forest):
     assert_rows(forest.predict(new).where(F.col("prediction").isNotNull()).select("g", "x"), [("g1", 10**15)])
 
 
-def test_the_seed_decides_the_forest_and_partitioning_does_not(rows):
+def test_the_seed_decides_the_forest_and_partitioning_does_not(spark, small_folder):
+    """With the settings of the queries, for the first of their groves; the others differ only in their seeds."""
+    panel = model_rows(read_panel(spark, small_folder), read_patterns(spark, small_folder))
+
     def predictions(fitted, seed):
-        model = fit_forest(fitted, FORMULA, ForestSettings(n_trees=3, max_depth=3, bins=None, seed=seed))
-        return [row.prediction for row in model.predict(rows).orderBy("id").collect()]
+        model = fit_forest(fitted, MAIN_FORMULA, ForestSettings(n_trees=TREES_PER_GROVE, seed=seed))
+        return dict(model.predict(panel).select("row_id", "prediction").collect())
+
+    first = predictions(panel, seed=1)
+    assert predictions(panel.repartition(7), seed=1) == first
+    assert predictions(panel, seed=2) != first
 
-    first = predictions(rows, seed=1)
-    assert predictions(rows.repartition(3), seed=1) == pytest.approx(first)
-    assert predictions(rows, seed=2) != pytest.approx(first)
+
+def test_trees_can_set_a_single_thin_year_apart(spark):
+    years = spark.range(3_110).selectExpr("id", "1985 + id DIV 100 AS year", "IF(id >= 3100, 9.0D, 1.0D) AS y")
+    model = fit_forest(years, Formula("y", ["year"]), ForestSettings(n_trees=5))
+    assert_rows(model.predict(years).select("y", "prediction").distinct(), [(1.0, 1.0), (9.0, 9.0)])
 
 
 @pytest.fixture(scope="module")
@@ -128,8 +139,16 @@ def test_more_trees_lower_the_error_until_it_levels_off(spark, small_folder):
 
 def test_tuning_marks_the_lowest_error(spark, small_folder):
     trials = models.forest_tuning(spark, small_folder).collect()
-    assert len({trial[:2] for trial in trials}) == 9
-    assert [trial for trial in trials if trial.is_best] == [min(trials, key=lambda trial: trial.rmse)]
+    best = min(trials, key=lambda trial: (round(trial.rmse, 12), *trial[:3]))
+    assert len({trial[:3] for trial in trials}) == 27
+    assert [trial for trial in trials if trial.is_best] == [trial for trial in trials if trial.full_rmse] == [best]
+    assert best.full_rmse == pytest.approx(best.rmse, rel=0.05)
+
+
+def test_tuning_picks_the_depth_that_an_interaction_needs(rows):
+    train, test = rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
+    trials = tune_forest(train, test, FORMULA, {"max_depth": (1, 3)}, trial_trees=5, base=SETTINGS)
+    assert_rows(trials.select("max_depth", "is_best", F.col("full_rmse") < 0.5), [(1, False, None), (3, True, True)])
 
 
 def test_leaderboard(spark, small_folder):
@@ -163,6 +182,14 @@ def test_reports_are_scored_by_the_saved_models(spark, awkward_folder):
     )
 
 
+def test_on_new_reports_the_saved_forest_is_at_least_about_as_good_as_the_linear_model(spark, sample_folder):
+    rates = query_frame(sample_folder, "SELECT DISTINCT report_id, rate FROM panel_reports WHERE rate > -1")
+    scored = models.score_with_saved_models(spark, sample_folder).where("scored").toPandas().merge(rates)
+    lm_error, rf_error = (root_mean_square(np.log1p(scored.rate) - scored[model]) for model in ("lm", "rf"))
+    assert len(scored) >= 500
+    assert rf_error <= 1.05 * lm_error
+
+
 def test_prediction_study(spark, sample_folder):
     results = {row.scenario: row for row in deliveries.rate_prediction_study(spark, sample_folder).collect()}
     conditions = {"all": "true", "trimmed": "year <> 2016 AND country <> 'Kelvarra'"}
