@@ -84,12 +84,21 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return _boxes(_fences(counts, by).attach_to(counts), by)
 
 
+def _fenced_summary(summary: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    quantiles = F.percentile(value, list(QUARTILES.values())).over(Window.partitionBy(*by))
+    return _with_fences(summary.where(F.col(value).isNotNull()).withColumn("quantiles", quantiles))
+
+
 def summary_box_stats(summary: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """``box_stats`` in one shuffle, for groups that are small by construction, such as a row per country."""
     values = summary.select(*by, as_double(value).alias("value"), F.lit(1).alias("frequency"))
-    quantiles = F.percentile("value", list(QUARTILES.values())).over(Window.partitionBy(*by))
-    present = values.where(F.col("value").isNotNull())
-    return _boxes(_with_fences(present.withColumn("quantiles", quantiles)), by)
+    return _boxes(_fenced_summary(values, "value", by), by)
+
+
+def summary_box_outliers(summary: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``box_outliers`` in one shuffle, for the groups that ``summary_box_stats`` is for."""
+    outliers = _fenced_summary(summary, value, by).where(_is_outlier(value))
+    return outliers.select(*summary.columns, "lower_fence", "upper_fence")
 
 
 def box_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

@@ -2,24 +2,56 @@
 
 Each analysis is one aggregation of the panel, followed by work on a summary whose size is set by the numbers
 of countries, years and bands. Text is compared as stored, null is a group of its own, and repeated cells count.
+
+In place of the panel, each also takes the result of ``summarise``, so that many of them can share one scan.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import as_double, one_row_each
+from panelrates.functions.columns import as_double, named, one_row_each
 from panelrates.functions.levels import level_position
 from panelrates.functions.rates import paired_totals, pooled_rate, totals_and_rate
 from panelrates.functions.statistics import round_half_even
-from panelrates.operators.distributions import summary_box_stats
+from panelrates.operators.distributions import summary_box_outliers, summary_box_stats
 from panelrates.operators.patterns import match_names
 from panelrates.operators.ranking import number_levels, top_n
 from panelrates.operators.trends import trend_band, with_fitted_line
 from panelrates.panel import AGE_BANDS, with_age_bands, with_continent
 from panelrates.runtime import materialize
 
+# The columns whose plain totals and means are needed besides pooled rates.
+_AVERAGED = ("cases", "population", "rate", "gdp_per_capita")
+
+
+def summarise(panel: DataFrame) -> DataFrame:
+    """One row per country, year, sex and age, with all the totals that the analyses here need."""
+    totals = {"n_summarised": F.count("*")} | dict(zip(("cases", "population"), paired_totals()))
+    for column in _AVERAGED:
+        totals |= {f"{column}_total": F.sum(column), f"{column}_count": F.count(column)}
+    return panel.groupBy("country", "year", "sex", "age").agg(*named(totals))
+
+
+def _is_summary(panel: DataFrame) -> bool:
+    return "n_summarised" in panel.columns
+
+
+def _count(panel: DataFrame, column: str | None = None) -> Column:
+    if _is_summary(panel):
+        return F.sum(f"{column}_count" if column else "n_summarised")
+    return F.count(column or "*")
+
+
+def _summand(panel: DataFrame, column: str) -> Column:
+    return F.col(f"{column}_total" if _is_summary(panel) else column)
+
+
+def _mean(panel: DataFrame, column: str) -> Column:
+    return F.try_divide(F.sum(as_double(_summand(panel, column))), _count(panel, column))
+
 
 def _exceeds_any(**limits: float) -> Column:
     """True if any named column is over its limit, and never null."""
@@ -42,12 +74,12 @@ def top_countries_by_rate(panel: DataFrame, n: int = 25) -> DataFrame:
 
 def country_mean_rate(panel: DataFrame, countries: Sequence[str]) -> DataFrame:
     """The unweighted mean of the published rates of each named country."""
-    mean = F.avg("rate")
+    mean = _mean(panel, "rate")
     return (
         panel.where(F.col("country").isin(*countries))
         .groupBy("country")
         .agg(
-            F.count("rate").alias("n"),
+            _count(panel, "rate").alias("n"),
             mean.alias("mean_rate"),
             round_half_even(mean).cast("long").alias("rounded_rate"),
         )
@@ -56,7 +88,7 @@ def country_mean_rate(panel: DataFrame, countries: Sequence[str]) -> DataFrame:
 
 def row_counts(panel: DataFrame, by: str) -> DataFrame:
     """The number of observations ``n`` in each group."""
-    return panel.groupBy(by).agg(F.count("*").alias("n"))
+    return panel.groupBy(by).agg(_count(panel).alias("n"))
 
 
 def coverage_by_year(panel: DataFrame) -> DataFrame:
@@ -80,7 +112,9 @@ def rate_by_continent(panel: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def mean_cases_by_continent(panel: DataFrame, patterns: DataFrame) -> DataFrame:
     """The mean count per observation in each continent, lowest first."""
-    countries = panel.groupBy("country").agg(F.sum(as_double("cases")).alias("total"), F.count("cases").alias("n"))
+    countries = panel.groupBy("country").agg(
+        F.sum(as_double(_summand(panel, "cases"))).alias("total"), _count(panel, "cases").alias("n")
+    )
     mean = F.try_divide(F.sum("total"), F.sum("n"))
     continents = _add_continent(countries, patterns).groupBy("continent").agg(mean.alias("mean_cases"))
     return number_levels(continents, "continent", "mean_cases")
@@ -106,10 +140,13 @@ def high_rate_country_years(panel: DataFrame, rate_limit: float = 48) -> DataFra
     return panel.groupBy("country", "year").agg(*totals_and_rate()).where(F.col("rate") > rate_limit)
 
 
+def _continent_points(panel: DataFrame, patterns: DataFrame) -> DataFrame:
+    return _add_continent(panel.groupBy("country").agg(_mean(panel, "rate").alias("rate")), patterns)
+
+
 def continent_rate_spread(panel: DataFrame, patterns: DataFrame) -> DataFrame:
     """Box statistics, per continent, of the countries' mean published rates."""
-    countries = panel.groupBy("country").agg(F.avg("rate").alias("rate"))
-    return summary_box_stats(_add_continent(countries, patterns), "rate", ["continent"])
+    return summary_box_stats(_continent_points(panel, patterns), "rate", ["continent"])
 
 
 def year_rate_spread(panel: DataFrame) -> DataFrame:
@@ -123,10 +160,26 @@ def age_rate_spread(panel: DataFrame) -> DataFrame:
     return boxes.select("age", level_position("age", AGE_BANDS).alias("position"), *boxes.columns[1:])
 
 
+def spread_outlier_countries(panel: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The countries beyond the fences of the continent, year and age box plots, and on which ``side``."""
+    summary = panel if _is_summary(panel) else materialize(summarise(panel))
+    points = {
+        "continent": _continent_points(summary, patterns),
+        "year": rates_by(summary, "year", "country"),
+        "age": rates_by(with_age_bands(summary), "age", "country"),
+    }
+    charts = (
+        own.select(F.lit(chart).alias("chart"), F.col(chart).cast("string").alias("level"), "country", "rate")
+        for chart, own in points.items()
+    )
+    outliers = summary_box_outliers(reduce(DataFrame.union, charts), "rate", ["chart", "level"])
+    return outliers.withColumn("side", F.when(F.col("rate") < F.col("lower_fence"), "low").otherwise("high"))
+
+
 def cases_vs_wealth(panel: DataFrame, patterns: DataFrame, cases_limit: float = 2_000) -> DataFrame:
     """Each country's mean count against its mean GDP per head, flagging counts over the limit."""
     countries = panel.groupBy("country").agg(
-        F.avg("cases").alias("mean_cases"), F.avg("gdp_per_capita").alias("mean_gdp")
+        _mean(panel, "cases").alias("mean_cases"), _mean(panel, "gdp_per_capita").alias("mean_gdp")
     )
     return _add_continent(countries, patterns).select(
         "country", "continent", "mean_cases", "mean_gdp", _exceeds_any(mean_cases=cases_limit).alias("flagged")
@@ -134,7 +187,7 @@ def cases_vs_wealth(panel: DataFrame, patterns: DataFrame, cases_limit: float =
 
 
 def _population_points(panel: DataFrame) -> DataFrame:
-    years = panel.groupBy("country", "year").agg(pooled_rate().alias("rate"), F.avg("population").alias("pop"))
+    years = panel.groupBy("country", "year").agg(pooled_rate().alias("rate"), _mean(panel, "population").alias("pop"))
     return years.groupBy("country").agg(F.avg("rate").alias("rate"), F.sum("pop").alias("pop"))
 
 
@@ -153,9 +206,8 @@ def population_trend_band(panel: DataFrame) -> DataFrame:
 
 
 def _wealth_points(panel: DataFrame) -> DataFrame:
-    return panel.groupBy("country").agg(
-        F.avg("gdp_per_capita").alias("gdp"), pooled_rate().alias("rate"), F.sum("population").alias("pop")
-    )
+    point = {"gdp": _mean(panel, "gdp_per_capita"), "rate": pooled_rate(), "pop": F.sum(_summand(panel, "population"))}
+    return panel.groupBy("country").agg(*named(point))
 
 
 def rate_vs_wealth(panel: DataFrame, gdp_limit: float = 64_000, rate_limit: float = 40) -> DataFrame:
@@ -174,7 +226,7 @@ def rate_breakdowns(panel: DataFrame, patterns: DataFrame, n_countries: int = 25
     """Row counts and pooled rates by continent, top country, year, age, sex, and year and sex, in one table."""
     cases, population = paired_totals(as_double("cases"), as_double("population"))
     cells = with_age_bands(panel).groupBy("country", "year", "age", "sex").agg(
-        F.count("*").alias("n"), cases.alias("cases"), population.alias("population")
+        _count(panel).alias("n"), cases.alias("cases"), population.alias("population")
     )
     cells = with_continent(materialize(cells), patterns)
     sections = {column: (column, None) for column in ("continent", "country", "year", "age", "sex")}

@@ -16,10 +16,13 @@ from panelrates.runtime import concurrently
 from panelrates.sources.store import stored_table, write_tables
 from panelrates.sources.tables import DELIVERY_FIELDS, TEXT_FIELDS
 
+# The totals per country, year, sex and age, from which all tables of rates are made.
+SUMMARY_TABLE = "summary"
+
 Makers = dict[str, Callable[[], DataFrame]]
 
 
-def _chart_tables(panel: DataFrame, patterns: DataFrame) -> Makers:
+def _chart_tables(panel: DataFrame, summary: DataFrame, patterns: DataFrame) -> Makers:
     """The profile, the histogram, the box plots and the scatter plots, which both jobs write."""
     fields = panel.select(*DELIVERY_FIELDS)
     return {
@@ -27,44 +30,47 @@ def _chart_tables(panel: DataFrame, patterns: DataFrame) -> Makers:
         "distinct_counts": partial(profiling.distinct_counts, fields),
         "missing_fraction": partial(profiling.missing_fraction, fields),
         "rate_histogram": partial(histogram, panel, "rate"),
-        "coverage_by_year": partial(exploration.coverage_by_year, panel),
-        "continent_rate_spread": partial(exploration.continent_rate_spread, panel, patterns),
-        "year_rate_spread": partial(exploration.year_rate_spread, panel),
-        "age_rate_spread": partial(exploration.age_rate_spread, panel),
-        "cases_vs_wealth": partial(exploration.cases_vs_wealth, panel, patterns),
-        "rate_vs_wealth": partial(exploration.rate_vs_wealth, panel),
-        "wealth_trend_band": partial(exploration.wealth_trend_band, panel),
-        "rate_vs_population": partial(exploration.rate_vs_population, panel),
-        "population_trend_band": partial(exploration.population_trend_band, panel),
+        "coverage_by_year": partial(exploration.coverage_by_year, summary),
+        "continent_rate_spread": partial(exploration.continent_rate_spread, summary, patterns),
+        "year_rate_spread": partial(exploration.year_rate_spread, summary),
+        "age_rate_spread": partial(exploration.age_rate_spread, summary),
+        "cases_vs_wealth": partial(exploration.cases_vs_wealth, summary, patterns),
+        "rate_vs_wealth": partial(exploration.rate_vs_wealth, summary),
+        "wealth_trend_band": partial(exploration.wealth_trend_band, summary),
+        "rate_vs_population": partial(exploration.rate_vs_population, summary),
+        "population_trend_band": partial(exploration.population_trend_band, summary),
     }
 
 
 def exploration_report(lines: DataFrame, patterns: DataFrame, output: str) -> DataFrame:
     """Write the tables behind every exploratory chart, and return the rate breakdowns."""
     panel = load_deliveries(lines, output)
+    summary = stored_table(lines.sparkSession, output, SUMMARY_TABLE).write(exploration.summarise(panel))
     tables = {
-        "rate_breakdowns": partial(exploration.rate_breakdowns, panel, patterns),
-        "coverage_by_country": partial(exploration.row_counts, panel, "country"),
+        "rate_breakdowns": partial(exploration.rate_breakdowns, summary, patterns),
+        "coverage_by_country": partial(exploration.row_counts, summary, "country"),
     }
-    return write_tables(lines.sparkSession, output, tables | _chart_tables(panel, patterns))["rate_breakdowns"]
+    return write_tables(lines.sparkSession, output, tables | _chart_tables(panel, summary, patterns))["rate_breakdowns"]
 
 
 def _all_tables(panel: DataFrame, patterns: DataFrame, output: str, settings: ForestSettings) -> Makers:
     """The studies come first, as they take longest."""
+    stored = stored_table(panel.sparkSession, output, SUMMARY_TABLE)
+    summary = stored.read_latest() if stored.n_finished() else stored.write(exploration.summarise(panel))
     return {
         "rate_prediction_study": partial(compare_rate_models, panel, patterns, output, settings=settings),
         "penalty_sweep_study": partial(training_penalty_curve, panel),
         "category_levels": partial(profiling.category_levels, panel, TEXT_FIELDS),
-        "least_covered_countries": partial(exploration.least_covered_countries, panel),
-        "top_countries_by_rate": partial(exploration.top_countries_by_rate, panel),
-        "high_rate_country_years": partial(exploration.high_rate_country_years, panel),
-        "rate_by_continent": partial(exploration.rate_by_continent, panel, patterns),
-        "mean_cases_by_continent": partial(exploration.mean_cases_by_continent, panel, patterns),
-        "rate_by_year": partial(exploration.rate_by_year, panel),
-        "rate_by_age": partial(exploration.rate_by_age, panel),
-        "rate_by_sex": partial(exploration.rate_by_sex, panel),
-        "rate_by_year_sex": partial(exploration.rates_by, panel, "year", "sex"),
-    } | _chart_tables(panel, patterns)
+        "least_covered_countries": partial(exploration.least_covered_countries, summary),
+        "top_countries_by_rate": partial(exploration.top_countries_by_rate, summary),
+        "high_rate_country_years": partial(exploration.high_rate_country_years, summary),
+        "rate_by_continent": partial(exploration.rate_by_continent, summary, patterns),
+        "mean_cases_by_continent": partial(exploration.mean_cases_by_continent, summary, patterns),
+        "rate_by_year": partial(exploration.rate_by_year, summary),
+        "rate_by_age": partial(exploration.rate_by_age, summary),
+        "rate_by_sex": partial(exploration.rate_by_sex, summary),
+        "rate_by_year_sex": partial(exploration.rates_by, summary, "year", "sex"),
+    } | _chart_tables(panel, summary, patterns)
 
 
 def full_analysis(
@@ -83,7 +89,7 @@ def full_analysis(
     table = partial(stored_table, spark, output)
     makers = _all_tables(load_once(lines, output), patterns, output, settings)
     wanted = list(makers if only is None else only)
-    write_tables(spark, output, {name: makers[name] for name in wanted if not table(name).finished()})
+    write_tables(spark, output, {name: makers[name] for name in wanted if not table(name).n_finished()})
 
     def count_rows(name: str) -> DataFrame:
         return table(name).read_latest().agg(F.lit(name).alias("result"), F.count("*").alias("n_rows"))
