@@ -1,16 +1,36 @@
 """Fairer comparisons of countries than their pooled rates give."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import all_present, named
+from panelrates.functions.columns import all_present, as_double, doubles, named
+from panelrates.functions.levels import level_position
 from panelrates.functions.rates import implied_cases, pooled_rate, rate_from_counts, totals_and_rate
 from panelrates.functions.statistics import comparable
-from panelrates.panel import with_age_bands
+from panelrates.panel import AGE_BANDS, with_age_bands
 from panelrates.plans.exploration import rates_by
 
+# The percentage of a standard population that is in each age band.
+STANDARD_POPULATION = dict(zip(AGE_BANDS, (17.29, 16.69, 15.54, 25.15, 13.44, 3.065)))
+
+
+def age_standardised_rates(panel: DataFrame, standard: Mapping[str, float] = STANDARD_POPULATION) -> DataFrame:
+    """Each country's yearly rate as it is, and as it would be if its ages were those of the ``standard`` population.
+
+    This is direct standardisation. It needs a rate for every band, and ``n_bands`` tells how many there are.
+    """
+    usable = with_age_bands(panel).where(F.col("age").isin(*standard) & all_present("cases", "population"))
+    totals = (F.sum(as_double(name)).alias(name) for name in ("cases", "population"))
+    bands = usable.groupBy("country", "year", "age").agg(*totals).withColumn("rate", rate_from_counts())
+    weight = F.element_at(doubles(standard.values()), level_position("age", list(standard))) / sum(standard.values())
+    return bands.groupBy("country", "year").agg(
+        F.count("rate").cast("int").alias("n_bands"),
+        pooled_rate().alias("crude_rate"),
+        F.when(F.count("rate") == len(standard), F.sum(weight * F.col("rate"))).alias("standardised_rate"),
+    )
+
 
 def standardised_ratios(panel: DataFrame, strata: Sequence[str] = ("year", "sex", "age")) -> DataFrame:
     """Each country's ``observed`` cases over those ``expected`` if its strata had the rates of the whole panel.

@@ -77,6 +77,11 @@ def age_rate_spread(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.age_rate_spread(read_panel(spark, folder))
 
 
+def spread_outlier_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The countries that are the outliers of the continent, year and age box plots."""
+    return exploration.spread_outlier_countries(read_panel(spark, folder), read_patterns(spark, folder))
+
+
 def cases_vs_wealth(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's mean count against its mean GDP per head, with very large counts flagged."""
     return exploration.cases_vs_wealth(read_panel(spark, folder), read_patterns(spark, folder))
@@ -102,6 +107,11 @@ def wealth_trend_band(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.wealth_trend_band(read_panel(spark, folder))
 
 
+def age_standardised_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's yearly rate weighted to one standard population, to compare it with any other figure."""
+    return comparisons.age_standardised_rates(read_panel(spark, folder))
+
+
 def standardised_country_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's cases against those that its years and its mix of sexes and ages would lead one to expect."""
     return comparisons.standardised_ratios(read_panel(spark, folder))

@@ -1,6 +1,6 @@
 """The exploratory queries in DuckDB SQL."""
 
-from panelrates.queries.common_sql import BANDS, POOLED_RATE, TOTALS_AND_RATE, boxes, with_bands, with_continent
+from panelrates.queries.common_sql import BANDS, POOLED_RATE, TOTALS_AND_RATE, boxes, fenced, with_bands, with_continent
 
 _BANDED = with_bands("mortality_panel")
 _PLACED = with_continent("mortality_panel")
@@ -58,6 +58,15 @@ AGE_RATE_SPREAD = f"""
     SELECT age, list_position({BANDS}, age)::INT AS position, * EXCLUDE (age)
     FROM ({boxes(f"(SELECT age, {POOLED_RATE} AS rate FROM {_BANDED} GROUP BY age, country)", "age")})"""
 
+_CHART_POINTS = f"""(
+    SELECT 'continent' AS chart, continent AS level, country, avg(rate) AS rate FROM {_PLACED} GROUP BY ALL
+    UNION ALL SELECT 'year', year::VARCHAR, country, {POOLED_RATE} FROM mortality_panel GROUP BY ALL
+    UNION ALL SELECT 'age', age, country, {POOLED_RATE} FROM {_BANDED} GROUP BY ALL)"""
+
+SPREAD_OUTLIER_COUNTRIES = f"""
+    SELECT chart, level, country, rate, lower_fence, upper_fence, if(rate < lower_fence, 'low', 'high') AS side
+    FROM {fenced(_CHART_POINTS, "chart, level")} WHERE is_outlier"""
+
 CASES_VS_WEALTH = f"""
     SELECT country, continent, avg(cases) AS mean_cases, avg(gdp_per_capita) AS mean_gdp,
            coalesce(mean_cases > 2000, false) AS flagged
@@ -84,6 +93,16 @@ RATE_VS_WEALTH = f"""
            row_number() OVER (ORDER BY gdp DESC NULLS LAST, country NULLS LAST)::INT AS position
     FROM points LEFT JOIN line ON true"""
 
+AGE_STANDARDISED_RATES = f"""
+    WITH bands AS (
+        SELECT country, year, {TOTALS_AND_RATE},
+               [17.29, 16.69, 15.54, 25.15, 13.44, 3.065][list_position({BANDS}, age)]::DOUBLE AS weight
+        FROM {_BANDED} WHERE age IN {BANDS} AND cases IS NOT NULL AND population IS NOT NULL
+        GROUP BY country, year, age)
+    SELECT country, year, count(rate)::INT AS n_bands, {POOLED_RATE} AS crude_rate,
+           CASE WHEN n_bands = 6 THEN sum(weight * rate) / sum(weight) END AS standardised_rate
+    FROM bands GROUP BY country, year"""
+
 STANDARDISED_COUNTRY_RATIOS = f"""
     SELECT country, sum(cases)::BIGINT AS observed, sum(population * risk) AS expected,
            observed / nullif(expected, 0) AS ratio

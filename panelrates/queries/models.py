@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from panelrates.models import encoding
 from panelrates.models.additive import fit_additive
 from panelrates.models.backfit import backfit_trace
+from panelrates.models.deep_forest import fit_and_predict
 from panelrates.models.forest import fit_forest
 from panelrates.models.influence import row_influence
 from panelrates.models.linear import fit_linear, solve_least_squares
+from panelrates.models.refits import group_influence
 from panelrates.operators import splitting
 from panelrates.operators.trends import robust_trend
 from panelrates.panel import LABEL, label_order, labelled
@@ -91,6 +93,18 @@ def ols_row_leverage(spark: SparkSession, folder: str) -> DataFrame:
     return influence.select(_KEY, "residual", "leverage", "cooks_distance")
 
 
+def country_influence_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the linear model moves without each country in turn, to see which ones really sway it."""
+    influence = group_influence(_rows_with_continent(spark, folder), MAIN_FORMULA, by="country")
+    return influence.withColumnRenamed("gdp_per_capita_coefficient", "gdp_coefficient")
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year predicted from earlier years only, by the linear model and by repeating last year's rates."""
+    rows = read_panel(spark, folder).select("area_id", *SOURCE_COLUMNS)
+    return modelling.forecast_backtest(modelling.model_rows(rows, read_patterns(spark, folder)))
+
+
 def robust_wealth_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The trend of rate on wealth over all rows, with extreme rows weighted down instead of dropped."""
     return robust_trend(read_panel(spark, folder), x="gdp_per_capita", y="rate")
@@ -135,13 +149,20 @@ def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(_KEY, LABEL, F.col("prediction").isNotNull().alias("scored"), "prediction")
 
 
+def forest_full_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and held-out rows, scored by 500 trees of unlimited depth that try every threshold."""
+    rows = modelling.with_roles(_source(spark, folder), _KEY, read_patterns(spark, folder)).where("role != 'unused'")
+    scored = fit_and_predict(rows, MAIN_FORMULA, is_training="role = 'train'")
+    return scored.select(_KEY, "role", LABEL, F.col("prediction").isNotNull().alias("scored"), "prediction")
+
+
 def forest_tree_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the held-out error falls as trees are added, to judge whether 500 are needed."""
     return modelling.tree_count_sweep(*_split_with_continent(spark, folder))
 
 
 def forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out error for nine combinations of features per split and leaf size, with the best marked."""
+    """The held-out error for 27 combinations of features per split, leaf size and depth, with the best marked."""
     return modelling.tune_forest(*_split_with_continent(spark, folder))
 
 

@@ -1,4 +1,4 @@
-"""Selecting, enriching and ordering the rows of the panel."""
+"""Selecting, cleaning, enriching and ordering the rows of the panel."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from panelrates.panel import (
     with_continent,
     without,
 )
+from panelrates.plans import cleaning
+from panelrates.runtime import scratch_folder
 from panelrates.sources.tables import read_areas, read_listed_rows, read_panel, read_patterns
 
 _OBSERVATION = ("row_id", "area_id", "country", "year", "sex", "age", "cases", "population", "rate")
@@ -31,6 +33,17 @@ def trimmed_panel(spark: SparkSession, folder: str) -> DataFrame:
     return without(read_panel(spark, folder), THIN_YEAR | OUTLIER_COUNTRY)
 
 
+def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with standard labels, and whether it is kept in the clean table or why it is set aside."""
+    return cleaning.clean_panel(read_panel(spark, folder), read_patterns(spark, folder), scratch_folder(spark, "clean"))
+
+
+def fill_hdi_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's development index, filled in from its area's other rows and years where it is missing."""
+    rows = read_panel(spark, folder).select("row_id", "area_id", "year", "hdi_for_year")
+    return cleaning.fill_yearly_gaps(rows, "hdi_for_year", "hdi").drop("hdi_for_year")
+
+
 def select_listed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The observations that are in the index set."""
     observations = read_panel(spark, folder).select(*_OBSERVATION)

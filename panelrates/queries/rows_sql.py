@@ -14,6 +14,42 @@ COUNTRY_EXTRACT = f"{_OBSERVATIONS} WHERE country IN ('Kelvarra', 'Dravonic Fede
 
 TRIMMED_PANEL = "SELECT * FROM mortality_panel WHERE year <> 2016 AND country <> 'Kelvarra'"
 
+CLEAN_PANEL = f"""
+    WITH names AS (
+        SELECT country, min(country_name) AS standard
+        FROM (SELECT DISTINCT country FROM mortality_panel) JOIN country_patterns ON regexp_matches(country, pattern, 'i')
+        GROUP BY country HAVING count(*) = 1),
+    tidied AS (
+        SELECT panel.* REPLACE (
+            coalesce(standard, country) AS country, lower(trim(sex, ' ')) AS sex, lower(trim(age, ' ')) AS age)
+        FROM mortality_panel AS panel LEFT JOIN names USING (country)),
+    faults AS (
+        SELECT *, CASE WHEN (area_id IS NOT NULL AND country IS NOT NULL AND year IS NOT NULL
+                             AND sex IN ('female', 'male') AND age IN {BANDS}) IS NOT TRUE THEN 'bad_key'
+                       WHEN (cases >= 0 AND population > 0) IS NOT TRUE THEN 'bad_counts' END AS fault
+        FROM {with_bands("tidied")}),
+    judged AS (
+        SELECT * EXCLUDE (fault), coalesce(fault, if(row_id < max(row_id) OVER cell, 'superseded', 'kept')) AS status
+        FROM faults WINDOW cell AS (PARTITION BY area_id, year, sex, age, fault))
+    SELECT * REPLACE (if(status = 'kept', 100000 * cases::DOUBLE / population, rate) AS rate) FROM judged"""
+
+FILL_HDI_GAPS = """
+    WITH known AS (
+        SELECT area_id, year, avg(hdi_for_year) AS hdi FROM mortality_panel WHERE hdi_for_year IS NOT NULL GROUP BY ALL),
+    neighbours AS (
+        SELECT row_id, own.area_id, own.year, hdi_for_year,
+               max((known.year, hdi)) FILTER (known.year <= own.year) AS earlier,
+               min((known.year, hdi)) FILTER (known.year >= own.year) AS later
+        FROM mortality_panel AS own LEFT JOIN known ON own.area_id = known.area_id GROUP BY ALL)
+    SELECT row_id, area_id, year,
+           coalesce(hdi_for_year,
+                    earlier[2] + (later[2] - earlier[2]) * (year - earlier[1]) / nullif(later[1] - earlier[1], 0),
+                    earlier[2], later[2]) AS hdi,
+           CASE WHEN hdi_for_year IS NOT NULL THEN 'reported' WHEN earlier[1] = year THEN 'same_year'
+                WHEN earlier[1] < later[1] THEN 'interpolated' WHEN hdi IS NOT NULL THEN 'nearest'
+                ELSE 'missing' END AS source
+    FROM neighbours"""
+
 SELECT_LISTED_ROWS = f"{_OBSERVATIONS} WHERE {_IS_LISTED}"
 
 DROP_LISTED_ROWS = f"{_OBSERVATIONS} WHERE NOT {_IS_LISTED}"

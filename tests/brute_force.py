@@ -29,7 +29,7 @@ def split_deliveries(folder, condition):
 
 def root_mean_square(values):
     """The root mean square of the values that are not missing."""
-    return float(np.sqrt(np.nanmean(np.square(np.asarray(values, dtype=float)))))
+    return float(np.sqrt(pd.Series(np.square(np.asarray(values, dtype=float))).mean()))
 
 
 def none_for_nan(values):

@@ -3,13 +3,17 @@
 import numpy as np
 import pytest
 
-from panelrates.models import cross_products, linear
-from panelrates.models.formula import Formula, TooManyLevelsError
+from panelrates.models import linear
+from panelrates.models.encoding import design_matrix
+from panelrates.models.formula import MAX_LEVELS, Formula, TooManyLevelsError
 from panelrates.models.influence import row_influence
-from panelrates.models.linear import LinearModel, fit_linear
+from panelrates.models.linear import LinearModel, fit_linear, solve_least_squares
+from panelrates.models.refits import group_influence
 from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA
 from panelrates.queries import deliveries, models
 from panelrates.runtime import local_frame
+from panelrates.sources.tables import read_panel
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.brute_force import DenseLeastSquares, none_for_nan, root_mean_square, split_deliveries, split_panel
 from tests.comparing import assert_rows
 
@@ -96,7 +100,61 @@ def test_a_saved_model_predicts_the_same_and_null_for_what_it_never_saw(spark, t
     assert_rows(scored.drop("y"), new.collect())
 
 
-def test_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(cross_products, "MAX_LEVELS", 5)
+def test_two_fully_crossed_categories_of_800_levels_are_fitted_exactly(spark):
+    rows = spark.range(800**2).selectExpr("id DIV 800 AS a", "id % 800 AS b", "2 * (id DIV 800) - id % 800 AS y")
+    model = fit_linear(rows, Formula("y", ["a", "b"], categories=["a", "b"]))
+    assert model.effects("a") == pytest.approx({str(level): 2 * level for level in range(800)}, abs=1e-6)
+    assert model.effects("b") == pytest.approx({str(level): -level for level in range(800)}, abs=1e-6)
+
+
+def test_a_model_too_wide_for_the_normal_equations_is_fitted_iteratively(spark):
+    columns = ["id % 5000 AS area", "'same' AS kind", "id % 7 AS x", "sin(id % 5000) + id % 7 / 2 AS y"]
+    rows, formula = spark.range(0, 20_000, 1, 2).selectExpr(*columns), Formula("y", ["area", "kind", "x"], ["area", "kind"])
     with pytest.raises(TooManyLevelsError):
-        fit_linear(spark.range(10).selectExpr("id", "id AS y"), Formula("y", ["id"], categories=["id"]))
+        solve_least_squares(rows, formula)
+    model = fit_linear(rows, formula)
+    assert (model.n_fitted, model.effects("x")) == (20_000, pytest.approx({None: 0.5}))
+    assert model.predict(rows).selectExpr("count_if(abs(prediction - y) < 1e-4)").first()[0] == 20_000
+
+
+def test_the_design_matrix_takes_any_number_of_levels(spark, data_folder):
+    panel = read_panel(spark, f"{data_folder}/sf0.1")
+    matrix = design_matrix(panel, Formula("rate", ["year", "area_id"], categories=["area_id"]), key="area_id")
+    areas = sorted((row.area_id for row in matrix.select("area_id").distinct().collect()), key=str)
+    assert len(areas) > MAX_LEVELS
+    expected = [(area, place + 1 if place else None, len(areas) + 1) for place, area in enumerate(areas)]
+    assert_rows(matrix.select("area_id", "area_id_col", "width").distinct(), expected)
+
+
+def test_refits_without_each_country(spark, awkward_folder):
+    full, expected = DenseLeastSquares(split_panel(awkward_folder), MAIN_FORMULA), []
+    for country, n_rows in full.rows.country.value_counts().items():
+        others = full.rows[full.rows.country != country]
+        refit = DenseLeastSquares(others, MAIN_FORMULA)
+        slopes = [refit.values[refit.names.index((number, None))] for number in MAIN_FORMULA.numbers]
+        before, after = full.predict(others), refit.predict(others)
+        differences = (others.rate_log - before, others.rate_log - after, before - after)
+        expected.append((country, n_rows, *none_for_nan(slopes), *map(root_mean_square, differences)))
+    assert_rows(models.country_influence_study(spark, awkward_folder), expected, relative=1e-7, absolute=1e-15)
+
+
+def test_the_only_group_has_no_refit(spark):
+    rows = local_frame(spark, [("a", 1, 1), ("a", 2, 3), (None, 3, 3)], "g string, x int, y int")
+    assert_rows(group_influence(rows, Formula("y", ["x"]), by="g"), [("a", 2, None, None, None, None)])
+
+
+def test_each_year_is_forecast_from_the_years_before(spark, tmp_path):
+    tables = awkward_tables(n=1_500)
+    for row in tables["mortality_panel"]:
+        row["year"] = row["year"] and (2016 if row["country"] == "U.C.O." else 2008 + row["row_id"] % 8)
+    folder, cell = write_tables(tmp_path, tables), ["area_id", "sex", "age"]
+    rows, expected = split_panel(folder).dropna(subset=["rate_log", *MAIN_FORMULA.features]), []
+    for year in sorted(set(rows.year))[5:]:
+        fit, own = DenseLeastSquares(rows[rows.year < year], MAIN_FORMULA), rows[rows.year == year]
+        scored = own.assign(error=own.rate_log - fit.predict(own)).dropna(subset="error")
+        paired = scored.merge(rows[rows.year == year - 1].groupby(cell).rate_log.mean().rename("naive"), on=cell)
+        overall = (len(fit.rows), len(scored), scored.error.mean(), root_mean_square(scored.error))
+        errors = map(root_mean_square, (paired.error, paired.rate_log - paired.naive))
+        expected.append((year, *overall[:2], *none_for_nan(overall[2:]), len(paired), *none_for_nan(errors)))
+    assert [row[2] > 0 for row in expected] == [True, True, True, False]
+    assert_rows(models.forecast_backtest(spark, folder), expected, relative=1e-7)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelrates.plans.corrections import current_cells
+from panelrates.plans.cell_table import current_cells
 from panelrates.queries import exploration, models, rows
 from panelrates.sources.tables import read_reports
 from tests.comparing import physical_plan
@@ -40,6 +40,7 @@ def test_repeated_cells_are_reduced_before_the_shuffle(spark, small_folder):
         rows.group_rate_on_rows,
         rows.top_rows_per_year,
         rows.select_listed_rows,
+        rows.fill_hdi_gaps,
         models.stratified_split,
         models.ols_predict,
         models.additive_effects_predict,
