@@ -24,15 +24,15 @@ class IsolationForest:
     points_per_tree: int
 
     @classmethod
-    def grow(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int) -> Self:
-        """Grow each tree on its own draw of ``points_per_tree`` rows of ``points``."""
+    def grow(cls, points: np.ndarray, odds: np.ndarray, trees: int, points_per_tree: int, seed: int) -> Self:
+        """Grow each tree on its own draw of rows of ``points``. Splits pick their feature by its positive ``odds``."""
         random = np.random.default_rng(seed)
         size = min(points_per_tree, len(points))
         leaves = 2 ** math.ceil(math.log2(max(size, 2)))
         shape = (trees, leaves)
         forest = cls(np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape), size)
         for tree in range(trees):
-            forest._split(tree, 1, points[random.choice(len(points), size, replace=False)], random)
+            forest._split(tree, 1, points[random.choice(len(points), size, replace=False)], odds, random)
         return forest
 
     @property
@@ -40,18 +40,18 @@ class IsolationForest:
         """The number of splits between the root and every leaf."""
         return self.cuts.shape[1].bit_length() - 1
 
-    def _split(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
+    def _split(self, tree: int, node: int, points: np.ndarray, odds: np.ndarray, random: np.random.Generator) -> None:
         depth = node.bit_length() - 1
         varying = np.flatnonzero((points != points[:1]).any(axis=0))
         if depth == self.height or not len(varying):
             leaf = (node << (self.height - depth)) - 2**self.height
             self.path_lengths[tree, leaf] = depth + expected_path_length(len(points))
             return
-        feature = self.features[tree, node] = varying[random.integers(len(varying))]
+        feature = self.features[tree, node] = varying[np.argmin(random.exponential(1 / odds[varying]))]
         values = points[:, feature]
         cut = self.cuts[tree, node] = random.uniform(values.min(), values.max())
-        self._split(tree, 2 * node, points[values <= cut], random)
-        self._split(tree, 2 * node + 1, points[values > cut], random)
+        self._split(tree, 2 * node, points[values <= cut], odds, random)
+        self._split(tree, 2 * node + 1, points[values > cut], odds, random)
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1: at most about a half for an ordinary point, and more the shorter its paths are."""

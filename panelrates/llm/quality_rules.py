@@ -3,6 +3,7 @@
 The forest tells how anomalous the statistics of a document are. Labelled documents tell how anomalous is too much.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from panelrates.tasks import apply_to_arrays
 
 # Thresholds are multiples of one over this, which bounds the table of counts that they are chosen from.
 THRESHOLD_STEPS = 2000
+_LEAST_ODDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class RuleSettings:
     trees: int = 200
     rows_per_tree: int = 256
     max_fit_rows: int = 50_000
+    bad_rows_per_good: float = 0.025
     seed: int = 1
 
     def base_failed(self) -> Column:
@@ -48,7 +51,7 @@ class QualityRules:
     threshold: float
 
     def judge(self, measured: DataFrame) -> DataFrame:
-        """Add ``base_failed``, ``anomaly_score`` and ``kept`` to rows with ``statistics``. Null and empty texts fail."""
+        """Add ``base_failed``, ``anomaly_score`` and ``kept`` to rows with ``statistics``. Empty texts fail."""
         scored = measured.withColumns(
             {"base_failed": self.settings.base_failed(), "anomaly_score": _anomaly_score(self.forest)}
         )
@@ -64,8 +67,8 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, settings: RuleSett
     passing = measured.select("doc_id", "statistics").where(~settings.base_failed())
     labelled = write_scratch(with_quality(passing, labels), "labelled")
     drawn = labelled.orderBy(F.xxhash64("doc_id", "statistics", F.lit(settings.seed))).limit(settings.max_fit_rows)
-    points = matrix_of(drawn.select(_point().alias("point")).toArrow()["point"], len(shares()))
-    forest = IsolationForest.grow(points, settings.trees, settings.rows_per_tree, settings.seed)
+    points, quality = drawn.select(_point(), "quality").toArrow().columns
+    forest = _grow_forest(matrix_of(points, len(shares())), quality.to_numpy() < 0.5, settings)
 
     scored = labelled.select(F.ceil(_anomaly_score(forest) * THRESHOLD_STEPS).alias("step"), "quality")
     counts = scored.groupBy("step").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
@@ -83,6 +86,18 @@ def best_step(good: np.ndarray, bad: np.ndarray) -> int:
     return int(best[len(best) // 2])
 
 
+def _grow_forest(points: np.ndarray, is_bad: np.ndarray, settings: RuleSettings) -> IsolationForest:
+    """Junk that is common would not look anomalous, so the trees see little of it.
+
+    Nor is every oddity a fault, so they split more often on the statistics in which the bad rows differ.
+    """
+    good, bad, odds = points[~is_bad], points[is_bad], np.full(points.shape[1], _LEAST_ODDS)
+    if len(good) and len(bad):
+        odds += (bad.mean(axis=0) - good.mean(axis=0)) ** 2 / np.maximum(points.var(axis=0), np.finfo(float).eps)
+        bad = bad[: math.ceil(len(good) * settings.bad_rows_per_good)]
+    return IsolationForest.grow(np.vstack([good, bad]), odds, settings.trees, settings.rows_per_tree, settings.seed)
+
+
 def _point() -> Column:
     return F.array(*shares().values())
 

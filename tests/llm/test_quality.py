@@ -55,7 +55,7 @@ def test_statistics_worked_by_hand():
 
 def test_an_outlier_has_shorter_paths_than_all_other_points():
     points = np.vstack([np.random.default_rng(1).normal(size=(300, 3)), [[9, 0, -9]]])
-    scores = IsolationForest.grow(points, trees=50, points_per_tree=128, seed=1).anomaly_scores(points)
+    scores = IsolationForest.grow(points, np.ones(3), trees=50, points_per_tree=128, seed=1).anomaly_scores(points)
     assert scores[-1] > max(scores[:-1].max(), 0.65)
     assert np.median(scores) < 0.5
 
