@@ -1,3 +1,3 @@
 """Rate analytics and regression for panels of counts and populations, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

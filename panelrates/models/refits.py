@@ -60,7 +60,9 @@ def predict_by_group(rows: DataFrame, formula: Formula, by: str, models: Mapping
     parts = [F.col("_line")[i] * value for i, value in enumerate([F.lit(1.0), *map(as_double, formula.numbers)])]
     for category in formula.categories:
         effects = [
-            (key, level, effect or 0.0) for key, model in models.items() for level, effect in model.effects(category).items()
+            (key, level, effect or 0.0)
+            for key, model in models.items()
+            for level, effect in model.effects(category).items()
         ]
         lookup = Lookup.local(spark, effects, f"{group}, _level string, `_effect_{category}` double", n_keys=2)
         scored = lookup.attach_to(scored.withColumn("_level", F.col(category).cast("string")))

@@ -22,7 +22,8 @@ def clean_panel(panel: DataFrame, patterns: DataFrame, output: str) -> DataFrame
     cell. A kept row's rate is worked out anew from its counts.
     """
     named = name_lookup(panel, "country", patterns, "country_name").attach_to(panel)
-    labels = {"country": F.coalesce("country_name", "country")} | {name: F.lower(F.trim(name)) for name in ("sex", "age")}
+    labels = {name: F.lower(F.trim(name)) for name in ("sex", "age")}
+    labels["country"] = F.coalesce("country_name", "country")
     has_key = all_present("country", *CELL) & F.col("sex").isin(*SEXES) & F.col("age").isin(*AGE_BANDS)
     has_counts = all_present("cases", "population") & (F.col("cases") >= 0) & (F.col("population") > 0)
     tidied = with_age_bands(named.withColumns(labels))
@@ -58,17 +59,13 @@ def fill_yearly_gaps(panel: DataFrame, column: str, name: str) -> DataFrame:
         F.last(known, ignorenulls=True).over(Window.partitionBy("area_id").orderBy(order))
         for order in (F.asc("year"), F.desc("year"))
     )
-    on_line = before.value + (after.value - before.value) * (F.col("year") - before.year) / (after.year - before.year)
+    share_of_gap = F.try_divide(F.col("year") - before.year, after.year - before.year)
+    on_line = before.value + (after.value - before.value) * share_of_gap
     between = F.sort_array(F.array(before.value, on_line, after.value))[1]
-    ways = {
-        "same_year": (all_present("value"), F.col("value")),
-        "interpolated": (all_present(before, after), between),
-        "nearest": (all_present(F.coalesce(before, after)), F.coalesce(before, after).value),
-    }
-    filled = F.coalesce(
-        *(F.when(applies, F.struct(value.alias("value"), F.lit(way).alias("way"))) for way, (applies, value) in ways.items())
-    )
-    lookup = Lookup.computed(years.select("area_id", "year", filled.alias("_filled")).dropna(), ["area_id", "year"])
-    source = F.when(all_present(column), "reported").otherwise(F.coalesce("_filled.way", F.lit("missing")))
-    value = F.coalesce(column, "_filled.value")
+    both_sides = all_present(before, after)
+    filled = F.coalesce("value", F.when(both_sides, between), before.value, after.value).alias("_filled")
+    way = F.when(all_present("value"), "same_year").when(both_sides, "interpolated").otherwise("nearest").alias("_way")
+    lookup = Lookup.computed(years.select("area_id", "year", filled, way).dropna(), ["area_id", "year"])
+    source = F.when(all_present(column), "reported").otherwise(F.coalesce("_way", F.lit("missing")))
+    value = F.coalesce(column, "_filled")
     return lookup.attach_to(panel).select(*panel.columns, value.alias(name), source.alias("source"))

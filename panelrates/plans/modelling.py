@@ -45,7 +45,7 @@ PENALTY = 5.0
 # The penalties of a sweep: 0 to 15 in steps of 0.5.
 PENALTY_GRID = tuple(step / 2 for step in range(31))
 # The forest settings that tuning tries, in every combination.
-TUNING_GRID = {"features_per_split": (2, 4, 7), "min_leaf_rows": (2, 20, 200), "max_depth": (8, 10, 12)}
+TUNING_GRID = {"features_per_split": (2, 4, 7), "min_leaf_rows": (5, 25, 125), "max_depth": (8, 10, 12)}
 
 
 def model_rows(rows: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
@@ -200,7 +200,8 @@ def forecast_backtest(rows: DataFrame, least_history: int = 5) -> DataFrame:
     """
     complete, same_cell = write_scratch(MAIN_FORMULA.complete(rows), "history"), ["area_id", "sex", "age"]
     models = models_of_the_past(complete, MAIN_FORMULA, "year", least_history)
-    a_year_on = complete.where(all_present("area_id")).groupBy(*same_cell, (F.col("year").cast("long") + 1).alias("year"))
+    next_year = (F.col("year").cast("long") + 1).alias("year")
+    a_year_on = complete.where(all_present("area_id")).groupBy(*same_cell, next_year)
     naive = Lookup.computed(a_year_on.agg(F.avg(LABEL).alias("naive")), [*same_cell, "year"])
     scored = naive.attach_to(predict_by_group(complete, MAIN_FORMULA, "year", models))
     paired_label = F.when(all_present("prediction", "naive"), F.col(LABEL))

@@ -17,7 +17,8 @@ TRIMMED_PANEL = "SELECT * FROM mortality_panel WHERE year <> 2016 AND country <>
 CLEAN_PANEL = f"""
     WITH names AS (
         SELECT country, min(country_name) AS standard
-        FROM (SELECT DISTINCT country FROM mortality_panel) JOIN country_patterns ON regexp_matches(country, pattern, 'i')
+        FROM (SELECT DISTINCT country FROM mortality_panel)
+        JOIN country_patterns ON regexp_matches(country, pattern, 'i')
         GROUP BY country HAVING count(*) = 1),
     tidied AS (
         SELECT panel.* REPLACE (
@@ -35,7 +36,8 @@ CLEAN_PANEL = f"""
 
 FILL_HDI_GAPS = """
     WITH known AS (
-        SELECT area_id, year, avg(hdi_for_year) AS hdi FROM mortality_panel WHERE hdi_for_year IS NOT NULL GROUP BY ALL),
+        SELECT area_id, year, avg(hdi_for_year) AS hdi
+        FROM mortality_panel WHERE hdi_for_year IS NOT NULL GROUP BY ALL),
     neighbours AS (
         SELECT row_id, own.area_id, own.year, hdi_for_year,
                max((known.year, hdi)) FILTER (known.year <= own.year) AS earlier,

@@ -42,10 +42,11 @@ def number_lines(text: DataFrame) -> DataFrame:
     located = Lookup.computed(_splits(placed), ["path", "split_start"]).attach_to(placed)
     in_file = F.col("serial") + F.col("shift")
     lines_before = F.coalesce(F.substring_index("origin", ":", 1).cast("long") - 2, F.lit(0))
+    unmarked = F.when(in_file > 1, F.col("line_text")).otherwise(F.regexp_replace("line_text", _ORIGIN, ""))
     numbered = located.where((in_file > 1) | (lines_before == 0)).select(
         F.coalesce(F.try_url_decode(F.substring_index("origin", ":", -1)), "path").alias("file_name"),
         (in_file + lines_before).alias("line_no"),
-        F.when(in_file > 1, F.col("line_text")).otherwise(F.regexp_replace("line_text", _ORIGIN, "")).alias("line_text"),
+        unmarked.alias("line_text"),
     )
     line_id = F.xxhash64(F.substring_index("file_name", "/", -1), "line_no", "line_text")
     return numbered.select(line_id.alias("line_id"), "*")
@@ -62,7 +63,8 @@ def write_csv_files(
     """Restore a table of lines as CSV files under ``folder/batch=<n>``, dealt over that many ``batches``.
 
     A long delivery is cut into files of ``lines_per_file`` lines and a header, so that no task has to write it alone.
-    A part that does not hold the delivery's own header starts with ``header``. Each header says where its lines are from.
+    A part that does not hold the delivery's own header starts with ``header``. Each header ends by saying where its
+    lines are from.
     """
     file, is_header = ["file_name", "part"], F.col("line_no") == 1
     part = F.when(is_header, 0).otherwise(F.floor((F.col("line_no") - 2) / lines_per_file))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.functions.columns import one_row_each
+from panelrates.functions.columns import named, one_row_each
 
 MISSING_VALUES = ("", "NA")
 # What a column can be inferred to hold, from the narrowest type to the widest.
@@ -72,9 +72,9 @@ class LineFormat:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every data line, read once. A good one has typed fields in place of its text; the rest are ``rejected``."""
         is_good = F.col("reason").isNull()
-        values = (F.when(is_good, self._spelling(name).try_cast(kind)).alias(name) for name, kind in self.fields.items())
+        values = {name: F.when(is_good, self._spelling(name).try_cast(kind)) for name, kind in self.fields.items()}
         judged = self._judge(data_lines(lines)).withColumn("line_text", F.when(~is_good, F.col("line_text")))
-        return judged.select(*lines.columns, *values, "reason", "bad_column")
+        return judged.select(*lines.columns, *named(values), "reason", "bad_column")
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The typed fields of every good line, in place of its text."""

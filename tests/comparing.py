@@ -1,19 +1,18 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from tests.awkward_tables import SCHEMAS
-
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
 def duckdb_over(folder):
     """A connection in which each table of the folder is a view."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for file in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 

@@ -48,8 +48,9 @@ def test_growing_level_by_level_gives_the_tree_of_plain_recursion():
 
 def test_nodes_split_the_same_across_the_cluster_as_within_a_task(spark):
     # A third of the rows have equal features, which makes a leaf that is too large for a task.
-    columns = ["id", "IF(id < 60, 0, nullif(id, 100)) AS x", "IF(id < 60, 0, id % 3) AS g", "id DIV 90 + sin(id) / 9 AS y"]
-    rows, formula = spark.range(180).selectExpr(*columns), Formula("y", ["g", "x"], categories=["g"])
+    features = ["IF(id < 60, 0, nullif(id, 100)) AS x", "IF(id < 60, 0, id % 3) AS g"]
+    rows = spark.range(180).selectExpr("id", *features, "id DIV 90 + sin(id) / 9 AS y")
+    formula = Formula("y", ["g", "x"], categories=["g"])
     settings = DeepForestSettings(n_trees=2, features_per_split=2)
     in_tasks = fit_and_predict(rows, formula, "id % 5 > 0", settings).collect()
     from_the_top = fit_and_predict(rows.repartition(3), formula, "id % 5 > 0", replace(settings, rows_per_task=59))

@@ -67,7 +67,7 @@ def test_a_batch_of_one_cell_reads_and_rewrites_only_its_own_part(spark, awkward
     assert len([file for file in table.read().inputFiles() if "part=1990_" in file]) == 2
 
 
-def test_a_merge_scans_and_shuffles_the_stored_cells_once(spark, awkward_folder, many_partitions, monkeypatch, tmp_path):
+def test_a_merge_scans_and_shuffles_stored_cells_once(spark, awkward_folder, many_partitions, monkeypatch, tmp_path):
     store_panel(read_panel(spark, awkward_folder), str(tmp_path))
     merge, merges = cell_table._merged, []
     monkeypatch.setattr(cell_table, "_merged", lambda *arguments: merges.append(merge(*arguments)) or merges[-1])

@@ -109,7 +109,8 @@ def test_two_fully_crossed_categories_of_800_levels_are_fitted_exactly(spark):
 
 def test_a_model_too_wide_for_the_normal_equations_is_fitted_iteratively(spark):
     columns = ["id % 5000 AS area", "'same' AS kind", "id % 7 AS x", "sin(id % 5000) + id % 7 / 2 AS y"]
-    rows, formula = spark.range(0, 20_000, 1, 2).selectExpr(*columns), Formula("y", ["area", "kind", "x"], ["area", "kind"])
+    rows = spark.range(0, 20_000, 1, 2).selectExpr(*columns)
+    formula = Formula("y", ["area", "kind", "x"], categories=["area", "kind"])
     with pytest.raises(TooManyLevelsError):
         solve_least_squares(rows, formula)
     model = fit_linear(rows, formula)

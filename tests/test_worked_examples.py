@@ -23,7 +23,8 @@ def run(spark, tmp_path):
     """Run a query on a table of the given columns and rows; other columns have their usual value or null."""
 
     def run_query(query, columns, values, table="mortality_panel"):
-        listed = [USUAL | {"row_id": i, "log_id": i} | dict(zip(columns.split(), row)) for i, row in enumerate(values, 1)]
+        given = (dict(zip(columns.split(), row)) for row in values)
+        listed = [USUAL | {"row_id": number, "log_id": number} | row for number, row in enumerate(given, 1)]
         return query(spark, write_tables(tmp_path, {table: listed, "country_patterns": PATTERNS}))
 
     return run_query
@@ -175,7 +176,12 @@ def test_shrunken_area_effects(run):
 
 
 MODEL_COLUMNS = "country sex age gdp_per_capita rate"
-MODEL_ROWS = [("a", "male", "2", 5, e**4 - 1), ("B", "male", "1", 6, e - 1), ("A", "male", "0", 7, 0.0), ("Z", "x", "3", 8, 1.0)]
+MODEL_ROWS = [
+    ("a", "male", "2", 5, e**4 - 1),
+    ("B", "male", "1", 6, e - 1),
+    ("A", "male", "0", 7, 0.0),
+    ("on no continent", "female", "3", 8, 1.0),
+]
 
 
 def test_design_matrix(run):
@@ -205,7 +211,8 @@ LOG = [(1, 1, 3.0, log(4), 0.0), (1, 1, 3.0, log(4), 0.0), (2, 2, 11.0, log(4),
 
 
 def test_unpivot_predictions(run):
-    stacked = run(predictions.unpivot_predictions, f"{LOG_COLUMNS} population", [(*LOG[2], 50_000)] * 2, "prediction_log")
+    twice = [(*LOG[2], 50_000)] * 2
+    stacked = run(predictions.unpivot_predictions, f"{LOG_COLUMNS} population", twice, "prediction_log")
     expected = [("actual", 11.0, 5.5), ("lm", 4.0, 2.0), ("rf", None, None)]
     assert_rows(stacked.select("valuetype", "rate", "implied_cases"), expected)
 
