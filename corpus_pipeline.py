@@ -21,7 +21,7 @@ END_ID = 1
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's labelled documents; without any, all stay."""
+    """Drop what a classifier of the folder's labelled documents rejects. Without labels, all documents stay."""
     measured = with_statistics(spread(read_documents(spark, sf_dir).select("doc_id", "text")))
     return fit_quality_classifier(measured, read_labels(spark, sf_dir)).keep_accepted(spread(docs))
 

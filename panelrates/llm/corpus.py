@@ -49,7 +49,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, identity: Mapping[str, Colum
     grouped = verdicts.groupBy(*(F.col(name).alias(key) for name, key in zip(identity, keys)))
     fates = grouped.agg(F.bool_or("kept").alias("one_stays"), F.count("*").alias("n_rows"))
     exceptions = write_scratch(fates.where(~F.col("one_stays") | (F.col("n_rows") > 1)).drop("n_rows"), "exceptions")
-    wrapped = docs.select(F.struct("*").alias("row"), *(value.alias(key) for value, key in zip(identity.values(), keys)))
+    wrapped = docs.select(F.struct("*").alias("row"), *identity.values()).toDF("row", *keys)
     judged = Lookup.stored(exceptions, keys).attach_to(wrapped)
     kept = judged.where(F.col("one_stays").isNull())
     if not exceptions.where("one_stays").isEmpty():

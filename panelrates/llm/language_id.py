@@ -128,8 +128,8 @@ class LanguageModel:
 
     def _verdicts(self, texts: pa.Array) -> pa.StructArray:
         languages, length_classes, scores = self.nearest(texts)
-        rejected = languages < 0
-        rejected[~rejected] = 1 - scores[~rejected] > self.max_distances[languages[~rejected], length_classes[~rejected]]
+        rejected, placed = languages < 0, languages >= 0
+        rejected[placed] = 1 - scores[placed] > self.max_distances[languages[placed], length_classes[placed]]
         names = pa.array([UNDETERMINED, *self.languages]).take(languages + 1)
         return struct_of(lang_pred=names, score=scores, rejected=rejected)
 

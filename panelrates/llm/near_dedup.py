@@ -39,7 +39,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     texts = id_and_text(docs).withColumn("digest", _digest())
     sketched = apply_to_texts(partial(sketch, settings), "n_shingles bigint, signature array<bigint>", "text")
     # The share of a block that a text takes up.
-    weight = F.greatest(F.lit(1 / settings.block_rows), F.least(F.octet_length("text") / settings.block_bytes, F.lit(1)))
+    by_size = F.least(F.octet_length("text") / settings.block_bytes, F.lit(1))
+    weight = F.greatest(by_size, F.lit(1 / settings.block_rows))
     rows = texts.select("doc_id", "digest", weight.alias("weight"), sketched.alias("sketch"))
     rows = write_scratch(rows.select("doc_id", "digest", "weight", "sketch.*"), "sketches")
     nodes = write_scratch(_distinct_texts(rows), "nodes")
@@ -172,6 +173,6 @@ def _groups(nodes: DataFrame, components: DataFrame) -> DataFrame:
     grouped = joined.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     grouped = write_scratch(grouped.withColumn("component", F.coalesce("component", "node")), "grouped-texts")
     leaders = grouped.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader"))
-    leaders = leaders.select("component", F.col("leader.doc_id").alias("component_id"), F.col("leader.digest").alias("lead"))
+    leaders = leaders.select("component", "leader.doc_id", "leader.digest").toDF("component", "component_id", "lead")
     led = Lookup.computed(leaders, ["component"]).attach_to(grouped)
     return led.select("digest", "component_id", (F.col("digest") == F.col("lead")).alias("leads"))

@@ -34,8 +34,14 @@ class SecretRule:
     min_length: int = 1
 
 
+# A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
@@ -76,7 +82,7 @@ def candidate_texts(postings: DataFrame, queries: dict[int, Query]) -> DataFrame
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings: DataFrame | None = None) -> DataFrame:
-    """Add ``secrets``: structs of ``start``, ``rule``, ``end`` and ``kind``, by start and then in the order of the rules.
+    """Add ``secrets``: structs of ``start``, ``rule``, ``end`` and ``kind``, by start and then by rule.
 
     Positions are code points from 0, and ends are exclusive. Spans of different rules may overlap. A null or empty text
     has an empty array. Without stored ``postings`` of these documents, those that the rules need are made.

@@ -61,7 +61,10 @@ def count_statistics(texts: pa.Array) -> pa.StructArray:
         n_repeat_words=words.total(_in_repeated_window(own_words)),
         n_lines=lines.counts,
         n_dup_lines=lines.total(~first_seen(tuple_codes(lines.owners, lines.codes))),
-        **{name: over_words(pc.count_substring_regex(words.distinct, kind)) for name, kind in CHARACTER_CLASSES.items()},
+        **{
+            name: over_words(pc.count_substring_regex(words.distinct, characters))
+            for name, characters in CHARACTER_CLASSES.items()
+        },
     )
 
 

@@ -125,8 +125,9 @@ class TokenStore:
         last = F.col("start") + F.col("n_tokens") - 1
         cells = F.sequence(F.floor(F.col("start") / SHARD_TOKENS), F.floor(last / SHARD_TOKENS))
         shards = self.manifest().withColumn("cell", F.explode(cells))
-        asked = positions.select(F.col("position").cast("bigint"), F.floor(F.col("position") / SHARD_TOKENS).alias("cell"))
-        located = asked.join(shards, "cell").where(F.col("position").between(F.col("start"), last))
+        position = F.col("position").cast("bigint")
+        asked = positions.select(position, F.floor(position / SHARD_TOKENS).alias("cell"))
+        located = asked.join(shards, "cell").where(position.between(F.col("start"), last))
         by_shard = located.select("shard", "start", "position").hint("rebalance", "shard").sortWithinPartitions("shard")
         return map_batches(by_shard, partial(_read_positions, self._shards), "position bigint, token_id bigint")
 

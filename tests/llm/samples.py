@@ -2,11 +2,9 @@
 
 import random
 
-import duckdb
 import pyarrow.parquet as pq
 
 from panelrates.runtime import local_frame
-from tests.comparing import assert_rows
 
 ODD_TEXTS = [
     None,
@@ -57,12 +55,3 @@ def documents(spark, rows, *clashing):
 def table_rows(folder, name="documents"):
     """A stored table as dictionaries."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
-
-
-def assert_matches_corpus_sql(frame, sql, folder):
-    """The DataFrame has the columns and rows that the SQL gives over the folder's documents."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        result = connection.sql(sql)
-        assert frame.columns == result.columns
-        assert_rows(frame, result.fetchall())

@@ -9,9 +9,9 @@ import pytest
 from panelrates.llm import queries, queries_sql
 from panelrates.llm.exact_dedup import TextIndex, drop_exact_duplicates, exact_duplicates, plan_directory
 from panelrates.runtime import local_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.brute_force import sha256
-from tests.llm.samples import assert_matches_corpus_sql, documents, odd_rows, prose
+from tests.llm.samples import documents, odd_rows, prose
 
 SPACINGS = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", " a b", "\n\na b", "a b ", "A b", "a b", "ab"]
 ROWS = [
@@ -26,7 +26,11 @@ def _expected(rows):
     groups = defaultdict(list)
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
-    return [(i, ids[0], len(ids), place == 0, sha256(text)) for text, ids in groups.items() for place, i in enumerate(ids)]
+    return [
+        (doc_id, ids[0], len(ids), place == 0, sha256(text))
+        for text, ids in groups.items()
+        for place, doc_id in enumerate(ids)
+    ]
 
 
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them(spark):
@@ -66,4 +70,4 @@ def test_an_empty_table_gives_an_empty_result(spark):
 
 def test_the_query_matches_its_sql(spark, corpus_folder):
     groups = queries.exact_duplicate_groups(spark, corpus_folder)
-    assert_matches_corpus_sql(groups, queries_sql.EXACT_DUPLICATE_GROUPS, corpus_folder)
+    assert_matches_sql(groups, queries_sql.EXACT_DUPLICATE_GROUPS, corpus_folder)

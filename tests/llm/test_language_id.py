@@ -39,7 +39,8 @@ def model(training):
 
 def test_grams_are_those_of_each_lower_cased_word_with_its_edges():
     vectors, n_letters = count_grams(pa.array(["Ab, ab É7", "", "42"]))
-    grams = Counter(word[i : i + n] for word in (" ab ", " ab ", " é ") for n in (1, 2, 3) for i in range(len(word) - n + 1))
+    words = (" ab ", " ab ", " é ")
+    grams = Counter(word[i : i + n] for word in words for n in (1, 2, 3) for i in range(len(word) - n + 1))
     del grams[" "]
     assert sorted(vectors.weights) == sorted(grams.values())
     assert (list(np.diff(vectors.bounds)), list(n_letters)) == ([len(grams), 0, 0], [5, 0, 0])

@@ -16,9 +16,9 @@ from panelrates.llm.components import connected_components
 from panelrates.llm.minhash import MinHashSettings, plausible, shingle_sets, sketch
 from panelrates.llm.near_dedup import drop_near_duplicates, near_duplicates
 from panelrates.runtime import local_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.brute_force import component_minima, near_duplicate_groups, shingles_of
-from tests.llm.samples import assert_matches_corpus_sql, documents, odd_rows, prose
+from tests.llm.samples import documents, odd_rows, prose
 
 
 def _signatures(texts, size=1):
@@ -72,9 +72,9 @@ def test_groups_are_those_of_all_pairs_when_a_hot_bucket_spans_many_tiles(spark)
     draw = random.Random(2)
     hot = [_edited(prose(7, 120), draw.randrange(14), draw) for _ in range(150)]
     chain = [_numbered_words(range(start, start + 100)) for start in range(0, 200, 10)]
-    at_and_below_threshold = [_numbered_words(range(first, first + n)) for first, n in ((500, 101), (500, 81), (700, 101), (700, 80))]
+    borderline = [_numbered_words(range(*ends)) for ends in ((500, 601), (500, 581), (700, 801), (700, 780))]
     others = ["", None, " ", "one", "ONE", "Él va", "él va", "él  VA", *(prose(seed, 60) for seed in range(20, 40))]
-    texts = hot + chain + at_and_below_threshold + others
+    texts = hot + chain + borderline + others
     rows = list(zip(draw.sample(range(10**6), len(texts)), texts))
     docs = documents(spark, rows, "digest", "node", "weight", "signature", "kept")
 
@@ -97,4 +97,4 @@ def test_an_empty_table_gives_an_empty_result(spark):
 
 def test_the_query_matches_its_sql(spark, corpus_folder):
     groups = queries.near_duplicate_groups(spark, corpus_folder)
-    assert_matches_corpus_sql(groups, queries_sql.NEAR_DUPLICATE_GROUPS, corpus_folder)
+    assert_matches_sql(groups, queries_sql.NEAR_DUPLICATE_GROUPS, corpus_folder)

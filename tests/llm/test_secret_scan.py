@@ -64,11 +64,10 @@ def test_queries_of_known_patterns(pattern, query):
     assert trigram_query(pattern) == query
 
 
+COMBINATIONS = st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "{}(?:{}){{1,2}}", "(?i:{}){}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "ab", "abc", "cab", "é", ".", "[ab]", "[^a]", "[a-c]"]),
-    lambda parts: st.tuples(st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "{}(?:{}){{1,2}}", "(?i:{}){}"]), parts, parts).map(
-        lambda chosen: chosen[0].format(*chosen[1:])
-    ),
+    lambda parts: st.builds(str.format, COMBINATIONS, parts, parts),
     max_leaves=8,
 )
 
@@ -92,7 +91,8 @@ def test_only_texts_with_all_trigrams_are_candidates(spark):
 
 def test_spans_are_those_of_scanning_every_text_with_or_without_a_full_index(spark):
     draw = random.Random(5)
-    parts = ["token", "API_Key", "passwd", "ſecret", "=", ": ", " ", '"', "abcd", "12345678", "AKIA", "XYZ999", HEX, "😀İ"]
+    parts = ["token", "API_Key", "passwd", "ſecret", "=", ": ", " ", '"']
+    parts += ["abcd", "12345678", "AKIA", "XYZ999", HEX, "😀İ"]
     rows = [(i, "".join(draw.choices(parts, k=30))) for i in range(1000, 1300)]
     rows += [(1, "token=token: abcdefghi"), (2, f"é {HEX} " * 20_000)]
     docs = documents(spark, odd_rows() + rows, "rules", "row", "text_key", "secrets")
@@ -104,8 +104,8 @@ def test_spans_are_those_of_scanning_every_text_with_or_without_a_full_index(spa
 
 
 def test_well_known_formats_are_found(spark):
-    scanned = find_secrets(local_frame(spark, [(k, f"see {v} here") for k, v in EXAMPLES.items()], "kind string, text string"))
-    assert {row.kind: _spans(row) for row in scanned.collect()} == {k: [(k, 4, 4 + len(v))] for k, v in EXAMPLES.items()}
+    expected = {f"see {example} here": [(kind, 4, 4 + len(example))] for kind, example in EXAMPLES.items()}
+    assert {row.text: _spans(row) for row in find_secrets(documents(spark, enumerate(expected))).collect()} == expected
 
 
 def test_rules_without_any_trigram_need_no_index(spark):
