@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelrates.sources.files import delete_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -64,11 +66,12 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, but as a compressed table: computed only once, and read back column by column."""
+    """Like ``materialize``, but as a compressed table that is read by column and goes when the application ends."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     with releasing_shuffles(spark):
         rows.write.parquet(folder, compression="zstd")
+    delete_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,10 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# No web page, and checkpoints are released once no DataFrame needs them.
+_SETTINGS = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+
 
 def submitted_session() -> SparkSession:
     """The running session, or a new one as ``spark-submit`` or the site's defaults set it up, without a web page."""
-    builder = SparkSession.builder.appName("panelrates").config("spark.ui.enabled", False)
+    builder = SparkSession.builder.appName("panelrates").config(map=_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
@@ -17,7 +20,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", False)
+        .config(map=_SETTINGS)
         .config("spark.ui.showConsoleProgress", False)
         # Both add a cost to every query that is noticeable only on small tables.
         .config("spark.python.sql.dataFrameDebugging.enabled", False)

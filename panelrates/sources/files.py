@@ -52,6 +52,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def delete_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has just made deleted when the application ends."""
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, path = _locate(spark, source)
