@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from panelrates.llm.secret_scan import mask_secrets
 from panelrates.llm.statistics import with_statistics
 from panelrates.llm.tokenizing import WORD_BPE, tokenizer_file
 from panelrates.runtime import spread, write_scratch
+from panelrates.session import submitted_session
 
 END_ID = 1
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_scratch(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(submitted_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
