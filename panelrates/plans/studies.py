@@ -132,10 +132,10 @@ def penalty_sweep_study(lines: DataFrame, output: str, exclusions: Mapping[str,
 
 
 def train_and_save(
-    panel: DataFrame, patterns: DataFrame, output: str, settings: ForestSettings = ForestSettings()
+    panel: DataFrame, patterns: DataFrame, output: str, settings: ForestSettings = ForestSettings(), key: str = "row_id"
 ) -> None:
     """Fit both models on the whole panel, and save them as the next version of 'models'."""
-    models = RateModels.fit(model_rows(panel.select("row_id", *SOURCE_COLUMNS), patterns), settings)
+    models = RateModels.fit(model_rows(panel.select(key, *SOURCE_COLUMNS), patterns), settings)
     with stored_table(panel.sparkSession, output, "models").attempt() as folder:
         models.save(panel.sparkSession, folder)
 
