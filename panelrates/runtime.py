@@ -20,7 +20,11 @@ from panelrates.sources.files import delete_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as a write ends, not at some later garbage collection, and Python gets small batches.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Result = TypeVar("Result")
 
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")
     folder = tempfile.mkdtemp(prefix="panelrates-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -69,23 +73,23 @@ def write_scratch(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as a compressed table that is read by column and goes when the application ends."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    with releasing_shuffles(spark):
+    with frugally(spark):
         rows.write.parquet(folder, compression="zstd")
     delete_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files as soon as it ends, unless the session has its own setting for that."""
-    is_unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run a block's writes with little disk and memory. Settings that the session has of its own are respected."""
+    unset = [name for name in _FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager

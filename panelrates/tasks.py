@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -40,7 +41,8 @@ def apply_to_arrays(function: Callable[..., pa.Array], result_type: str, *column
     ship_library(SparkSession.active())
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        with _returning_memory():
+            return function(*arrays)
 
     return F.arrow_udf(apply, result_type)(*columns)
 
@@ -48,7 +50,12 @@ def apply_to_arrays(function: Callable[..., pa.Array], result_type: str, *column
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through ``function``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        with _returning_memory():
+            yield from function(batches)
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -59,3 +66,10 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
         return function(group)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Workers outlive their tasks, and would otherwise each keep the most that Arrow ever needed."""
+    yield
+    pa.default_memory_pool().release_unused()
