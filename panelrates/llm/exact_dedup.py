@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelrates.llm.arrays import slices
 from panelrates.llm.corpus import keep_rows, whole_text
 from panelrates.operators.joins import broadcast_if_small
-from panelrates.runtime import local_frame, releasing_shuffles, scratch_folder, write_scratch
+from panelrates.runtime import frugally, local_frame, scratch_folder, write_scratch
 from panelrates.tasks import Batches, apply_to_arrays, map_batches, map_groups
 
 BUCKET_BYTES = 16 * 2**20
@@ -115,7 +115,7 @@ class TextIndex:
         routed = map_batches(paged, partial(_route, directory), _PAGE_SCHEMA)
         entries = map_groups(routed, ["bucket", "page"], _own_page, _PAGE_SCHEMA)
         stored = entries.withColumns({"text_sha256": F.sha2("text", 256), "members": F.array_sort("members")})
-        with releasing_shuffles(docs.sparkSession):
+        with frugally(docs.sparkSession):
             stored.write.partitionBy("bucket").parquet(f"{folder}/buckets")
         saved = local_frame(docs.sparkSession, [(key_bits, directory.depths.tobytes())], "key_bits int, depths binary")
         saved.write.parquet(f"{folder}/directory")

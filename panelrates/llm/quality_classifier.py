@@ -10,13 +10,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.functions.arrays import matrix_of
 from panelrates.llm.corpus import with_quality
-from panelrates.llm.statistics import shares, with_statistics
-from panelrates.llm.tasks import sum_over_partitions
+from panelrates.llm.statistics import count_statistics, shares
+from panelrates.llm.tasks import apply_to_texts, sum_over_partitions
 from panelrates.runtime import write_scratch
 from panelrates.tasks import apply_to_arrays
 
@@ -25,6 +24,7 @@ _SCORE_STEP = 0.001
 _SCORE_RANGE = (-1.0, 2.0)
 # A statistic that hardly varies among the labelled rows must not make every new document look far away.
 _MIN_SPREAD = 0.05
+_N_INPUTS = 10
 
 
 @dataclass(frozen=True)
@@ -49,11 +49,10 @@ class FourierFeatures:
         """For the kernel with these widths along the input dimensions."""
         return cls(np.random.default_rng(seed).standard_normal((len(widths), frequencies)) / widths[:, None])
 
-    def of(self, points: pa.Array) -> np.ndarray:
-        """One row of features for each list of input values."""
-        dimensions, frequencies = self.projections.shape
-        angles = matrix_of(points, dimensions) @ self.projections
-        return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(frequencies)
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """One row of features for each row of input values."""
+        angles = points @ self.projections
+        return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
 
 @dataclass(frozen=True)
@@ -69,16 +68,16 @@ class QualityClassifier:
 
     def classify(self, measured: DataFrame) -> DataFrame:
         """Add ``score``, and ``predicted`` as 1 or 0, to rows with ``statistics``. Null and empty texts score alike."""
-        scored = measured.withColumn("score", apply_to_arrays(self._score, "double", F.array(*_inputs())))
+        scored = measured.withColumn("score", apply_to_arrays(self._score, "double", "statistics"))
         return scored.withColumn("predicted", (F.col("score") >= self.cutoff).cast("int"))
 
     def keep_accepted(self, docs: DataFrame) -> DataFrame:
         """The documents whose ``text`` is predicted to be good, with all their columns as they were."""
-        classified = self.classify(with_statistics(docs.select(F.struct("*").alias("row"), "text")))
-        return classified.where(F.col("predicted") == 1).select("row.*")
+        score = apply_to_texts(lambda texts: self._score(count_statistics(texts)), "double", "text")
+        return docs.where(score >= self.cutoff)
 
-    def _score(self, points: pa.Array) -> pa.Array:
-        ridge_scores = self.mean_label + self.features.of(points) @ self.weights
+    def _score(self, statistics: pa.StructArray) -> pa.Array:
+        ridge_scores = self.mean_label + self.features.of(_inputs(statistics)) @ self.weights
         return pa.array(np.interp(ridge_scores, self.ridge_scores, self.probabilities).clip(0, 1))
 
 
@@ -86,17 +85,18 @@ def fit_quality_classifier(
     measured: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()
 ) -> QualityClassifier:
     """Fit on all rows of ``measured`` (``doc_id``, ``statistics``) that have a label. Without any, all score 0.5."""
-    points = measured.select("doc_id", F.array(*_inputs()).alias("point"))
-    labelled = write_scratch(with_quality(points, labels).drop("doc_id"), "labelled")
-    spreads = [F.greatest(F.stddev_pop(F.col("point")[i]), F.lit(_MIN_SPREAD)) for i in range(len(_inputs()))]
-    mean_label, spreads = labelled.agg(F.avg("quality"), F.array(*spreads)).first()
-    features = FourierFeatures.draw(settings.bandwidth * np.array(spreads), settings.frequencies, settings.seed)
+    labelled = with_quality(measured.select("doc_id", "statistics"), labels)
+    labelled = write_scratch(labelled.drop("doc_id"), "labelled")
+    mean_label, n_rows = labelled.agg(F.avg("quality"), F.count("*")).first()
+    means, mean_squares = sum_over_partitions(labelled, _moments, (2, _N_INPUTS)) / max(n_rows, 1)
+    spreads = np.sqrt(np.maximum(mean_squares - means**2, _MIN_SPREAD**2))
+    features = FourierFeatures.draw(settings.bandwidth * spreads, settings.frequencies, settings.seed)
     width = 2 * settings.frequencies
     if mean_label is None:
         return QualityClassifier(features, 0.5, np.zeros(width), np.array([0.5]), np.array([0.5]), settings.cutoff)
 
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        design = features.of(batch["point"])
+        design = features.of(_inputs(batch["statistics"]))
         return np.column_stack([design.T @ design, design.T @ (batch["quality"].to_numpy() - mean_label)])
 
     sums = sum_over_partitions(labelled, normal_equations, (width, width + 1))
@@ -104,13 +104,13 @@ def fit_quality_classifier(
     inverse = np.linalg.pinv(sums[:, :-1] + settings.penalty * np.eye(width), hermitian=True)
     weights = inverse @ sums[:, -1]
 
-    def left_out_step(points: pa.Array, quality: pa.Array) -> pa.Array:
-        design = features.of(points)
+    def left_out_step(statistics: pa.Array, quality: pa.Array) -> pa.Array:
+        design = features.of(_inputs(statistics))
         leverage = ((design @ inverse) * design).sum(axis=1)
         residual = (quality.to_numpy() - mean_label - design @ weights) / (1 - leverage)
         return pa.array(np.rint(np.clip(quality.to_numpy() - residual, *_SCORE_RANGE) / _SCORE_STEP).astype(np.int32))
 
-    scored = labelled.select(apply_to_arrays(left_out_step, "int", "point", "quality").alias("step"), "quality")
+    scored = labelled.select(apply_to_arrays(left_out_step, "int", "statistics", "quality").alias("step"), "quality")
     counts = scored.groupBy("step").agg(F.sum("quality"), F.count("*")).toArrow().sort_by("step")
     steps, good, rows = (column.to_numpy() for column in counts.columns)
     return QualityClassifier(features, mean_label, weights, steps * _SCORE_STEP, isotonic(good, rows), settings.cutoff)
@@ -127,6 +127,11 @@ def isotonic(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(steps, total / count) for total, count, steps in pools])
 
 
-def _inputs() -> list[Column]:
+def _inputs(statistics: pa.StructArray) -> np.ndarray:
     # Square roots spread out the small shares, among which the line between good and bad texts usually runs.
-    return [F.log1p("statistics.n_words"), *(F.sqrt(share) for share in shares().values())]
+    return np.column_stack([np.log1p(statistics.field("n_words").to_numpy()), np.sqrt(shares(statistics))])
+
+
+def _moments(batch: pa.RecordBatch) -> np.ndarray:
+    inputs = _inputs(batch["statistics"])
+    return np.array([inputs.sum(axis=0), (inputs**2).sum(axis=0)])

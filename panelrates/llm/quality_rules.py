@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.functions.arrays import matrix_of
 from panelrates.llm.corpus import with_quality
 from panelrates.llm.isolation_forest import IsolationForest
 from panelrates.llm.statistics import shares
@@ -67,8 +66,8 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, settings: RuleSett
     passing = measured.select("doc_id", "statistics").where(~settings.base_failed())
     labelled = write_scratch(with_quality(passing, labels), "labelled")
     drawn = labelled.orderBy(F.xxhash64("doc_id", "statistics", F.lit(settings.seed))).limit(settings.max_fit_rows)
-    points, quality = drawn.select(_point(), "quality").toArrow().columns
-    forest = _grow_forest(matrix_of(points, len(shares())), quality.to_numpy() < 0.5, settings)
+    statistics, quality = drawn.select("statistics", "quality").toArrow().columns
+    forest = _grow_forest(shares(statistics.combine_chunks()), quality.to_numpy() < 0.5, settings)
 
     scored = labelled.select(F.ceil(_anomaly_score(forest) * THRESHOLD_STEPS).alias("step"), "quality")
     counts = scored.groupBy("step").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
@@ -98,10 +97,5 @@ def _grow_forest(points: np.ndarray, is_bad: np.ndarray, settings: RuleSettings)
     return IsolationForest.grow(np.vstack([good, bad]), odds, settings.trees, settings.rows_per_tree, settings.seed)
 
 
-def _point() -> Column:
-    return F.array(*shares().values())
-
-
 def _anomaly_score(forest: IsolationForest) -> Column:
-    width = len(shares())
-    return apply_to_arrays(lambda points: pa.array(forest.anomaly_scores(matrix_of(points, width))), "double", _point())
+    return apply_to_arrays(lambda counts: pa.array(forest.anomaly_scores(shares(counts))), "double", "statistics")

@@ -6,8 +6,7 @@ A word is a run of characters other than ASCII white space, and characters are c
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from panelrates.functions.arrays import struct_of
 from panelrates.llm.arrays import Parts, first_seen, tuple_codes
@@ -77,18 +76,17 @@ def _in_repeated_window(own_words: np.ndarray) -> np.ndarray:
     return covered
 
 
-def shares() -> dict[str, Column]:
-    """The ``statistics`` as ratios that do not depend on the length of the text."""
-    counts = F.col("statistics")
-    words, chars = counts.n_words + _PRIOR_WORDS, counts.word_chars + _PRIOR_WORDS * _PRIOR_WORD_CHARS
-    return {
-        "log_word_length": F.log(chars / words),
-        "symbols": counts.n_symbols / chars,
-        "exclamations": counts.n_exclamations / chars,
-        "capitals": counts.n_capitals / chars,
-        "non_letters": counts.n_non_letters / chars,
-        "reused_words": (counts.n_words - counts.n_distinct_words) / words,
-        "stutters": counts.n_stutters / words,
-        "repeat_words": counts.n_repeat_words / words,
-        "dup_lines": counts.n_dup_lines / (counts.n_lines + 1),
-    }
+def shares(statistics: pa.StructArray) -> np.ndarray:
+    """One row per text with its statistics as ratios, which do not depend on its length."""
+    counts = {name: statistics.field(name).to_numpy() for name in STATISTICS}
+    words, chars = counts["n_words"] + _PRIOR_WORDS, counts["word_chars"] + _PRIOR_WORDS * _PRIOR_WORD_CHARS
+    return np.column_stack(
+        [
+            np.log(chars / words),
+            *(counts[name] / chars for name in CHARACTER_CLASSES),
+            (counts["n_words"] - counts["n_distinct_words"]) / words,
+            counts["n_stutters"] / words,
+            counts["n_repeat_words"] / words,
+            counts["n_dup_lines"] / (counts["n_lines"] + 1),
+        ]
+    )
