@@ -20,8 +20,8 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The ``text`` column, with null as empty."""
-    return F.coalesce("text", F.lit(""))
+    """The ``text`` column, with null as empty and bytes that are not UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def apply_to_texts(
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
 
-    return apply_to_arrays(by_slices, result_type, text)
+    return apply_to_arrays(by_slices, result_type, F.make_valid_utf8(text))
 
 
 def sum_over_partitions(

@@ -53,6 +53,12 @@ def test_statistics_worked_by_hand():
     assert list(counted.values()) == [9, 11, 5, 1, 6, 3, 1, 1, 2, 2, 3]
 
 
+def test_a_byte_that_is_not_utf_8_counts_as_one_character(spark):
+    # Deliberately corrupted text, made up for the test.
+    measured = with_statistics(spark.sql("SELECT CAST(X'61FF622063' AS STRING) AS text"))
+    assert_rows(measured.select("statistics.n_words", "statistics.word_chars"), [(2, 4)])
+
+
 def test_an_outlier_has_shorter_paths_than_all_other_points():
     points = np.vstack([np.random.default_rng(1).normal(size=(300, 3)), [[9, 0, -9]]])
     scores = IsolationForest.grow(points, np.ones(3), trees=50, points_per_tree=128, seed=1).anomaly_scores(points)
@@ -95,7 +101,7 @@ def test_an_empty_table_gives_empty_results(spark, labels):
 
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, widths = np.random.default_rng(2).normal(size=(20, 3)), np.array([1.0, 2.0, 4.0])
-    features = FourierFeatures.draw(widths, frequencies=20_000, seed=1).of(pa.array(points.tolist()))
+    features = FourierFeatures.draw(widths, frequencies=20_000, seed=1).of(points)
     distances = (((points[:, None] - points) / widths) ** 2).sum(axis=2)
     assert features @ features.T == pytest.approx(np.exp(-distances / 2), abs=0.03)
 
