@@ -15,8 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
-from panelrates.functions.arrays import list_runs, struct_of
+from panelrates.functions.arrays import list_runs
 from panelrates.llm.arrays import binary_runs, boundaries, flat_bytes, slices
 from panelrates.llm.corpus import id_and_text
 from panelrates.llm.tasks import apply_to_texts
@@ -60,7 +61,10 @@ def word_table(split: DataFrame, definition: Broadcast) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, common_word_bytes: int = COMMON_WORD_BYTES) -> DataFrame:
-    """``doc_id`` and the binary ``ids`` of every row, with no special tokens added. Null and empty texts have none."""
+    """Every row's ``doc_id`` and ``ids``, with no special tokens added, and the same ids as binary ``id_bytes``.
+
+    Null and empty texts have no ids.
+    """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     split = split_words(docs, definition.value)
     table = write_scratch(word_table(split, definition), "word-table")
@@ -74,33 +78,29 @@ def encode_documents(docs: DataFrame, tokenizer: str, common_word_bytes: int = C
     outlines = map_batches(split, partial(_outlines, common), f"{_DOCUMENT_SCHEMA}, slots binary")
     same_document = [outlines[name].eqNullSafe(rare[name]) for name in _DOCUMENT]
     parts = outlines.join(rare.hint("merge"), same_document, "left").select(outlines["doc_id"], "slots", "rare_ids")
-    return map_batches(parts, partial(_fill_outlines, common), "doc_id bigint, ids binary")
+    return map_batches(parts, partial(_fill_outlines, common), "doc_id bigint, ids array<int>, id_bytes binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add the ``text`` of each row's binary ``ids``. Special tokens stay, unknown ids are skipped, and null is empty.
+    """Replace the array ``ids`` by its ``text``. Special tokens stay, unknown ids are skipped, and null is empty.
 
-    Every id becomes a row and is joined with its piece. The vocabulary is broadcast, so the rows of a document stay
-    together and in order, and are put back together without a shuffle.
+    Each distinct id of a document becomes a row and is joined with its piece. The vocabulary is broadcast, so those
+    rows stay together, and the pieces are put in the order of the ids without a shuffle.
     """
-    spark, encoded = encoded.sparkSession, encoded.drop("text")
-    definition = share_tokenizer(spark, tokenizer)
-    vocabulary = Tokenizer.from_str(definition.value).get_vocab()
-    ids = binary_runs(np.array(list(vocabulary.values()), TOKEN_ID), np.arange(len(vocabulary) + 1))
-    pieces = spark.createDataFrame(pa.table({"id": ids, "piece": list(vocabulary)}))
-
-    width = TOKEN_ID.itemsize
-    first_bytes = F.sequence(F.lit(1), F.greatest(F.length("ids"), F.lit(1)), F.lit(width))
-    tokens = encoded.select(F.struct("*").alias("row"), "ids", F.explode_outer(first_bytes).alias("first")).select(
-        F.when(F.col("first") == 1, F.col("row")).alias("row"), F.substring("ids", F.col("first"), width).alias("id")
-    )
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select("row", "piece")
-    return map_batches(joined, partial(_assemble_texts, definition), f"{encoded.schema.toDDL()}, text string")
+    loaded = Tokenizer.from_file(tokenizer)
+    vocabulary = loaded.get_vocab()
+    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    rows = encoded.drop("text").select(F.struct("*").alias("row"), F.posexplode_outer(F.array_distinct("ids")))
+    tokens = rows.select(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row")).alias("row"), F.col("col").alias("id"))
+    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+    schema = encoded.drop("text", "ids").withColumn("text", F.lit("")).schema.toNullable().toDDL()
+    return map_batches(joined, partial(_assemble_texts, loaded.decoder), schema)
 
 
 def _commonest(table: DataFrame, max_bytes: int) -> _CommonWords:
     """The most frequent short words, as many classes of frequency as measure at most ``max_bytes`` with their ids."""
-    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).withColumn("class", F.floor(8 * F.log2("count")))
+    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    short = short.withColumn("class", F.floor(8 * F.log2("count")))
     sizes = short.groupBy("class").agg(F.sum(F.octet_length("word") + F.length("ids") + 8)).toArrow().sort_by("class")
     classes, class_bytes = (column.to_numpy()[::-1] for column in sizes.columns)
     chosen = short.where(F.col("class").isin(classes[np.cumsum(class_bytes) <= max_bytes].tolist()))
@@ -147,32 +147,33 @@ def _fill_outlines(common: Broadcast, batches: Batches) -> Batches:
             slots, word_bounds = _unpack_slots(batch["slots"][rows])
             rare_ids = batch["rare_ids"][rows].flatten()
             slots[slots == 0] = len(common.value.ids) + 1 + np.arange(len(rare_ids))
-            ids, id_bounds = flat_bytes(pa.concat_arrays([common.value.ids, rare_ids]).take(slots - 1))
-            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": binary_runs(ids, id_bounds[word_bounds])})
+            id_bytes, id_bounds = flat_bytes(pa.concat_arrays([common.value.ids, rare_ids]).take(slots - 1))
+            bounds = id_bounds[word_bounds]
+            ids = list_runs(id_bytes.view(TOKEN_ID).astype(np.int32), bounds // TOKEN_ID.itemsize)
+            encoded = {"doc_id": batch["doc_id"][rows], "ids": ids, "id_bytes": binary_runs(id_bytes, bounds)}
+            yield pa.record_batch(encoded)
 
 
-def _assemble_texts(definition: Broadcast, batches: Batches) -> Batches:
-    """Gather pieces until a slice is full, and finish the documents that ended. A non-null ``row`` starts one."""
-    tokenizer = encoder_for(definition.value).tokenizer
-    pending, n_pending = [], 0
+def _assemble_texts(decoder: Decoder | None, batches: Batches) -> Batches:
+    """Finish the documents that end in each batch. A non-null ``row`` starts a document."""
+    pending = []
     for batch in batches:
-        n_pending += len(batch)
-        if n_pending < _SLICE_ITEMS or batch["row"].null_count == len(batch):
-            pending.append(batch)
-            continue
-        last_start = pc.indices_nonzero(batch["row"].is_valid())[-1].as_py()
-        yield _texts(tokenizer, pa.concat_batches([*pending, batch[:last_start]]))
-        pending, n_pending = [batch[last_start:]], 0
+        starts = pc.indices_nonzero(batch["row"].is_valid())
+        if len(starts):
+            last_start = starts[-1].as_py()
+            yield from _texts(decoder, pa.concat_batches([*pending, batch[:last_start]]))
+            pending, batch = [], batch[last_start:]
+        pending.append(batch)
     if pending:
-        yield _texts(tokenizer, pa.concat_batches(pending))
-
-
-def _texts(tokenizer: Tokenizer, tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
-    known_before = boundaries(tokens["piece"].is_valid().to_numpy(zero_copy_only=False))
-    pieces = list_runs(tokens["piece"].drop_null(), known_before[np.append(starts, len(tokens))])
-    if tokenizer.decoder is None:
-        texts = pc.binary_join(pieces, " ")
-    else:
-        texts = pa.array(map(tokenizer.decoder.decode, pieces.to_pylist()), pa.string())
-    return pa.RecordBatch.from_struct_array(tokens["row"].take(starts)).append_column("text", texts)
+        yield from _texts(decoder, pa.concat_batches(pending))
+
+
+def _texts(decoder: Decoder | None, joined: pa.RecordBatch) -> Batches:
+    documents = pa.RecordBatch.from_struct_array(joined["row"].drop_null())
+    lengths = documents["ids"].value_lengths().fill_null(0).to_numpy()
+    for rows in slices(lengths, _SLICE_ITEMS):
+        in_order = joined["piece"].take(pc.index_in(documents["ids"][rows].flatten(), value_set=joined["id"]))
+        known_before = boundaries(in_order.is_valid().to_numpy(zero_copy_only=False))
+        pieces = list_runs(in_order.drop_null(), known_before[boundaries(lengths[rows])])
+        texts = pa.array(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
+        yield documents[rows].append_column("text", texts).drop_columns("ids")

@@ -40,8 +40,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = tokenizer_file(WORD_BPE)
     return decode_documents(encode_documents(_texts(spark, folder), tokenizer), tokenizer).select(
         "doc_id",
-        (F.length("ids") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
+        (F.length("id_bytes") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

@@ -65,7 +65,8 @@ def test_a_tokenizer_with_unknown_cuts_gets_whole_texts_without_truncation(spark
 def test_the_word_table_has_each_word_once(spark):
     definition = share_tokenizer(spark, tokenizer_file(WORD_BPE))
     table = word_table(split_words(documents(spark, [(1, "to be, or"), (2, "to\tbe")]), definition.value), definition)
-    assert_rows(table, [(word, n, packed(ids_of(WORD_BPE, word))) for word, n in {"to": 2, "be": 2, ",": 1, "or": 1}.items()])
+    counts = {"to": 2, "be": 2, ",": 1, "or": 1}
+    assert_rows(table, [(word, count, packed(ids_of(WORD_BPE, word))) for word, count in counts.items()])
 
 
 @pytest.mark.parametrize(("name", "common_word_bytes"), [(WORD_BPE, 50_000), (BYTE_BPE, 0)])
@@ -79,12 +80,13 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, name, common_word_b
 
 
 def test_decoding_joins_without_a_shuffle_and_skips_unknown_ids(spark):
-    rows = [(packed([64, 99_999, 65]), "kept", "old"), (None, None, "old"), (packed([99_999]), "", None)]
-    encoded = local_frame(spark, rows, "ids binary, row string, text string")
+    rows = [([64, 99_999, 65, 64], "kept", "old"), (None, None, "old"), ([None, 99_999], "", None)]
+    rows.append((list(range(25_000)), "spans several batches", None))
+    encoded = local_frame(spark, rows, "ids array<int>, row string, text string")
     decoded = decode_documents(encoded, tokenizer_file(BYTE_BPE))
     assert "BroadcastHashJoin" in physical_plan(decoded)
     assert "Exchange" not in physical_plan(decoded).replace("BroadcastExchange", "")
-    assert_rows(decoded.drop("ids"), [("kept", "ab"), (None, ""), ("", "")])
+    assert_rows(decoded, [("kept", "aba"), (None, ""), ("", ""), (rows[3][1], tokenizer(BYTE_BPE).decode(rows[3][0]))])
 
 
 def test_the_round_trip_query(spark, corpus_folder):
@@ -120,14 +122,14 @@ def store(spark, stored_rows, tmp_path_factory):
 def test_a_store_holds_every_row_without_gaps_in_order_of_id(store, stored_rows):
     read = sorted(store.documents().collect(), key=lambda row: row.start)
     assert store.manifest().count() > 8
-    assert [row.doc_id for row in read] == sorted((row[0] for row in stored_rows), key=lambda i: (i is not None, i or 0))
+    assert [row.doc_id for row in read] == [None, None, *sorted(i for i, _ in stored_rows if i is not None)]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
     expected = [(doc_id, packed([*ids_of(BYTE_BPE, text), 0])) for doc_id, text in stored_rows]
     assert_rows(store.documents().select("doc_id", "ids"), expected)
 
 
 def test_single_tokens_are_read_by_position_from_files_smaller_than_plain_ids(spark, store):
-    stream = np.frombuffer(b"".join(row.ids for row in sorted(store.documents().collect(), key=lambda r: r.start)), "<u4")
+    stream = np.frombuffer(b"".join(row.ids for row in store.documents().orderBy("start").collect()), "<u4")
     inside = [0, 0, len(stream) - 1, *range(1, len(stream), 997)]
     positions = local_frame(spark, [(i,) for i in [*inside, -1, len(stream), None]], "position bigint")
     assert_rows(store.tokens_at(positions), [(i, int(stream[i])) for i in inside])
