@@ -73,19 +73,24 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return np.split(shingles[distinct], np.searchsorted(owners[distinct], np.arange(1, len(texts))))
 
 
-def sketch(settings: MinHashSettings, texts: pa.Array) -> pa.StructArray:
-    """Each text's exact ``n_shingles``, and its ``signature`` as one integer per band. Only A to Z are lower-cased."""
+def shingle_hashes(size: int, texts: pa.Array) -> pa.ListArray:
+    """For each text, a 64-bit hash of each of its distinct shingles. Only A to Z are lower-cased."""
     words = Parts.words(pc.ascii_lower(texts))
-    owners, columns = _windows(words, settings.shingle_words)
+    owners, columns = _windows(words, size)
     distinct = np.flatnonzero(first_seen(tuple_codes(owners, *columns)))
-    n_shingles = np.bincount(owners[distinct], minlength=len(texts))
-
     word_hashes = np.fromiter(map(xxh3_64_intdigest, ["", *words.distinct.to_numpy(False)]), np.uint64)
     hashes = np.zeros(len(distinct), np.uint64)
     for column in columns:
         hashes = mixed(hashes + word_hashes[column[distinct]])
+    return list_runs(hashes.view(np.int64), boundaries(np.bincount(owners[distinct], minlength=len(texts))))
+
+
+def sketch(settings: MinHashSettings, texts: pa.Array) -> pa.StructArray:
+    """Each text's exact ``n_shingles``, and its ``signature`` as one integer per band."""
+    shingles = shingle_hashes(settings.shingle_words, texts)
+    n_shingles = shingles.value_lengths().to_numpy().astype(np.int64)
     # Multiplying by an odd number permutes the odd numbers.
-    hashes = hashes.astype(np.uint32) | 1
+    hashes = shingles.values.to_numpy().astype(np.uint32) | 1
     multipliers = np.random.default_rng(settings.seed).integers(2**32, size=settings.bands * HASHES_PER_BAND) | 1
     starts, permuted = boundaries(n_shingles)[:-1][n_shingles > 0], np.empty_like(hashes)
     minima = [np.minimum.reduceat(np.multiply(hashes, factor, permuted), starts) for factor in multipliers.tolist()]

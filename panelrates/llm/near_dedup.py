@@ -7,7 +7,8 @@ are verified on their full shingle sets, so no link is false.
 A bucket may hold a large share of the corpus, and its pairs are never listed. First every member is compared with the
 bucket's pivot only, which connects nearly all near copies. Then the members outside the bucket's largest component are
 compared with those of all other components, which finds every remaining link that could join two groups. Both steps
-work in tiles of bounded size, and neither caps a bucket.
+work in tiles of bounded size, and neither caps a bucket. A bucket may also be crowded by texts that only share a
+passage. Those are spared each other's comparison where their unique shingles prove that no two of them can be linked.
 """
 
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from panelrates.functions.arrays import matrix_of
 from panelrates.llm.components import connected_components
 from panelrates.llm.corpus import id_and_text, keep_rows, whole_text
-from panelrates.llm.minhash import MinHashSettings, plausible, shingle_sets, sketch
+from panelrates.llm.minhash import MinHashSettings, plausible, shingle_hashes, shingle_sets, sketch
 from panelrates.llm.tasks import apply_to_texts
 from panelrates.operators.joins import Lookup
 from panelrates.runtime import write_scratch
@@ -46,11 +47,11 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     nodes = write_scratch(_distinct_texts(rows), "nodes")
     members = write_scratch(_bucket_members(nodes), "bucket-members")
     candidates = Lookup.computed(nodes.join(members, "node", "left_semi").select("digest", "node"), ["digest"])
-    candidate_texts = candidates.attach_to(texts, "inner").select("node", "text").distinct()
-    links_in = partial(_links, nodes, write_scratch(candidate_texts, "candidate-texts"), settings)
+    texts = write_scratch(candidates.attach_to(texts, "inner").select("node", "text").distinct(), "candidate-texts")
+    links_in, aloof = partial(_links, nodes, texts, settings), _aloof_nodes(members, texts, settings)
 
     components = connected_components(links_in(_pivot_cells(members)))
-    components = connected_components(components.union(links_in(_mixed_cells(members, components))))
+    components = connected_components(components.union(links_in(_mixed_cells(members, components, aloof))))
 
     grouped = Lookup.computed(_groups(nodes, components), ["digest"]).attach_to(rows.drop("weight", "signature"))
     is_alone = F.col("leads").isNull()
@@ -94,16 +95,39 @@ def _pivot_cells(members: DataFrame) -> DataFrame:
     return cells.withColumns({"band": F.lit(0), "component": F.col("node"), "probes": F.col("node") == F.col("cell")})
 
 
-def _mixed_cells(members: DataFrame, components: DataFrame) -> DataFrame:
-    """One cell for each bucket in which, pivot aside, components still meet. All but the largest one probe."""
+def _aloof_nodes(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Lookup:
+    """The members of crowded buckets with so many shingles of their own that no two of them can be linked.
+
+    Such a text would miss the threshold even against one that has all its other shingles and as many own ones.
+    """
+    crowded = members.where(F.col("size") > settings.block_rows).select("node").distinct()
+    hashes = apply_to_texts(partial(shingle_hashes, settings.shingle_words), "array<bigint>", "text")
+    hashed = texts.join(crowded, "node").select("node", hashes.alias("hashes"))
+    shingles = hashed.withColumn("n_all", F.size("hashes")).withColumn("shingle", F.explode_outer("hashes"))
+    holders = shingles.groupBy("shingle").agg(F.count("*"), F.min("node"), F.min("n_all"))
+    own = holders.toDF("shingle", "n_holders", "node", "n_all").where(F.col("n_holders") == 1)
+    n_all, n_own = F.min("n_all"), F.count("*")
+    is_aloof = 100 * (n_all - n_own) < settings.min_percent * (n_all + n_own)
+    return Lookup.computed(own.groupBy("node").agg(is_aloof.alias("aloof")).where("aloof"), ["node"])
+
+
+def _mixed_cells(members: DataFrame, components: DataFrame, aloof: Lookup) -> DataFrame:
+    """One cell for each bucket in which, pivot aside, components could still be linked.
+
+    Neither the largest component nor the aloof nodes need comparing among themselves. The more numerous of the two only
+    answer, and all other members probe.
+    """
     rest = members.where((F.col("size") > 2) & (F.col("node") != F.col("pivot"))).join(components, "node", "left")
-    component = F.coalesce("component", "node").alias("component")
-    rest = rest.select(F.col("bucket").alias("cell"), "node", "weight", "band", component)
-    shares = rest.groupBy("cell", "component").count().groupBy("cell")
-    largest = F.max_by("component", F.struct("count", "component"))
-    mixed = shares.agg(F.when(F.count("*") > 1, largest).alias("largest")).dropna()
-    cells = Lookup.computed(mixed, ["cell"]).attach_to(rest, "inner")
-    return cells.withColumn("probes", F.col("component") != F.col("largest")).drop("largest")
+    rest = aloof.attach_to(rest).withColumn("component", F.coalesce("component", "node")).fillna({"aloof": False})
+    rest = rest.select(F.col("bucket").alias("cell"), "node", "weight", "band", "component", "aloof")
+    shares = rest.groupBy("cell", "component").agg(F.count("*").alias("n"), F.count_if("aloof").alias("n_aloof"))
+    summary = shares.groupBy("cell").agg(
+        ((F.count("*") > 1) & (F.sum("n_aloof") < F.sum("n"))).alias("is_open"),
+        F.when(F.max("n") >= F.sum("n_aloof"), F.max_by("component", F.struct("n", "component"))).alias("largest"),
+    )
+    cells = Lookup.computed(summary.where("is_open").drop("is_open"), ["cell"]).attach_to(rest, "inner")
+    probes = F.coalesce(F.col("component") != F.col("largest"), ~F.col("aloof"))
+    return cells.withColumn("probes", probes).drop("largest", "aloof")
 
 
 def _links(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings, cells: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelrates.functions.arrays import matrix_of
-from panelrates.llm import queries, queries_sql
+from panelrates.llm import near_dedup, queries, queries_sql
 from panelrates.llm.components import connected_components
 from panelrates.llm.minhash import MinHashSettings, plausible, shingle_sets, sketch
 from panelrates.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -84,6 +84,19 @@ def test_groups_are_those_of_all_pairs_when_a_hot_bucket_spans_many_tiles(spark)
     assert_rows(found.drop("digest"), [(*row, row[0] == row[2]) for row in expected])
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    passage = _numbered_words(range(100))
+    # Each is linked with the bare passage if it adds 24 words at most, but no two of them are linked.
+    rows = [(i, f"{passage} {_numbered_words(range(100 * i, 100 * i + 15 + i % 20))}") for i in range(1, 200)]
+    rows.append((200, passage))
+    find_cells, cells = near_dedup._mixed_cells, []
+    monkeypatch.setattr(near_dedup, "_mixed_cells", lambda *given: cells.append(find_cells(*given)) or cells[-1])
+
+    found = near_duplicates(documents(spark, rows), MinHashSettings(shingle_words=2, block_rows=8))
+    assert_rows(found.drop("kept", "digest"), near_duplicate_groups(rows, 2))
+    assert cells[0].where("probes").select("node").distinct().count() <= 1
+
+
 def test_of_odd_rows_one_of_each_group_stays_and_so_do_all_without_words(spark):
     long_copy, same_id = (103, f"{prose(0, 200_000)} more"), (101, f"{prose(1, 80)} more")
     kept = drop_near_duplicates(documents(spark, [*odd_rows(), long_copy, same_id], "digest", "row"))
