@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelrates.sources.files import delete_at_exit
+from panelrates.sources.files import delete, delete_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
@@ -28,6 +29,8 @@ _FRUGAL_SETTINGS = {
 
 Result = TypeVar("Result")
 
+_short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -51,7 +54,22 @@ def _temporary_folder(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _short_lived_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that a block makes as soon as it ends. Only ``materialize`` outlasts it."""
+    folders = []
+    outer = _short_lived_folders.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(outer)
+        for folder in folders:
+            delete(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -52,6 +52,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application has made."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def delete_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application has just made deleted when the application ends."""
     file_system, path = _locate(spark, folder)

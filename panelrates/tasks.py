@@ -1,6 +1,7 @@
 """Running vectorised Python on the executors."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import ColumnOrName
-from panelrates.runtime import scratch_folder
+from panelrates.runtime import shared_folder
 from panelrates.sources.files import write_bytes
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,7 +31,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, package.name)}.zip"
+    path = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)

@@ -5,7 +5,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from panelrates.runtime import CHECKPOINT_SETTING, concurrently, materialize, shared_folder
+from panelrates.runtime import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    materialize,
+    shared_folder,
+    short_lived_scratch,
+    write_scratch,
+)
+from panelrates.sources.files import list_names
 
 
 def _cluster_session(settings):
@@ -33,3 +41,12 @@ def test_concurrent_jobs_can_be_cancelled_with_the_callers_group(spark):
     groups = concurrently(spark, [lambda: context.getLocalProperty("spark.jobGroup.id")] * 3)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert groups == ["nightly"] * 3
+
+
+def test_a_block_deletes_the_scratch_tables_that_it_made_and_no_others(spark):
+    earlier = write_scratch(spark.range(2), "earlier")
+    settings = spark.conf.getAll
+    with short_lived_scratch(spark):
+        kept = materialize(write_scratch(spark.range(3), "short-lived"))
+    assert not any(name.startswith("short-lived") for name in list_names(spark, shared_folder(spark)))
+    assert (earlier.count(), kept.count(), spark.conf.getAll) == (2, 3, settings)
