@@ -1,12 +1,12 @@
 """The document and label tables, and what several operators do with them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrates.operators.joins import Lookup
-from panelrates.runtime import write_scratch
+from panelrates.runtime import materialize, short_lived_scratch
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,16 +39,17 @@ def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels.groupBy("doc_id").agg(F.avg("quality").alias("quality")).dropna(), "doc_id")
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame, identity: Mapping[str, Column]) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts``, which has one row for each, marks as ``kept``.
+def keep_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], identity: Mapping[str, Column]) -> DataFrame:
+    """The rows of ``docs`` that ``judge``, which returns a verdict for each, marks as ``kept``.
 
     ``identity`` maps columns of the verdicts to their values in ``docs``. Of rows that agree in all of them, at most
     one stays. Only the exceptions are joined, so texts are not shuffled while the exceptions fit a broadcast.
     """
     keys = [f"identity_{name}" for name in identity]
-    grouped = verdicts.groupBy(*(F.col(name).alias(key) for name, key in zip(identity, keys)))
-    fates = grouped.agg(F.bool_or("kept").alias("one_stays"), F.count("*").alias("n_rows"))
-    exceptions = write_scratch(fates.where(~F.col("one_stays") | (F.col("n_rows") > 1)).drop("n_rows"), "exceptions")
+    with short_lived_scratch(docs.sparkSession):
+        grouped = judge(docs).groupBy(*(F.col(name).alias(key) for name, key in zip(identity, keys)))
+        fates = grouped.agg(F.bool_or("kept").alias("one_stays"), F.count("*").alias("n_rows"))
+        exceptions = materialize(fates.where(~F.col("one_stays") | (F.col("n_rows") > 1)).drop("n_rows"))
     wrapped = docs.select(F.struct("*").alias("row"), *identity.values()).toDF("row", *keys)
     judged = Lookup.stored(exceptions, keys).attach_to(wrapped)
     kept = judged.where(F.col("one_stays").isNull())

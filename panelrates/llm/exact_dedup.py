@@ -171,7 +171,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
     identity = {"doc_id": F.col("doc_id"), "text_sha256": F.sha2(normalised_text(), 256)}
-    return keep_rows(docs, exact_duplicates(docs), identity)
+    return keep_rows(docs, exact_duplicates, identity)
 
 
 def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:

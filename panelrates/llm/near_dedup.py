@@ -66,7 +66,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row of each group, with all its columns. Rows that repeat both id and text count as one."""
-    return keep_rows(docs, near_duplicates(docs, settings), {"doc_id": F.col("doc_id"), "digest": _digest()})
+    identity = {"doc_id": F.col("doc_id"), "digest": _digest()}
+    return keep_rows(docs, partial(near_duplicates, settings=settings), identity)
 
 
 def _digest() -> Column:

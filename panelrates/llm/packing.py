@@ -91,7 +91,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000, excha
         placed = write_scratch(repacked, "placed")
     placed = reduce(DataFrame.unionByName, settled, placed)
 
-    located = stored.join(placed.select("row", "sequence_id", "offset"), "row")
+    # There is a place for every piece, so they are never broadcast, however small their files look to Spark.
+    located = stored.join(placed.select("row", "sequence_id", "offset").hint("merge"), "row")
     return Packing(located.select("piece.*", "sequence_id", "offset"), _certificates(placed))
 
 
