@@ -6,7 +6,8 @@ takes all hot keys out of the shuffle; only the occurrences of the other words a
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,15 @@ from panelrates.functions.arrays import list_runs
 from panelrates.llm.arrays import binary_runs, boundaries, flat_bytes, slices
 from panelrates.llm.corpus import id_and_text
 from panelrates.llm.tasks import apply_to_texts
-from panelrates.llm.tokenizing import TOKEN_ID, encoder_for, share_tokenizer, word_separator
+from panelrates.llm.tokenizing import TOKEN_ID, encoder_for, share_tokenizer, words_of
 from panelrates.runtime import write_scratch
 from panelrates.tasks import Batches, map_batches
 
 COMMON_WORD_BYTES = 10 * 2**20
 _LONGEST_COMMON_WORD = 256
 _SLICE_ITEMS = 2**19
+# A row costs far more than a join, so each row of the decoding join has several ids.
+_IDS_PER_ROW = 8
 # Rows are told apart by their id and a hash of their text, so that ids may be null or repeated.
 _DOCUMENT = ["doc_id", "text_hash"]
 _DOCUMENT_SCHEMA = "doc_id bigint, text_hash bigint"
@@ -41,15 +44,18 @@ class _CommonWords:
     ids: pa.Array
 
     def slots(self, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy() + 1
+        encoded = pc.dictionary_encode(words)
+        distinct = map(self._slot_of.get, encoded.dictionary.to_numpy(zero_copy_only=False), repeat(0))
+        return np.fromiter(distinct, np.int32)[encoded.indices.to_numpy()]
+
+    @cached_property
+    def _slot_of(self) -> dict[str, int]:
+        return dict(zip(self.words.to_numpy(zero_copy_only=False), count(1)))
 
 
 def split_words(docs: DataFrame, definition: str) -> DataFrame:
     """Each document's ``words``, which the tokenizer with this definition encodes independently of each other."""
-    separator = word_separator(definition)
-    if separator is None:
-        raise ValueError("Where this tokenizer ends a word is not known; use tokenizing.token_ids instead")
-    words = F.split("text", separator).alias("words")
+    words = words_of("text", definition).alias("words")
     return id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), words)
 
 
@@ -84,15 +90,24 @@ def encode_documents(docs: DataFrame, tokenizer: str, common_word_bytes: int = C
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Replace the array ``ids`` by its ``text``. Special tokens stay, unknown ids are skipped, and null is empty.
 
-    Each distinct id of a document becomes a row and is joined with its piece. The vocabulary is broadcast, so those
-    rows stay together, and the pieces are put in the order of the ids without a shuffle.
+    The distinct ids of each document are joined with their pieces. The vocabulary is broadcast, so a document's rows
+    stay together, and the pieces are put in the order of the ids without a shuffle.
     """
     loaded = Tokenizer.from_file(tokenizer)
     vocabulary = loaded.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    rows = encoded.drop("text").select(F.struct("*").alias("row"), F.posexplode_outer(F.array_distinct("ids")))
-    tokens = rows.select(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row")).alias("row"), F.col("col").alias("id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+    pieces = F.broadcast(write_scratch(encoded.sparkSession.createDataFrame(pieces), "pieces"))
+
+    rows = encoded.drop("text").select(F.struct("*").alias("row"), F.array_distinct("ids").alias("distinct"))
+    firsts = F.sequence(F.lit(0), F.greatest(F.array_size("distinct") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    joined, lanes = rows.withColumn("first", F.explode_outer(firsts)), range(_IDS_PER_ROW)
+    for lane in lanes:
+        joined = joined.withColumn(f"id_{lane}", F.get("distinct", F.col("first") + lane))
+        joined = joined.join(pieces.toDF(f"id_{lane}", f"piece_{lane}"), f"id_{lane}", "left")
+    joined = joined.select(
+        F.when(F.col("first") == 0, F.col("row")).alias("row"),
+        *(F.array(*(f"{name}_{lane}" for lane in lanes)).alias(name) for name in pieces.columns),
+    )
     schema = encoded.drop("text", "ids").withColumn("text", F.lit("")).schema.toNullable().toDDL()
     return map_batches(joined, partial(_assemble_texts, loaded.decoder), schema)
 
@@ -172,7 +187,8 @@ def _texts(decoder: Decoder | None, joined: pa.RecordBatch) -> Batches:
     documents = pa.RecordBatch.from_struct_array(joined["row"].drop_null())
     lengths = documents["ids"].value_lengths().fill_null(0).to_numpy()
     for rows in slices(lengths, _SLICE_ITEMS):
-        in_order = joined["piece"].take(pc.index_in(documents["ids"][rows].flatten(), value_set=joined["id"]))
+        places = pc.index_in(documents["ids"][rows].flatten(), value_set=joined["id"].flatten())
+        in_order = joined["piece"].flatten().take(places)
         known_before = boundaries(in_order.is_valid().to_numpy(zero_copy_only=False))
         pieces = list_runs(in_order.drop_null(), known_before[boundaries(lengths[rows])])
         texts = pa.array(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")

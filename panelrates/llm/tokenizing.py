@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelrates.functions.columns import ColumnOrName
@@ -58,13 +59,16 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def word_separator(definition: str) -> str | None:
-    """A regular expression at which texts can be split without changing their ids, if one is known."""
-    before_mark = f"(?=[{_CLOSING_MARKS}])(?<=[A-Za-z])"
+def words_of(text: ColumnOrName, definition: str) -> Column:
+    """A text as an array of words, whose ids end to end are those of the text for the tokenizer so defined."""
     settings = json.loads(definition)
+    if _splits_like(settings, _BYTE_LEVEL):
+        return F.split(text, rf"(?=[ \n])(?<=[!-~])|(?=[{_CLOSING_MARKS}])(?<=[A-Za-z])")
     if _splits_like(settings, _WORD_LEVEL):
-        return rf"[\x20\x09-\x0D]+|{before_mark}"
-    return rf"(?=[ \n])(?<=[!-~])|{before_mark}" if _splits_like(settings, _BYTE_LEVEL) else None
+        # Splitting at one plain character is several times faster than splitting at a pattern.
+        one_line = F.replace(text, F.lit("\n"), F.lit(" "))
+        return F.split(F.regexp_replace(one_line, f"[{_CLOSING_MARKS}](?<=[A-Za-z].)", " $0"), " ")
+    raise ValueError("Where this tokenizer ends a word is not known; use token_ids instead")
 
 
 def _splits_like(definition: dict, expected: list[dict]) -> bool:
@@ -98,7 +102,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cuts = _safe_cuts() & (word_separator(definition) is not None)
+        settings = json.loads(definition)
+        self._cuts = _safe_cuts() & any(_splits_like(settings, known) for known in (_BYTE_LEVEL, _WORD_LEVEL))
         self._chunks = self._ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int32)
 

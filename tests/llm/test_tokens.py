@@ -64,7 +64,7 @@ def test_a_tokenizer_with_unknown_cuts_gets_whole_texts_without_truncation(spark
 
 def test_the_word_table_has_each_word_once(spark):
     definition = share_tokenizer(spark, tokenizer_file(WORD_BPE))
-    table = word_table(split_words(documents(spark, [(1, "to be, or"), (2, "to\tbe")]), definition.value), definition)
+    table = word_table(split_words(documents(spark, [(1, "to be, or"), (2, "to\nbe")]), definition.value), definition)
     counts = {"to": 2, "be": 2, ",": 1, "or": 1}
     assert_rows(table, [(word, count, packed(ids_of(WORD_BPE, word))) for word, count in counts.items()])
 
@@ -81,12 +81,13 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, name, common_word_b
 
 def test_decoding_joins_without_a_shuffle_and_skips_unknown_ids(spark):
     rows = [([64, 99_999, 65, 64], "kept", "old"), (None, None, "old"), ([None, 99_999], "", None)]
-    rows.append((list(range(25_000)), "spans several batches", None))
+    rows.append((list(range(200_000)), "spans several batches", None))
     encoded = local_frame(spark, rows, "ids array<int>, row string, text string")
     decoded = decode_documents(encoded, tokenizer_file(BYTE_BPE))
     assert "BroadcastHashJoin" in physical_plan(decoded)
     assert "Exchange" not in physical_plan(decoded).replace("BroadcastExchange", "")
-    assert_rows(decoded, [("kept", "aba"), (None, ""), ("", ""), (rows[3][1], tokenizer(BYTE_BPE).decode(rows[3][0]))])
+    whole_vocabulary = tokenizer(BYTE_BPE).decode(rows[3][0], skip_special_tokens=False)
+    assert_rows(decoded, [("kept", "aba"), (None, ""), ("", ""), ("spans several batches", whole_vocabulary)])
 
 
 def test_the_round_trip_query(spark, corpus_folder):
