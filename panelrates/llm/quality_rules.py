@@ -65,7 +65,7 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, settings: RuleSett
     """
     passing = measured.select("doc_id", "statistics").where(~settings.base_failed())
     labelled = write_scratch(with_quality(passing, labels), "labelled")
-    drawn = labelled.orderBy(F.xxhash64("doc_id", "statistics", F.lit(settings.seed))).limit(settings.max_fit_rows)
+    drawn = draw_fit_rows(labelled, settings.max_fit_rows, settings.seed)
     statistics, quality = drawn.select("statistics", "quality").toArrow().columns
     forest = _grow_forest(shares(statistics.combine_chunks()), quality.to_numpy() < 0.5, settings)
 
@@ -76,6 +76,17 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, settings: RuleSett
     return QualityRules(settings, forest, best_step(good, bad) / THRESHOLD_STEPS)
 
 
+def draw_fit_rows(measured: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, those with the lowest hashes, however ``measured`` is partitioned.
+
+    A limit alone would send ``max_rows`` rows of every partition to one task. So all but about twice as many as are
+    wanted in total are left where they lie.
+    """
+    draw = F.xxhash64("doc_id", "statistics", F.lit(seed))
+    share = 2 * max_rows / max(measured.count(), 1)
+    return measured.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(max_rows)
+
+
 def best_step(good: np.ndarray, bad: np.ndarray) -> int:
     """The last step to keep, given the good and bad rows at each. Of equally accurate steps, the middle one wins."""
     if not bad.any():

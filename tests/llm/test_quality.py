@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from panelrates.llm import queries
 from panelrates.llm.isolation_forest import IsolationForest
 from panelrates.llm.quality_classifier import FourierFeatures, fit_quality_classifier, isotonic
-from panelrates.llm.quality_rules import best_step, fit_quality_rules
+from panelrates.llm.quality_rules import best_step, draw_fit_rows, fit_quality_rules
 from panelrates.llm.statistics import count_statistics, with_statistics
 from panelrates.runtime import local_frame, write_scratch
 from tests.comparing import assert_rows
@@ -70,6 +70,13 @@ def test_the_threshold_lies_midway_between_good_and_bad_rows():
     assert best_step(np.array([5, 9, 0, 0, 0, 1]), np.array([0, 1, 0, 0, 4, 4])) == 2
 
 
+def test_thinning_the_rows_first_draws_the_same_sample_as_sorting_them_all(measured):
+    rows = measured.select("doc_id", "statistics")
+    hashed = rows.selectExpr("xxhash64(doc_id, statistics, 5)", "doc_id").collect()
+    expected = [doc_id for _, doc_id in sorted(set(hashed))[:40]]
+    assert [row.doc_id for row in draw_fit_rows(rows.repartition(7), max_rows=40, seed=5).collect()] == expected
+
+
 def test_the_forest_rejects_unseen_junk_that_passes_the_fixed_rules(measured, labels):
     judged = fit_quality_rules(measured, labels).judge(measured).collect()
     assert len(judged) == measured.count()
