@@ -4,6 +4,7 @@ import json
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from panelrates.llm import addressable_codes, queries, tokenizing
 from panelrates.llm.addressable_codes import AddressableCodes
 from panelrates.llm.bpe import decode_documents, encode_documents, split_words, word_table
 from panelrates.llm.token_store import Shard, TokenStore
-from panelrates.llm.tokenizing import BYTE_BPE, WORD_BPE, Encoder, share_tokenizer, tokenizer_file
+from panelrates.llm.tokenizing import BYTE_BPE, WORD_BPE, Encoder, WordCutter, share_tokenizer, tokenizer_file
 from panelrates.runtime import local_frame
 from tests.comparing import assert_rows, physical_plan
 from tests.llm.brute_force import ids_of, packed, sha256, tokenizer
@@ -69,6 +70,23 @@ def test_the_word_table_has_each_word_once(spark):
     assert_rows(table, [(word, count, packed(ids_of(WORD_BPE, word))) for word, count in counts.items()])
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_tasks_cut_texts_into_the_words_that_spark_counts(spark, name):
+    # Made-up scraps of text, jumbled for this test.
+    draw = Random(3)
+    texts = ["", " ", *("".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(2_000)), ""]
+    counted = sorted(split_words(documents(spark, list(enumerate(texts))), _definition(name)).collect())
+    words, bounds = WordCutter(_definition(name)).cut(pa.array(texts))
+    cut = pa.ListArray.from_arrays(bounds, words.cast(pa.string())).to_pylist()
+    assert cut == [[word for word in row.words if word] for row in counted]
+
+
+def test_tasks_get_whole_texts_instead_of_single_words_even_if_all_are_blank(spark):
+    encoded = encode_documents(documents(spark, [(1, ""), (2, None), (3, " \n")]), tokenizer_file(WORD_BPE))
+    assert "words#" not in physical_plan(encoded)
+    assert sorted(encoded.collect()) == [(doc_id, [], b"") for doc_id in (1, 2, 3)]
+
+
 @pytest.mark.parametrize(("name", "common_word_bytes"), [(WORD_BPE, 50_000), (BYTE_BPE, 0)])
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, name, common_word_bytes):
     docs, path = documents(spark, odd_rows(), "word", "ids", "position"), tokenizer_file(name)
