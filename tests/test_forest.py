@@ -1,5 +1,6 @@
 """The random forest: its mechanics on made-up rows, and its held-out accuracy on the generated tables."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 
 import numpy as np
@@ -7,6 +8,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from panelrates.models import binned_trees
+from panelrates.models.binning import bin_thresholds
 from panelrates.models.forest import TREES_PER_GROVE, ForestModel, ForestSettings, fit_forest
 from panelrates.models.formula import Formula
 from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA, model_rows, tune_forest
@@ -73,6 +76,47 @@ def test_the_seed_decides_the_forest_and_partitioning_does_not(spark, small_fold
     assert predictions(panel, seed=2) != first
 
 
+def test_growing_in_many_small_passes_caches_no_rows_and_gives_the_same_trees(spark, rows, forest, monkeypatch):
+    monkeypatch.setattr("panelrates.models.forest.CELLS_PER_PASS", 600)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before, seen = set(cached()), set()
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(fit_forest, rows, FORMULA, ForestSettings(n_trees=2, features_per_split=2, max_depth=4))
+        while wait([fitting], timeout=0.02).not_done:
+            seen |= set(cached())
+    assert seen <= before
+    for tree, expected in zip(fitting.result().groves[0].trees, forest.groves[0].trees[:2], strict=True):
+        assert tree.nodes.tolist() == expected.nodes.tolist()
+
+
+def test_few_values_have_a_bin_each_and_many_share_bins_evenly(spark, many_partitions):
+    points = spark.range(400).selectExpr("array(double(id), IF(id = 0, 1D, 3D), 7D) AS point")
+    assert [each.tolist() for each in bin_thresholds(points, 3, n_bins=4)] == [[99.5, 199.5, 299.5], [2.0], []]
+
+
+def test_every_split_is_the_best_of_trying_each_cut_on_the_rows_of_its_node(monkeypatch):
+    monkeypatch.setattr(binned_trees, "_DRAWS", np.ones_like(binned_trees._DRAWS))
+    random, thresholds = np.random.default_rng(1), [np.arange(n) + 0.5 for n in (1, 9, 127)]
+    points, labels = random.integers(0, [2, 10, 128], (500, 3)), random.integers(0, 1000, 500)
+    block = binned_trees.BinnedRows(binned_trees.to_bins(points, thresholds), thresholds)
+    tree, leaves = binned_trees.Tree(thresholds, 5, 0, binned_trees.leaf_nodes(0, [0]), np.zeros(3)), np.array([0])
+    for _ in range(10):
+        frontier, reached = binned_trees.Frontier(0, tree, leaves, 2), binned_trees.Router(tree)
+        tally, sums = binned_trees.Tally(frontier), np.zeros((2, frontier.bounds()[-1]), np.int64)
+        tally.add(block, np.arange(500, dtype=np.uint64), 1 + 1j * labels)
+        binned_trees.add_packed(sums, *tally.packed())
+        splits = {name: np.array(column) for name, column in frontier.best_splits(sums, 2).to_pydict().items()}
+        for node, options, gain in zip(leaves, frontier.options, splits["gain"], strict=True):
+            own = block.leaves(reached, np.arange(500)) == node
+            y, sides = labels[own], [points[own, each] > at for each in options for at in thresholds[each]]
+            errors = [y[s].var() * s.sum() + y[~s].var() * (~s).sum() for s in sides if 2 <= s.sum() <= len(y) - 2]
+            assert gain == pytest.approx(y.var() * len(y) - min(errors, default=y.var() * len(y)), abs=1e-6)
+        tree, leaves = tree.deepened(splits, 4)
+    ends = block.leaves(binned_trees.Router(tree), np.arange(500))
+    assert tree.depth == 10
+    assert [tree.predict(point) for point in points] == pytest.approx([labels[ends == end].mean() for end in ends])
+
+
 def test_trees_can_set_a_single_thin_year_apart(spark):
     years = spark.range(3_110).selectExpr("id", "1985 + id DIV 100 AS year", "IF(id >= 3100, 9.0D, 1.0D) AS y")
     model = fit_forest(years, Formula("y", ["year"]), ForestSettings(n_trees=5))

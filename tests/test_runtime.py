@@ -8,6 +8,7 @@ import pytest
 from panelrates.runtime import (
     CHECKPOINT_SETTING,
     concurrently,
+    frugally,
     materialize,
     shared_folder,
     short_lived_scratch,
@@ -43,6 +44,16 @@ def test_concurrent_jobs_can_be_cancelled_with_the_callers_group(spark):
     assert groups == ["nightly"] * 3
 
 
+def test_frugal_settings_hold_until_the_last_of_overlapping_blocks_ends(spark):
+    settings, first = spark.conf.getAll, frugally(spark)
+    first.__enter__()
+    with frugally(spark):
+        frugal = spark.conf.getAll
+        first.__exit__(None, None, None)
+        assert spark.conf.getAll == frugal != settings
+    assert spark.conf.getAll == settings
+
+
 def test_a_block_deletes_the_scratch_tables_that_it_made_and_no_others(spark):
     earlier = write_scratch(spark.range(2), "earlier")
     settings = spark.conf.getAll
