@@ -113,7 +113,7 @@ def _aloof_nodes(members: DataFrame, texts: DataFrame, settings: MinHashSettings
 
 
 def _mixed_cells(members: DataFrame, components: DataFrame, aloof: Lookup) -> DataFrame:
-    """One cell for each bucket in which, pivot aside, components could still be linked.
+    """Cells for the buckets in which, pivot aside, components could still be linked.
 
     Neither the largest component nor the aloof nodes need comparing among themselves. The more numerous of the two only
     answer, and all other members probe.
@@ -121,6 +121,7 @@ def _mixed_cells(members: DataFrame, components: DataFrame, aloof: Lookup) -> Da
     rest = members.where((F.col("size") > 2) & (F.col("node") != F.col("pivot"))).join(components, "node", "left")
     rest = aloof.attach_to(rest).withColumn("component", F.coalesce("component", "node")).fillna({"aloof": False})
     rest = rest.select(F.col("bucket").alias("cell"), "node", "weight", "band", "component", "aloof")
+    rest = write_scratch(rest, "bucket-components")
     shares = rest.groupBy("cell", "component").agg(F.count("*").alias("n"), F.count_if("aloof").alias("n_aloof"))
     summary = shares.groupBy("cell").agg(
         ((F.count("*") > 1) & (F.sum("n_aloof") < F.sum("n"))).alias("is_open"),
@@ -128,7 +129,27 @@ def _mixed_cells(members: DataFrame, components: DataFrame, aloof: Lookup) -> Da
     )
     cells = Lookup.computed(summary.where("is_open").drop("is_open"), ["cell"]).attach_to(rest, "inner")
     probes = F.coalesce(F.col("component") != F.col("largest"), ~F.col("aloof"))
-    return cells.withColumn("probes", probes).drop("largest", "aloof")
+    return _pooled(write_scratch(cells.withColumn("probes", probes).drop("aloof"), "open-buckets"))
+
+
+def _pooled(cells: DataFrame) -> DataFrame:
+    """Make one cell of those that have the same ``largest`` component, unless that would double their comparisons.
+
+    A group of near copies fills a bucket in every band. Pooled, its signatures and texts are fetched once for all.
+    """
+
+    def comparisons(members: DataFrame, *keys: str) -> DataFrame:
+        return members.groupBy(*keys).agg((F.count_if("probes") * F.count("*").cast("double")).alias("comparisons"))
+
+    led = cells.where(F.col("largest").isNotNull())
+    pools = led.groupBy("largest", "node", "weight", "component").agg(F.bool_or("probes").alias("probes"))
+    apart = comparisons(led, "largest", "cell").groupBy("largest").agg(F.sum("comparisons"), F.count("*"))
+    costs = comparisons(pools, "largest").join(apart.toDF("largest", "apart", "n_cells"), "largest")
+    pays = (F.col("n_cells") > 1) & (F.col("comparisons") < 2 * F.col("apart"))
+    chosen = Lookup.computed(costs.where(pays).select("largest", F.xxhash64("largest").alias("pool")), ["largest"])
+    # No band is earlier than band 0, so a pool leaves none of its pairs to another cell.
+    pooled = chosen.attach_to(pools, "inner").withColumns({"cell": F.col("pool"), "band": F.lit(0)})
+    return chosen.attach_to(cells).where(F.isnull("pool")).unionByName(pooled).drop("largest", "pool")
 
 
 def _links(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings, cells: DataFrame) -> DataFrame:

@@ -97,6 +97,17 @@ def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark,
     assert cells[0].where("probes").select("node").distinct().count() <= 1
 
 
+def test_near_copies_are_fetched_once_for_all_bands_that_they_share_with_outsiders(spark, monkeypatch):
+    draw, original = random.Random(4), _numbered_words(range(200))
+    rows = list(enumerate(_edited(original, n_edits, draw) for n_edits in [1] * 150 + [11] * 10 + [14] * 10))
+    find_cells, cells = near_dedup._mixed_cells, []
+    monkeypatch.setattr(near_dedup, "_mixed_cells", lambda *given: cells.append(find_cells(*given)) or cells[-1])
+
+    found = near_duplicates(documents(spark, rows), MinHashSettings(shingle_words=2))
+    assert_rows(found.drop("kept", "digest"), near_duplicate_groups(rows, 2))
+    assert 150 < cells[0].count() < 2 * len(rows)
+
+
 def test_of_odd_rows_one_of_each_group_stays_and_so_do_all_without_words(spark):
     long_copy, same_id = (103, f"{prose(0, 200_000)} more"), (101, f"{prose(1, 80)} more")
     kept = drop_near_duplicates(documents(spark, [*odd_rows(), long_copy, same_id], "digest", "row"))
