@@ -1,25 +1,28 @@
 """What one task does for a forest on binned features: route rows to their leaves, tally them, and pick splits.
 
 All chance comes from hashes, and labels are tallied as whole numbers. So nothing is stored per row and tree, and no sum
-depends on how the rows are partitioned.
+depends on how the rows are partitioned. Rows may come in any order, but sorted ones are much cheaper: neighbours go
+down a tree together, as the bits of one word, and are tallied as one for every feature in which they agree.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from panelrates.functions.arrays import mixed
+from panelrates.functions.arrays import compressed, decompressed, mixed
 from panelrates.models.deep_trees import DRAW_CHANCES, split_features
 
 N_BINS = 128
-# Down to this depth a tree has so few nodes that a bit per node and row is cheaper than following each row.
-_TOP_LEVELS = 7
+_WORD = 64
 _DRAW_BITS = 16
 _DRAWS = np.searchsorted(DRAW_CHANCES, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
+# Draws are summed in the low bits of an integer, and their labels in the others.
+_COUNT_BITS = 20
+MAX_BLOCK_ROWS = (2**_COUNT_BITS - 1) // int(_DRAWS.max())
 # A row goes to node ``left`` + 1 if its bin is above ``cut``. No bin is above a leaf's cut, and its ``left`` is itself.
 NODE = np.dtype([("feature", "<i4"), ("cut", "u1"), ("left", "<i4"), ("value", "<f8")])
 
@@ -31,6 +34,11 @@ def to_bins(points: np.ndarray, thresholds: Thresholds) -> np.ndarray:
     return np.column_stack([np.searchsorted(*each) for each in zip(thresholds, points.T)]).astype(np.uint8)
 
 
+def sort_order(thresholds: Thresholds) -> np.ndarray:
+    """The features to sort rows by. Those with the fewest bins come first, which leaves the longest equal stretches."""
+    return np.argsort([-len(each) for each in thresholds], kind="stable")[::-1]
+
+
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values`` at flat places that are known to exist. Unchecked, that is about three times as fast."""
     return values.take(places, mode="wrap")
@@ -75,41 +83,70 @@ class Tree:
 
 
 class Router:
-    """A tree laid out for many rows at once. A path through its top levels has one bit for each turn to the right."""
+    """A tree laid out for many rows at once. A node's question numbers its feature and its cut together."""
 
     def __init__(self, tree: Tree) -> None:
-        self.features, self.cuts, self.lefts = (tree.nodes[name].copy() for name in ("feature", "cut", "left"))
-        self.questions, self.path_ends, self.lower_levels = [], np.zeros(1, np.intp), max(tree.depth - _TOP_LEVELS, 0)
-        for _ in range(tree.depth - self.lower_levels):
-            nodes, lefts = self.path_ends, self.lefts[self.path_ends].astype(np.intp)
-            self.questions.append(self.features[nodes].astype(np.intp) * N_BINS + self.cuts[nodes])
-            self.path_ends = np.concatenate([lefts, lefts + (lefts != nodes)])
+        self.questions = tree.nodes["feature"].astype(np.intp) * N_BINS + tree.nodes["cut"]
+        self.lefts, self.depth = tree.nodes["left"].astype(np.intp), tree.depth
+
+
+class _Groups(NamedTuple):
+    """A group is the rows of one of a block's ``words`` that reach one of the ``nodes``, as bits of ``members``."""
+
+    nodes: np.ndarray
+    words: np.ndarray
+    members: np.ndarray
+
+    def at(self, places: np.ndarray) -> Self:
+        """The groups at these places."""
+        return _Groups(_at(self.nodes, places), _at(self.words, places), _at(self.members, places))
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of one group after the other, and the group of each."""
+        (rows,) = np.unpackbits(self.members.view(np.uint8)).view(bool).nonzero()
+        owners = rows // _WORD
+        rows += _at((self.words - np.arange(len(self.words))) * _WORD, owners)
+        return rows, owners
 
 
 class BinnedRows:
-    """The bins of a block of rows, and for every feature and cut the rows above it as a set of bits."""
+    """The ``bins`` of a block of rows by feature, and for every feature and cut the rows above it as a set of bits.
+
+    ``n_agreed`` says for each word of those bits in how many leading features of ``sort_order`` all its rows agree.
+    """
 
     def __init__(self, bins: np.ndarray, thresholds: Thresholds) -> None:
-        self.bins, n_words = bins, -(-len(bins) // 64)
-        above = np.zeros((len(thresholds), N_BINS, 8 * n_words), np.uint8)
-        for feature, column in enumerate(np.ascontiguousarray(bins.T)):
-            bits = np.packbits(column > np.arange(len(thresholds[feature]), dtype=np.uint8)[:, None], axis=1)
-            above[feature, : len(bits), : bits.shape[1]] = bits
-        self._above = above.view(np.uint64).reshape(len(thresholds) * N_BINS, n_words)
-        self._members = np.empty((2**_TOP_LEVELS, n_words), np.uint64)
-
-    def leaves(self, router: Router, rows: np.ndarray) -> np.ndarray:
+        self.n_rows, n_words = len(bins), -(-len(bins) // _WORD)
+        self.bins = np.zeros((len(thresholds), n_words * _WORD), np.uint8)
+        self.bins[:, : len(bins)] = bins.T
+        self._above = np.zeros((len(thresholds), N_BINS, n_words), np.uint64)
+        for above, column in zip(self._above, self.bins):
+            least = column.min(initial=N_BINS)
+            above[:least] = 2**_WORD - 1
+            for cut in range(least, column.max(initial=0)):
+                above[cut] = np.packbits(column > cut).view(np.uint64)
+        by_word = self.bins[sort_order(thresholds)].reshape(len(thresholds), n_words, _WORD)
+        self.n_agreed = (by_word == by_word[..., :1]).all(axis=2).cumprod(axis=0).sum(axis=0)
+
+    def groups(self, router: Router, is_wanted: np.ndarray) -> _Groups:
+        """The wanted rows, grouped by their word and their leaf."""
+        n_words, bits = len(self.n_agreed), np.packbits(is_wanted)
+        members, firsts = np.zeros(n_words, np.uint64), router.questions * n_words
+        members.view(np.uint8)[: len(bits)] = bits
+        groups = _Groups(np.zeros(n_words, np.intp), np.arange(n_words), members).at(*members.nonzero())
+        for _ in range(router.depth):
+            nodes, words, members = groups
+            lefts, right = _at(router.lefts, nodes), members & _at(self._above, _at(firsts, nodes) + words)
+            children = _Groups(*map(np.concatenate, [(lefts, lefts + 1), (words, words), (members ^ right, right)]))
+            groups = children.at(*(children.members != 0).nonzero())
+        return groups
+
+    def leaves(self, router: Router, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The leaf that each of these rows reaches."""
-        paths, self._members[0] = np.zeros(len(self.bins), np.uint8), 2**64 - 1
-        for questions in router.questions:
-            left, right = self._members[: len(questions)], self._members[len(questions) : 2 * len(questions)]
-            left ^= np.bitwise_and(left, self._above.take(questions, axis=0, out=right, mode="clip"), right)
-            paths += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=len(paths)) * len(questions)
-        nodes, firsts = _at(router.path_ends, _at(paths, rows)), rows * self.bins.shape[1]
-        for _ in range(router.lower_levels):
-            goes_right = _at(self.bins, firsts + _at(router.features, nodes)) > _at(router.cuts, nodes)
-            nodes = (_at(router.lefts, nodes) + goes_right).astype(np.intp)
-        return nodes
+        groups, leaves = self.groups(router, np.ones(self.n_rows, bool)), np.empty(self.n_rows, np.intp)
+        members, owners = groups.rows()
+        leaves[members] = _at(groups.nodes, owners)
+        return leaves[rows]
 
 
 @dataclass(frozen=True)
@@ -152,37 +189,88 @@ class Frontier:
         return pa.record_batch(leaves | {name: column[best] for name, column in found.items()})
 
 
-class Tally:
-    """The draws and the label total of each cell of a frontier, added at once as the parts of a complex number."""
+class _Cells:
+    """The draws and the label total of each cell of one frontier."""
 
     def __init__(self, frontier: Frontier) -> None:
-        bounds, options = frontier.bounds(), frontier.options
-        self._router, self._multiplier = Router(frontier.tree), np.uint64(frontier.tree.key % 2**64 | 1)
-        # Rows in other leaves go to spare cells at the end.
-        self._sums = np.zeros(bounds[-1] + N_BINS, complex)
-        self._starts = np.full((options.shape[1], len(frontier.tree.nodes)), bounds[-1])
+        bounds, options, tree = frontier.bounds(), frontier.options, frontier.tree
+        self._router, self._multiplier = Router(tree), np.uint64(tree.key % 2**64 | 1)
+        # Both sums are added as one integer, and moved apart before it can overflow. Other leaves get spare cells.
+        self._recent, self._n_recent = np.zeros(bounds[-1] + N_BINS, np.uint64), 0
+        self._sums = np.zeros((2, bounds[-1]), np.int64)
+        # A leaf's options go in reverse sort order, so those in which the rows of a word differ come first.
+        ranks = sort_order(tree.thresholds).argsort()
+        in_order = np.argsort(-ranks[options], axis=1)
+        self._starts = np.full((options.shape[1], len(tree.nodes)), bounds[-1])
         self._features = np.zeros_like(self._starts)
-        self._starts[:, frontier.nodes] = bounds[:-1].reshape(options.shape).T
-        self._features[:, frontier.nodes] = options.T
+        self._starts[:, frontier.nodes] = np.take_along_axis(bounds[:-1].reshape(options.shape), in_order, 1).T
+        self._features[:, frontier.nodes] = np.take_along_axis(options, in_order, 1).T
+        # For each number of agreed features and each node, how many of its options are among them.
+        is_agreed = ranks[self._features] < np.arange(len(ranks) + 1)[:, None, None]
+        self._n_agreed = is_agreed.sum(axis=1, dtype=np.min_scalar_type(len(ranks)))
 
     def add(self, block: BinnedRows, hashes: np.ndarray, single_draws: np.ndarray) -> None:
-        """Add the tree's bootstrap sample of a block. ``single_draws`` is 1 + 1j * label for each row."""
-        draws = _at(_DRAWS, (hashes * self._multiplier >> np.uint64(64 - _DRAW_BITS)).view(np.int64))
-        rows = np.flatnonzero(draws > 0)
-        nodes, firsts = block.leaves(self._router, rows), rows * block.bins.shape[1]
-        drawn = _at(single_draws, rows) * _at(draws, rows)
-        for starts, features in zip(self._starts, self._features):
-            np.add.at(self._sums, _at(starts, nodes) + _at(block.bins, firsts + _at(features, nodes)), drawn)
+        """Add the tree's sample: a whole group at once where its rows agree in the option, and else row by row."""
+        lots = hashes * self._multiplier
+        lots >>= 64 - _DRAW_BITS
+        draws = _at(_DRAWS, lots.view(np.int64))
+        groups = block.groups(self._router, draws)
+        n_agreed = _at(self._n_agreed, _at(block.n_agreed * self._n_agreed.shape[1], groups.words) + groups.nodes)
+        groups = groups.at(n_agreed.argsort(kind="stable"))
+        n_differing = np.bincount(n_agreed, minlength=len(self._starts) + 1).cumsum()[-2::-1]
+        rows, owners = groups.rows()
+        bounds = np.concatenate([[0], np.bitwise_count(groups.members).cumsum(dtype=np.intp)])
+        drawn = _at(np.multiply(single_draws, draws, lots), rows)
+        totals = np.add.reduceat(drawn, bounds[:-1])
+
+        n_draws = int(totals.sum()) % 2**_COUNT_BITS
+        if self._n_recent + n_draws >= 2**_COUNT_BITS:
+            self._settle()
+        self._n_recent += n_draws
+        for starts, firsts, n in zip(self._starts, self._features * block.bins.shape[1], n_differing):
+            starts, firsts, own = _at(starts, groups.nodes), _at(firsts, groups.nodes), owners[: bounds[n]]
+            cells, places = _at(starts, own), _at(firsts, own)
+            places += rows[: len(own)]
+            cells += _at(block.bins, places)
+            np.add.at(self._recent, cells, drawn[: len(own)])
+            np.add.at(self._recent, starts[n:] + _at(block.bins, firsts[n:] + groups.words[n:] * _WORD), totals[n:])
+
+    def _settle(self) -> None:
+        both = self._recent[:-N_BINS]
+        self._sums[0] += (both & 2**_COUNT_BITS - 1).view(np.int64)
+        self._sums[1] += (both >> _COUNT_BITS).view(np.int64)
+        self._recent[:] = self._n_recent = 0
 
     def packed(self) -> tuple[bytes, bytes]:
-        """A bit for each cell that has draws, and the sums of those cells."""
-        sums = self._sums[:-N_BINS]
-        filled = sums[sums.real > 0]
-        return np.packbits(sums.real > 0).tobytes(), np.array([filled.real, filled.imag]).astype("<i8").tobytes()
+        """A bit for each cell that has draws, and the sums of those cells. Bytes of equal weight go side by side."""
+        self._settle()
+        is_filled = self._sums[0] > 0
+        digits = self._sums.compress(is_filled, axis=1).astype("<i8", copy=False).reshape(-1, 1).view(np.uint8)
+        return np.packbits(is_filled).tobytes(), compressed(digits.T.copy())
+
+
+class Tally:
+    """The cells of some frontiers, which are filled a block of rows at a time."""
+
+    def __init__(self, *frontiers: Frontier) -> None:
+        self._cells = [_Cells(frontier) for frontier in frontiers]
+
+    def add(self, block: BinnedRows, hashes: np.ndarray, single_draws: np.ndarray) -> None:
+        """Add each tree's bootstrap sample of a block. ``single_draws`` is 1 + 1j * label for each row."""
+        if block.n_rows > MAX_BLOCK_ROWS:
+            raise ValueError(f"A block takes at most {MAX_BLOCK_ROWS} rows")
+        joined = single_draws.imag.astype(np.uint64) << _COUNT_BITS | single_draws.real.astype(np.uint64)
+        for cells in self._cells:
+            cells.add(block, hashes, joined)
+
+    def packed(self, place: int = 0) -> tuple[bytes, bytes]:
+        """The cells of the frontier at that place, as ``add_packed`` takes them."""
+        return self._cells[place].packed()
 
 
 def add_packed(sums: np.ndarray, filled: bytes, values: bytes) -> None:
     """Add a packed tally to the two rows of ``sums``: the draws and the label totals."""
     cells = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
-    for row, added in zip(sums, np.frombuffer(values, "<i8").reshape(2, -1)):
+    digits = decompressed(values, np.uint8, 16 * len(cells)).reshape(8, -1)
+    for row, added in zip(sums, np.stack(digits, axis=1).view("<i8").reshape(2, -1)):
         row[cells] += added

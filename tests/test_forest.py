@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelrates.models import binned_trees
 from panelrates.models.binning import bin_thresholds
-from panelrates.models.forest import TREES_PER_GROVE, ForestModel, ForestSettings, fit_forest
+from panelrates.models.forest import TREES_PER_GROVE, BinnedEncoding, ForestModel, ForestSettings, fit_forest
 from panelrates.models.formula import Formula
 from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA, model_rows, tune_forest
 from panelrates.queries import common_sql, deliveries, models
@@ -117,6 +117,39 @@ def test_every_split_is_the_best_of_trying_each_cut_on_the_rows_of_its_node(monk
     assert [tree.predict(point) for point in points] == pytest.approx([labels[ends == end].mean() for end in ends])
 
 
+def test_stored_examples_take_little_more_room_than_their_hashes(spark):
+    rows = spark.range(50_000).selectExpr("id", "concat('g', id % 3) AS g", "hash(id) AS x", "ln(1 + id % 50) AS y")
+    blocks = BinnedEncoding.fit(rows, FORMULA).examples(rows).table
+    assert blocks.agg(F.sum(F.octet_length(F.concat("bins", "labels", "hashes")))).first()[0] < 12 * 50_000
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_tallies_of_millions_of_draws_are_exact_and_small_in_any_order_of_rows(in_order):
+    random, thresholds = np.random.default_rng(1), [np.arange(n) + 0.5 for n in (127, 0, 9, 127)]
+    bins = random.integers(0, [128, 1, 10, 128], (100_001, 4)).astype(np.uint8)
+    bins = bins[np.lexsort(bins.T[[0, 3, 2]])] if in_order else bins
+    labels, hashes = 2**24 - random.integers(0, 1000, len(bins)), random.integers(0, 2**64, len(bins), np.uint64)
+    tree = binned_trees.Tree(thresholds, 1, 0, binned_trees.leaf_nodes(0, [0]), np.zeros(4))
+    frontier, block = binned_trees.Frontier(0, tree, np.array([0]), 4), binned_trees.BinnedRows(bins, thresholds)
+    tally, sums = binned_trees.Tally(frontier), np.zeros((2, frontier.bounds()[-1]), np.int64)
+    for _ in range(25):
+        tally.add(block, hashes, 1 + 1j * labels)
+    filled, values = tally.packed()
+    binned_trees.add_packed(sums, filled, values)
+
+    draws = 25 * binned_trees._DRAWS[hashes >> 48].astype(int)
+    for found, weights in zip(sums, [draws, draws * labels]):
+        assert found.tolist() == [cell for each in frontier.options[0] for cell in np.bincount(bins[:, each], weights)]
+    assert len(values) < sums.nbytes * 0.6
+
+
+def test_rows_that_are_sorted_in_many_small_pieces_get_the_same_predictions(rows, forest, configure, monkeypatch):
+    expected = forest.predict(rows).collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr("panelrates.models.forest.ROWS_PER_VOTE", 20)
+    assert_rows(forest.predict(rows), expected, relative=0, absolute=0)
+
+
 def test_trees_can_set_a_single_thin_year_apart(spark):
     years = spark.range(3_110).selectExpr("id", "1985 + id DIV 100 AS year", "IF(id >= 3100, 9.0D, 1.0D) AS y")
     model = fit_forest(years, Formula("y", ["year"]), ForestSettings(n_trees=5))
