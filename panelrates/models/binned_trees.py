@@ -83,11 +83,12 @@ class Tree:
 
 
 class Router:
-    """A tree laid out for many rows at once. A node's question numbers its feature and its cut together."""
+    """A tree, down to any ``max_depth``, laid out for many rows at once. A question numbers a feature and a cut."""
 
-    def __init__(self, tree: Tree) -> None:
+    def __init__(self, tree: Tree, max_depth: int | None = None) -> None:
         self.questions = tree.nodes["feature"].astype(np.intp) * N_BINS + tree.nodes["cut"]
-        self.lefts, self.depth = tree.nodes["left"].astype(np.intp), tree.depth
+        self.lefts = tree.nodes["left"].astype(np.intp)
+        self.depth = tree.depth if max_depth is None else min(tree.depth, max_depth)
 
 
 class _Groups(NamedTuple):

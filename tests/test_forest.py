@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from panelrates.models import binned_trees
 from panelrates.models.binning import bin_thresholds
-from panelrates.models.forest import TREES_PER_GROVE, BinnedEncoding, ForestModel, ForestSettings, fit_forest
+from panelrates.models.forest import (
+    TREES_PER_GROVE,
+    BinnedEncoding,
+    ForestModel,
+    ForestSettings,
+    fit_forest,
+    grow_forest,
+)
 from panelrates.models.formula import Formula
 from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA, model_rows, tune_forest
 from panelrates.queries import common_sql, deliveries, models
@@ -228,6 +236,19 @@ def test_tuning_picks_the_depth_that_an_interaction_needs(rows):
     assert_rows(trials.select("max_depth", "is_best", F.col("full_rmse") < 0.5), [(1, False, None), (3, True, True)])
 
 
+def test_tuning_grows_one_forest_for_all_depths_and_finds_the_errors_of_growing_each(rows, monkeypatch):
+    grow = Mock(wraps=grow_forest)
+    monkeypatch.setattr("panelrates.plans.modelling.grow_forest", grow)
+    train, test = rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
+    trials = tune_forest(train, test, FORMULA, {"max_depth": (0, 3, 2)}, trial_trees=4, base=ForestSettings(n_trees=5))
+    assert [call.args[1].n_trees for call in grow.call_args_list] == [4, 5]
+
+    fitted = grow.call_args.args[0]
+    held_out = fitted.encoding.examples(test)
+    alone = {depth: grow_forest(fitted, ForestSettings(n_trees=4, max_depth=depth)) for depth in (0, 2, 3)}
+    assert_rows(trials.select("max_depth", "rmse"), [(depth, *each.errors(held_out)) for depth, each in alone.items()])
+
+
 def test_leaderboard(spark, small_folder):
     rows = split_panel(small_folder).dropna(subset=MAIN_FORMULA.features)
     train, test = rows[rows.role == "train"], rows[rows.role == "test"]
