@@ -68,9 +68,11 @@ def with_roles(rows: DataFrame, key: str, patterns: DataFrame | None = None) ->
 def hold_out(rows: DataFrame, key: str, patterns: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``model_rows``, split into training rows and a stratified 20% of test rows.
 
-    The split is stored once for all the fits that follow, so pass only the columns that they need.
+    The split is stored once for all the fits that follow, so pass only the columns that they need. The label is not
+    stored, as it is cheaper to derive again.
     """
-    return train_and_test(write_scratch(with_roles(rows, key, patterns), "split"))
+    split = with_roles(rows, key, patterns).drop("stratum")
+    return train_and_test(with_label(write_scratch(split.drop(LABEL), "split")).select(*split.columns))
 
 
 @dataclass(frozen=True)

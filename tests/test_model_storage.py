@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from panelrates.functions.arrays import decompressed
 from panelrates.models.forest import BinnedEncoding
 from panelrates.models.formula import Formula
+from panelrates.operators.splitting import train_and_test
+from panelrates.plans.modelling import hold_out, with_roles
+from tests.comparing import assert_rows
 
 FORMULA = Formula("y", ["g", "x"], categories=["g"])
 
@@ -26,3 +29,12 @@ def test_each_task_gets_its_own_even_range_of_the_sorted_rows_although_most_are_
     assert all(earlier <= later for earlier, later in pairwise(bins))
     assert (len(bins), examples.n_rows, examples.label_range) == (10_000, 10_000, (0, 6))
     assert examples.label_sd == pytest.approx(np.std(np.arange(10_000) % 7))
+
+
+def test_a_stored_split_leaves_out_what_can_be_derived(spark):
+    rows = spark.range(200).selectExpr("id", "string(id % 7) AS age", "double(id % 50 - 1) AS rate")
+    train, test = hold_out(rows, "id")
+    assert spark.read.parquet(*train.inputFiles()).columns == [*rows.columns, "role"]
+    for found, expected in zip((train, test), train_and_test(with_roles(rows, "id"))):
+        assert found.columns == expected.columns
+        assert_rows(found, expected.collect(), relative=0, absolute=0)
