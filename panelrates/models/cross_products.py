@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelrates.functions.columns import as_double
 from panelrates.models.formula import MAX_LEVELS, TooManyLevelsError
-from panelrates.runtime import materialize
+from panelrates.runtime import frugally, materialize
 
 INTERCEPT = 0
 # The most entries that are ever collected: twice what the widest matrix of a single group can have.
@@ -89,7 +89,9 @@ def grouped_products(rows: DataFrame, categories: Sequence[str], numbers: Sequen
     """Aggregate X'X for each non-null value of ``by``, so that any set of groups can be fitted without another scan."""
     first_row = rows.select(*map(as_double, numbers)).first() or [0.0] * len(numbers)
     origin = dict(zip(numbers, first_row))
-    entries = materialize(_entries(rows.withColumn("_group", by), categories, origin))
+    # Every task shuffles its sums for each combination of levels, which can take as much room as its rows.
+    with frugally(rows.sparkSession):
+        entries = materialize(_entries(rows.withColumn("_group", by), categories, origin))
     levels = entries.where(F.col("level").isNotNull()).select("level.*", "i").distinct().take(MAX_LEVELS + 1)
     if len(levels) > MAX_LEVELS or entries.count() > MAX_ENTRIES:
         raise TooManyLevelsError(categories)

@@ -1,6 +1,8 @@
 """What fitting keeps on disk, on made-up rows."""
 
+import time
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from panelrates.functions.arrays import decompressed
 from panelrates.models.forest import BinnedEncoding
 from panelrates.models.formula import Formula
+from panelrates.models.linear import fit_linear
 from panelrates.operators.splitting import train_and_test
 from panelrates.plans.modelling import hold_out, with_roles
 from tests.comparing import assert_rows
@@ -38,3 +41,17 @@ def test_a_stored_split_leaves_out_what_can_be_derived(spark):
     for found, expected in zip((train, test), train_and_test(with_roles(rows, "id"))):
         assert found.columns == expected.columns
         assert_rows(found, expected.collect(), relative=0, absolute=0)
+
+
+def test_a_linear_fit_does_not_leave_its_shuffled_sums_on_disk(spark):
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    rows = spark.range(60_000).selectExpr("id % 41 AS a", "id % 37 AS b", "id % 43 AS c", "sin(id) AS y")
+    before = shuffle_files()
+    assert fit_linear(rows, Formula("y", ["a", "b", "c"], categories=["a", "b", "c"])).n_fitted == 60_000
+    # Spark deletes shuffle files in the background.
+    time.sleep(1)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 100_000
