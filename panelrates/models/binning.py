@@ -4,18 +4,20 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrates.runtime import short_lived_scratch, write_scratch
+from panelrates.runtime import frugally, short_lived_scratch, write_scratch
 
 
-def bin_thresholds(points: DataFrame, n_features: int, n_bins: int) -> list[np.ndarray]:
+def bin_thresholds(points: DataFrame, n_features: int, n_bins: int, weight: str | None = None) -> list[np.ndarray]:
     """For each place of the array ``point``, the rising thresholds between at most ``n_bins`` bins.
 
-    Every value has its own bin if there are few enough. Otherwise the bins hold about equally many rows.
+    Every value has its own bin if there are few enough. Otherwise the bins hold about equally many rows. Nulls are
+    left out, and a point stands for as many rows as its column ``weight`` says.
     """
-    counts = points.select(F.posexplode("point").alias("feature", "value")).groupBy("feature", "value").count()
+    values = points.select("*", F.posexplode("point").alias("feature", "value")).where(F.col("value").isNotNull())
+    counts = values.groupBy("feature", "value").agg(F.sum(weight or F.lit(1)).alias("count"))
     in_ranges = counts.repartitionByRange("feature", "value").withColumn("slice", F.spark_partition_id())
     keys, feature = ["feature", "slice"], Window.partitionBy("feature")
-    with short_lived_scratch(points.sparkSession):
+    with short_lived_scratch(points.sparkSession), frugally(points.sparkSession):
         sliced = write_scratch(in_ranges, "feature-values")
         slices = sliced.groupBy(*keys).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_values"))
         slices = slices.select(

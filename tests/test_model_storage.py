@@ -3,13 +3,15 @@
 import time
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelrates.functions.arrays import decompressed
-from panelrates.models.forest import BinnedEncoding
+from panelrates.models.binning import bin_thresholds
+from panelrates.models.forest import BinnedEncoding, TreeEncoding
 from panelrates.models.formula import Formula
 from panelrates.models.linear import fit_linear
 from panelrates.operators.splitting import train_and_test
@@ -55,3 +57,12 @@ def test_a_linear_fit_does_not_leave_its_shuffled_sums_on_disk(spark):
     # Spark deletes shuffle files in the background.
     time.sleep(1)
     assert sum(path.stat().st_size for path in shuffle_files() - before) < 100_000
+
+
+def test_thresholds_are_those_of_the_encoded_rows_but_no_row_is_encoded_for_them(spark):
+    rows = spark.range(3_000).selectExpr("int(sqrt(id * 9)) AS g", "nullif(id % 700, 5) AS x", "nullif(id % 9, 0) AS y")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TreeEncoding, "encode", Mock(side_effect=AssertionError))
+        encoding = BinnedEncoding.fit(rows, FORMULA)
+    expected = bin_thresholds(encoding.encode(FORMULA.complete(rows)), 2, n_bins=128)
+    assert [each.tolist() for each in encoding.thresholds] == [each.tolist() for each in expected]
