@@ -1,8 +1,8 @@
 """What one task does for a forest on binned features: route rows to their leaves, tally them, and pick splits.
 
 All chance comes from hashes, and labels are tallied as whole numbers. So nothing is stored per row and tree, and no sum
-depends on how the rows are partitioned. Rows may come in any order, but sorted ones are much cheaper: neighbours go
-down a tree together, as the bits of one word, and are tallied as one for every feature in which they agree.
+depends on how the rows are partitioned. Whole runs of sorted rows go down a tree as one, and their tallies are
+differences of running totals. Single rows are tallied only for the last feature of the sort, or if runs are short.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 from panelrates.functions.arrays import compressed, decompressed, mixed
+from panelrates.models.binned_rows import N_BINS, BinnedRows, Router, Runs, Thresholds, at, sort_order, to_bins
 from panelrates.models.deep_trees import DRAW_CHANCES, split_features
 
-N_BINS = 128
-_WORD = 64
 _DRAW_BITS = 16
 _DRAWS = np.searchsorted(DRAW_CHANCES, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
 # Draws are summed in the low bits of an integer, and their labels in the others.
@@ -25,23 +24,9 @@ _COUNT_BITS = 20
 MAX_BLOCK_ROWS = (2**_COUNT_BITS - 1) // int(_DRAWS.max())
 # A row goes to node ``left`` + 1 if its bin is above ``cut``. No bin is above a leaf's cut, and its ``left`` is itself.
 NODE = np.dtype([("feature", "<i4"), ("cut", "u1"), ("left", "<i4"), ("value", "<f8")])
-
-Thresholds = Sequence[np.ndarray]
-
-
-def to_bins(points: np.ndarray, thresholds: Thresholds) -> np.ndarray:
-    """For each row and feature, how many of the feature's thresholds lie below the value."""
-    return np.column_stack([np.searchsorted(*each) for each in zip(thresholds, points.T)]).astype(np.uint8)
-
-
-def sort_order(thresholds: Thresholds) -> np.ndarray:
-    """The features to sort rows by. Those with the fewest bins come first, which leaves the longest equal stretches."""
-    return np.argsort([-len(each) for each in thresholds], kind="stable")[::-1]
-
-
-def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """``values`` at flat places that are known to exist. Unchecked, that is about three times as fast."""
-    return values.take(places, mode="wrap")
+# Runs are sent down several trees together, about this many at a time.
+_RUNS_AT_ONCE = 2**14
+_COUNTING = np.arange(MAX_BLOCK_ROWS)
 
 
 def leaf_nodes(first: int, values: np.ndarray) -> np.ndarray:
@@ -82,74 +67,6 @@ class Tree:
         return deeper, len(nodes) + np.flatnonzero(draws >= least_draws)
 
 
-class Router:
-    """A tree, down to any ``max_depth``, laid out for many rows at once. A question numbers a feature and a cut."""
-
-    def __init__(self, tree: Tree, max_depth: int | None = None) -> None:
-        self.questions = tree.nodes["feature"].astype(np.intp) * N_BINS + tree.nodes["cut"]
-        self.lefts = tree.nodes["left"].astype(np.intp)
-        self.depth = tree.depth if max_depth is None else min(tree.depth, max_depth)
-
-
-class _Groups(NamedTuple):
-    """A group is the rows of one of a block's ``words`` that reach one of the ``nodes``, as bits of ``members``."""
-
-    nodes: np.ndarray
-    words: np.ndarray
-    members: np.ndarray
-
-    def at(self, places: np.ndarray) -> Self:
-        """The groups at these places."""
-        return _Groups(_at(self.nodes, places), _at(self.words, places), _at(self.members, places))
-
-    def rows(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of one group after the other, and the group of each."""
-        (rows,) = np.unpackbits(self.members.view(np.uint8)).view(bool).nonzero()
-        owners = rows // _WORD
-        rows += _at((self.words - np.arange(len(self.words))) * _WORD, owners)
-        return rows, owners
-
-
-class BinnedRows:
-    """The ``bins`` of a block of rows by feature, and for every feature and cut the rows above it as a set of bits.
-
-    ``n_agreed`` says for each word of those bits in how many leading features of ``sort_order`` all its rows agree.
-    """
-
-    def __init__(self, bins: np.ndarray, thresholds: Thresholds) -> None:
-        self.n_rows, n_words = len(bins), -(-len(bins) // _WORD)
-        self.bins = np.zeros((len(thresholds), n_words * _WORD), np.uint8)
-        self.bins[:, : len(bins)] = bins.T
-        self._above = np.zeros((len(thresholds), N_BINS, n_words), np.uint64)
-        for above, column in zip(self._above, self.bins):
-            least = column.min(initial=N_BINS)
-            above[:least] = 2**_WORD - 1
-            for cut in range(least, column.max(initial=0)):
-                above[cut] = np.packbits(column > cut).view(np.uint64)
-        by_word = self.bins[sort_order(thresholds)].reshape(len(thresholds), n_words, _WORD)
-        self.n_agreed = (by_word == by_word[..., :1]).all(axis=2).cumprod(axis=0).sum(axis=0)
-
-    def groups(self, router: Router, is_wanted: np.ndarray) -> _Groups:
-        """The wanted rows, grouped by their word and their leaf."""
-        n_words, bits = len(self.n_agreed), np.packbits(is_wanted)
-        members, firsts = np.zeros(n_words, np.uint64), router.questions * n_words
-        members.view(np.uint8)[: len(bits)] = bits
-        groups = _Groups(np.zeros(n_words, np.intp), np.arange(n_words), members).at(*members.nonzero())
-        for _ in range(router.depth):
-            nodes, words, members = groups
-            lefts, right = _at(router.lefts, nodes), members & _at(self._above, _at(firsts, nodes) + words)
-            children = _Groups(*map(np.concatenate, [(lefts, lefts + 1), (words, words), (members ^ right, right)]))
-            groups = children.at(*(children.members != 0).nonzero())
-        return groups
-
-    def leaves(self, router: Router, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The leaf that each of these rows reaches."""
-        groups, leaves = self.groups(router, np.ones(self.n_rows, bool)), np.empty(self.n_rows, np.intp)
-        members, owners = groups.rows()
-        leaves[members] = _at(groups.nodes, owners)
-        return leaves[rows]
-
-
 @dataclass(frozen=True)
 class Frontier:
     """Leaves of a ``tree`` that may be split. Each has a cell for every bin of each of its random features."""
@@ -177,7 +94,7 @@ class Frontier:
         is_tried[firsts] = True
         cells = np.flatnonzero(is_tried)
         options, starts = np.searchsorted(bounds, cells, side="right") - 1, np.searchsorted(cells, firsts)
-        before, so_far, after = (running.take(at, axis=1) for at in (bounds[options], cells + 1, bounds[options + 1]))
+        before, so_far, after = (running.take(i, axis=1) for i in (bounds[options], cells + 1, bounds[options + 1]))
         left, right = so_far - before, after - so_far
         left_mean, right_mean, mean = (total / np.maximum(draws, 1) for draws, total in (left, right, left + right))
         gains = (left_mean - right_mean) ** 2 * left[0] * right[0] / np.maximum(left[0] + right[0], 1)
@@ -190,83 +107,176 @@ class Frontier:
         return pa.record_batch(leaves | {name: column[best] for name, column in found.items()})
 
 
-class _Cells:
-    """The draws and the label total of each cell of one frontier."""
+class _Shares(NamedTuple):
+    """What leaves have of runs. A share is ``n_pieces`` stretches of rows.
 
-    def __init__(self, frontier: Frontier) -> None:
-        bounds, options, tree = frontier.bounds(), frontier.options, frontier.tree
-        self._router, self._multiplier = Router(tree), np.uint64(tree.key % 2**64 | 1)
-        # Both sums are added as one integer, and moved apart before it can overflow. Other leaves get spare cells.
-        self._recent, self._n_recent = np.zeros(bounds[-1] + N_BINS, np.uint64), 0
-        self._sums = np.zeros((2, bounds[-1]), np.int64)
-        # A leaf's options go in reverse sort order, so those in which the rows of a word differ come first.
-        ranks = sort_order(tree.thresholds).argsort()
-        in_order = np.argsort(-ranks[options], axis=1)
-        self._starts = np.full((options.shape[1], len(tree.nodes)), bounds[-1])
-        self._features = np.zeros_like(self._starts)
-        self._starts[:, frontier.nodes] = np.take_along_axis(bounds[:-1].reshape(options.shape), in_order, 1).T
-        self._features[:, frontier.nodes] = np.take_along_axis(options, in_order, 1).T
-        # For each number of agreed features and each node, how many of its options are among them.
-        is_agreed = ranks[self._features] < np.arange(len(ranks) + 1)[:, None, None]
-        self._n_agreed = is_agreed.sum(axis=1, dtype=np.min_scalar_type(len(ranks)))
+    Its first piece begins at the row that ``Runs.first_rows`` has at ``entry``, and ends at that which it has ``width``
+    further on. The starts are those of the leaf's cells for the last two features.
+    """
 
-    def add(self, block: BinnedRows, hashes: np.ndarray, single_draws: np.ndarray) -> None:
-        """Add the tree's sample: a whole group at once where its rows agree in the option, and else row by row."""
-        lots = hashes * self._multiplier
-        lots >>= 64 - _DRAW_BITS
-        draws = _at(_DRAWS, lots.view(np.int64))
-        groups = block.groups(self._router, draws)
-        n_agreed = _at(self._n_agreed, _at(block.n_agreed * self._n_agreed.shape[1], groups.words) + groups.nodes)
-        groups = groups.at(n_agreed.argsort(kind="stable"))
-        n_differing = np.bincount(n_agreed, minlength=len(self._starts) + 1).cumsum()[-2::-1]
-        rows, owners = groups.rows()
-        bounds = np.concatenate([[0], np.bitwise_count(groups.members).cumsum(dtype=np.intp)])
-        drawn = _at(np.multiply(single_draws, draws, lots), rows)
-        totals = np.add.reduceat(drawn, bounds[:-1])
-
-        n_draws = int(totals.sum()) % 2**_COUNT_BITS
-        if self._n_recent + n_draws >= 2**_COUNT_BITS:
-            self._settle()
-        self._n_recent += n_draws
-        for starts, firsts, n in zip(self._starts, self._features * block.bins.shape[1], n_differing):
-            starts, firsts, own = _at(starts, groups.nodes), _at(firsts, groups.nodes), owners[: bounds[n]]
-            cells, places = _at(starts, own), _at(firsts, own)
-            places += rows[: len(own)]
-            cells += _at(block.bins, places)
-            np.add.at(self._recent, cells, drawn[: len(own)])
-            np.add.at(self._recent, starts[n:] + _at(block.bins, firsts[n:] + groups.words[n:] * _WORD), totals[n:])
-
-    def _settle(self) -> None:
-        both = self._recent[:-N_BINS]
-        self._sums[0] += (both & 2**_COUNT_BITS - 1).view(np.int64)
-        self._sums[1] += (both >> _COUNT_BITS).view(np.int64)
-        self._recent[:] = self._n_recent = 0
-
-    def packed(self) -> tuple[bytes, bytes]:
-        """A bit for each cell that has draws, and the sums of those cells. Bytes of equal weight go side by side."""
-        self._settle()
-        is_filled = self._sums[0] > 0
-        digits = self._sums.compress(is_filled, axis=1).astype("<i8", copy=False).reshape(-1, 1).view(np.uint8)
-        return np.packbits(is_filled).tobytes(), compressed(digits.T.copy())
+    n_pieces: np.ndarray
+    entry: np.ndarray
+    width: np.ndarray
+    middle_start: np.ndarray
+    last_start: np.ndarray
+
+
+def _ranges(firsts: np.ndarray, sizes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each of ``firsts``. ``before`` has the sum of all earlier sizes."""
+    numbers = (firsts - before).repeat(sizes)
+    numbers += _COUNTING[: len(numbers)] if len(numbers) <= len(_COUNTING) else np.arange(len(numbers))
+    return numbers
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, 2, ... values."""
+    sums = np.empty(len(values) + 1, values.dtype)
+    sums[0] = 0
+    np.add.accumulate(values, out=sums[1:])
+    return sums
 
 
 class Tally:
-    """The cells of some frontiers, which are filled a block of rows at a time."""
+    """The draws and the label total of each cell of some frontiers, which are filled a block of rows at a time."""
 
     def __init__(self, *frontiers: Frontier) -> None:
-        self._cells = [_Cells(frontier) for frontier in frontiers]
+        trees, bounds = [each.tree for each in frontiers], [each.bounds() for each in frontiers]
+        self._router, self._multipliers = Router(*trees), [np.uint64(tree.key % 2**64 | 1) for tree in trees]
+        self._first_cells = np.cumsum([0, *(each[-1] for each in bounds)])
+        # Both sums are added as one integer, and moved apart before it can overflow. Other leaves get spare cells.
+        self._recent, self._n_recent = np.zeros(self._first_cells[-1] + N_BINS, np.uint64), [0] * len(trees)
+        self._sums = np.zeros((2, self._first_cells[-1]), np.int64)
+
+        # Each node's options and where their cells start, and the same starts by feature, with -1 for the others.
+        order, n_nodes = sort_order(trees[0].thresholds), len(self._router.lefts)
+        self._options = np.zeros((max(each.options.shape[1] for each in frontiers), n_nodes), np.intp)
+        self._option_starts = np.full_like(self._options, self._first_cells[-1])
+        self._starts = np.full((len(order) + 1, n_nodes), -1)
+        for frontier, root, first, own in zip(frontiers, self._router.roots, self._first_cells, bounds):
+            nodes, options = root + frontier.nodes, frontier.options.T
+            self._starts[options, nodes] = starts = first + own[:-1].reshape(frontier.options.shape).T
+            self._options[: len(options), nodes], self._option_starts[: len(options), nodes] = options, starts
+
+        # A spare feature stands in for the middle one if there is only one.
+        self._leading, (self._middle, self._last) = order[:-2], [len(order), *order][-2:]
+        is_option = self._starts >= 0
+        # No bin lies within the limits of a leaf that is not tallied.
+        self._middle_limits = self._router.limits(self._middle) * is_option.any(axis=0)
+        self._last_limits = self._router.limits(self._last)
+        # A tree's leaves take four turns: those that tally the middle feature, both, the last, and neither.
+        turns = np.array([[3, 2], [0, 1]])[tuple(is_option[[self._middle, self._last]].astype(int))]
+        turns += 4 * np.arange(len(trees)).repeat([len(tree.nodes) for tree in trees])
+        self._turns = turns.astype(np.min_scalar_type(turns.max()))
 
     def add(self, block: BinnedRows, hashes: np.ndarray, single_draws: np.ndarray) -> None:
         """Add each tree's bootstrap sample of a block. ``single_draws`` is 1 + 1j * label for each row."""
         if block.n_rows > MAX_BLOCK_ROWS:
             raise ValueError(f"A block takes at most {MAX_BLOCK_ROWS} rows")
         joined = single_draws.imag.astype(np.uint64) << _COUNT_BITS | single_draws.real.astype(np.uint64)
-        for cells in self._cells:
-            cells.add(block, hashes, joined)
+        places, step = range(len(self._multipliers)), max(_RUNS_AT_ONCE // block.runs.n_runs, 1)
+        has_long_runs = 2 * block.runs.n_segments <= block.n_rows
+        for own in (places[first : first + step] for first in places[::step]):
+            if not (has_long_runs and self._add_runs(own, block.runs, hashes, joined)):
+                for place in own:
+                    self._add_rows(place, block, self._drawn(place, hashes, joined))
+
+    def _drawn(self, place: int, hashes: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        """What each row adds to the sample of one tree."""
+        lots = hashes * self._multipliers[place]
+        lots >>= 64 - _DRAW_BITS
+        lots[:] = at(_DRAWS, lots.view(np.int64))
+        return np.multiply(lots, joined, lots)
+
+    def _add_rows(self, place: int, block: BinnedRows, drawn: np.ndarray) -> None:
+        """Tally one frontier row by row."""
+        self._make_room(place, drawn.sum())
+        rows, nodes = block.boxes.reached(self._router, self._router.roots[place : place + 1], drawn != 0)
+        drawn = at(drawn, rows)
+        for features, starts in zip(self._options, self._option_starts):
+            cells, places = at(starts, nodes), at(features, nodes)
+            places *= block.n_rows
+            places += rows
+            cells += at(block.bins, places)
+            np.add.at(self._recent, cells, drawn)
+
+    def _add_runs(self, places: range, index: Runs, hashes: np.ndarray, joined: np.ndarray) -> bool:
+        """Tally some frontiers run by run, unless their leaves cut the runs into more pieces than there are rows."""
+        runs, nodes = index.boxes.reached(self._router, self._router.roots[places])
+        firsts, ends = at(index.first_segments, self._middle_limits.take(nodes, axis=1) * index.n_runs + runs)
+        (kept,) = (ends > firsts).nonzero()
+        kept = at(kept, at(self._turns, at(nodes, kept)).argsort(kind="stable"))
+        runs, nodes, firsts, sizes = (np.intp(at(each, kept)) for each in (runs, nodes, firsts, ends - firsts))
+
+        # A share is one piece unless its segments are cut short, or are tallied one by one.
+        low, high = self._last_limits.take(nodes, axis=1)
+        middle_start, last_start = at(self._starts[self._middle], nodes), at(self._starts[self._last], nodes)
+        n_pieces = np.where((high - low < N_BINS) | (middle_start >= 0), sizes, 1)
+        if n_pieces.sum() > len(places) * len(hashes):
+            return False
+        width = (high - low) * index.n_segments + sizes - n_pieces
+        shares = np.array(_Shares(n_pieces, low * index.n_segments + firsts, width, middle_start, last_start))
+
+        totals = np.empty(len(runs), np.uint64)
+        turns = np.searchsorted(at(self._turns, nodes), np.add.outer(4 * np.array(places), range(5)))
+        for place, (first, *later, end) in zip(places, turns.tolist()):
+            if end > first:
+                own, drawn = _Shares(*shares[:, first:end]), self._drawn(place, hashes, joined)
+                totals[first:end] = self._add_pieces(place, index, drawn, own, [turn - first for turn in later])
+        for feature in self._leading:
+            starts = at(self._starts[feature], nodes)
+            (wanted,) = (starts >= 0).nonzero()
+            np.add.at(self._recent, starts[wanted] + index.least_bins[feature][runs[wanted]], totals[wanted])
+        return True
+
+    def _add_pieces(self, place: int, index: Runs, drawn: np.ndarray, shares: _Shares, turns: list[int]) -> np.ndarray:
+        """Tally the last two features of one tree, whose later ``turns`` begin at these shares. Gives their totals."""
+        running, before = _running(drawn), _running(shares.n_pieces)
+        self._make_room(place, running[-1])
+        entries = _ranges(shares.entry, shares.n_pieces, before[:-1])
+        begins = at(index.first_rows, entries).astype(np.intp)
+        entries += shares.width.repeat(shares.n_pieces)
+        ends = at(index.first_rows, entries).astype(np.intp)
+        totals = at(running, ends) - at(running, begins)
+
+        both, last_only, neither = turns
+        if last_only:
+            cells = shares.middle_start[:last_only].repeat(shares.n_pieces[:last_only])
+            cells += at(index.middle_bins, begins[: len(cells)])
+            np.add.at(self._recent, cells, totals[: len(cells)])
+        if neither > both:
+            own = slice(before[both], before[neither])
+            lengths = ends[own] - begins[own]
+            n_rows = _running(lengths)
+            rows, bounds = _ranges(begins[own], lengths, n_rows[:-1]), n_rows[before[both : neither + 1] - own.start]
+            cells = shares.last_start[both:neither].repeat(bounds[1:] - bounds[:-1])
+            cells += at(index.last_bins, rows)
+            np.add.at(self._recent, cells, at(drawn, rows))
+        so_far = at(_running(totals), before)
+        return so_far[1:] - so_far[:-1]
+
+    def _make_room(self, place: int, total: np.uint64) -> None:
+        n_draws = int(total) % 2**_COUNT_BITS
+        if self._n_recent[place] + n_draws >= 2**_COUNT_BITS:
+            self._settle(place)
+        self._n_recent[place] += n_draws
+
+    def _settle(self, place: int) -> np.ndarray:
+        own = slice(*self._first_cells[place : place + 2])
+        sums, both = self._sums[:, own], self._recent[own]
+        sums[0] += (both & 2**_COUNT_BITS - 1).view(np.int64)
+        sums[1] += (both >> _COUNT_BITS).view(np.int64)
+        both[:] = self._n_recent[place] = 0
+        return sums
 
     def packed(self, place: int = 0) -> tuple[bytes, bytes]:
-        """The cells of the frontier at that place, as ``add_packed`` takes them."""
-        return self._cells[place].packed()
+        """The cells of the frontier at that place, as ``add_packed`` takes them.
+
+        That is a bit for each cell that has draws, and the sums of those cells. Bytes of equal weight go side by side.
+        """
+        sums = self._settle(place)
+        is_filled = sums[0] > 0
+        digits = sums.compress(is_filled, axis=1).astype("<i8", copy=False).reshape(-1, 1).view(np.uint8)
+        return np.packbits(is_filled).tobytes(), compressed(digits.T.copy())
 
 
 def add_packed(sums: np.ndarray, filled: bytes, values: bytes) -> None:
