@@ -97,6 +97,19 @@ def test_growing_in_many_small_passes_caches_no_rows_and_gives_the_same_trees(sp
         assert tree.nodes.tolist() == expected.nodes.tolist()
 
 
+def test_a_table_of_many_tasks_gives_the_same_trees_in_fewer_groves(rows, monkeypatch):
+    examples, settings = BinnedEncoding.fit(rows, FORMULA).examples(rows), ForestSettings(n_trees=150, max_depth=2)
+    in_few_tasks = grow_forest(examples, settings).groves
+    monkeypatch.setattr("panelrates.models.forest.ROWS_PER_TASK", 25)
+    in_many_tasks = grow_forest(examples, settings).groves
+
+    def nodes(groves):
+        return [tree.nodes.tolist() for grove in groves for tree in grove.trees]
+
+    assert (len(in_few_tasks), len(in_many_tasks)) == (3, 2)
+    assert nodes(in_many_tasks) == nodes(in_few_tasks)
+
+
 def test_few_values_have_a_bin_each_and_many_share_bins_evenly(spark, many_partitions):
     points = spark.range(400).selectExpr("array(double(id), IF(id = 0, 1D, 3D), 7D) AS point")
     assert [each.tolist() for each in bin_thresholds(points, 3, n_bins=4)] == [[99.5, 199.5, 299.5], [2.0], []]
