@@ -6,10 +6,11 @@ from itertools import pairwise
 
 import numpy as np
 
-from panelrates.models import deep_trees
+from panelrates.models import deep_forest, deep_trees
 from panelrates.models.deep_forest import DeepForestSettings, fit_and_predict
 from panelrates.models.formula import Formula
 from panelrates.queries import models
+from panelrates.tasks import map_groups
 from tests.brute_force import root_mean_square
 from tests.comparing import assert_rows
 
@@ -59,6 +60,41 @@ def test_nodes_split_the_same_across_the_cluster_as_within_a_task(spark):
     assert len({row.prediction for row in in_tasks if row.id < 60}) == 1
 
 
+def test_large_tables_are_shuffled_in_blocks_rather_than_once_per_row_and_tree(spark, monkeypatch):
+    features = ["id % 4 AS g", "cos(id) AS x", "hash(id) AS wide", "id % 300 - 150 AS narrow"]
+    rows = spark.range(6000).selectExpr("id", *features, "id % 4 + cos(id) + hash(id) / 2e9 + id % 300 / 99 AS y")
+    formula, settings = Formula("y", ["g", "x", "wide", "narrow"], categories=["g"]), DeepForestSettings(n_trees=4)
+    in_tasks, grouped = fit_and_predict(rows, formula, "id % 5 > 0", settings).collect(), []
+
+    def count_and_map(records, *arguments):
+        grouped.append(records.count())
+        return map_groups(records, *arguments)
+
+    monkeypatch.setattr(deep_forest, "map_groups", count_and_map)
+    from_the_top = fit_and_predict(rows, formula, "id % 5 > 0", replace(settings, rows_per_task=2500))
+    assert sorted(from_the_top.collect()) == sorted(in_tasks)
+    assert 0 < sum(grouped) < 6000
+
+
+def test_rows_that_are_only_scored_count_towards_the_size_of_a_node(spark, monkeypatch):
+    # Three rows are fitted, so that some trees draw none, and most others lie beyond the last of them.
+    rows = spark.range(120).selectExpr("id", "id AS x", "0 AS g", "sqrt(id) AS y")
+    formula = Formula("y", ["g", "x"], categories=["g"])
+    settings = DeepForestSettings(n_trees=24, features_per_split=2, max_leaf_draws=1)
+    in_tasks = fit_and_predict(rows, formula, "id IN (0, 10, 20)", settings).collect()
+    finish_nodes, sizes = deep_forest._finish_nodes, []
+
+    def measure_and_finish(blocks, nodes, settings):
+        sizes.extend(sum(all((x <= at) == left for _, at, left in node.path) for x in range(120)) for node in nodes)
+        return finish_nodes(blocks, nodes, settings)
+
+    monkeypatch.setattr(deep_forest, "_finish_nodes", measure_and_finish)
+    monkeypatch.setattr(deep_forest, "TREES_PER_GROVE", 8)
+    from_the_top = fit_and_predict(rows, formula, "id IN (0, 10, 20)", replace(settings, rows_per_task=100))
+    assert_rows(from_the_top, in_tasks, relative=0, absolute=0)
+    assert max(sizes) <= 100
+
+
 def test_it_beats_the_linear_model_clearly_and_fits_its_training_rows_closer_still(spark, sample_folder):
     scored = models.forest_full_resolution(spark, sample_folder).toPandas()
     linear = models.ols_predict(spark, sample_folder).toPandas().dropna()
