@@ -10,7 +10,7 @@ each version lists where all its parts are. The number of buckets doubles whenev
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Set
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -48,16 +48,17 @@ def current_cells(rows: DataFrame) -> DataFrame:
 
 
 class Upsert(NamedTuple):
-    """The ``folder`` of a new version, and the cells of the rewritten parts ``before`` and ``after``."""
+    """A new version's ``folder``, the ``rewritten`` parts, and their cells ``before`` and, with ``part``, ``after``."""
 
     folder: str
+    rewritten: Set[str]
     before: DataFrame
     after: DataFrame
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The table's columns and buckets, and for each part the write that holds it and its number of cells."""
+    """The table's columns and buckets, and for each part the write that holds it and the most cells it can have."""
 
     schema: str
     buckets: int
@@ -82,6 +83,11 @@ class CellTable:
         layout = self._layout()
         return self._read(layout, layout.writes)
 
+    def read_with_parts(self) -> DataFrame:
+        """All current cells, each with the ``part`` that holds it."""
+        layout = self._layout()
+        return self._read(layout, layout.writes).withColumn("part", _part(layout.buckets))
+
     def upsert(self, rows: DataFrame, start_anew: bool = False) -> None:
         """Take in panel rows or reports. A cell keeps the id of its panel row, whichever version wins."""
         with self.upserting(rows, start_anew):
@@ -94,20 +100,35 @@ class CellTable:
             is_new = start_anew or not self.versions.n_finished()
             old = _Layout(incoming.schema.toNullable().toDDL(), 1, {}, {}) if is_new else self._layout()
             arriving = dict(incoming.groupBy(_part(old.buckets)).count().collect())
-            largest = max((n + old.sizes.get(part, 0) for part, n in arriving.items()), default=1)
+            sizes = self._sizes_at_most(old, arriving)
+            largest = max(sizes.values(), default=1)
             buckets = old.buckets * 2 ** max(math.ceil(math.log2(largest / CELLS_PER_PART)), 0)
             rewritten = {part for part in old.writes if part in arriving or buckets > old.buckets}
 
             before = self._read(old, rewritten)
             _merged(before.unionByName(incoming), buckets).write.partitionBy("part").parquet(f"{folder}/cells")
-            after = self.spark.read.schema(f"{old.schema}, part string").parquet(f"{folder}/cells")
-            sizes = dict(after.groupBy("part").count().collect())
+            if rewritten:
+                after = self.spark.read.schema(f"{old.schema}, part string").parquet(f"{folder}/cells")
+            else:
+                after = incoming.withColumn("part", _part(buckets))
+            if buckets > old.buckets:
+                sizes = dict(after.groupBy("part").count().collect())
             writes = dict.fromkeys(sizes, folder.rpartition("/")[2])
             for part in old.writes.keys() - rewritten:
                 writes[part], sizes[part] = old.writes[part], old.sizes[part]
             layout = json.dumps(asdict(_Layout(old.schema, buckets, writes, sizes)))
             write_bytes(self.spark, f"{folder}/layout.json", layout.encode())
-            yield Upsert(folder, before, after.drop("part"))
+            yield Upsert(folder, rewritten, before, after)
+
+    def _sizes_at_most(self, layout: _Layout, arriving: Mapping[str, int]) -> dict[str, int]:
+        """The size of each part if all its ``arriving`` cells are new.
+
+        Corrections inflate such sizes, so a part that seems to grow too large is counted before that is believed.
+        """
+        stored = {part: layout.sizes[part] for part in arriving if part in layout.sizes}
+        if doubtful := [part for part, n in stored.items() if n + arriving[part] > CELLS_PER_PART]:
+            stored.update(self._read(layout, doubtful).groupBy(_part(layout.buckets)).count().collect())
+        return {part: n + stored.get(part, 0) for part, n in arriving.items()}
 
     def _layout(self) -> _Layout:
         return _Layout(**json.loads(read_bytes(self.spark, f"{self.versions.latest_folder()}/layout.json")))

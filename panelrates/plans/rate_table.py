@@ -1,8 +1,8 @@
 """Stored pooled rates that are kept current, batch by batch, without being rebuilt.
 
-A batch is upserted into a table of the cells' counts. The parts of that table which it rewrites are taken out of the
-totals as they were and put in as they are now. Each version holds its 'totals' too, so a job that stops midway leaves
-the two in step.
+A batch is upserted into a table of the cells' counts. Totals are kept for each part of that table, so those of a
+rewritten part are replaced without reading its old cells again. Each version holds its totals too, so a job that stops
+midway leaves the two in step.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,11 @@ from panelrates.functions.rates import rate_from_counts
 from panelrates.panel import CELL
 from panelrates.plans.cell_table import VERSION, CellTable, versioned
 from panelrates.runtime import local_frame
+from panelrates.sources.files import list_names
 from panelrates.sources.tables import REPORT_SCHEMA
 
+_TOTALS = "part_totals"
+
 
 @dataclass(frozen=True)
 class RateTable:
@@ -30,30 +33,40 @@ class RateTable:
     def apply(self, rows: DataFrame) -> None:
         """Take in a batch of reports or of panel rows. Taking it in again changes nothing."""
         counts = versioned(rows).select(*dict.fromkeys([*CELL, *self.by, "cases", "population", *VERSION]))
-        with self._cells.upserting(counts) as (folder, before, after):
-            entries = self._totals().union(self._amounts(after, sign=1)).union(self._amounts(before, sign=-1))
-            sums = (F.sum(name).alias(name) for name in entries.columns if name not in self.by)
-            entries.groupBy(*self.by).agg(*sums).where(F.col("n_cells") > 0).write.parquet(f"{folder}/totals")
+        with self._cells.upserting(counts) as upsert:
+            entries = self._totals().where(~F.col("part").isin(*upsert.rewritten)).union(self._amounts(upsert.after))
+            _added_up(entries, ["part", *self.by]).write.parquet(f"{upsert.folder}/{_TOTALS}")
 
     def read(self) -> DataFrame:
         """Per group: ``n_cells``, the totals over the cells that have both counts, and their ``rate``."""
         counts = {name: F.when(F.col("n_counted") > 0, F.col(name)) for name in ("cases", "population")}
-        return self._totals().select(*self.by, "n_cells", *named(counts)).withColumn("rate", rate_from_counts())
+        totals = _added_up(self._totals(), self.by)
+        return totals.select(*self.by, "n_cells", *named(counts)).withColumn("rate", rate_from_counts())
 
     @property
     def _cells(self) -> CellTable:
         return CellTable(self.spark, self.folder)
 
     def _totals(self) -> DataFrame:
-        nothing, versions = self._amounts(local_frame(self.spark, [], REPORT_SCHEMA), sign=1), self._cells.versions
+        nothing = self._amounts(local_frame(self.spark, [], f"{REPORT_SCHEMA}, part string"))
+        versions = self._cells.versions
         if not versions.n_finished():
             return nothing
-        return self.spark.read.schema(nothing.schema).parquet(f"{versions.latest_folder()}/totals")
+        folder = versions.latest_folder()
+        if _TOTALS not in list_names(self.spark, folder):
+            # Older tables have no totals by part until they take their next batch.
+            return self._amounts(self._cells.read_with_parts())
+        return self.spark.read.schema(nothing.schema).parquet(f"{folder}/{_TOTALS}")
 
-    def _amounts(self, cells: DataFrame, sign: int) -> DataFrame:
-        """What each cell adds to, or takes from, the totals of its group."""
+    def _amounts(self, cells: DataFrame) -> DataFrame:
+        """What each cell adds to the totals of its part and group."""
         counted = {"n_counted": F.lit(1), "cases": F.col("cases"), "population": F.col("population")}
         amounts = {"n_cells": F.lit(1)} | {
             name: F.when(all_present("cases", "population"), value).otherwise(0) for name, value in counted.items()
         }
-        return cells.select(*self.by, *((value.cast("long") * sign).alias(name) for name, value in amounts.items()))
+        return cells.select("part", *self.by, *(value.cast("long").alias(name) for name, value in amounts.items()))
+
+
+def _added_up(amounts: DataFrame, by: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_cells", "n_counted", "cases", "population"))
+    return amounts.groupBy(*by).agg(*sums)

@@ -1,9 +1,11 @@
 """Corrections and streams end with the same tables whatever the order, the repeats and the failures."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from panelrates.models.additive import fit_additive
 from panelrates.plans import cell_table
@@ -77,6 +79,63 @@ def test_a_merge_scans_and_shuffles_stored_cells_once(spark, awkward_folder, man
     assert plan.count("FileScan") == plan[: plan.index("FileScan")].count("Exchange") == 1
 
 
+@pytest.fixture
+def cell_scans(spark, monkeypatch):
+    """How many writes and collects have read each file of stored cells."""
+    scans, frame = Counter(), type(spark.range(0))
+    collect, write = frame.collect, DataFrameWriter.parquet
+
+    def note(rows):
+        scans.update(file for file in rows.inputFiles() if "/cells/part=" in file)
+
+    monkeypatch.setattr(frame, "collect", lambda rows: note(rows) or collect(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: note(writer._df) or write(writer, path))
+    return scans
+
+
+def test_a_batch_of_rates_scans_the_old_and_the_new_cells_once_each(spark, awkward_folder, cell_scans, tmp_path):
+    rates = RateTable(spark, str(tmp_path), by=["country", "year"])
+    rates.apply(read_panel(spark, awkward_folder))
+    assert not cell_scans
+    rates.apply(read_reports(spark, awkward_folder))
+    assert_matches_sql(rates.read(), feeds_sql.REFRESH_COUNTRY_YEAR_RATES, awkward_folder)
+    assert set(cell_scans.values()) == {1}
+
+
+def test_batches_without_cells_and_copies_of_rows_leave_the_rates_alone(spark, awkward_folder, tmp_path):
+    panel, reports = read_panel(spark, awkward_folder), read_reports(spark, awkward_folder)
+    rates = RateTable(spark, str(tmp_path), by=["country", "year"])
+    rates.apply(panel.limit(0))
+    assert_rows(rates.read(), [])
+    for batch in (panel.union(panel), reports.union(reports), reports.where("sex IS NULL")):
+        rates.apply(batch)
+    assert_matches_sql(rates.read(), feeds_sql.REFRESH_COUNTRY_YEAR_RATES, awkward_folder)
+
+
+def _cells_of_areas(spark, areas, year=2000, cases=1):
+    schema = "area_id bigint, year int, sex string, age string, cases bigint, population bigint, row_id bigint"
+    return local_frame(spark, [(area, year, "male", "1", cases, 1_000, cases) for area in areas], schema)
+
+
+def test_corrections_do_not_split_a_part_but_new_cells_do(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cell_table, "CELLS_PER_PART", 30)
+    table = CellTable(spark, str(tmp_path))
+    for areas in (range(20), range(10), range(10)):
+        table.upsert(_cells_of_areas(spark, areas))
+    assert len(table.read().inputFiles()) == 1
+    table.upsert(_cells_of_areas(spark, range(20, 31)))
+    assert (len(table.read().inputFiles()), table.read().count()) == (2, 31)
+
+
+def test_rates_carry_on_from_a_table_without_totals_by_part(spark, tmp_path):
+    cells = _cells_of_areas(spark, [1]).union(_cells_of_areas(spark, [1], year=2001))
+    CellTable(spark, str(tmp_path)).upsert(cells)
+    rates = RateTable(spark, str(tmp_path), by=["sex"])
+    assert_rows(rates.read(), [("male", 2, 2, 2_000, 100.0)])
+    rates.apply(_cells_of_areas(spark, [1], cases=3))
+    assert_rows(rates.read(), [("male", 2, 4, 2_000, 200.0)])
+
+
 def test_scoring_resumes_from_its_output_folder_alone_with_the_first_model(spark, awkward_folder, tmp_path):
     panel, folders = model_rows(read_panel(spark, awkward_folder)), (f"{tmp_path}/inbox", f"{tmp_path}/output")
     fitted, refitted = (fit_additive(rows, ADDITIVE_TERMS, [PENALTY]) for rows in (panel, panel.where("year = 1990")))
