@@ -21,6 +21,8 @@ KEY_SHARES = 10_000
 # Fewer rows than this never trouble a task, whatever their share.
 MIN_ROWS_PER_SALT = 50_000
 
+# With so many hash buckets of keys, an average one has half the rows that make a key hot.
+_KEY_BUCKETS = 2 * KEY_SHARES
 _FIELD_BYTES = 8
 # What a row costs in a broadcast hash table beyond its own fields.
 _ROW_OVERHEAD_BYTES = 56
@@ -60,11 +62,16 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and whether it is known to be small enough to broadcast."""
+    """A table with at most one row per key, and whether it is known to be small enough to broadcast.
+
+    ``has_complete_keys`` promises that the table's keys hold no nulls. Unless a key is hot, a large table that is
+    grouped by its keys is then joined where it lies.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     is_small: bool
+    has_complete_keys: bool = False
 
     @classmethod
     def stored(cls, table: DataFrame, keys: Sequence[str]) -> Self:
@@ -91,6 +98,10 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         hot_keys = F.broadcast(_hot_keys(rows, self.keys))
+        if self.has_complete_keys and hot_keys.isEmpty():
+            # A salt or a null-safe comparison changes the join's keys, for which Spark would shuffle the table again.
+            joined = rows.join(self.table.hint("merge"), list(self.keys), how)
+            return joined.select(*dict.fromkeys([*rows.columns, *self.table.columns]))
         salts = F.coalesce("_salts", F.lit(1))
         # The salt is a hash of the row, so a task that is run again sends each row to the same place.
         salted = null_safe_join(rows, hot_keys, self.keys).select(
@@ -104,9 +115,15 @@ class Lookup:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys, fewer than ``KEY_SHARES``, each with the number of ``_salts`` that evens it out."""
-    rows_per_salt = max(rows.count() / KEY_SHARES, MIN_ROWS_PER_SALT)
-    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    """The hot keys, fewer than ``KEY_SHARES``, each with the number of ``_salts`` that evens it out.
+
+    Counting every key would shuffle them all, so only those in a hash bucket with enough rows are counted.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    rows_per_salt = max(sum(sizes.values()) / KEY_SHARES, MIN_ROWS_PER_SALT)
+    crowded = rows.where(bucket.isin([number for number, n in sizes.items() if n > rows_per_salt]))
+    salts = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     return materialize(salts.where(F.col("_salts") > 1))
 
 

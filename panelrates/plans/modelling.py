@@ -1,16 +1,17 @@
 """The panel's models of the log rate, and the comparisons of them on held-out rows."""
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrates.functions.columns import all_present
+from panelrates.functions.levels import level_position
 from panelrates.functions.statistics import rmse
 from panelrates.models.additive import Terms, fit_additive
 from panelrates.models.forest import BinnedEncoding, Examples, ForestModel, ForestSettings, fit_forest, grow_forest
@@ -210,12 +211,15 @@ def forecast_backtest(rows: DataFrame, least_history: int = 5) -> DataFrame:
     ``paired_rmse`` and ``naive_rmse`` compare the model with repeating the mean label that the same area, sex and
     age had a year before, over the ``n_paired`` rows that have both predictions.
     """
-    complete, same_cell = write_scratch(MAIN_FORMULA.complete(rows), "history"), ["area_id", "sex", "age"]
+    complete = write_scratch(MAIN_FORMULA.complete(rows), "history")
     models = models_of_the_past(complete, MAIN_FORMULA, "year", least_history)
-    next_year = (F.col("year").cast("long") + 1).alias("year")
-    a_year_on = complete.where(all_present("area_id")).groupBy(*same_cell, next_year)
-    naive = Lookup.computed(a_year_on.agg(F.avg(LABEL).alias("naive")), [*same_cell, "year"])
-    scored = naive.attach_to(predict_by_group(complete, MAIN_FORMULA, "year", models))
+    history, cell = complete.withColumn("sex_age", _sex_age_number(models.values())), ["area_id", "sex_age", "year"]
+    a_year_on = history.withColumn("year", F.col("year").cast("long") + 1).where(F.col("year").isin(list(models)))
+    means = a_year_on.where(all_present(*cell)).groupBy(*cell).agg(F.avg(LABEL).alias("naive"))
+    # There are about as many means as rows, so they are never broadcast.
+    naive = Lookup(means, cell, is_small=False, has_complete_keys=True)
+    predicted = predict_by_group(history, MAIN_FORMULA, "year", models)
+    scored = naive.attach_to(predicted.select(*cell, "n_fitted", LABEL, "prediction"))
     paired_label = F.when(all_present("prediction", "naive"), F.col(LABEL))
     return scored.groupBy("year", "n_fitted").agg(
         F.count("prediction").alias("n_scored"),
@@ -225,3 +229,12 @@ def forecast_backtest(rows: DataFrame, least_history: int = 5) -> DataFrame:
         rmse(paired_label, "prediction").alias("paired_rmse"),
         rmse(paired_label, "naive").alias("naive_rmse"),
     )
+
+
+def _sex_age_number(models: Collection[LinearModel]) -> Column:
+    """A number for each pair of sex and age, which is less to shuffle than the texts; null if no model has one."""
+    if not models:
+        return F.lit(None).cast("int")
+    sexes, ages = (sorted({level for model in models for level in model.effects(name)}) for name in ("sex", "age"))
+    sex, age = F.col("sex").cast("string"), F.col("age").cast("string")
+    return level_position(sex, sexes) * len(ages) + level_position(age, ages)

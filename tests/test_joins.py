@@ -43,6 +43,15 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, nothing_fits, hot_key):
     assert max(sizes) < 1.5 * 16_000 / 8
 
 
+@pytest.mark.parametrize(("how", "unmatched"), [("left", [(0, None, None), (3, 3, None)]), ("inner", [])])
+def test_a_grouped_table_with_complete_keys_is_not_shuffled_again(spark, how, unmatched):
+    facts = spark.range(4).selectExpr("id", "nullif(id, 0) AS key")
+    counts = spark.range(6).groupBy((F.col("id") % 3).alias("key")).count()
+    joined = Lookup(counts, ["key"], is_small=False, has_complete_keys=True).attach_to(facts, how)
+    assert physical_plan(joined).count("Exchange") == 2
+    assert_rows(joined, [(1, 1, 2), (2, 2, 2), *unmatched])
+
+
 @pytest.mark.parametrize("value", ["repeat('x', 900)", "sequence(1, 120)", "array(array_repeat(0.123456789D, 120))"])
 def test_size_is_judged_by_bytes_and_not_by_rows(spark, monkeypatch, value):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 5_000)

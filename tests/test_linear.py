@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelrates.models import linear
 from panelrates.models.encoding import design_matrix
@@ -9,13 +10,14 @@ from panelrates.models.formula import MAX_LEVELS, Formula, TooManyLevelsError
 from panelrates.models.influence import row_influence
 from panelrates.models.linear import LinearModel, fit_linear, solve_least_squares
 from panelrates.models.refits import group_influence
-from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA
+from panelrates.operators import joins
+from panelrates.plans.modelling import FIXED_EFFECTS_FORMULA, MAIN_FORMULA, forecast_backtest
 from panelrates.queries import deliveries, models
 from panelrates.runtime import local_frame
 from panelrates.sources.tables import read_panel
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.brute_force import DenseLeastSquares, none_for_nan, root_mean_square, split_deliveries, split_panel
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 
 @pytest.fixture(params=["small_folder", "awkward_folder"])
@@ -158,4 +160,26 @@ def test_each_year_is_forecast_from_the_years_before(spark, tmp_path):
         errors = map(root_mean_square, (paired.error, paired.rate_log - paired.naive))
         expected.append((year, *overall[:2], *none_for_nan(overall[2:]), len(paired), *none_for_nan(errors)))
     assert [row[2] > 0 for row in expected] == [True, True, True, False]
-    assert_rows(models.forecast_backtest(spark, folder), expected, relative=1e-7)
+    backtest = models.forecast_backtest(spark, folder)
+    shuffles = [line for line in physical_plan(backtest).splitlines() if "Exchange" in line and "area_id" in line]
+    assert len(shuffles) == 2 and "SortMergeJoin" in physical_plan(backtest)
+    assert_rows(backtest, expected, relative=1e-7)
+
+
+def _history(spark, cells):
+    rows = local_frame(spark, cells, "area_id bigint, year int, sex string, rate_log double")
+    texts = dict.fromkeys(["age", "country", "continent"], F.lit("a"))
+    return rows.withColumns(texts | dict.fromkeys(["population", "gdp_per_capita"], F.lit(1)))
+
+
+def test_a_hot_cell_is_paired_but_null_areas_other_spellings_and_gaps_are_not(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 20)
+    first = [(1, 2000, "male", 1.0), (1, 2000, "male", 3.0), (None, 2000, "male", 2.0), (2, 2000, "MALE", 2.0)]
+    unpaired = [(None, 2001, "male", 5.0), (2, 2001, "male", 5.0), (1, 2001, None, 5.0), (1, 2003, "new", 5.0)]
+    backtest = forecast_backtest(_history(spark, first + unpaired + [(1, 2001, "male", 5.0)] * 50), least_history=1)
+    assert "_salt" in physical_plan(backtest)
+    assert_rows(backtest, [(2001, 4, 52, 3.0, 3.0, 50, 3.0, 3.0), (2003, 56, 0, None, None, 0, None, None)])
+
+
+def test_too_short_a_history_gives_no_forecasts(spark):
+    assert_rows(forecast_backtest(_history(spark, [(1, 2000, "male", 1.0)])), [])
