Pair the backtest's years in one shuffle

Symptom: forecast_backtest shuffled 32 MB for a panel of 302,075 rows, 10.7 MB of it just to pair each row with the year before.
Evidence: The pairing was a sort-merge join that shuffled the history twice, as scored rows (6.2 MB) and as about as many yearly means (4.5 MB). Both grow with the panel.
Fix: Take last year's mean from a window over each area, sex and age, and attach n_fitted after aggregating. Hot series are still salted, and only their means are aggregated apart and looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 526 s, shuffle 2.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.64 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 3070 -> 1583 s, shuffle 15.62 -> 3.66 GB, spill 4.09 -> 0.00 GB, read 4.54 -> 3.74 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 2114 -> 235 MB; with hot keys, at 1 GB of input CPU 589 -> 678 s, shuffle 2.38 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.81 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -49,14 +49,19 @@ def models_of_the_past(rows: DataFrame, formula: Formula, time: str, least_histo
     }
 
 
-def predict_by_group(rows: DataFrame, formula: Formula, by: str, models: Mapping[object, LinearModel]) -> DataFrame:
-    """The rows whose group has a model, with its ``n_fitted`` and ``prediction``; null for a level that it lacks."""
+def predict_by_group(
+    rows: DataFrame, formula: Formula, by: str, models: Mapping[object, LinearModel], how: str = "inner"
+) -> DataFrame:
+    """The rows whose group has a model, with its ``n_fitted`` and ``prediction``; null for a level that it lacks.
+
+    With ``how="left"``, the other rows stay too, without either.
+    """
     spark, group = rows.sparkSession, _declared(rows, by)
     lines = [
         (key, model.n_fitted, [model.effects(term)[None] or 0.0 for term in ("intercept", *formula.numbers)])
         for key, model in models.items()
     ]
-    scored = Lookup.local(spark, lines, f"{group}, n_fitted bigint, _line array<double>").attach_to(rows, "inner")
+    scored = Lookup.local(spark, lines, f"{group}, n_fitted bigint, _line array<double>").attach_to(rows, how)
     parts = [F.col("_line")[i] * value for i, value in enumerate([F.lit(1.0), *map(as_double, formula.numbers)])]
     for category in formula.categories:
         effects = [

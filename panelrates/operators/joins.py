@@ -8,11 +8,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from panelrates.functions.columns import named
+from panelrates.functions.columns import all_present, named
 from panelrates.runtime import arrow_table, materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -135,6 +135,26 @@ def with_group_measures(rows: DataFrame, by: Sequence[str], measures: Mapping[st
     return Lookup.computed(rows.groupBy(*by).agg(*named(measures)), by).attach_to(rows)
 
 
+def with_previous_mean(rows: DataFrame, value: str, series: Sequence[str], period: str, name: str) -> DataFrame:
+    """Add the mean ``value`` that each row's ``series`` had at ``period`` - 1; null where a key is null.
+
+    A window finds it in one shuffle of the rows. A hot series is spread over many tasks, none of which sees all of it,
+    so its means are aggregated apart and looked up.
+    """
+    keys, time = [*series, period], F.col(period).cast("long")
+    hot = Lookup(_hot_keys(rows, series), series, is_small=True)
+    hot_rows = hot.attach_to(rows.where(all_present(*keys)), "inner")
+    means = materialize(hot_rows.groupBy(*series, (time + 1).alias(period)).agg(F.avg(value).alias("_hot_mean")))
+    marked = Lookup(means, keys, fits_broadcast(means), has_complete_keys=True).attach_to(hot.attach_to(rows))
+
+    salt = F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))
+    previous = Window.partitionBy(*series, "_salt").orderBy(period).rangeBetween(-1, -1)
+    own_mean = F.when(all_present(*keys) & F.col("_salt").isNull(), F.avg(value).over(previous))
+    salted = marked.withColumns({"_salt": salt, period: time})
+    found = salted.select(*rows.columns, F.coalesce("_hot_mean", own_mean).alias(name))
+    return found.withColumn(period, F.col(period).cast(rows.schema[period].dataType))
+
+
 def with_level_measures(
     rows: DataFrame, prefixes: Mapping[str, str], measures: Mapping[str, Column]
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from panelrates.models.forest import BinnedEncoding, Examples, ForestModel, Fore
 from panelrates.models.formula import Formula
 from panelrates.models.linear import LinearModel, fit_linear
 from panelrates.models.refits import models_of_the_past, predict_by_group
-from panelrates.operators.joins import Lookup
+from panelrates.operators.joins import Lookup, with_previous_mean
 from panelrates.operators.ranking import flag_best
 from panelrates.operators.splitting import stratified_split, train_and_test
 from panelrates.panel import AGE_BANDS, LABEL, continents, label_order, with_age_bands, with_continent, with_label
@@ -213,15 +213,12 @@ def forecast_backtest(rows: DataFrame, least_history: int = 5) -> DataFrame:
     """
     complete = write_scratch(MAIN_FORMULA.complete(rows), "history")
     models = models_of_the_past(complete, MAIN_FORMULA, "year", least_history)
-    history, cell = complete.withColumn("sex_age", _sex_age_number(models.values())), ["area_id", "sex_age", "year"]
-    a_year_on = history.withColumn("year", F.col("year").cast("long") + 1).where(F.col("year").isin(list(models)))
-    means = a_year_on.where(all_present(*cell)).groupBy(*cell).agg(F.avg(LABEL).alias("naive"))
-    # There are about as many means as rows, so they are never broadcast.
-    naive = Lookup(means, cell, is_small=False, has_complete_keys=True)
-    predicted = predict_by_group(history, MAIN_FORMULA, "year", models)
-    scored = naive.attach_to(predicted.select(*cell, "n_fitted", LABEL, "prediction"))
+    needed = complete.where(F.col("year").isin(sorted({*models, *(year - 1 for year in models)})))
+    history, series = needed.withColumn("sex_age", _sex_age_number(models.values())), ["area_id", "sex_age"]
+    predicted = predict_by_group(history, MAIN_FORMULA, "year", models, how="left")
+    scored = with_previous_mean(predicted.select(*series, "year", LABEL, "prediction"), LABEL, series, "year", "naive")
     paired_label = F.when(all_present("prediction", "naive"), F.col(LABEL))
-    return scored.groupBy("year", "n_fitted").agg(
+    errors = scored.groupBy("year").agg(
         F.count("prediction").alias("n_scored"),
         F.avg(F.col(LABEL) - F.col("prediction")).alias("bias"),
         rmse(LABEL, "prediction").alias("rmse"),
@@ -229,6 +226,9 @@ def forecast_backtest(rows: DataFrame, least_history: int = 5) -> DataFrame:
         rmse(paired_label, "prediction").alias("paired_rmse"),
         rmse(paired_label, "naive").alias("naive_rmse"),
     )
+    sizes = [(year, model.n_fitted) for year, model in models.items()]
+    fitted = Lookup.local(rows.sparkSession, sizes, "year bigint, n_fitted bigint")
+    return fitted.attach_to(errors, "inner").select("year", "n_fitted", *errors.columns[1:])
 
 
 def _sex_age_number(models: Collection[LinearModel]) -> Column:

@@ -162,7 +162,7 @@ def test_each_year_is_forecast_from_the_years_before(spark, tmp_path):
     assert [row[2] > 0 for row in expected] == [True, True, True, False]
     backtest = models.forecast_backtest(spark, folder)
     shuffles = [line for line in physical_plan(backtest).splitlines() if "Exchange" in line and "area_id" in line]
-    assert len(shuffles) == 2 and "SortMergeJoin" in physical_plan(backtest)
+    assert len(shuffles) == 1 and "SortMergeJoin" not in physical_plan(backtest)
     assert_rows(backtest, expected, relative=1e-7)
 
 
@@ -181,5 +181,14 @@ def test_a_hot_cell_is_paired_but_null_areas_other_spellings_and_gaps_are_not(sp
     assert_rows(backtest, [(2001, 4, 52, 3.0, 3.0, 50, 3.0, 3.0), (2003, 56, 0, None, None, 0, None, None)])
 
 
+@pytest.mark.parametrize("rows_per_salt", [2, 1_000], ids=["hot", "even"])
+def test_copies_count_in_last_years_mean_but_null_areas_and_gaps_have_none(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", rows_per_salt)
+    first = [(area, 2000, "male", label) for area in (1, None) for label in (1.0, 1.0, 4.0)]
+    later = [(1, 2001, "male", 6.0), (None, 2001, "male", 6.0), (1, 2003, "male", 15.0)]
+    backtest = forecast_backtest(_history(spark, first + later), least_history=1)
+    assert_rows(backtest, [(2001, 6, 2, 4.0, 4.0, 1, 4.0, 4.0), (2003, 8, 1, 1.0, 1.0, 0, None, None)], relative=1e-7)
+
+
 def test_too_short_a_history_gives_no_forecasts(spark):
     assert_rows(forecast_backtest(_history(spark, [(1, 2000, "male", 1.0)])), [])
